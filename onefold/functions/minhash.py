@@ -1,0 +1,65 @@
+"""MinHash signatures of a text's character trigrams (Broder, 1997).
+
+Two texts have the same minimum under a random hash with a chance equal to their Jaccard
+similarity. The hashes are fixed by a seed, so signatures are the same in every run.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from onefold.functions.cleaning import ColumnOrName
+from onefold.functions.codepoints import CODE_POINT_BITS, CodePoints
+from onefold.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+HASHES_PER_BAND = 4
+SKETCH_BITS = 128
+
+# The multipliers of the SplitMix64 bit mixer.
+_MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
+
+def signature(text: ColumnOrName, bands: int, seed: int) -> Column:
+    """A struct of ``bands``, keys that similar texts tend to share, and a two-word sketch.
+
+    The sketch (``low``, ``high``) keeps one bit of each minimum (Li and König, 2010). Texts with
+    similarity J differ in about ``SKETCH_BITS * (1 - J) / 2`` bits. Texts must have three or more
+    code points.
+    """
+
+    @F.arrow_udf("struct<bands: array<bigint>, low: bigint, high: bigint>")
+    def sign(texts: pa.Array) -> pa.Array:
+        minima = _minima(CodePoints(texts), max(SKETCH_BITS, bands * HASHES_PER_BAND), seed)
+        keys = np.arange(bands, dtype=np.uint64)[:, None]
+        for rows in np.split(minima[: bands * HASHES_PER_BAND], HASHES_PER_BAND):
+            keys = _mix(keys ^ rows)
+        bits = np.ascontiguousarray((minima[:SKETCH_BITS] & 1).T, np.uint8)
+        low, high = np.packbits(bits, axis=1).view(np.int64).T
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * bands
+        listed = pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+        return pa.StructArray.from_arrays([listed, low, high], ["bands", "low", "high"])
+
+    return sign(text)
+
+
+def _minima(texts: CodePoints, hashes: int, seed: int) -> np.ndarray:
+    """One row per hash and one column per text."""
+    values = texts.values.view(np.uint64)
+    last = np.flatnonzero(texts.places >= 2)
+    packed = (values[last - 2] << CODE_POINT_BITS | values[last - 1]) << CODE_POINT_BITS
+    grams = _mix(packed | values[last]).astype(np.uint32)
+    starts = texts.starts - 2 * np.arange(len(texts.starts))
+    factors = _mix(np.arange(1, hashes + 1, dtype=np.uint64) + (seed << 32)).astype(np.uint32) | 1
+    minima = [np.minimum.reduceat(grams * factor, starts) for factor in factors]
+    return _mix(np.array(minima, np.uint64))
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    for multiplier in _MIXERS:
+        values = (values ^ values >> 31) * np.uint64(multiplier)
+    return values ^ values >> 31

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.graph.edges import MatchGraph
-from onefold.operators.joins import MAX_BROADCAST_ROWS, from_both_ends, join_summary
+from onefold.operators.joins import fits_broadcast, from_both_ends, join_summary
 from onefold.scratch import materialize, materialize_as_table
 
 # Lineage is cut after this many hops.
@@ -29,7 +29,7 @@ def labels_within(clusters: DataFrame, graph: MatchGraph, max_hops: int) -> Data
     own = nodes.selectExpr("record_id", "leader", _ANNOUNCE).where("sender IS NOT NULL")
     partners = from_both_ends(graph.edges).join(nodes, "record_id")
     listeners = materialize(own.union(partners.selectExpr("record_id", "leader", "partner", "false")))
-    few_listeners = listeners.count() <= MAX_BROADCAST_ROWS
+    few_listeners = fits_broadcast(listeners.count())
 
     channel = ["sender", "for_clique"]
     labels = own.groupBy(*channel).agg(F.expr("min(record_id) AS label"))

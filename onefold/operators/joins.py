@@ -25,9 +25,14 @@ MAX_TASKS = 200_000
 MAX_BROADCAST_ROWS = 500_000
 
 
+def fits_broadcast(rows: int) -> bool:
+    """Whether a narrow table with this many rows may be sent to every executor."""
+    return rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     """Hint a broadcast when the counted ``rows`` allow it; otherwise the join shuffles."""
-    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df.hint("merge")
+    return F.broadcast(df) if fits_broadcast(rows) else df.hint("merge")
 
 
 def key_set(keys: DataFrame) -> DataFrame:

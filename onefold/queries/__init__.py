@@ -4,3 +4,35 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that keep tables
 ``output``, the folder of their table store; without it they use a new one under
 ``spark.checkpoint.dir``. The ``sql`` folder states the expected rows of most of them.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame
+
+_FAMILIES = (
+    "ingest",
+    "pairs",
+    "stewardship",
+    "clusters",
+    "golden",
+    "quality",
+    "changes",
+    "tuning",
+    "models",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made query by name, family by family."""
+    modules = [import_module(f"{__name__}.{family}") for family in _FAMILIES]
+    return {
+        name: query
+        for module in modules
+        for name, query in getmembers(module, isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

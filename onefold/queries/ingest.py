@@ -15,13 +15,6 @@ from onefold.sources.schemas import RECORD_KEY
 from onefold.sources.store import Release, TableStore
 
 
-def load_csv_folder(spark: SparkSession, csv_dir: str, output: str | None = None) -> DataFrame:
-    """Load the record, decision and rule CSV files, and profile each loaded column."""
-    store = TableStore(spark, output)
-    loading.load_csv_tables(store, csv_dir)
-    return loading.column_profile(store.current())
-
-
 def load_extract_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load landed exports by their headers, and return the typed rows of all feeds."""
     loaded = _loaded_extracts(spark, data_dir, output)

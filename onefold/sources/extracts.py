@@ -29,7 +29,7 @@ def read_extract_lines(lines: DataFrame) -> DataFrame:
     """Every line but headers and empty ones, once, with its cells or a ``reason`` to reject it."""
     lines = lines.withColumn("text", F.regexp_replace("raw_line", r"\r\z", ""))
     headers = lines.where("line_no = 1").groupBy("file_name").agg(F.min("text").alias("header"))
-    headers = headers.withColumn("names", _cells(F.lower(F.regexp_replace("header", "^﻿", ""))))
+    headers = headers.withColumn("names", _cells(F.lower(F.regexp_replace("header", "^\ufeff", ""))))
     body = (
         join_summary(lines.where("line_no != 1 AND text != ''").distinct(), headers, "file_name", "left")
         .where("NOT text <=> header")

@@ -78,9 +78,9 @@ def assert_same_rows(actual, expected) -> None:
     )
 
 
-def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
-    """Fail unless a DataFrame has the columns, types and rows that the statement gives."""
-    found, expected = actual.toArrow(), run_sql(folder, sql)
+def assert_matches_sql(found: pa.Table, folder: str, sql: str) -> None:
+    """Fail unless a result has the columns, types and rows that the statement gives."""
+    expected = run_sql(folder, sql)
     assert _typed_columns(found) == _typed_columns(expected)
     assert_same_rows(found, expected)
 

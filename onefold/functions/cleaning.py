@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Characters that are deleted from business names.
-NAME_NOISE = "[^A-Za-z0-9 &]"
+# Characters that are deleted from business names. The ones to keep are listed, because Java
+# matches a mix of ranges and single characters over ten times more slowly on many threads.
+NAME_NOISE = f"[^{string.ascii_letters}{string.digits} &]"
 # Legal forms that may end a business name.
 LEGAL_SUFFIXES = ("LLC", "INC", "CORP", "CO", "LTD")
 # Abbreviations that are written out when they end a street.

@@ -1,7 +1,7 @@
-"""MinHash signatures of a text's character trigrams (Broder, 1997).
+"""Signatures of a text's character trigrams, for finding similar texts without comparing all.
 
 Two texts have the same minimum under a random hash with a chance equal to their Jaccard
-similarity. The hashes are fixed by a seed, so signatures are the same in every run.
+similarity (Broder, 1997). The hashes are fixed by a seed, so signatures are the same in every run.
 """
 
 from __future__ import annotations
@@ -18,45 +18,49 @@ from onefold.functions.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 HASHES_PER_BAND = 4
-SKETCH_BITS = 128
+BITMAP_WORDS = ("bits0", "bits1", "bits2", "bits3")
 
 # The multipliers of the SplitMix64 bit mixer.
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
 def signature(text: ColumnOrName, bands: int, seed: int) -> Column:
-    """A struct of ``bands``, keys that similar texts tend to share, and a two-word sketch.
+    """A struct of ``bands``, keys that similar texts tend to share, and of a bitmap.
 
-    The sketch (``low``, ``high``) keeps one bit of each minimum (Li and König, 2010). Texts with
-    similarity J differ in about ``SKETCH_BITS * (1 - J) / 2`` bits. Texts must have three or more
-    code points.
+    Each trigram sets one bit of the :data:`BITMAP_WORDS`, so two bitmaps never differ in more bits
+    than their texts differ in trigrams. Texts must have three or more code points.
     """
+    words = ", ".join(f"{word}: bigint" for word in BITMAP_WORDS)
 
-    @F.arrow_udf("struct<bands: array<bigint>, low: bigint, high: bigint>")
+    @F.arrow_udf(f"struct<bands: array<bigint>, {words}>")
     def sign(texts: pa.Array) -> pa.Array:
-        minima = _minima(CodePoints(texts), max(SKETCH_BITS, bands * HASHES_PER_BAND), seed)
-        keys = np.arange(bands, dtype=np.uint64)[:, None]
-        for rows in np.split(minima[: bands * HASHES_PER_BAND], HASHES_PER_BAND):
-            keys = _mix(keys ^ rows)
-        bits = np.ascontiguousarray((minima[:SKETCH_BITS] & 1).T, np.uint8)
-        low, high = np.packbits(bits, axis=1).view(np.int64).T
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * bands
-        listed = pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
-        return pa.StructArray.from_arrays([listed, low, high], ["bands", "low", "high"])
+        grams, rows = _hashed_trigrams(CodePoints(texts))
+        bits = np.zeros((len(texts), 64 * len(BITMAP_WORDS)), bool)
+        bits[rows, grams % bits.shape[1]] = True
+        bitmap = np.packbits(bits, axis=1).view(np.int64).T
+        keys = _band_keys(grams, np.searchsorted(rows, np.arange(len(texts))), bands, seed)
+        listed = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * bands, keys.T.ravel())
+        return pa.StructArray.from_arrays([listed, *bitmap], ["bands", *BITMAP_WORDS])
 
     return sign(text)
 
 
-def _minima(texts: CodePoints, hashes: int, seed: int) -> np.ndarray:
-    """One row per hash and one column per text."""
+def _hashed_trigrams(texts: CodePoints) -> tuple[np.ndarray, np.ndarray]:
+    """A 32-bit hash of every trigram, and the number of its text."""
     values = texts.values.view(np.uint64)
     last = np.flatnonzero(texts.places >= 2)
-    packed = (values[last - 2] << CODE_POINT_BITS | values[last - 1]) << CODE_POINT_BITS
-    grams = _mix(packed | values[last]).astype(np.uint32)
-    starts = texts.starts - 2 * np.arange(len(texts.starts))
-    factors = _mix(np.arange(1, hashes + 1, dtype=np.uint64) + (seed << 32)).astype(np.uint32) | 1
-    minima = [np.minimum.reduceat(grams * factor, starts) for factor in factors]
-    return _mix(np.array(minima, np.uint64))
+    first_two = values[last - 2] << CODE_POINT_BITS | values[last - 1]
+    return _mix(first_two << CODE_POINT_BITS | values[last]).astype(np.uint32), texts.rows[last]
+
+
+def _band_keys(grams: np.ndarray, starts: np.ndarray, bands: int, seed: int) -> np.ndarray:
+    """One row per band and one column per text. Multiplying by an odd number permutes the hashes."""
+    numbers = np.arange(1, bands * HASHES_PER_BAND + 1, dtype=np.uint64) + (seed << 32)
+    keys = np.arange(bands, dtype=np.uint64)[:, None] << 32
+    for factors in np.split(_mix(numbers).astype(np.uint32) | 1, HASHES_PER_BAND):
+        minima = [np.minimum.reduceat(grams * factor, starts) for factor in factors]
+        keys = _mix(keys ^ np.array(minima, np.uint64))
+    return keys.view(np.int64)
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

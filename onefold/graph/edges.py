@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from onefold.graph.components import connected_components
 from onefold.operators.evidence import assign_bands
+from onefold.operators.frames import stack
 from onefold.operators.joins import Blocks, join_summary
 from onefold.operators.matching import (
     BLOCK,
-    NAME_AND_ADDRESS,
+    COMPARED_VALUES,
     PAIR,
     candidates_across_cliques,
     cross_reference_pairs,
@@ -155,25 +156,31 @@ class MatchGraph:
 def spanning_links(records: DataFrame, decisions: DataFrame, rules: MatchRules) -> DataFrame:
     """Some of the match edges, perhaps repeated, that make the same clusters as all of them.
 
-    A clique is linked through its leader alone. In crowded data, records that agree in every
-    compared value would match the same partners, so one of them is compared for all.
+    A clique is linked through its leader alone.
     """
     if rules.thresholds.exact_band != AUTO_MATCH:
         return MatchGraph.build(records, decisions, rules).edges.selectExpr(*PAIR)
+    kinds = concurrently(
+        lambda: _block_links(records, rules),
+        lambda: steward_edges(decisions, records, rules),
+        lambda: clique_stars(clique_members(records)),
+        lambda: cross_reference_pairs(records),
+    )
+    return stack(*[links.selectExpr(*PAIR) for links in kinds])
+
+
+def _block_links(records: DataFrame, rules: MatchRules) -> DataFrame:
+    """Automatic matches within blocks.
 
+    Records that agree in every compared value match the same partners. So once blocks are
+    crowded, one of them is compared for all.
+    """
     comparable = with_first_word(records.where("street_norm IS NOT NULL"))
     blocks = Blocks(comparable, BLOCK, _NO_TAX_ID)
     if blocks.crowded:
-        values = [*NAME_AND_ADDRESS, "city_norm", "ein_hash"]
-        distinct = materialize(latest_rows(comparable, values, ["record_id"]))
+        distinct = materialize(latest_rows(comparable, COMPARED_VALUES, ["record_id"]))
         blocks = Blocks(distinct, BLOCK, _NO_TAX_ID)
-    banded = assign_bands(score_pairs(blocks.pairs(), rules.weights), rules.thresholds)
-    return (
-        match_edges(banded, decisions, records, rules)
-        .union(clique_stars(clique_members(records)))
-        .selectExpr(*PAIR)
-        .union(cross_reference_pairs(records).selectExpr(*PAIR))
-    )
+    return automatic_edges(assign_bands(score_pairs(blocks.pairs(), rules.weights), rules.thresholds))
 
 
 def _matched_cliques(records: DataFrame, rules: MatchRules) -> DataFrame:

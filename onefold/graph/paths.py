@@ -9,7 +9,8 @@ from onefold.graph.by_cluster import ClusterSplit, in_clusters
 from onefold.graph.edges import MatchGraph
 from onefold.graph.small_clusters import find_paths
 from onefold.operators.joins import from_both_ends, join_summary, key_set
-from onefold.operators.matching import PAIR, stack
+from onefold.operators.frames import stack
+from onefold.operators.matching import PAIR
 from onefold.scratch import materialize, materialize_as_table
 
 _SEARCH = [*PAIR, "forward"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from onefold.graph.by_cluster import in_clusters
 from onefold.graph.edges import MatchGraph
 from onefold.operators.joins import from_both_ends, join_summary
-from onefold.operators.matching import stack
+from onefold.operators.frames import stack
 from onefold.operators.ordering import grouped_by
 from onefold.scratch import materialize
 from onefold.vocabulary import EXACT_TIER, FUZZY_TIER, STEWARD

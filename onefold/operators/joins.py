@@ -100,8 +100,9 @@ class Blocks:
             F.expr("count_if(_left) AS lefts"), F.expr("count_if(_right) AS rights")
         )
         self._is_crowded = f"greatest(lefts, rights) > {TILE_ROWS}"
-        self.crowded, self._work = self._sizes.selectExpr(
+        self.crowded, self.largest, self._work = self._sizes.selectExpr(
             f"count_if({self._is_crowded})",
+            "coalesce(max(greatest(lefts, rights)), 0)",
             "coalesce(sum(double(lefts) * rights + lefts + rights), 0)",
         ).first()
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.functions.similarity import jaro_winkler_pct
+from onefold.operators.frames import stack
 from onefold.operators.joins import Blocks, as_side, pairs_across_groups, with_pair_ids
 from onefold.rules import Weights, hundredths
 from onefold.session import concurrently
@@ -33,6 +34,8 @@ COMPONENTS = ("name_pct", "street_pct", "zip_equal", "city_equal")
 
 NAME_AND_ADDRESS = ("name_norm", "street_norm", "zip5")
 BLOCK = ("zip5", "first_word")
+# Everything about a record that its score and band within a block depend on.
+COMPARED_VALUES = (*NAME_AND_ADDRESS, "city_norm", "ein_hash")
 
 SAME_TAX_ID = "(ein_hash_l = ein_hash_r) IS TRUE"
 CONFLICTING_TAX_IDS = "(ein_hash_l != ein_hash_r) IS TRUE"
@@ -238,14 +241,6 @@ def candidates_across_cliques(
     return stack(referenced.where("(clique_l = clique_r) IS NOT TRUE"), score_pairs(blocked, weights))
 
 
-def stack(*tiers: DataFrame) -> DataFrame:
-    """Pair tables under one another. A column that one of them lacks is null there."""
-    stacked, *others = tiers
-    for other in others:
-        stacked = stacked.unionByName(other, allowMissingColumns=True)
-    return stacked
-
-
 def _by_key_and_by_block(records: DataFrame, involving: str) -> tuple[DataFrame, DataFrame]:
     by_tax_id, blocked = concurrently(
         lambda: tax_id_pairs(records, involving), lambda: block_pairs(records, involving=involving)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.operators.evidence import CLEAR_GAP, assign_bands
-from onefold.operators.joins import attach_records, join_summary
+from onefold.operators.joins import attach_records, from_both_ends, join_summary
 from onefold.operators.matching import FIRST_RULE, PAIR, score_pairs
 from onefold.rules import MatchRules
 from onefold.vocabulary import (
@@ -58,7 +58,8 @@ def named_candidates(named: DataFrame, records: DataFrame, rules: MatchRules) ->
     """
     cuts = "filter(sequence(1, length(case_id)), place -> substr(case_id, place, 2) = '__')"
     halves = _halves(named.selectExpr("*", f"explode({cuts}) AS cut")).where("record_a < record_b")
-    pairs = attach_records(halves, records).where(f"{FIRST_RULE} IS NOT NULL")
+    mentioned = records.join(from_both_ends(halves), "record_id", "left_semi")
+    pairs = attach_records(halves, mentioned).where(f"{FIRST_RULE} IS NOT NULL")
     return assign_bands(score_pairs(pairs, rules.weights), rules.thresholds)
 
 

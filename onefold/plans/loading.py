@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.operators.joins import key_set
-from onefold.operators.matching import stack
+from onefold.operators.frames import stack
 from onefold.scratch import materialize
 from onefold.session import small_table
 from onefold.sources import extracts

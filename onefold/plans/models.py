@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from onefold.learning.features import FIELD_FEATURES, MATCH_FEATURES
 from onefold.learning.logistic import MatchModel, TrainingSet, model_quality
-from onefold.operators.matching import FIRST_RULE, PAIR, compare_fields, paired_by_any_rule, stack
+from onefold.operators.frames import stack
+from onefold.operators.matching import FIRST_RULE, PAIR, compare_fields, paired_by_any_rule
 from onefold.operators.review import CASE_ID, with_standing_ruling
 from onefold.scratch import materialize
 from onefold.session import concurrently, small_table

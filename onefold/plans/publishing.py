@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from onefold.operators.staging import address_projection, record_projection
 from onefold.session import concurrently, small_table
+from onefold.sources.inputs import Inputs
 from onefold.sources.store import Release, TableStore
 from onefold.vocabulary import EXACT_TIER, FUZZY_TIER
 
@@ -35,11 +35,11 @@ TABLE_LAYERS = {
 }
 
 
-def publish_layers(store: TableStore, sources: Mapping[str, str], prefix: str = "") -> None:
+def publish_layers(store: TableStore, inputs: Inputs, prefix: str = "") -> None:
     """Publish a resolved store, replacing what was published before.
 
-    ``sources`` gives the SQL name of each input that a view reads, such as ``silver.merchants``.
-    Namespaces are named after their layer, with ``prefix`` in front.
+    The staging views read ``inputs`` directly. Namespaces are named after their layer, with
+    ``prefix`` in front.
     """
     spark = store.spark
     with store.update() as draft:
@@ -51,7 +51,7 @@ def publish_layers(store: TableStore, sources: Mapping[str, str], prefix: str =
         folder = _quoted(f"{store.root}/namespaces/{layer}")
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix}{layer} LOCATION {folder}")
     for name, (source, columns) in VIEWS.items():
-        query = f"SELECT {', '.join(columns)} FROM {sources[source]}"
+        query = f"SELECT {', '.join(columns)} FROM {inputs.sql_name(source)}"
         spark.sql(f"CREATE OR REPLACE VIEW {prefix}{VIEW_LAYER}.{name} AS {query}")
     release = store.current()
     for layer, names in TABLE_LAYERS.items():
@@ -60,12 +60,12 @@ def publish_layers(store: TableStore, sources: Mapping[str, str], prefix: str =
 
 
 def publish_table(release: Release, name: str, catalog_name: str) -> None:
-    """Point a catalog table at a stored one. Readers switch over at once, and nothing is copied."""
-    spark, folder = release.spark, _quoted(release.folder(name))
+    """Point a catalog table at one that was stored whole. Readers switch over at once."""
+    spark, (folder,) = release.spark, map(_quoted, release.folders(name))
     if spark.catalog.tableExists(catalog_name):
         spark.sql(f"ALTER TABLE {catalog_name} SET LOCATION {folder}")
     else:
-        columns = ", ".join(f"{column} {kind}" for column, kind in release.read(name).dtypes)
+        columns = release.tables[name].schema
         spark.sql(f"CREATE TABLE {catalog_name} ({columns}) USING parquet LOCATION {folder}")
 
 

@@ -9,7 +9,8 @@ from onefold.operators.changes import CONTENT
 from onefold.operators.current import MATCH_COLUMNS
 from onefold.operators.evidence import assign_bands
 from onefold.operators.joins import key_set
-from onefold.operators.matching import COMPONENTS, PAIR, candidate_pairs, stack
+from onefold.operators.frames import stack
+from onefold.operators.matching import COMPONENTS, PAIR, candidate_pairs
 from onefold.operators.normalize import with_comparable_values
 from onefold.plans.resolution import Resolution
 from onefold.scratch import materialize

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from onefold.operators import normalize, staging
-from onefold.operators.matching import stack
+from onefold.operators.frames import stack
 from onefold.plans import loading
 from onefold.plans.refresh import write_records
 from onefold.queries.runs import snapshot_run

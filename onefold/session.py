@@ -20,16 +20,29 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Record ids share long prefixes and sort slowly, so hash-join partitions that prove small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Compressed ids are few bytes for much work, so keep small shuffles spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM upper-cases by Unicode as well, without ICU's seconds of start-up per executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Unlike the legacy INT96 encoding, this one lets Parquet skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# These can only be set when a session starts.
+STARTUP_DEFAULTS = {
+    # One resolution generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python line of every column triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let Spark drop the checkpoints that a long-running stream no longer uses.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
 
-def build_session(app_name: str = "onefold", master: str | None = None, **settings: str):
+def build_session(
+    app_name: str = "onefold", master: str | None = None, **settings: str
+) -> SparkSession:
     """Start or join a session. Without ``master``, the launcher decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map=settings)
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_DEFAULTS | settings)
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from onefold.operators.frames import with_costly_columns
 from onefold.operators.joins import join_summary
 from onefold.sources.schemas import ADDRESS_VALUES, MERCHANT_VALUES, RECORD_KEY
 
@@ -33,7 +34,7 @@ def read_extract_lines(lines: DataFrame) -> DataFrame:
     body = (
         join_summary(lines.where("line_no != 1 AND text != ''").distinct(), headers, "file_name", "left")
         .where("NOT text <=> header")
-        .withColumn("cells", F.explode(F.array(_cells(F.col("text")))))
+        .transform(with_costly_columns, cells=_cells(F.col("text")))
     )
 
     header_fits = " OR ".join(

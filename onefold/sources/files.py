@@ -1,4 +1,4 @@
-"""Small text files on any file system that Spark can reach."""
+"""Small text files on any file system that Spark can reach. Tables never pass through here."""
 
 from __future__ import annotations
 
@@ -7,38 +7,44 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-class Folder:
-    """A folder of small text files, such as manifests. Tables never pass through here."""
+class NumberedFiles:
+    """A folder of files that are numbered from 1 without gaps, and never change."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(location)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def names(self) -> list[str]:
-        """The visible entries, in order of name."""
-        if not self._fs.exists(self._path):
-            return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in found if not name.startswith((".", "_")))
-
-    def read(self, name: str) -> str:
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._folder = self._new_path(location)
+        self._fs = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._last_seen = 0
+
+    def last(self) -> int:
+        """The highest number, or 0. It takes a few probes, however many files there are."""
+        number, step = self._last_seen, 1
+        while step:
+            if self._fs.exists(self._path(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        self._last_seen = number
+        return number
+
+    def read(self, number: int) -> str:
         """The text of one file."""
-        stream = self._fs.open(self._new_path(self._path, name))
+        stream = self._fs.open(self._path(number))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
-        """Make a new file that appears whole or not at all. Fails if the name is taken."""
-        draft = self._new_path(self._path, f".{uuid.uuid4().hex}")
-        target = self._new_path(self._path, name)
+    def create(self, number: int, text: str) -> None:
+        """Make a file that appears whole or not at all. Fails if its number is taken."""
+        draft, target = self._new_path(self._folder, f".{uuid.uuid4().hex}"), self._path(number)
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(target.toString())
+            raise FileExistsError(f"another writer has made {target.toString()}")
+
+    def _path(self, number: int):
+        return self._new_path(self._folder, f"{number:010d}.json")

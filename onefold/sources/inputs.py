@@ -2,46 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from onefold.session import apply_defaults, concurrently
-from onefold.sources.schemas import conform
+from onefold.sources.schemas import TABLES, conform
+from onefold.sources.store import Release
 
 
 class Inputs:
     """Input tables by name. Each is opened on first use and checked against its schema.
 
-    ``open_table`` is any function from a table name to a DataFrame, such as ``spark.table``
-    or ``TableStore.read``.
+    A source is a DataFrame, or the SQL name of a table such as ``silver.merchants``. Since every
+    job starts here, this also fills in the tuning settings that the session leaves unset.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open_table = open_table
+    def __init__(self, spark: SparkSession, sources: Mapping[str, DataFrame | str]):
+        self.spark = apply_defaults(spark)
+        self.sources = dict(sources)
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Inputs:
         """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
-        apply_defaults(spark)
-        return cls(lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+        return cls(spark, {name: _parquet(f"{folder}/{name}.parquet") for name in TABLES})
 
     @classmethod
-    def from_frames(cls, **tables: DataFrame) -> Inputs:
-        """Tables that the caller has already opened."""
-        return cls(tables.__getitem__)
+    def from_store(cls, loaded: Release) -> Inputs:
+        """Tables that were loaded whole into a table store."""
+        names = [name for name in TABLES if name in loaded]
+        return cls(loaded.spark, {name: _parquet(*loaded.folders(name)) for name in names})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = conform(self._open_table(name), name)
+            if name not in self.sources:
+                raise LookupError(f"the inputs have no table {name!r}")
+            source = self.sources[name]
+            table = self.spark.table(source) if isinstance(source, str) else source
+            self._opened[name] = conform(table, name)
         return self._opened[name]
 
     def open(self, *names: str) -> list[DataFrame]:
         """Several tables, whose files are listed and checked side by side."""
         return concurrently(*[partial(self.__getitem__, name) for name in names])
 
-    def replacing(self, **tables: DataFrame) -> Inputs:
+    def sql_name(self, name: str) -> str:
+        """How a view can refer to a table."""
+        if not isinstance(self.sources[name], str):
+            raise TypeError(f"a view cannot read {name!r}, which was given as a DataFrame")
+        return self.sources[name]
+
+    def replacing(self, **sources: DataFrame | str) -> Inputs:
         """The same inputs with some tables swapped."""
-        return Inputs(lambda name: tables[name] if name in tables else self[name])
+        return Inputs(self.spark, self.sources | sources)
+
+
+def _parquet(path: str) -> str:
+    return "parquet.`" + path.replace("`", "``") + "`"

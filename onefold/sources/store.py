@@ -12,29 +12,46 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from onefold.operators.frames import stack
 from onefold.operators.ordering import latest_rows
 from onefold.scratch import scratch_folder
 from onefold.session import concurrently
-from onefold.sources.files import Folder
+from onefold.sources.files import NumberedFiles
 
-# A table with this many patches is rewritten whole by the next merge.
-MAX_PATCHES = 16
+# More patches than this are combined into one, so that reading a table stays cheap.
+MAX_PATCHES = 32
+# A table is written anew once its patches hold this share of its rows.
+MAX_PATCHED_SHARE = 0.25
+
+
+@dataclass
+class StoredTable:
+    """Where a table lies: its ``parts``, and ``patches`` that replace rows by their ``key``."""
+
+    columns: dict[str, str]
+    parts: list[str]
+    patches: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+
+    @property
+    def schema(self) -> str:
+        """The columns as DDL."""
+        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
 
 class Release:
-    """The tables, and the notes that jobs keep about them, as of one manifest."""
+    """The tables, and the ``notes`` that jobs keep about them, as of one manifest."""
 
-    def __init__(self, spark: SparkSession, root: str, manifest: dict[str, Any]):
+    def __init__(self, spark: SparkSession, root: str, manifest: Mapping[str, Any]):
         self.spark = spark
         self.root = root
-        self.number: int = manifest["number"]
-        self.tables: dict[str, dict[str, Any]] = manifest["tables"]
+        self.tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
         self.notes: dict[str, Any] = manifest["notes"]
 
     def __contains__(self, name: str) -> bool:
@@ -45,58 +62,53 @@ class Release:
         if name not in self:
             raise LookupError(f"no table {name!r} in {self.root}")
         table = self.tables[name]
-        rows = self._scan(table["parts"], StructType.fromJson(table["schema"]))
-        if not table["patches"]:
+        rows = self._scan(table.parts, table.schema)
+        if not table.patches:
             return rows
-        schema = StructType.fromJson(table["schema"]).add("_patch", "integer").add("_live", "boolean")
-        patches = self._scan(table["patches"], schema)
-        newest = latest_rows(patches, table["key"], ["_patch", "_live"]).where("_live")
-        untouched = rows.join(patches, table["key"], "left_anti")
-        return newest.drop("_patch", "_live").unionByName(untouched)
-
-    def folder(self, name: str) -> str:
-        """The one Parquet folder that holds a table which was written whole."""
+        newest = self._newest_patches(table).where("_live").drop("_patch", "_live")
+        return newest.unionByName(rows.join(self._patches(table), table.key, "left_anti"))
+
+    def folders(self, name: str) -> list[str]:
+        """The Parquet folders of a table: just one if it was written whole."""
         table = self.tables[name]
-        if len(table["parts"]) > 1 or table["patches"]:
-            raise ValueError(f"table {name!r} lies in several folders; replace it first")
-        return f"{self.root}/{table['parts'][0]}"
+        return [f"{self.root}/{folder}" for folder in table.parts + table.patches]
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _patches(self, table: StoredTable) -> DataFrame:
+        return self._scan(table.patches, f"{table.schema}, _patch int, _live boolean")
+
+    def _newest_patches(self, table: StoredTable) -> DataFrame:
+        return latest_rows(self._patches(table), table.key, ["_patch", "_live"])
+
 
 class Draft(Release):
     """The next release while it is being written. Reads see the draft's own writes."""
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        self.tables[name] = {
-            "schema": rows.schema.jsonValue(),
-            "parts": [self._write(name, rows)],
-            "patches": [],
-            "key": [],
-        }
+        self.tables[name] = StoredTable(dict(rows.dtypes), [self._write(name, rows)])
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several tables side by side."""
         return concurrently(*[partial(self.replace, *table) for table in tables.items()])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table that is never merged into, and return them as written."""
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table that is never merged into."""
         if name not in self:
-            return self.replace(name, rows)
-        table = self.tables[name]
-        if table["patches"]:
+            self.replace(name, rows)
+            return
+        table = self._table_for(name, rows)
+        if table.patches:
             raise ValueError(f"table {name!r} is kept by key; merge into it instead")
-        schema = StructType.fromJson(table["schema"])
-        table["parts"].append(self._write(name, self._in_stored_form(name, rows)))
-        return self._scan(table["parts"][-1:], schema)
+        table.parts.append(self._write(name, rows))
 
-    def append_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Append to several tables side by side."""
-        return concurrently(*[partial(self.append, *table) for table in tables.items()])
+        concurrently(*[partial(self.append, *table) for table in tables.items()])
 
     def merge(
         self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None
@@ -108,33 +120,36 @@ class Draft(Release):
         if name not in self:
             self.replace(name, rows)
             return
-        table = self.tables[name]
-        number = f"{len(table['patches'])} AS _patch"
-        patch = self._in_stored_form(name, rows).selectExpr("*", number, "true AS _live")
+        table = self._table_for(name, rows)
+        patch = rows.selectExpr("*", "true AS _live")
         if remove is not None:
-            removals = remove.selectExpr(*key, number, "false AS _live")
-            patch = patch.unionByName(removals, allowMissingColumns=True)
-        table["key"] = list(key)
-        table["patches"].append(self._write(name, patch))
-        if len(table["patches"]) > MAX_PATCHES:
-            self.replace(name, self.read(name))
+            patch = stack(patch, remove.selectExpr(*key, "false AS _live"))
+        table.key = list(key)
+        numbered = patch.selectExpr("*", f"{len(table.patches)} AS _patch")
+        table.patches.append(self._write(name, numbered))
+        if len(table.patches) > MAX_PATCHES:
+            self._combine_patches(name, table)
 
     def adopt(self, other: Release) -> None:
         """Take over the tables of a store inside this one's folder, without copying them."""
         inner = other.root.removeprefix(f"{self.root}/")
         for name, table in other.tables.items():
-            folders = {
-                kind: [f"{inner}/{folder}" for folder in table[kind]]
-                for kind in ("parts", "patches")
-            }
-            self.tables[name] = {**table, **folders}
-
-    def _in_stored_form(self, name: str, rows: DataFrame) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        stored = {field.name: field.dataType.simpleString() for field in schema}
-        if dict(rows.dtypes) != stored:
-            raise ValueError(f"table {name!r} holds {stored}, not {dict(rows.dtypes)}")
-        return rows
+            parts = [f"{inner}/{folder}" for folder in table.parts]
+            patches = [f"{inner}/{folder}" for folder in table.patches]
+            self.tables[name] = StoredTable(table.columns, parts, patches, table.key)
+
+    def _table_for(self, name: str, rows: DataFrame) -> StoredTable:
+        table = self.tables[name]
+        if dict(rows.dtypes) != table.columns:
+            raise ValueError(f"table {name!r} holds {table.columns}, not {dict(rows.dtypes)}")
+        return table
+
+    def _combine_patches(self, name: str, table: StoredTable) -> None:
+        combined = self._newest_patches(table).selectExpr("* EXCEPT (_patch)", "0 AS _patch")
+        table.patches = [self._write(name, combined)]
+        stored = self._scan(table.parts, table.schema).count()
+        if self._patches(table).count() > MAX_PATCHED_SHARE * stored:
+            self.replace(name, self.read(name))
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
@@ -151,11 +166,11 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or scratch_folder(spark, "tables")).rstrip("/")
-        self._manifests = Folder(spark, f"{self.root}/_manifests")
+        self._manifests = NumberedFiles(spark, f"{self.root}/_manifests")
 
     def current(self) -> Release:
         """The latest release. Tables read through it belong together, whatever comes later."""
-        return Release(self.spark, self.root, self._latest_manifest())
+        return Release(self.spark, self.root, self._manifest(self._manifests.last()))
 
     def read(self, name: str) -> DataFrame:
         """The published rows of one table."""
@@ -169,13 +184,11 @@ class TableStore:
     @contextmanager
     def update(self) -> Iterator[Draft]:
         """Publish everything written inside the block at its end, or nothing if it fails."""
-        draft = Draft(self.spark, self.root, self._latest_manifest())
+        number = self._manifests.last()
+        draft = Draft(self.spark, self.root, self._manifest(number))
         yield draft
-        manifest = {"number": draft.number + 1, "tables": draft.tables, "notes": draft.notes}
-        self._manifests.create(f"{manifest['number']:010d}.json", json.dumps(manifest))
-
-    def _latest_manifest(self) -> dict[str, Any]:
-        names = self._manifests.names()
-        if not names:
-            return {"number": 0, "tables": {}, "notes": {}}
-        return json.loads(self._manifests.read(names[-1]))
+        tables = {name: asdict(table) for name, table in draft.tables.items()}
+        self._manifests.create(number + 1, json.dumps({"tables": tables, "notes": draft.notes}))
+
+    def _manifest(self, number: int) -> dict[str, Any]:
+        return json.loads(self._manifests.read(number)) if number else {"tables": {}, "notes": {}}

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from onefold.operators.changes import IS_DELETE, IS_UPSERT, IS_USABLE, normalized_upserts
 from onefold.operators.joins import Blocks, broadcast_if_small
-from onefold.operators.matching import PAIR, stack
+from onefold.operators.frames import stack
+from onefold.operators.matching import PAIR
 from onefold.operators.normalize import validate_identifier
 from onefold.scratch import materialize
 from onefold.session import concurrently

@@ -10,17 +10,8 @@ from pyspark.sql import functions as F
 
 from onefold.operators.evidence import assign_bands
 from onefold.operators.joins import Blocks
-from onefold.operators.matching import (
-    FIRST_RULE,
-    NAME_AND_ADDRESS,
-    PAIR,
-    SAME_NAME_AND_ADDRESS,
-    cross_reference_pairs,
-    fuzzy_pairs,
-    score_pairs,
-    stack,
-    with_first_word,
-)
+from onefold.operators.frames import stack
+from onefold.operators.matching import FIRST_RULE, NAME_AND_ADDRESS, PAIR, SAME_NAME_AND_ADDRESS, cross_reference_pairs, fuzzy_pairs, score_pairs, with_first_word
 from onefold.rules import Thresholds, Weights, collect_rules
 from onefold.session import concurrently, small_table
 from onefold.vocabulary import BANDS

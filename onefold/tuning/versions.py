@@ -15,15 +15,8 @@ from onefold.graph.components import component_labels
 from onefold.graph.edges import clique_members, clique_stars
 from onefold.operators.evidence import band_of, identifier_status
 from onefold.operators.joins import join_summary
-from onefold.operators.matching import (
-    COMPONENTS,
-    PAIR,
-    candidate_pairs,
-    candidates_across_cliques,
-    count_clique_pairs,
-    score_points,
-    stack,
-)
+from onefold.operators.frames import stack
+from onefold.operators.matching import COMPONENTS, PAIR, candidate_pairs, candidates_across_cliques, count_clique_pairs, score_points
 from onefold.operators.review import CASE_ID
 from onefold.rules import MatchRules
 from onefold.scratch import materialize

@@ -11,6 +11,20 @@ from onefold.functions.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 CODE_POINT_BITS = 21
+SLICE_BYTES = 100_000
+
+
+def in_slices(rows: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Cut row numbers into runs with about :data:`SLICE_BYTES` of text each.
+
+    Work on a slice stays in the processor's cache, and a batch of long texts cannot exhaust memory.
+    """
+    return np.split(rows, np.flatnonzero(np.diff(np.cumsum(sizes[rows]) // SLICE_BYTES)) + 1)
+
+
+def byte_sizes(texts: pa.Array) -> np.ndarray:
+    """The size of each text, which is 0 for null."""
+    return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
 class CodePoints:

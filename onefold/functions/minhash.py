@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from onefold.functions.cleaning import ColumnOrName
-from onefold.functions.codepoints import CODE_POINT_BITS, CodePoints
+from onefold.functions.codepoints import CODE_POINT_BITS, CodePoints, byte_sizes, in_slices
 from onefold.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,17 +34,22 @@ def signature(text: ColumnOrName, bands: int, seed: int) -> Column:
 
     @F.arrow_udf(f"struct<bands: array<bigint>, {words}>")
     def sign(texts: pa.Array) -> pa.Array:
-        grams, rows = _hashed_trigrams(CodePoints(texts))
-        bits = np.zeros((len(texts), 64 * len(BITMAP_WORDS)), bool)
-        bits[rows, grams % bits.shape[1]] = True
-        bitmap = np.packbits(bits, axis=1).view(np.int64).T
-        keys = _band_keys(grams, np.searchsorted(rows, np.arange(len(texts))), bands, seed)
-        listed = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * bands, keys.T.ravel())
-        return pa.StructArray.from_arrays([listed, *bitmap], ["bands", *BITMAP_WORDS])
+        slices = in_slices(np.arange(len(texts)), byte_sizes(texts))
+        return pa.concat_arrays([_signatures(texts.take(rows), bands, seed) for rows in slices])
 
     return sign(text)
 
 
+def _signatures(texts: pa.Array, bands: int, seed: int) -> pa.StructArray:
+    grams, rows = _hashed_trigrams(CodePoints(texts))
+    bits = np.zeros((len(texts), 64 * len(BITMAP_WORDS)), bool)
+    bits[rows, grams % bits.shape[1]] = True
+    bitmap = np.packbits(bits, axis=1).view(np.int64).T
+    keys = _band_keys(grams, np.searchsorted(rows, np.arange(len(texts))), bands, seed)
+    listed = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * bands, keys.T.ravel())
+    return pa.StructArray.from_arrays([listed, *bitmap], ["bands", *BITMAP_WORDS])
+
+
 def _hashed_trigrams(texts: CodePoints) -> tuple[np.ndarray, np.ndarray]:
     """A 32-bit hash of every trigram, and the number of its text."""
     values = texts.values.view(np.uint64)
@@ -54,7 +59,7 @@ def _hashed_trigrams(texts: CodePoints) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _band_keys(grams: np.ndarray, starts: np.ndarray, bands: int, seed: int) -> np.ndarray:
-    """One row per band and one column per text. Multiplying by an odd number permutes the hashes."""
+    """One row per band and one column per text. Each odd factor permutes the hashes anew."""
     numbers = np.arange(1, bands * HASHES_PER_BAND + 1, dtype=np.uint64) + (seed << 32)
     keys = np.arange(bands, dtype=np.uint64)[:, None] << 32
     for factors in np.split(_mix(numbers).astype(np.uint32) | 1, HASHES_PER_BAND):

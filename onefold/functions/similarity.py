@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from onefold.functions.cleaning import ColumnOrName
-from onefold.functions.codepoints import CODE_POINT_BITS, CodePoints
+from onefold.functions.codepoints import CODE_POINT_BITS, CodePoints, byte_sizes, in_slices
 from onefold.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -49,10 +49,11 @@ def trigrams(text: ColumnOrName) -> Column:
 def jaro_winkler_percents(left: pa.Array, right: pa.Array) -> pa.Array:
     """:func:`jaro_winkler_pct` for one batch. Equal texts skip the matching."""
     equal = pc.equal(left, right)
-    percents = np.where(pc.binary_length(left).fill_null(0).to_numpy() > 0, 100, 0)
-    differing = pc.indices_nonzero(pc.invert(equal))
-    similarity = _jaro_winkler(CodePoints(left.take(differing)), CodePoints(right.take(differing)))
-    percents[differing.to_numpy()] = np.floor(100 * similarity + 1e-9)
+    sizes = byte_sizes(left) + byte_sizes(right)
+    percents = np.where(sizes > 0, 100, 0)
+    for rows in in_slices(pc.indices_nonzero(pc.invert(equal)).to_numpy(), sizes):
+        similarity = _jaro_winkler(CodePoints(left.take(rows)), CodePoints(right.take(rows)))
+        percents[rows] = np.floor(100 * similarity + 1e-9)
     return pa.array(percents, pa.int32(), mask=equal.is_null().to_numpy(zero_copy_only=False))
 
 

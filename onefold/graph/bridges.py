@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from onefold.graph.by_cluster import ClusterSplit, in_clusters
 from onefold.graph.edges import MatchGraph, clique_double_stars
 from onefold.graph.small_clusters import find_bridges
-from onefold.operators.joins import attach_records, from_both_ends, join_summary
 from onefold.operators.frames import stack
+from onefold.operators.joins import attach_records, from_both_ends
 from onefold.operators.matching import PAIR
 from onefold.scratch import materialize, materialize_as_table
 

@@ -39,7 +39,7 @@ def connected_components(
 
 
 def component_labels(edges: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
-    """Every ``node`` at an end of the edges, with the smallest node of its component as ``root``."""
+    """Every ``node`` of the edges, with the smallest node of its component as its ``root``."""
     return _contract(edges.selectExpr("record_a", "record_b"), 0, max_passes)
 
 

@@ -20,6 +20,7 @@ from onefold.operators.joins import Blocks, join_summary
 from onefold.operators.matching import (
     BLOCK,
     COMPARED_VALUES,
+    NO_TAX_ID,
     PAIR,
     candidates_across_cliques,
     cross_reference_pairs,
@@ -44,9 +45,6 @@ from onefold.vocabulary import (
     TAX_ID_RULE,
 )
 
-# Two tax ids either agree or conflict, so a pair that matches on anything else lacks one.
-_NO_TAX_ID = "ein_hash IS NULL"
-
 
 def automatic_edges(evidence: DataFrame) -> DataFrame:
     """The pairs that matched without a steward."""
@@ -116,7 +114,9 @@ def clique_double_stars(members: DataFrame) -> DataFrame:
     """
     followers = members.where("record_id != leader")
     deputies = followers.groupBy("leader").agg(F.expr("min(record_id) AS deputy"))
-    led_by_deputy = join_summary(followers, deputies, "leader").withColumn("leader", F.col("deputy"))
+    led_by_deputy = join_summary(followers, deputies, "leader").selectExpr(
+        "record_id", "deputy AS leader", "rule"
+    )
     return clique_stars(members).union(clique_stars(led_by_deputy)).drop("rule")
 
 
@@ -132,11 +132,13 @@ class MatchGraph:
     cliques: DataFrame
 
     @classmethod
-    def build(cls, records: DataFrame, decisions: DataFrame | None, rules: MatchRules):
+    def build(
+        cls, records: DataFrame, decisions: DataFrame | None, rules: MatchRules
+    ) -> MatchGraph:
         """The graph of current records; without ``decisions``, of their automatic matches."""
 
         def edges() -> DataFrame:
-            scored = candidates_across_cliques(records, rules.weights, _NO_TAX_ID)
+            scored = candidates_across_cliques(records, rules.weights, NO_TAX_ID)
             banded = assign_bands(scored, rules.thresholds)
             if decisions is None:
                 return materialize(automatic_edges(banded))
@@ -176,11 +178,12 @@ def _block_links(records: DataFrame, rules: MatchRules) -> DataFrame:
     crowded, one of them is compared for all.
     """
     comparable = with_first_word(records.where("street_norm IS NOT NULL"))
-    blocks = Blocks(comparable, BLOCK, _NO_TAX_ID)
+    blocks = Blocks(comparable, BLOCK, NO_TAX_ID)
     if blocks.crowded:
         distinct = materialize(latest_rows(comparable, COMPARED_VALUES, ["record_id"]))
-        blocks = Blocks(distinct, BLOCK, _NO_TAX_ID)
-    return automatic_edges(assign_bands(score_pairs(blocks.pairs(), rules.weights), rules.thresholds))
+        blocks = Blocks(distinct, BLOCK, NO_TAX_ID)
+    scored = score_pairs(blocks.pairs(), rules.weights)
+    return automatic_edges(assign_bands(scored, rules.thresholds))
 
 
 def _matched_cliques(records: DataFrame, rules: MatchRules) -> DataFrame:

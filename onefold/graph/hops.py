@@ -24,11 +24,17 @@ def labels_within(clusters: DataFrame, graph: MatchGraph, max_hops: int) -> Data
     their cluster's. Only clusters large enough to hold a longer path are walked.
     """
     sizes = clusters.groupBy("cluster_id").count().where(f"count > {max_hops + 1}")
-    nodes = join_summary(clusters, sizes, "cluster_id", "left_semi").select("record_id")
-    nodes = materialize(nodes.join(graph.cliques.select("record_id", "leader"), "record_id", "left"))
+    walked = join_summary(clusters, sizes, "cluster_id", "left_semi")
+    nodes = materialize(
+        walked.join(graph.cliques, "record_id", "left").select("record_id", "leader")
+    )
     own = nodes.selectExpr("record_id", "leader", _ANNOUNCE).where("sender IS NOT NULL")
-    partners = from_both_ends(graph.edges).join(nodes, "record_id")
-    listeners = materialize(own.union(partners.selectExpr("record_id", "leader", "partner", "false")))
+    partners = (
+        from_both_ends(graph.edges)
+        .join(nodes, "record_id")
+        .selectExpr("record_id", "leader", "partner AS sender", "false AS for_clique")
+    )
+    listeners = materialize(own.unionByName(partners))
     few_listeners = fits_broadcast(listeners.count())
 
     channel = ["sender", "for_clique"]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from onefold.graph.by_cluster import ClusterSplit, in_clusters
 from onefold.graph.edges import MatchGraph
 from onefold.graph.small_clusters import find_paths
-from onefold.operators.joins import from_both_ends, join_summary, key_set
 from onefold.operators.frames import stack
+from onefold.operators.joins import from_both_ends, join_summary, key_set
 from onefold.operators.matching import PAIR
 from onefold.scratch import materialize, materialize_as_table
 
@@ -21,7 +21,8 @@ def shortest_paths(pairs: DataFrame, graph: MatchGraph, clusters: DataFrame) ->
 
     Of equally short paths, the one with the smaller id at the first difference is taken.
     """
-    wanted = materialize(in_clusters(pairs.selectExpr(*PAIR, "'wanted' AS kind").distinct(), clusters))
+    wanted = pairs.selectExpr(*PAIR, "'wanted' AS kind").distinct()
+    wanted = materialize(in_clusters(wanted, clusters))
     relevant = clusters.join(key_set(wanted.select("cluster_id")), "cluster_id", "left_semi")
     structure = graph.edges.selectExpr(*PAIR, "'edge' AS kind").union(
         graph.cliques.selectExpr("leader", "record_id", "'clique'")
@@ -40,7 +41,7 @@ def _paths_by_joins(rows: DataFrame) -> DataFrame:
     a giant clique instead of fanning out through it.
     """
     arcs = from_both_ends(rows.where("kind = 'edge'"))
-    cliques = rows.where("kind = 'clique'").selectExpr("record_a AS leader", "record_b AS record_id")
+    cliques = rows.where("kind = 'clique'").selectExpr(*PAIR).toDF("leader", "record_id")
     degrees = materialize_as_table(_degrees(arcs, cliques))
     ends = "stack(2, true, record_a, false, record_b) AS (forward, record_id)"
     seen = rows.where("kind = 'wanted'").selectExpr(*PAIR, ends)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from onefold.graph.by_cluster import in_clusters
 from onefold.graph.edges import MatchGraph
-from onefold.operators.joins import from_both_ends, join_summary
 from onefold.operators.frames import stack
+from onefold.operators.joins import from_both_ends, join_summary
 from onefold.operators.ordering import grouped_by
 from onefold.scratch import materialize
 from onefold.vocabulary import EXACT_TIER, FUZZY_TIER, STEWARD
@@ -103,7 +103,7 @@ def moved_records(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _system_pairs(groups) -> DataFrame:
+def _system_pairs(groups: GroupedData) -> DataFrame:
     counts = "map_from_entries(collect_list(struct(source_system, count))) AS counts"
     return (
         groups.agg(F.expr(counts))

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from onefold.operators.matching import CONFLICTING_TAX_IDS, CROSS_REFERENCED, SAME_TAX_ID, first_word
+from onefold.operators.matching import (
+    CONFLICTING_TAX_IDS,
+    CROSS_REFERENCED,
+    SAME_TAX_ID,
+    first_word,
+)
 
 # The fields that the match rules weigh, with what the tax ids say.
 FIELD_FEATURES = {

@@ -44,7 +44,7 @@ class MatchModel:
         return {**dict(slopes), "intercept": self.fitted.intercept}
 
     def probability(self) -> str:
-        """SQL for the chance that a compared pair matches, which keeps scoring in generated code."""
+        """SQL for the chance that a compared pair matches, so that scoring needs no UDF."""
         terms = zip(self.weights.values(), [*feature_terms(self.features), "1"])
         return "1 / (1 + exp(-(" + " + ".join(f"{w!r}D * {term}" for w, term in terms) + ")))"
 
@@ -65,7 +65,9 @@ class TrainingSet:
         if not 0 < self.matches < self.pairs:
             return None
         examples = self._patterns.select(
-            array_to_vector(F.col("values")).alias("features"), F.expr("double(is_match) AS label"), "count"
+            array_to_vector(F.col("values")).alias("features"),
+            F.expr("double(is_match) AS label"),
+            "count",
         )
         learner = LogisticRegression(
             weightCol="count", regParam=2 * PENALTY, standardization=False, tol=1e-10, maxIter=500

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from onefold.session import small_table
 
@@ -29,10 +30,12 @@ AGREEMENT = {
 
 
 def agreement_model(compared: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
-    """Per field, the chance of agreeing among matches (``m_prob``) and non-matches (``u_prob``)."""
-    patterns = compared.selectExpr(*[f"int({sql}) AS {name}" for name, sql in AGREEMENT.items()])
-    table = np.array(patterns.groupBy(*AGREEMENT).count().collect(), float)
-    table = table.reshape(-1, len(AGREEMENT) + 1)
+    """Per field, the chance of agreeing among matches (``m_prob``) and non-matches (``u_prob``).
+
+    Each compared row stands for as many pairs as its column ``pairs`` says.
+    """
+    patterns = compared.groupBy(*[F.expr(f"int({sql})") for sql in AGREEMENT.values()])
+    table = np.array(patterns.sum("pairs").collect(), float).reshape(-1, len(AGREEMENT) + 1)
     pairs, agrees, observed = table[:, -1], table[:, :-1] == 1, ~np.isnan(table[:, :-1])
 
     def likelihood(chances: np.ndarray) -> np.ndarray:

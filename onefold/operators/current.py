@@ -58,8 +58,8 @@ def set_aside_rows(source: DataFrame, values: Iterable[str]) -> DataFrame:
 
     Identical rows are listed once, with their number in ``copies``.
     """
-    latest = grouped_by(_ranked(source, values, "row"), ["record_id"]).agg(F.max("row").alias("row"))
-    used = latest.selectExpr("row.*", "-1 AS copies")
+    by_record = grouped_by(_ranked(source, values, "row"), ["record_id"])
+    used = by_record.agg(F.expr("max(row) AS row")).selectExpr("row.*", "-1 AS copies")
     reason = """CASE WHEN source_key IS NULL THEN 'MISSING_KEY'
                      WHEN min(copies) < 0 THEN 'REPEATED'
                      ELSE 'SUPERSEDED' END AS reason"""
@@ -75,4 +75,5 @@ def set_aside_rows(source: DataFrame, values: Iterable[str]) -> DataFrame:
 def _ranked(source: DataFrame, values: Iterable[str], name: str) -> DataFrame:
     """Each keyed row as a struct, whose greatest value per record is the row to use."""
     row = f"struct(last_modified_ts, {', '.join([*values, *RECORD_KEY])}) AS {name}"
-    return source.where("source_key IS NOT NULL").select(record_id().alias("record_id"), F.expr(row))
+    keyed = source.where("source_key IS NOT NULL")
+    return keyed.select(record_id().alias("record_id"), F.expr(row))

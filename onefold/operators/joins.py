@@ -41,7 +41,9 @@ def key_set(keys: DataFrame) -> DataFrame:
     return broadcast_if_small(distinct, distinct.count())
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on, how: str = "inner") -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join rows to an aggregate that is grouped by the join key.
 
     Adaptive execution splits a hot key only when both sides come straight from a shuffle, which
@@ -144,7 +146,9 @@ class Blocks:
         return spread(left, "_row", "_column"), spread(right, "_column", "_row")
 
 
-def pairs_across_groups(records: DataFrame, key: Sequence[str], group: str, left: str = "true"):
+def pairs_across_groups(
+    records: DataFrame, key: Sequence[str], group: str, left: str = "true"
+) -> DataFrame:
     """Pairs within blocks whose records differ in the column ``group``, or have it null.
 
     When one group fills a crowded block, nearly all of the block's pairs would be thrown away.

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from onefold.functions.similarity import jaro_winkler_pct
 from onefold.operators.frames import stack
 from onefold.operators.joins import Blocks, as_side, pairs_across_groups, with_pair_ids
+from onefold.operators.ordering import grouped_by
 from onefold.rules import Weights, hundredths
+from onefold.scratch import materialize
 from onefold.session import concurrently
 from onefold.vocabulary import (
     CROSS_REFERENCE_RULE,
@@ -37,6 +39,10 @@ BLOCK = ("zip5", "first_word")
 # Everything about a record that its score and band within a block depend on.
 COMPARED_VALUES = (*NAME_AND_ADDRESS, "city_norm", "ein_hash")
 
+# Two tax ids either agree or conflict, so a pair that matches on anything else involves a record
+# without one.
+NO_TAX_ID = "ein_hash IS NULL"
+
 SAME_TAX_ID = "(ein_hash_l = ein_hash_r) IS TRUE"
 CONFLICTING_TAX_IDS = "(ein_hash_l != ein_hash_r) IS TRUE"
 CROSS_REFERENCED = "(platform_sid_l = source_key_r OR platform_sid_r = source_key_l) IS TRUE"
@@ -85,7 +91,9 @@ def count_clique_pairs(records: DataFrame) -> DataFrame:
     return sizes.selectExpr("ifnull(sum(count * (count - 1) div 2), 0) AS pairs")
 
 
-def match_identifier(records: DataFrame, column: str = "ein_hash", involving: str = "true"):
+def match_identifier(
+    records: DataFrame, column: str = "ein_hash", involving: str = "true"
+) -> DataFrame:
     """Pairs with the same valid identifier."""
     return Blocks(records, [column], involving).pairs()
 
@@ -137,7 +145,7 @@ def cross_reference_pairs(records: DataFrame, involving: str = "true") -> DataFr
 
 def name_address_pairs(records: DataFrame) -> DataFrame:
     """The exact matches by name and address alone. One record of such a pair has no tax id."""
-    pairs = match_composite_key(records, involving="ein_hash IS NULL")
+    pairs = match_composite_key(records, involving=NO_TAX_ID)
     return _as_exact(pairs.where(f"NOT {CROSS_REFERENCED}"), NAME_ADDRESS_RULE)
 
 
@@ -160,7 +168,9 @@ def vetoed_pairs(records: DataFrame) -> DataFrame:
     ).selectExpr(*PAIR, "rule", f"{SAME_BLOCK} AS reaches_review")
 
 
-def block_pairs(records: DataFrame, key: Sequence[str] = BLOCK, involving: str = "true"):
+def block_pairs(
+    records: DataFrame, key: Sequence[str] = BLOCK, involving: str = "true"
+) -> DataFrame:
     """Pairs that share a block, by default the zip and the first word of the name."""
     return Blocks(with_first_word(records), key, involving).pairs()
 
@@ -170,6 +180,24 @@ def block_pairs_across_cliques(records: DataFrame, involving: str = "true") -> D
     return pairs_across_groups(with_clique(with_first_word(records)), BLOCK, "clique", involving)
 
 
+def counted_block_pairs(records: DataFrame) -> DataFrame:
+    """:func:`block_pairs` for statistics: pairs with equal values are one row, with their number.
+
+    Only the :data:`COMPARED_VALUES` are kept, and ``pairs`` says how many pairs a row stands for.
+    """
+    distinct = materialize(
+        grouped_by(records.dropna(subset=["zip5", "name_norm"]), COMPARED_VALUES)
+        .agg(F.expr("min(record_id) AS record_id"), F.expr("count(*) AS copies"))
+        .drop("_hash")
+    )
+    among_copies = distinct.where("copies > 1").selectExpr(
+        *[f"{name} AS {name}_{side}" for name in COMPARED_VALUES for side in "lr"],
+        "copies * (copies - 1) div 2 AS pairs",
+    )
+    between = block_pairs(distinct).selectExpr("*", "copies_l * copies_r AS pairs")
+    return among_copies.union(between.select(among_copies.columns))
+
+
 def exclude_resolved(pairs: DataFrame) -> DataFrame:
     """Keep the blocked pairs that no exact rule has settled."""
     return pairs.where(f"{FIRST_RULE} = '{FUZZY_RULE}'")
@@ -238,7 +266,9 @@ def candidates_across_cliques(
     """:func:`candidate_pairs` without the pairs inside a clique, which all score 1."""
     referenced = cross_reference_pairs(with_clique(records), involving)
     blocked = block_pairs_across_cliques(records, involving).where(_FOUND_BY_BLOCK)
-    return stack(referenced.where("(clique_l = clique_r) IS NOT TRUE"), score_pairs(blocked, weights))
+    return stack(
+        referenced.where("(clique_l = clique_r) IS NOT TRUE"), score_pairs(blocked, weights)
+    )
 
 
 def _by_key_and_by_block(records: DataFrame, involving: str) -> tuple[DataFrame, DataFrame]:

@@ -51,7 +51,9 @@ def assemble_records(records: DataFrame, addresses: DataFrame) -> DataFrame:
     return joined.withColumn("record_id", cleaning.record_id())
 
 
-def clean_names(df: DataFrame, column: str = "merchant_name", noise: str = cleaning.NAME_NOISE):
+def clean_names(
+    df: DataFrame, column: str = "merchant_name", noise: str = cleaning.NAME_NOISE
+) -> DataFrame:
     """Add ``name_clean``: the name in upper case, without punctuation or outer spaces."""
     return df.withColumn("name_clean", cleaning.clean_name(column, noise))
 
@@ -80,7 +82,9 @@ def validate_identifier(
     return digits.withColumn("ein_valid", valid)
 
 
-def hash_identifier(df: DataFrame, column: str = "ein_digits", valid: str = "ein_valid"):
+def hash_identifier(
+    df: DataFrame, column: str = "ein_digits", valid: str = "ein_valid"
+) -> DataFrame:
     """Add ``ein_hash``, the SHA-256 of a valid id.
 
     The digest keeps clear ids out of match tables. It is no anonymization: nine digits can be

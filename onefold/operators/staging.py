@@ -25,7 +25,9 @@ def stage_records(source: DataFrame, columns: Renames = None) -> DataFrame:
     return source.selectExpr(*record_projection(columns))
 
 
-def stage_addresses(source: DataFrame, columns: Renames = None, width: int = ZIP_WIDTH):
+def stage_addresses(
+    source: DataFrame, columns: Renames = None, width: int = ZIP_WIDTH
+) -> DataFrame:
     """The address columns as text, with ``zip`` turned into a zero-padded ``zip5``."""
     require_columns(source, _own_names(_ADDRESS_COLUMNS, columns).values(), "the address source")
     return source.selectExpr(*address_projection(columns, width))

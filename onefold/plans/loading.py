@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onefold.operators.joins import key_set
 from onefold.operators.frames import stack
+from onefold.operators.joins import key_set
 from onefold.scratch import materialize
 from onefold.session import small_table
 from onefold.sources import extracts
@@ -32,11 +32,11 @@ QUARANTINED_LINES = "quarantined_lines"
 
 
 def load_csv_tables(store: TableStore, folder: str, tables: Iterable[str] = CSV_TABLES) -> None:
-    """Replace each table by ``<folder>/<table>.csv``. One bad file leaves all of them as they were."""
+    """Replace each table by ``<folder>/<table>.csv``. If one file is bad, none is replaced."""
+    spark = store.spark
+    files = {name: load_csv(spark, f"{folder}/{name}.csv", schema_of(name)) for name in tables}
     with store.update() as draft:
-        draft.replace_all(
-            {name: load_csv(store.spark, f"{folder}/{name}.csv", schema_of(name)) for name in tables}
-        )
+        draft.replace_all(files)
 
 
 def column_profile(release: Release, tables: Iterable[str] = CSV_TABLES) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from onefold.learning.features import FIELD_FEATURES, MATCH_FEATURES
 from onefold.learning.logistic import MatchModel, TrainingSet, model_quality
@@ -40,7 +41,7 @@ def train_match_model(store: TableStore, judged: DataFrame) -> str | None:
     if model is None:
         return None
     path = f"{store.root}/match_model/{uuid.uuid4().hex}"
-    held_out = judged.where("held_out").selectExpr("is_match", f"{model.probability()} AS probability")
+    held_out = judged.where("held_out").withColumn("probability", F.expr(model.probability()))
     with store.update() as draft:
         concurrently(
             lambda: model.save(path), lambda: draft.replace(MODEL_QUALITY, model_quality(held_out))
@@ -56,14 +57,15 @@ def learn_match_classifier(store: TableStore, records: DataFrame, labels: DataFr
         lambda: train_match_model(store, judged), lambda: paired_by_any_rule(records)
     )
     held_out = judged.where("held_out")
-    candidates = compare_fields(candidates).join(held_out.select(*PAIR, "held_out"), list(PAIR), "left")
-    pairs = stack(candidates, held_out.where(f"{FIRST_RULE} IS NULL"))
+    pairs = stack(compare_fields(candidates), held_out.where(f"{FIRST_RULE} IS NULL"))
     if path is None:
         pairs, probability = pairs.limit(0), "0D"
     else:
         probability = MatchModel.load(path, MATCH_FEATURES).probability()
-    scored = pairs.selectExpr(*PAIR, "held_out IS TRUE AS held_out", f"{probability} AS probability")
-    return scored.selectExpr("*", "probability >= 0.5 AS predicted")
+    scored = pairs.selectExpr(*PAIR, f"{probability} AS probability")
+    return scored.join(held_out.select(*PAIR, "held_out"), list(PAIR), "left").selectExpr(
+        *PAIR, "held_out IS TRUE AS held_out", "probability", "probability >= 0.5 AS predicted"
+    )
 
 
 def suggest_case_decisions(
@@ -75,14 +77,15 @@ def suggest_case_decisions(
     pairs in ``labels`` serve only to report their quality.
     """
     cases = materialize(with_standing_ruling(under_review, decisions))
-    decided = cases.where("decision IS NOT NULL").selectExpr("*", f"decision = '{MERGE}' AS is_match")
+    decided = cases.dropna(subset="decision").withColumn("is_match", F.col("decision") == MERGE)
     training = TrainingSet(decided, MATCH_FEATURES)
     model = training.fit()
     probability = model.probability() if model else f"{min(training.matches, 1)}D"
+    likelier = f"if(merge_probability >= 0.5, '{MERGE}', '{KEEP_SEPARATE}')"
     suggestions = (
         cases.where("decision IS NULL")
         .selectExpr(f"{CASE_ID} AS case_id", *PAIR, f"{probability} AS merge_probability")
-        .selectExpr("*", f"if(merge_probability >= 0.5, '{MERGE}', '{KEEP_SEPARATE}') AS suggestion")
+        .selectExpr("*", f"{likelier} AS suggestion")
     )
     with store.update() as draft:
         suggestions = draft.replace(SUGGESTIONS, suggestions)

@@ -49,7 +49,8 @@ def write_records(run: Resolution, draft: Draft) -> None:
 
 def _write_normalized(run: Resolution, draft: Draft) -> None:
     concurrently(
-        lambda: write_records(run, draft), lambda: draft.replace("normalize_records", run.normalized)
+        lambda: write_records(run, draft),
+        lambda: draft.replace("normalize_records", run.normalized),
     )
 
 
@@ -151,7 +152,7 @@ def _start(run: Resolution, work: TableStore, run_id: str) -> Resolution:
         run_ts = datetime.fromisoformat(notes["run_ts"])
         run = replace(run, run_ts=run_ts, version=notes["rule_version"])
     run.inputs.open(*NEEDED_INPUTS)
-    log.info("run %s: %s", run_id, run.rules)
+    run.need("weights", "thresholds", "source_ranks")
     if not notes:
         with work.update() as draft:
             draft.notes.update(

@@ -1,4 +1,4 @@
-"""Match evidence across runs: a current table that is revised, and a trail that is only added to."""
+"""Match evidence across runs: a current table that is revised, and a trail that only grows."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from onefold.operators.changes import CONTENT
 from onefold.operators.current import MATCH_COLUMNS
 from onefold.operators.evidence import assign_bands
-from onefold.operators.joins import key_set
 from onefold.operators.frames import stack
+from onefold.operators.joins import key_set
 from onefold.operators.matching import COMPONENTS, PAIR, candidate_pairs
 from onefold.operators.normalize import with_comparable_values
 from onefold.plans.resolution import Resolution
@@ -71,7 +71,7 @@ def update_evidence(store: TableStore, run: Resolution) -> None:
 
 
 def append_evidence(store: TableStore, run: Resolution, run_id: int) -> None:
-    """Add a run's evidence, with its score components, to the trail. A known run id adds nothing."""
+    """Add a run's evidence and score components to the trail. A known run id adds nothing."""
     if run_id in store.current().notes.get("evidence_runs", []):
         return
     rows = run.evidence.selectExpr(

@@ -45,6 +45,23 @@ def check_kept_separate(ledger: DataFrame, clusters: DataFrame) -> DataFrame:
     )
 
 
+def check_tax_id_bridges(banded: DataFrame) -> DataFrame:
+    """The records without a tax id that automatically match records with different ones.
+
+    Conflicting tax ids never match directly, but each such record merges them all the same.
+    """
+    return (
+        banded.where(f"band = '{AUTO_MATCH}' AND (ein_hash_l IS NULL) != (ein_hash_r IS NULL)")
+        .groupBy(F.expr("if(ein_hash_l IS NULL, record_id_l, record_id_r) AS record_id"))
+        .agg(
+            F.expr("count(DISTINCT coalesce(ein_hash_l, ein_hash_r)) AS tax_ids"),
+            F.expr("count(*) AS partners"),
+            F.expr("min(weighted_score) AS weakest_score"),
+        )
+        .where("tax_ids > 1")
+    )
+
+
 def check_one_active_mapping(crosswalk: DataFrame) -> DataFrame:
     """The source records with more than one active crosswalk row."""
     counted = crosswalk.where(ACTIVE).groupBy(*RECORD_KEY).agg(F.expr("count(*) AS active_count"))

@@ -99,5 +99,8 @@ def frequent_endings(records: DataFrame, min_share: float = FREQUENT_SHARE) -> D
         .agg(F.expr("count(*) AS records"))
     )
     two_totals = counts.groupBy("field").agg(F.expr("sum(records) AS total"))
-    frequent = counts.join(F.broadcast(two_totals), "field").where(f"records >= {min_share} * total")
-    return frequent.select("field", "ending", "total", "records")
+    return (
+        counts.join(F.broadcast(two_totals), "field")
+        .where(f"records >= {min_share} * total")
+        .select("field", "ending", "total", "records")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from onefold.learning.mixture import agreement_model
-from onefold.operators.matching import block_pairs, compare_fields
+from onefold.operators.matching import compare_fields, counted_block_pairs
 from onefold.plans import models
 from onefold.queries.runs import snapshot_run
 from onefold.sources.store import TableStore
@@ -27,7 +27,8 @@ def learn_match_classifier(
 
 def learn_unlabeled_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly agreement on each field signals a match, estimated without labels."""
-    return agreement_model(compare_fields(block_pairs(snapshot_run(spark, data_dir).records)))
+    pairs = counted_block_pairs(snapshot_run(spark, data_dir).current)
+    return agreement_model(compare_fields(pairs))
 
 
 def suggest_case_decisions(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onefold.operators.staging import stage_records
+from onefold.operators.evidence import assign_bands
+from onefold.operators.matching import NO_TAX_ID, candidates_across_cliques
 from onefold.plans import data_tests
 from onefold.plans.refresh import resolve
 from onefold.quality import checks, profiles
@@ -49,6 +50,13 @@ def check_kept_separate(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_kept_separate(ledger, clusters)
 
 
+def check_tax_id_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records without a tax id through which businesses with different ones get merged."""
+    records, rules = snapshot_run(spark, data_dir).need("records", "rules")
+    scored = candidates_across_cliques(records, rules.weights, NO_TAX_ID)
+    return checks.check_tax_id_bridges(assign_bands(scored, rules.thresholds))
+
+
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses and records that lack each other, and cross-references that lead astray."""
     run = snapshot_run(spark, data_dir)
@@ -69,7 +77,7 @@ def hot_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick estimate of the distinct records, tax ids and names, to size a run."""
-    return profiles.key_cardinality(stage_records(Inputs.from_parquet(spark, data_dir)["merchants"]))
+    return profiles.key_cardinality(Inputs.from_parquet(spark, data_dir)["merchants"])
 
 
 def approx_frequent_endings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ WITH upserts AS (
 )
 SELECT DISTINCT ON (change_id, partner)
        a.change_id AS change_id, b.record_id AS partner, if(precedence < 4, 'T1', 'T2') AS tier,
-       ['hashed_ein', 'shared_source_id', 'name_street_zip', 'fuzzy_blocked'][precedence] AS rule, a, b
+       ['hashed_ein', 'shared_source_id', 'name_street_zip', 'fuzzy_blocked'][precedence] AS rule,
+       a, b
 FROM hits
 WHERE a.record_id <> b.record_id AND (precedence = 4 OR coalesce(a.ein_hash = b.ein_hash, true))
 ORDER BY precedence

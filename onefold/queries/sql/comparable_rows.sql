@@ -11,8 +11,8 @@ SELECT *,
        upper(trim(regexp_replace(address_1, '\bST$', 'STREET'), ' ')) AS street_norm,
        upper(trim(city, ' ')) AS city_norm,
        lpad(CAST(zip AS VARCHAR), 5, '0') AS zip5,
-       format('{} {} {} {}', upper(trim(address_1, ' ')), city_norm, concat(state_code), concat(zip5))
-           AS search_text,
+       format('{} {} {} {}', upper(trim(address_1, ' ')), city_norm,
+              concat(state_code), concat(zip5)) AS search_text,
        md5(concat(record_id, '|', merchant_name, '|', tax_id, '|', address_1, '|', city, '|', zip5))
            AS source_record_hash
 FROM current_rows

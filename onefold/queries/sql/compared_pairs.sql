@@ -14,6 +14,6 @@ SELECT * EXCLUDE (letters, ascii),
             AS INTEGER) AS street_pct,
        if(a.zip5 = b.zip5, 1, 0) AS zip_equal,
        if(a.city_norm = b.city_norm, 1, 0) AS city_equal,
-       CASE a.ein_hash = b.ein_hash WHEN true THEN 'AGREE' WHEN false THEN 'CONFLICT' ELSE 'ABSTAIN' END
-           AS ein_status
+       CASE a.ein_hash = b.ein_hash WHEN true THEN 'AGREE' WHEN false THEN 'CONFLICT'
+           ELSE 'ABSTAIN' END AS ein_status
 FROM lettered

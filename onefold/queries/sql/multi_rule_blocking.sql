@@ -5,4 +5,5 @@ WITH found AS (
     WHERE a.record_id < b.record_id AND length(a.block) > 1
     GROUP BY 1, 2
 )
-SELECT found.*, rule IS NULL AS is_new FROM found LEFT JOIN pairs_to_compare USING (record_a, record_b)
+SELECT found.*, rule IS NULL AS is_new
+FROM found LEFT JOIN pairs_to_compare USING (record_a, record_b)

@@ -1,5 +1,6 @@
 WITH RECURSIVE arcs AS (
-    SELECT version, unnest([record_a, record_b]) AS record_id, unnest([record_b, record_a]) AS partner
+    SELECT version, unnest([record_a, record_b]) AS record_id,
+           unnest([record_b, record_a]) AS partner
     FROM versioned_edges
 ), reach(version, record_id, label) AS (
     SELECT version, record_id, record_id FROM comparable_rows JOIN rule_settings ON complete

@@ -4,7 +4,8 @@ WITH states AS (
     FROM change__comparable_rows
     WHERE usable
     UNION ALL
-    SELECT record_id, NULL, NULL, [source_record_hash, platform_sid, state_code] FROM comparable_rows
+    SELECT record_id, NULL, NULL, [source_record_hash, platform_sid, state_code]
+    FROM comparable_rows
 ), steps AS (
     SELECT *, lag(state) OVER (PARTITION BY record_id
                                ORDER BY last_modified_ts NULLS FIRST, change_id) AS earlier

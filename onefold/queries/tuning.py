@@ -80,6 +80,20 @@ def cluster_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.cluster_accuracy(run.inputs["pair_labels"], run.members)
 
 
+def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rule and band is right on hand-judged pairs, to find the rule to tighten."""
+    run = snapshot_run(spark, data_dir)
+    records, in_force = run.need("records", "rules")
+    judged = labels.labelled_pairs(run.inputs["pair_labels"], records)
+    return labels.rule_precision(judged, in_force)
+
+
+def steward_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each steward's rulings agree with hand-judged pairs."""
+    inputs = Inputs.from_parquet(spark, data_dir)
+    return labels.steward_accuracy(*inputs.open("steward_decisions", "pair_labels"))
+
+
 def zip_only_band_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the matches, reviews and non-matches if blocks were whole zips."""
     run = snapshot_run(spark, data_dir)
@@ -93,9 +107,8 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_trials(run: Resolution) -> tuple[DataFrame, rules.MatchRules, list[rules.MatchRules]]:
+    tables = run.inputs.open("field_weights", "match_thresholds")
     records, in_force, usable = concurrently(
-        lambda: run.records,
-        lambda: run.rules,
-        lambda: rules.complete_versions(run.inputs["field_weights"], run.inputs["match_thresholds"]),
+        lambda: run.records, lambda: run.rules, lambda: rules.complete_versions(*tables)
     )
     return records, in_force, [trial for trial in usable if trial != in_force]

@@ -102,15 +102,6 @@ def band_thresholds(threshold_table: DataFrame, version: str = DEFAULT_VERSION)
     return Thresholds(*_settings(_thresholds_by_version(threshold_table), version))
 
 
-def match_rules(
-    weight_table: DataFrame, threshold_table: DataFrame, version: str = DEFAULT_VERSION
-) -> MatchRules:
-    """The weights and thresholds of one version. Fails when it is incomplete."""
-    return MatchRules(
-        version, field_weights(weight_table, version), band_thresholds(threshold_table, version)
-    )
-
-
 def complete_versions(weight_table: DataFrame, threshold_table: DataFrame) -> list[MatchRules]:
     """Every version that a run could use, in order of name."""
     rows = collect_rules(rule_versions(weight_table, threshold_table).where("complete"))

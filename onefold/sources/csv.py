@@ -25,5 +25,5 @@ def load_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new folder of files that :func:`load_csv` reads back unchanged, but for empty text."""
+    """Write a new folder that :func:`load_csv` reads back unchanged, but for empty text."""
     df.write.csv(path, quoteAll=True, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", **_DIALECT)

@@ -22,6 +22,7 @@ FEEDS = {
 }
 CELL_COLUMNS = (*RECORD_KEY, *MERCHANT_VALUES, *ADDRESS_VALUES)
 
+_BYTE_ORDER_MARK = "\ufeff"
 # A quoted, a plain or an empty cell with its comma, directly after the cell before.
 _CELL = r'\G("(?:[^"]++|"")*+"|[^",][^,]*+|),'
 
@@ -30,9 +31,11 @@ def read_extract_lines(lines: DataFrame) -> DataFrame:
     """Every line but headers and empty ones, once, with its cells or a ``reason`` to reject it."""
     lines = lines.withColumn("text", F.regexp_replace("raw_line", r"\r\z", ""))
     headers = lines.where("line_no = 1").groupBy("file_name").agg(F.min("text").alias("header"))
-    headers = headers.withColumn("names", _cells(F.lower(F.regexp_replace("header", "^\ufeff", ""))))
+    names = _cells(F.lower(F.regexp_replace("header", f"^{_BYTE_ORDER_MARK}", "")))
     body = (
-        join_summary(lines.where("line_no != 1 AND text != ''").distinct(), headers, "file_name", "left")
+        lines.where("line_no != 1 AND text != ''")
+        .distinct()
+        .transform(join_summary, headers.withColumn("names", names), "file_name", "left")
         .where("NOT text <=> header")
         .transform(with_costly_columns, cells=_cells(F.col("text")))
     )

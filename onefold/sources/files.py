@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -46,5 +47,5 @@ class NumberedFiles:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"another writer has made {target.toString()}")
 
-    def _path(self, number: int):
+    def _path(self, number: int) -> JavaObject:
         return self._new_path(self._folder, f"{number:010d}.json")

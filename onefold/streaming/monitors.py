@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from onefold.operators.changes import IS_DELETE, IS_UPSERT, IS_USABLE, normalized_upserts
-from onefold.operators.joins import Blocks, broadcast_if_small
 from onefold.operators.frames import stack
+from onefold.operators.joins import Blocks, broadcast_if_small
 from onefold.operators.matching import PAIR
 from onefold.operators.normalize import validate_identifier
 from onefold.scratch import materialize
@@ -38,7 +40,9 @@ _CHANGE_COUNTS = {
 }
 
 
-def monitor_feed_health(feed: DataFrame, store: TableStore, every: str | None = None):
+def monitor_feed_health(
+    feed: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep volume, lateness and tax id quality per source and UTC hour of the change.
 
     A late change is added to its own hour, however long ago that was.
@@ -66,7 +70,10 @@ def monitor_feed_health(feed: DataFrame, store: TableStore, every: str | None =
 
 
 def alert_on_duplicates(
-    feed: DataFrame, store: TableStore, hours: int = DUPLICATE_WINDOW_HOURS, every: str | None = None
+    feed: DataFrame,
+    store: TableStore,
+    hours: int = DUPLICATE_WINDOW_HOURS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep an alert for each two records that carried one valid tax id within ``hours``.
 
@@ -115,7 +122,9 @@ def _stored_rows(draft: Draft, table: str, new: DataFrame, key: list[str]) -> Da
     return draft.read(table).join(broadcast_if_small(new.select(*key), new.count()), key, "semi")
 
 
-def _accumulate(draft: Draft, table: str, rows: DataFrame, key: list[str], combine) -> None:
+def _accumulate(
+    draft: Draft, table: str, rows: DataFrame, key: list[str], combine: Callable[[str], Column]
+) -> None:
     """Merge rows into a table, combining their figures with those stored under the same key."""
     if table in draft:
         rows = materialize(rows)

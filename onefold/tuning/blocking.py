@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.operators.evidence import assign_bands
-from onefold.operators.joins import Blocks
 from onefold.operators.frames import stack
-from onefold.operators.matching import FIRST_RULE, NAME_AND_ADDRESS, PAIR, SAME_NAME_AND_ADDRESS, cross_reference_pairs, fuzzy_pairs, score_pairs, with_first_word
+from onefold.operators.joins import Blocks
+from onefold.operators.matching import (
+    FIRST_RULE,
+    NAME_AND_ADDRESS,
+    PAIR,
+    SAME_NAME_AND_ADDRESS,
+    cross_reference_pairs,
+    fuzzy_pairs,
+    score_pairs,
+    with_first_word,
+)
 from onefold.rules import Thresholds, Weights, collect_rules
 from onefold.session import concurrently, small_table
 from onefold.vocabulary import BANDS
@@ -45,9 +53,9 @@ def blocking_keys(rule_table: DataFrame, min_terms: int = 1) -> list[str]:
 def blocking_rule_costs(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The blocks and comparisons that each key would cause, from block sizes alone."""
     sizes = _under_each_key(records, keys).groupBy("key_expression", "block").count()
-    none = records.sparkSession.sql(f"SELECT explode({_listed(keys)}) AS key_expression, 0L AS count")
+    every_key = small_table(records.sparkSession, zip(keys), "key_expression string")
     return (
-        stack(sizes, none)
+        stack(sizes, every_key.selectExpr("*", "0L AS count"))
         .groupBy("key_expression")
         .agg(
             F.expr("sum(count) AS keyed_records"),
@@ -85,9 +93,9 @@ def blocking_recall(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
     covers = {"current": f"{FIRST_RULE} IS NOT NULL", **{key: _shares_block(key) for key in keys}}
     coverage = ", ".join(f"'{key}', {condition}" for key, condition in covers.items())
     each = labelled.selectExpr("is_match", f"explode(map({coverage})) AS (key_expression, covered)")
-    none = labelled.sparkSession.sql(f"SELECT explode({_listed(covers)}) AS key_expression")
+    every_key = small_table(labelled.sparkSession, zip(covers), "key_expression string")
     return (
-        stack(each, none)
+        stack(each, every_key)
         .groupBy("key_expression")
         .agg(
             F.expr("count_if(is_match AND covered) AS true_covered"),
@@ -113,9 +121,9 @@ def zip_only_band_estimate(
         lambda: _band_counts(fuzzy_pairs(located, weights), thresholds),
     )
     added = total - sum(current.values())
-    lots = max(1, math.floor(added / sample))
-    drawn = Blocks(located.selectExpr("*", f"pmod(xxhash64(record_id), {lots}) AS lot"), ["zip5", "lot"])
-    unseen = drawn.pairs().where(f"{FIRST_RULE} IS NULL")
+    lots = max(1, added // sample)
+    allotted = located.selectExpr("*", f"pmod(xxhash64(record_id), {lots}) AS lot")
+    unseen = Blocks(allotted, ["zip5", "lot"]).pairs().where(f"{FIRST_RULE} IS NULL")
     sampled = _band_counts(score_pairs(unseen, weights), thresholds)
     scale = added / max(1, sum(sampled.values()))
     rows = [
@@ -159,10 +167,6 @@ def _shares_block(key: str) -> str:
     return "(" + " AND ".join(f"{name}_l = {name}_r" for name in _columns(key)) + ") IS TRUE"
 
 
-def _listed(keys) -> str:
-    return "CAST(array(" + ", ".join(f"'{key}'" for key in keys) + ") AS array<string>)"
-
-
 def _under_each_key(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each record once per key for which it has all terms, with their values as its ``block``."""
     blocks = ", ".join(f"'{key}', array({', '.join(_columns(key))})" for key in keys)

@@ -51,14 +51,13 @@ def field_rules(weight_table: DataFrame, version: str) -> dict[str, FieldRule]:
 
 def configured_scores(pairs: DataFrame, rules: Mapping[str, FieldRule]) -> DataFrame:
     """Score a pair table with the comparator and weight that the rules give each field."""
-    percents = {
-        PERCENT_COLUMNS[field]: COMPARATORS[rule.comparator](F.col(f"{field}_l"), F.col(f"{field}_r"))
-        for field, rule in rules.items()
-    }
-    points = " + ".join(
-        f"{hundredths(rule.weight)} * {PERCENT_COLUMNS[field]}" for field, rule in rules.items()
-    )
-    return pairs.withColumns(percents).selectExpr(*PAIR, *percents, f"({points}) / 1e4 AS score")
+    percents, points = {}, []
+    for field, rule in rules.items():
+        compare, column = COMPARATORS[rule.comparator], PERCENT_COLUMNS[field]
+        percents[column] = compare(F.col(f"{field}_l"), F.col(f"{field}_r"))
+        points.append(f"{hundredths(rule.weight)} * {column}")
+    score = f"({' + '.join(points)}) / 1e4 AS score"
+    return pairs.withColumns(percents).selectExpr(*PAIR, *percents, score)
 
 
 def score_quantiles(scored: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS) -> DataFrame:

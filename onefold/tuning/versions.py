@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 from onefold.graph.components import component_labels
 from onefold.graph.edges import clique_members, clique_stars
 from onefold.operators.evidence import band_of, identifier_status
-from onefold.operators.joins import join_summary
 from onefold.operators.frames import stack
-from onefold.operators.matching import COMPONENTS, PAIR, candidate_pairs, candidates_across_cliques, count_clique_pairs, score_points
+from onefold.operators.joins import join_summary
+from onefold.operators.matching import (
+    COMPONENTS,
+    PAIR,
+    candidate_pairs,
+    candidates_across_cliques,
+    count_clique_pairs,
+    score_points,
+)
 from onefold.operators.review import CASE_ID
 from onefold.rules import MatchRules
 from onefold.scratch import materialize
@@ -32,12 +39,15 @@ def band_moves(records: DataFrame, in_force: MatchRules, trials: Sequence[MatchR
     compared = identifier_status(candidates_across_cliques(records, in_force.weights))
     in_cliques = count_clique_pairs(records).selectExpr("pairs", f"'{EXACT_TIER}' AS tier")
     pairs = stack(compared.selectExpr("*", "1L AS pairs"), in_cliques.where("pairs > 0"))
-    shift = "sum(pairs * (points - points_before)) / 1e4 / sum(pairs) FILTER (WHERE points IS NOT NULL)"
+    scored = "sum(pairs) FILTER (WHERE points IS NOT NULL)"
     moves = (
         _under_each_version(pairs, versions)
         .where("number > 0")
         .groupBy("number", "band_before", F.expr("band AS band_after"))
-        .agg(F.expr("sum(pairs) AS pairs"), F.expr(f"{shift} AS mean_shift"))
+        .agg(
+            F.expr("sum(pairs) AS pairs"),
+            F.expr(f"sum(pairs * (points - points_before)) / 1e4 / {scored} AS mean_shift"),
+        )
     )
     return _named(moves, versions)
 
@@ -45,32 +55,57 @@ def band_moves(records: DataFrame, in_force: MatchRules, trials: Sequence[MatchR
 def cluster_impact(
     records: DataFrame, decisions: DataFrame, in_force: MatchRules, trials: Sequence[MatchRules]
 ) -> DataFrame:
-    """Per version, the review load, the entities, and what would differ from the one in force.
-
-    The versions' graphs are clustered together, as one graph whose node ids start with the
-    version's number.
-    """
+    """Per version, the review load, the entities, and what would differ from the one in force."""
     versions = [in_force, *trials]
+    banded = _under_each_version(_ruled_pairs(records, decisions, versions), versions)
+    is_case, is_automatic = f"band = '{STEWARD_REVIEW}'", f"band = '{AUTO_MATCH}'"
+    review = banded.selectExpr(
+        "number",
+        f"{is_case} AS is_case",
+        f"kept_separate AND band_before = '{STEWARD_REVIEW}' AND {is_automatic} AS overridden",
+    )
+    edges = banded.where(f"{is_automatic} OR ({is_case} AND merged AND NOT kept_separate)")
+    totals = (
+        stack(review, _entity_figures(records, _absorbed_records(edges), len(versions)))
+        .groupBy("number")
+        .agg(
+            F.expr("count_if(is_case) AS cases"),
+            F.expr("sum(entities) AS entities"),
+            F.expr("max(size) AS largest_entity"),
+            F.expr("count(moved) AS moved_records"),
+            F.expr("count_if(overridden) AS overridden_pairs"),
+        )
+    )
+    return _named(totals, versions)
+
+
+def _ruled_pairs(
+    records: DataFrame, decisions: DataFrame, versions: Sequence[MatchRules]
+) -> DataFrame:
+    """The compared pairs with their rulings. A clique that always matches needs only its star."""
+    weights = versions[0].weights
     if all(rules.thresholds.exact_band == AUTO_MATCH for rules in versions):
-        compared = identifier_status(candidates_across_cliques(records, in_force.weights))
         stars = clique_stars(clique_members(records)).selectExpr(*PAIR, "origin AS tier")
-        compared = stack(compared, stars)
+        pairs = stack(candidates_across_cliques(records, weights), stars)
     else:
-        compared = identifier_status(candidate_pairs(records, in_force.weights))
+        pairs = candidate_pairs(records, weights)
+    compared = identifier_status(pairs).selectExpr(
+        *PAIR, f"{CASE_ID} AS case_id", "tier", "ein_status", *COMPONENTS
+    )
     rulings = decisions.groupBy("case_id").agg(
         F.expr(f"bool_or(decision = '{MERGE}') AS merged"),
         F.expr(f"bool_or(decision = '{KEEP_SEPARATE}') AS kept_separate"),
     )
-    compared = compared.selectExpr(*PAIR, f"{CASE_ID} AS case_id", "tier", "ein_status", *COMPONENTS)
-    ruled = materialize(join_summary(compared, rulings, "case_id", "left").drop("case_id"))
-    banded = _under_each_version(ruled, versions)
-
-    under_review = f"band = '{STEWARD_REVIEW}'"
-    overridden = f"kept_separate AND band_before = '{STEWARD_REVIEW}' AND band = '{AUTO_MATCH}'"
-    review = banded.selectExpr("number", f"{under_review} AS is_case", f"{overridden} AS overridden")
-    edges = banded.where(f"band = '{AUTO_MATCH}' OR {under_review} AND merged AND NOT kept_separate")
+    return materialize(join_summary(compared, rulings, "case_id", "left").drop("case_id"))
+
+
+def _absorbed_records(edges: DataFrame) -> DataFrame:
+    """Per version ``number``, the records that lie in a cluster named for another record.
+
+    The versions' graphs are clustered together, as one whose node ids start with that number.
+    """
     tagged = [f"lpad(string(number), {_TAG_WIDTH}, '0') || {end} AS {end}" for end in PAIR]
-    absorbed = materialize(
+    return materialize(
         component_labels(edges.selectExpr(*tagged))
         .where("node != root")
         .selectExpr(
@@ -79,44 +114,33 @@ def cluster_impact(
             f"substr(root, {_TAG_WIDTH + 1}) AS cluster_id",
         )
     )
-    totals = (
-        stack(review, *_entity_figures(records, absorbed, len(versions)))
-        .groupBy("number")
-        .agg(
-            F.expr("count_if(is_case) AS cases"),
-            F.expr("sum(entities) AS entities"),
-            F.expr("max(size) AS largest_entity"),
-            F.expr("count(moved) AS moved_records"),
-            F.expr("count_if(overridden) AS overridden_pairs"),
-        )
-    )
-    return _named(totals, versions)
 
 
-def _entity_figures(records: DataFrame, absorbed: DataFrame, versions: int) -> list[DataFrame]:
-    """Terms that add up per version, given the records that lie in a cluster named for another."""
+def _entity_figures(records: DataFrame, absorbed: DataFrame, versions: int) -> DataFrame:
+    """Rows from which each version's ``entities``, largest ``size`` and ``moved`` ids add up."""
     numbers = f"explode(sequence(0, {versions - 1})) AS number"
-    alone = records.groupBy().count().selectExpr(numbers, "count AS entities", "least(count, 1) AS size")
+    alone = records.groupBy().count()
     merged = absorbed.groupBy("number", "cluster_id").count()
     in_force = absorbed.where("number = 0").selectExpr(numbers, "record_id", "cluster_id")
     differing = absorbed.union(in_force).groupBy(*absorbed.columns).count().where("count = 1")
-    return [
-        alone,
+    return stack(
+        alone.selectExpr(numbers, "count AS entities", "least(count, 1) AS size"),
         merged.selectExpr("number", "-count AS entities", "count + 1 AS size"),
         differing.selectExpr("number", "record_id AS moved").distinct(),
-    ]
+    )
 
 
 def _under_each_version(compared: DataFrame, versions: Sequence[MatchRules]) -> DataFrame:
     """Each pair once per version ``number``, with its points and band there and under the first."""
-    outcomes = [
-        f"{score_points(rules.weights)}, "
-        + band_of(f"{score_points(rules.weights)} / 1e4", rules.thresholds)
-        for rules in versions
-    ]
-    each = ", ".join(f"{number}, {outcome}, {outcomes[0]}" for number, outcome in enumerate(outcomes))
+
+    def outcome(rules: MatchRules) -> str:
+        points = score_points(rules.weights)
+        return f"{points}, {band_of(f'{points} / 1e4', rules.thresholds)}"
+
+    before = outcome(versions[0])
+    rows = [f"{number}, {outcome(rules)}, {before}" for number, rules in enumerate(versions)]
     columns = "number, points, band, points_before, band_before"
-    return compared.selectExpr("*", f"stack({len(versions)}, {each}) AS ({columns})")
+    return compared.selectExpr("*", f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})")
 
 
 def _named(rows: DataFrame, versions: Sequence[MatchRules]) -> DataFrame:

@@ -113,13 +113,15 @@ _SYSTEMS = ("LEDGER", "LEDGER", "CRM", "ASSET", "PORTAL")
 _FIRST_WORDS = ("Alder", "Birch", "Cedar", "The Alder", "1 Way")
 _TRADES = ("Bakery", "Baking", "Dental Care", "Motors", "Café", "Equipment Rental")
 _ENDINGS = ("", "", " LLC", ", Inc.", " co", "  Ltd", "s", " Co LLC")
-_STREETS = ("Oak ST", "Oak St", "Oak Street", "Mill Rd.", "Tüñel Ave", "🚚 Yard", "Quarry Pkwy Ste 4")
+_OAK_STREETS = ("Oak ST", "Oak St", "Oak Street")
+_STREETS = (*_OAK_STREETS, "Mill Rd.", "Tüñel Ave", "🚚 Yard", "Quarry Pkwy Ste 4")
 _ODD_NAMES = (None, "", "  ", "Ωμέγα", "LLC", "Alder\tBakery\n", "a|b", 'Birch "B" Bakery')
 _ODD_STREETS = (None, None, "", " 1 Oak ST ", "1 Oak ST\n", "1 WEST", "c/o " + "long way " * 12)
 _ODD_TAX_IDS = (None, None, None, "", "00-0000000", "000000001", "1234", "１２３４５６７８９")
 _ODD_KEYS = ("", " ", "a__b", "x_", "007", "é", "\U0001f69a", "～")
+_HEAD_OFFICE = ("9 Hub", "Ayr", "OH", 8462)
 _ZIPS = (501, 7307, 43215, 73071234, 0, -12, 99999, 60601, 10001, 30301, 94105, 2134)
-_RULINGS = ("MERGE", "MERGE", "KEEP_SEPARATE", "KEEP_SEPARATE", "KEEP_SEPARATE", "SPLIT", "merge", None)
+_RULINGS = ("MERGE",) * 2 + ("KEEP_SEPARATE",) * 3 + ("SPLIT", "merge", None)
 
 
 def messy_tables(seed: int, businesses: int = 70) -> dict[str, list[tuple]]:
@@ -134,7 +136,7 @@ def messy_tables(seed: int, businesses: int = 70) -> dict[str, list[tuple]]:
         values["CRM", key] = (f"{key} Holdings", None, target, None, None, None, None)
     for number in range(24):
         tax_id = (None, None, "55-5555555", f"77-77777{number:02}")[number % 4]
-        values["PORTAL", f"copy{number}"] = ("House Account", tax_id, None, "9 Hub", "Ayr", "OH", 8462)
+        values["PORTAL", f"copy{number}"] = ("House Account", tax_id, None, *_HEAD_OFFICE)
 
     merchants, addresses = [], []
     for key, row in [*values.items(), *[(("CRM", None), _spelling(rng, firms[0], keys))] * 2]:
@@ -194,9 +196,11 @@ def _changes(rng: random.Random, known: list[tuple], firms: list[tuple], keys: l
             key, row = known[9], rng.choice(busy)
         else:
             key, row = rng.choice(targets), _spelling(rng, rng.choice(firms[:25]), keys)
-        made = NEW_YEAR + timedelta(hours=12 * rng.randint(14, 26), microseconds=rng.choice([0, 0, 1]))
+        made = NEW_YEAR + timedelta(hours=12 * rng.randint(14, 26))
+        made += timedelta(microseconds=rng.choice([0, 0, 1]))
         delay = timedelta(hours=rng.choice([0, 0, 1, 2, 100, 900]))
-        rows.append((change_id, op, *key, *([None] * 7 if op == "DELETE" else row), made, made + delay))
+        values = [None] * len(row) if op == "DELETE" else row
+        rows.append((change_id, op, *key, *values, made, made + delay))
     return rows + rng.sample(rows, 15)
 
 

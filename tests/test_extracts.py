@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, data_folder, write_tables
 MERCHANT_HEADER = "source_system,source_key,merchant_name,tax_id,platform_sid"
 FILES = {
     "plain": ("merchants", MERCHANT_HEADER),
-    "reordered": ("addresses", '﻿"ZIP",City,source_key,source_system,address_1,state_code\r'),
+    "reordered": ("addresses", '\ufeff"ZIP",City,source_key,source_system,address_1,state_code\r'),
     "extra column": ("merchants", f"{MERCHANT_HEADER},zip"),
     "doubled column": ("merchants", f"{MERCHANT_HEADER},TAX_ID"),
     "renamed column": ("merchants", MERCHANT_HEADER.replace("tax_id", "fein")),
@@ -28,12 +28,13 @@ FILES = {
 }
 GOOD_CELLS = ("7", "007", "CRM", "", '""', " x ", '"a,b"', '"say ""hi"""', 'a"b', '"12"', "é🚚")
 BAD_CELLS = ('"open', '"a"b', '"""', "1" * 19, "-5", "１２", "12\r", "12\n")
+LONG_LINES = ('1,2,3,4,"' + "long, " * 20_000 + '"', "1,2,3,4," + '""' * 9_000)
 
 
 def messy_lines() -> list[tuple]:
     rng, lines = random.Random(3), []
     for name, (feed, header) in FILES.items():
-        texts = [header, header, "", "\r", f'1,2,3,4,"{"long, " * 20_000}"', '1,2,3,4,' + '""' * 9_000]
+        texts = [header, header, "", "\r", *LONG_LINES]
         for _ in range(200):
             cells = rng.choices(GOOD_CELLS * 5 + BAD_CELLS, k=rng.choice([5, 5, 6, 6, 2]))
             texts.append(",".join(cells) + rng.choice(["", "", "\r"]))
@@ -49,7 +50,7 @@ def read_by_hand(folder: str) -> tuple[list[tuple], list[tuple]]:
         text, header = raw.removesuffix("\r"), headers.get(name, "")
         if text in ("", header):
             continue
-        names, cells = split_cells(header.removeprefix("﻿").lower()) or [], split_cells(text)
+        names, cells = split_cells(header.removeprefix("\ufeff").lower()) or [], split_cells(text)
         row = {n: cell or None for n, cell in zip(names, cells or []) if n in FEEDS.get(feed, ())}
         faults = {
             "BAD_HEADER": feed not in FEEDS or any(names.count(n) != 1 for n in FEEDS[feed]),
@@ -79,7 +80,8 @@ def test_every_line_is_skipped_loaded_or_rejected_as_by_hand(spark, tmp_path, so
 
 
 def test_loading_a_file_again_adds_nothing(make_inputs, table_store):
-    first = [("a", n, "merchants", text) for n, text in enumerate([MERCHANT_HEADER, "A,1,,,", "x"], 1)]
+    texts = [MERCHANT_HEADER, "A,1,,,", "x"]
+    first = [("a", number, "merchants", text) for number, text in enumerate(texts, 1)]
     second = [("b", *line[1:]) for line in first]
     for delivery in (first, first + second, second):
         load_extracts(table_store, make_inputs(extract_lines=delivery)["extract_lines"])

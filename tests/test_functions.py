@@ -21,7 +21,8 @@ TEXT = st.none() | st.text("abé🚚 \0", max_size=14) | st.text("ab", min_size=
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.tuples(TEXT, TEXT), max_size=20))
-@example([("MARTHA", "MARHTA"), ("DIXON", "DICKSONX"), ("", ""), ("", "a"), ("ab" * 300, "ba" * 200)])
+@example([("MARTHA", "MARHTA"), ("DIXON", "DICKSONX"), ("", ""), ("", "a")])
+@example([("ab" * 300, "ba" * 200)])
 def test_jaro_winkler_equals_the_textbook_algorithm(pairs):
     left, right = (pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))
     expected = [brute_force.jaro_winkler_pct(*pair) for pair in pairs]
@@ -67,7 +68,8 @@ def test_names_lose_punctuation_accents_and_one_legal_suffix(spark):
 
 def test_only_nine_real_digits_make_a_tax_id(spark):
     # These tax ids are made up.
-    valid = [(text, True, sha256(b"111111111").hexdigest()) for text in ("11-1111111", "x111111111")]
+    digest = sha256(b"111111111").hexdigest()
+    valid = [(text, True, digest) for text in ("11-1111111", "x111111111")]
     invalid = ["00-0000000", "00-0000001", "1234", "1234567890", "１２３４５６７８９", "", None]
 
     def operator(ids):

@@ -21,6 +21,9 @@ from tests import brute_force
 from tests.support import assert_same_rows, data_folder, expected_rows
 
 PAIRS = "record_a string, record_b string"
+EDGES = f"{PAIRS}, origin string, rule string, weighted_score double"
+CLIQUES = "record_id string, leader string, size bigint, rule string"
+CLUSTERS = "record_id string, cluster_id string"
 
 
 class RandomGraph:
@@ -39,14 +42,14 @@ class RandomGraph:
         edges = [(*pair, "T1", "rule", score) for pair, score in across.items()]
         members = [(node, min(group), len(group), "rule") for group in groups for node in group]
         self.graph = MatchGraph(
-            small_table(spark, edges, f"{PAIRS}, origin string, rule string, weighted_score double"),
-            small_table(spark, members, "record_id string, leader string, size bigint, rule string"),
+            small_table(spark, edges, EDGES), small_table(spark, members, CLIQUES)
         )
-        self.clusters = small_table(spark, self.labels.items(), "record_id string, cluster_id string")
+        self.clusters = small_table(spark, self.labels.items(), CLUSTERS)
 
     def pairs_within_clusters(self, count: int) -> list[tuple[str, str]]:
         pairs = combinations(sorted(self.nodes), 2)
-        return self.rng.sample([(a, b) for a, b in pairs if self.labels[a] == self.labels[b]], count)
+        connected = [(a, b) for a, b in pairs if self.labels[a] == self.labels[b]]
+        return self.rng.sample(connected, count)
 
 
 @pytest.mark.parametrize("seed", [1, 2])

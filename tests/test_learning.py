@@ -81,7 +81,8 @@ def test_the_classifier_scores_every_pair_and_keeps_up_with_the_field_weights(sp
     assert len(scored) == len(rows)
     assert scored.keys() == by_pair(expected_rows(folder, "candidate_pairs")).keys() | held_out
     assert {pair for pair, row in scored.items() if row.held_out} == held_out.keys()
-    assert all(0 <= row.probability <= 1 and row.predicted == (row.probability >= 0.5) for row in rows)
+    assert all(0 <= row.probability <= 1 for row in rows)
+    assert all(row.predicted == (row.probability >= 0.5) for row in rows)
 
     values, verdicts = design(list(held_out.values()))
     baseline = values @ optimal_weights(judged)
@@ -112,7 +113,10 @@ def test_suggestions_rank_open_cases_better_than_the_score(spark, table_store):
 def test_one_kind_of_verdict_teaches_nothing(spark, tmp_path):
     tables = samples.SCENARIO | {
         "steward_decisions": samples.SCENARIO["steward_decisions"][:1],
-        "pair_labels": [("LEDGER:493202", "LEDGER:512880", True), ("CRM:001A", "ASSET:88413", True)],
+        "pair_labels": [
+            ("LEDGER:493202", "LEDGER:512880", True),
+            ("CRM:001A", "ASSET:88413", True),
+        ],
     }
     folder = write_tables(tmp_path, tables)
     assert models.learn_field_weights(spark, folder).isEmpty()
@@ -127,7 +131,8 @@ def test_the_unlabeled_model_equals_iterating_over_every_pair(spark, folder):
             None if None in (row["a"][name], row["b"][name]) else row["a"][name] == row["b"][name]
             for name in ("city_norm", "ein_hash")
         ]
-        return [None if row[n] is None else row[n] >= 90 for n in ("name_pct", "street_pct")] + equal
+        close = [None if row[n] is None else row[n] >= 90 for n in ("name_pct", "street_pct")]
+        return close + equal
 
     pairs = [agreement(row) for row in expected_rows(folder, "compared_pairs") if row["blocked"]]
     agrees = np.array(pairs, float)

@@ -43,15 +43,18 @@ def test_a_pointer_matches_its_key_in_any_system_unless_narrowed(make_run):
 
 
 def test_a_vetoed_match_outside_a_block_reaches_nobody(make_run):
-    run = make_run(merchants=[("A", "1", "Moss", "111111111", "2"), ("B", "2", "Moss", "222222222")])
+    rivals = [("A", "1", "Moss", "111111111", "2"), ("B", "2", "Moss", "222222222")]
+    run = make_run(merchants=rivals)
     assert run.evidence.isEmpty()
-    assert_same_rows(matching.vetoed_pairs(run.records), [("A:1", "B:2", "shared_source_id", False)])
+    vetoed = matching.vetoed_pairs(run.records)
+    assert_same_rows(vetoed, [("A:1", "B:2", "shared_source_id", False)])
 
 
 def test_a_missing_street_leaves_the_score_null(make_run):
+    tax_ids = {"1": "111111111", "2": "222222222", "3": None}
     run = make_run(
-        merchants=[("A", "1", "Moss", "111111111"), ("A", "2", "Moss", "222222222"), ("A", "3", "Moss")],
-        merchant_addresses=[("A", key, None, *ELM_STREET[1:]) for key in "123"],
+        merchants=[("A", key, "Moss", tax_id) for key, tax_id in tax_ids.items()],
+        merchant_addresses=[("A", key, None, *ELM_STREET[1:]) for key in tax_ids],
     )
     bands = [(None, "STEWARD_REVIEW"), (None, "NO_MATCH"), (None, "NO_MATCH")]
     assert_same_rows(run.evidence.select("weighted_score", "band"), bands)
@@ -119,6 +122,7 @@ def test_a_key_number_that_outgrows_its_digits_is_an_error(spark):
 
 def test_issuing_a_retired_key_again_is_an_error(spark):
     clusters = small_table(spark, [("new", "new")], "record_id string, cluster_id string")
-    previous = small_table(spark, [("gone", "ENT-000000002")], "record_id string, golden_key string")
+    retired = [("gone", "ENT-000000002")]
+    previous = small_table(spark, retired, "record_id string, golden_key string")
     with pytest.raises(golden_keys.GoldenKeyError, match="issued before"):
         golden_keys.carry_keys(clusters, previous, "ENT", highest=1)

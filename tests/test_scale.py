@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tempfile
 from itertools import combinations
 
 import pytest
@@ -73,7 +74,8 @@ class TestTiles:
     @pytest.fixture
     def records(self, spark):
         key = "if(id < 40, 0, nullif(id % 5, 0)) AS key"
-        return spark.range(60).selectExpr("id AS record_id", key, "nullif(least(id % 7, 3), 1) AS team")
+        team = "nullif(least(id % 7, 3), 1) AS team"
+        return spark.range(60).selectExpr("id AS record_id", key, team)
 
     def expected(self, records, wanted):
         rows = combinations(sorted(records.collect()), 2)
@@ -122,7 +124,8 @@ def test_scans_read_only_the_columns_they_need(spark, scenario, capsys):
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
-    assert spark.conf.get(scratch.CHECKPOINT_SETTING) in scratch.scratch_folder(spark, "any")
+    configured = spark.conf.get(scratch.CHECKPOINT_SETTING, tempfile.gettempdir())
+    assert configured in scratch.scratch_folder(spark, "any")
 
 
 def test_a_cluster_without_a_shared_folder_is_an_error(spark, monkeypatch):

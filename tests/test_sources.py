@@ -78,7 +78,7 @@ def test_an_input_with_a_missing_or_mistyped_column_is_refused(spark, make_input
 # Made-up names that are hard on CSV.
 AWKWARD = [
     *["007", " padded ", " ", "a,b", 'say "hi"', '"', '""', "NULL", "null", "#1", "é🚚"],
-    *["one\ntwo", "one\r\ntwo", "end\r", "\n", "back\\slash\\", '\\"', "﻿mark", "\t", "a\0b"],
+    *["one\ntwo", "one\r\ntwo", "end\r", "\n", "back\\slash\\", '\\"', "\ufeffmark", "\t", "a\0b"],
 ]
 
 
@@ -102,7 +102,11 @@ def test_csv_round_trip_changes_nothing_but_empty_text(make_inputs, table_store,
 
 @pytest.mark.parametrize(
     "text",
-    ["version,min_score,band\nv1,0.9,0.9\n", "version,band\nv1,A\n", "version,band,min_score\nv1,A,x"],
+    [
+        "version,min_score,band\nv1,0.9,0.9\n",
+        "version,band\nv1,A\n",
+        "version,band,min_score\nv1,A,x",
+    ],
 )
 def test_a_csv_file_that_does_not_fit_loads_nothing(table_store, tmp_path, text):
     (tmp_path / "match_thresholds.csv").write_text(text)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
@@ -27,7 +28,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def resolve(spark: SparkSession, args: Namespace) -> None:
     """Run the whole resolution, or resume a stopped one, and publish its tables together."""
-    run = _resolution(spark, args, args.run_time)
+    run = replace(_resolution(spark, args, args.run_time), every_exact_pair=args.every_exact_pair)
     refresh.resolve(run, TableStore(spark, args.store), args.run_id, args.stop_after)
 
 
@@ -85,6 +86,12 @@ def build_parser() -> ArgumentParser:
     option("--run-time", type=_instant, default=datetime.now(UTC), help="ISO time; default: now")
     option("--run-id", help="give the same id again to resume")
     option("--stop-after", choices=refresh.STAGES)
+    option(
+        "--every-exact-pair",
+        action=BooleanOptionalAction,
+        default=True,
+        help="list all pairs of a shared tax id or of copies in the evidence, or one per member",
+    )
 
     command(test, "--store")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from onefold.graph.components import connected_components
 from onefold.operators.evidence import assign_bands
 from onefold.operators.frames import stack
-from onefold.operators.joins import Blocks, join_summary
+from onefold.operators.joins import Blocks, attach_records, join_summary
 from onefold.operators.matching import (
     BLOCK,
     COMPARED_VALUES,
@@ -30,7 +30,7 @@ from onefold.operators.matching import (
 )
 from onefold.operators.ordering import latest_rows
 from onefold.operators.review import named_candidates
-from onefold.rules import MatchRules
+from onefold.rules import MatchRules, Weights
 from onefold.scratch import materialize
 from onefold.session import concurrently
 from onefold.vocabulary import (
@@ -106,6 +106,13 @@ def clique_stars(members: DataFrame) -> DataFrame:
     )
 
 
+def candidates_with_clique_stars(records: DataFrame, weights: Weights) -> DataFrame:
+    """The scored candidate pairs, with only its leader's pairs standing for each clique."""
+    stars = attach_records(clique_stars(clique_members(records)), records)
+    stars = stars.withColumnsRenamed({"origin": "tier", "weighted_score": "raw_score"})
+    return stack(candidates_across_cliques(records, weights), stars)
+
+
 def clique_double_stars(members: DataFrame) -> DataFrame:
     """The edges that touch one of the two smallest members of a clique.
 

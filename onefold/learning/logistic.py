@@ -60,7 +60,7 @@ class TrainingSet:
             "count(*)", "ifnull(sum(count), 0)", "ifnull(sum(count) FILTER (WHERE is_match), 0)"
         ).first()
 
-    def fit(self) -> MatchModel | None:
+    def fit(self, tolerance: float = 1e-6) -> MatchModel | None:
         """The model with the least penalized log loss; None unless both verdicts occur."""
         if not 0 < self.matches < self.pairs:
             return None
@@ -70,7 +70,11 @@ class TrainingSet:
             "count",
         )
         learner = LogisticRegression(
-            weightCol="count", regParam=2 * PENALTY, standardization=False, tol=1e-10, maxIter=500
+            weightCol="count",
+            regParam=2 * PENALTY,
+            standardization=False,
+            tol=tolerance,
+            maxIter=500,
         )
         tasks = math.ceil(self._pattern_count / PATTERNS_PER_TASK)
         return MatchModel(self.features, learner.fit(examples.coalesce(tasks)))

@@ -50,7 +50,7 @@ def enrich_records(
     """
     key = list(RECORD_KEY)
     keys = mappings.where(ACTIVE).selectExpr("golden_key AS merchant_golden_key", *key)
-    enriched = records.join(keys, key).hint("rebalance").join(addresses, key, "left")
+    enriched = records.join(addresses, key, "left").join(keys, key)
     return enriched.selectExpr("merchant_golden_key", *key, *columns)
 
 

@@ -17,7 +17,7 @@ from onefold.graph.components import connected_components
 from onefold.graph.edges import automatic_edges, merges_not_kept_separate
 from onefold.operators import matching, outputs, review
 from onefold.operators.current import MATCH_COLUMNS, set_aside_rows
-from onefold.operators.evidence import EVIDENCE_COLUMNS, match_evidence
+from onefold.operators.evidence import EVIDENCE_COLUMNS
 from onefold.plans.resolution import Resolution
 from onefold.session import concurrently
 from onefold.sources.schemas import ADDRESS_VALUES, MERCHANT_VALUES
@@ -56,9 +56,7 @@ def _write_normalized(run: Resolution, draft: Draft) -> None:
 
 def _write_evidence(run: Resolution, draft: Draft) -> None:
     records = draft.read("current_records").selectExpr(*MATCH_COLUMNS)
-    scored = matching.candidate_pairs(records, run.rules.weights)
-    evidence = match_evidence(scored, run.rules, run.run_ts).selectExpr(*EVIDENCE_COLUMNS)
-    draft.replace("match_evidence", evidence)
+    draft.replace("match_evidence", run.evidence_for(records).selectExpr(*EVIDENCE_COLUMNS))
 
 
 def _write_review(run: Resolution, draft: Draft) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from onefold import rules as rule_tables
 from onefold.graph.components import connected_components
-from onefold.graph.edges import MatchGraph, spanning_links
+from onefold.graph.edges import MatchGraph, candidates_with_clique_stars, spanning_links
 from onefold.operators import matching, outputs, review
 from onefold.operators.changes import apply_changes
 from onefold.operators.current import MATCH_COLUMNS, current_records, current_rows
@@ -25,7 +25,8 @@ from onefold.rules import DEFAULT_VERSION, MatchRules, SourceRanks, Thresholds,
 from onefold.scratch import materialize
 from onefold.session import concurrently
 from onefold.sources.inputs import Inputs
-from onefold.vocabulary import STEWARD_REVIEW
+from onefold.sources.schemas import RECORD_KEY
+from onefold.vocabulary import AUTO_MATCH, STEWARD_REVIEW
 
 
 def stage(compute: Callable[[Resolution], Any]) -> property:
@@ -48,6 +49,10 @@ class Resolution:
     With ``changes``, that part of the change feed is applied to the snapshot first. Stages that
     several others read are materialized, and each stage does only the work it needs: clusters,
     for one, never list the pairs inside a clique.
+
+    The evidence does list them, so its size is quadratic in a clique's. With
+    ``every_exact_pair=False`` it shows only each member's match with the clique's smallest record,
+    from which the others follow. Cases, clusters and golden records stay the same.
     """
 
     inputs: Inputs
@@ -55,6 +60,7 @@ class Resolution:
     version: str = DEFAULT_VERSION
     changes: DataFrame | None = None
     cleaning: CleaningRules = MERCHANT_CLEANING
+    every_exact_pair: bool = True
     _results: dict = field(default_factory=dict, init=False, repr=False)
     _locks: dict = field(default_factory=dict, init=False, repr=False)
 
@@ -130,8 +136,17 @@ class Resolution:
     @stage
     def evidence(self) -> DataFrame:
         """The pair table of all candidates, scored and banded."""
-        records, rules = self.need("records", "rules")
-        return match_evidence(matching.candidate_pairs(records, rules.weights), rules, self.run_ts)
+        records, _ = self.need("records", "rules")
+        return self.evidence_for(records)
+
+    def evidence_for(self, records: DataFrame) -> DataFrame:
+        """:attr:`evidence` for current records that have been stored elsewhere."""
+        rules = self.rules
+        if self.every_exact_pair or rules.thresholds.exact_band != AUTO_MATCH:
+            scored = matching.candidate_pairs(records, rules.weights)
+        else:
+            scored = candidates_with_clique_stars(records, rules.weights)
+        return match_evidence(scored, rules, self.run_ts)
 
     @stage
     def pairs_under_review(self) -> DataFrame:
@@ -161,14 +176,19 @@ class Resolution:
 
     @stage
     def members(self) -> DataFrame:
-        """The records with their ``cluster_id``."""
+        """The records with their ``cluster_id``, for a step that reads all their values once."""
         links = spanning_links(*self.need("records", "decisions", "rules"))
-        return materialize(connected_components(self.records, links))
+        return connected_components(self.records, links)
+
+    @stage
+    def assignments(self) -> DataFrame:
+        """The ids and the ``cluster_id`` of :attr:`members`, for steps that read them often."""
+        return materialize(self.members.select("record_id", *RECORD_KEY, "cluster_id"))
 
     @stage
     def clusters(self) -> DataFrame:
         """The ``cluster_id`` of each ``record_id``."""
-        return self.members.select("record_id", "cluster_id")
+        return self.assignments.select("record_id", "cluster_id")
 
     @stage
     def golden(self) -> DataFrame:
@@ -183,7 +203,7 @@ class Resolution:
     @stage
     def crosswalk(self) -> DataFrame:
         """The golden key of each source record."""
-        return outputs.crosswalk(self.keys, self.members, self.run_date)
+        return outputs.crosswalk(self.keys, self.assignments, self.run_date)
 
     @stage
     def dimension(self) -> DataFrame:

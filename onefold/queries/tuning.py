@@ -77,7 +77,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final entities measured against hand-judged pairs, by source systems."""
     run = snapshot_run(spark, data_dir)
-    return labels.cluster_accuracy(run.inputs["pair_labels"], run.members)
+    return labels.cluster_accuracy(run.inputs["pair_labels"], run.assignments)
 
 
 def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:

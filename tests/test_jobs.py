@@ -50,6 +50,20 @@ def test_incomplete_rules_stop_a_run_before_it_writes(spark, scenario, table_sto
     assert not refresh.run_store(table_store, "nightly").current().notes
 
 
+def test_leaving_out_the_pairs_inside_cliques_changes_only_the_evidence(spark, messy, table_store):
+    tables = resolve(replace(snapshot_run(spark, messy), every_exact_pair=False), table_store)
+    for name in ("review_cases", "decision_ledger", "cluster_records", "golden_records"):
+        assert_same_rows(tables.read(name), run_sql(messy, expected_sql(name)))
+    every_pair = run_sql(messy, expected_sql("match_evidence"))
+    assert rows_of(tables.read("match_evidence")) < rows_of(every_pair)
+
+
+def test_every_table_of_a_full_refresh_holds_the_rows_it_is_named_for(spark, messy, table_store):
+    tables = resolve(snapshot_run(spark, messy), table_store)
+    for name in tables.tables.keys() - {"set_aside_merchants", "set_aside_addresses"}:
+        assert_same_rows(tables.read(name), run_sql(messy, expected_sql(name)))
+
+
 def test_applying_the_feed_again_changes_nothing(spark, messy, table_store):
     once = rows_of(changes.apply_changes(spark, messy, table_store.root))
     quarantined = rows_of(table_store.read(source_records.QUARANTINE))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,36 +13,42 @@ from onefold.sources.schemas import TABLES, conform
 from onefold.sources.store import Release
 
 
+@dataclass(frozen=True)
+class ParquetPath:
+    """A Parquet file, or a folder of them."""
+
+    path: str
+
+
+Source = ParquetPath | DataFrame | str
+
+
 class Inputs:
     """Input tables by name. Each is opened on first use and checked against its schema.
 
-    A source is a DataFrame, or the SQL name of a table such as ``silver.merchants``. Since every
-    job starts here, this also fills in the tuning settings that the session leaves unset.
+    A source given as text is a catalog table, such as ``silver.merchants``. Since every job starts
+    here, this also fills in the tuning settings that the session leaves unset.
     """
 
-    def __init__(self, spark: SparkSession, sources: Mapping[str, DataFrame | str]):
+    def __init__(self, spark: SparkSession, sources: Mapping[str, Source]):
         self.spark = apply_defaults(spark)
-        self.sources = dict(sources)
+        self._sources = dict(sources)
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Inputs:
-        """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
-        return cls(spark, {name: _parquet(f"{folder}/{name}.parquet") for name in TABLES})
+        """Tables stored as ``<folder>/<name>.parquet``."""
+        return cls(spark, {name: ParquetPath(f"{folder}/{name}.parquet") for name in TABLES})
 
     @classmethod
     def from_store(cls, loaded: Release) -> Inputs:
         """Tables that were loaded whole into a table store."""
         names = [name for name in TABLES if name in loaded]
-        return cls(loaded.spark, {name: _parquet(*loaded.folders(name)) for name in names})
+        return cls(loaded.spark, {name: ParquetPath(*loaded.folders(name)) for name in names})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            if name not in self.sources:
-                raise LookupError(f"the inputs have no table {name!r}")
-            source = self.sources[name]
-            table = self.spark.table(source) if isinstance(source, str) else source
-            self._opened[name] = conform(table, name)
+            self._opened[name] = conform(self._read(name), name)
         return self._opened[name]
 
     def open(self, *names: str) -> list[DataFrame]:
@@ -50,14 +57,24 @@ class Inputs:
 
     def sql_name(self, name: str) -> str:
         """How a view can refer to a table."""
-        if not isinstance(self.sources[name], str):
-            raise TypeError(f"a view cannot read {name!r}, which was given as a DataFrame")
-        return self.sources[name]
-
-    def replacing(self, **sources: DataFrame | str) -> Inputs:
+        match self._sources.get(name):
+            case ParquetPath(path):
+                return "parquet.`" + path.replace("`", "``") + "`"
+            case str(table):
+                return table
+        raise LookupError(f"a view needs {name!r} as a path or a catalog table")
+
+    def replacing(self, **sources: Source) -> Inputs:
         """The same inputs with some tables swapped."""
-        return Inputs(self.spark, self.sources | sources)
+        return Inputs(self.spark, self._sources | sources)
 
-
-def _parquet(path: str) -> str:
-    return "parquet.`" + path.replace("`", "``") + "`"
+    def _read(self, name: str) -> DataFrame:
+        match self._sources.get(name):
+            case None:
+                raise LookupError(f"the inputs have no table {name!r}")
+            case ParquetPath(path):
+                return self.spark.read.parquet(path)
+            case str(table):
+                return self.spark.table(table)
+            case frame:
+                return frame

@@ -19,6 +19,8 @@ from onefold.session import build_session
 from onefold.sources.inputs import Inputs
 from onefold.sources.schemas import TABLES
 from onefold.sources.store import TableStore
+from onefold.streaming.feed import read_feed
+from onefold.streaming.jobs import STREAM_JOBS
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -52,6 +54,14 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     history.backfill(TableStore(spark, args.store), snapshot, args.dates)
 
 
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep tables current from Parquet files of changes or decisions as they land."""
+    job = STREAM_JOBS[args.name]
+    feed = read_feed(spark, args.feed, job.feed, args.files_per_batch)
+    snapshot = _resolution(spark, args, datetime.now(UTC))
+    job.start(feed, TableStore(spark, args.store), snapshot, args.every).awaitTermination()
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its first rows or save all of them."""
     result = all_queries()[args.name](spark, args.input)
@@ -102,6 +112,12 @@ def build_parser() -> ArgumentParser:
     option("--snapshot-time", type=_instant, required=True, help="ISO time of the snapshot")
     option("--dates", nargs="*", type=date.fromisoformat, default=[], metavar="DATE")
 
+    option = command(stream, "--input", "--store", "--rule-version")
+    option("name", choices=STREAM_JOBS)
+    option("--feed", required=True, help="folder in which the files land")
+    option("--files-per-batch", type=int)
+    option("--every", help="keep running with this interval, such as '5 minutes'")
+
     option = command(query)
     option("name", choices=all_queries(), metavar="name")
     option("--input", required=True, help="folder of <table>.parquet")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.functions.cleaning import record_id
-from onefold.operators.normalize import with_comparable_values
+from onefold.operators.normalize import MERCHANT_CLEANING, CleaningRules, with_comparable_values
 from onefold.operators.ordering import latest_rows, number_rows
 from onefold.sources.schemas import ADDRESS_VALUES, MERCHANT_VALUES, RECORD_KEY
 
@@ -33,9 +33,9 @@ def rejected_changes(changes: DataFrame) -> DataFrame:
     return changes.where(f"NOT {IS_USABLE}").distinct().selectExpr("*", reason)
 
 
-def normalized_upserts(changes: DataFrame) -> DataFrame:
+def normalized_upserts(changes: DataFrame, rules: CleaningRules = MERCHANT_CLEANING) -> DataFrame:
     """The usable upserts with their comparable values. Repeats stay."""
-    return with_comparable_values(usable_changes(changes).where(IS_UPSERT))
+    return with_comparable_values(usable_changes(changes).where(IS_UPSERT), rules)
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:

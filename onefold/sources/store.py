@@ -24,8 +24,8 @@ from onefold.scratch import scratch_folder
 from onefold.session import concurrently
 from onefold.sources.files import NumberedFiles
 
-# More patches than this are combined into one, so that reading a table stays cheap.
-MAX_PATCHES = 32
+# This many appended parts, or patches, are combined into one, so that reading stays cheap.
+COMBINE_EVERY = 32
 # A table is written anew once its patches hold this share of its rows.
 MAX_PATCHED_SHARE = 0.25
 
@@ -38,6 +38,7 @@ class StoredTable:
     parts: list[str]
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    appends: int = 0
 
     @property
     def schema(self) -> str:
@@ -97,7 +98,10 @@ class Draft(Release):
         return concurrently(*[partial(self.replace, *table) for table in tables.items()])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that is never merged into."""
+        """Add rows to a table that is never merged into.
+
+        Parts are combined as the digits of a counter carry over, so a row is rarely written again.
+        """
         if name not in self:
             self.replace(name, rows)
             return
@@ -105,6 +109,12 @@ class Draft(Release):
         if table.patches:
             raise ValueError(f"table {name!r} is kept by key; merge into it instead")
         table.parts.append(self._write(name, rows))
+        table.appends += 1
+        carry = table.appends
+        while carry % COMBINE_EVERY == 0:
+            newest = self._scan(table.parts[-COMBINE_EVERY:], table.schema)
+            table.parts[-COMBINE_EVERY:] = [self._write(name, newest)]
+            carry //= COMBINE_EVERY
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Append to several tables side by side."""
@@ -127,7 +137,7 @@ class Draft(Release):
         table.key = list(key)
         numbered = patch.selectExpr("*", f"{len(table.patches)} AS _patch")
         table.patches.append(self._write(name, numbered))
-        if len(table.patches) > MAX_PATCHES:
+        if len(table.patches) >= COMBINE_EVERY:
             self._combine_patches(name, table)
 
     def adopt(self, other: Release) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from onefold.operators.changes import IS_DELETE, IS_UPSERT, IS_USABLE, normalized_upserts
 from onefold.operators.frames import stack
-from onefold.operators.joins import Blocks, broadcast_if_small
+from onefold.operators.joins import Blocks, broadcast_if_small, key_set
 from onefold.operators.matching import PAIR
 from onefold.operators.normalize import validate_identifier
 from onefold.scratch import materialize
@@ -95,7 +95,9 @@ def alert_on_duplicates(
         )
         sightings = new.selectExpr("*", "true AS is_new")
         if SIGHTINGS in draft:
-            sightings = stack(sightings, _stored_rows(draft, SIGHTINGS, new, ["ein_hash"]))
+            around = f"explode(sequence(period - {window}, period + {window}, {window})) AS period"
+            nearby = key_set(new.selectExpr("ein_hash", around))
+            sightings = stack(sightings, draft.read(SIGHTINGS).join(nearby, nearby.columns, "semi"))
 
         def raise_alerts() -> None:
             met = sightings.selectExpr("*", f"explode(array(period, period + {window})) AS slot")
@@ -117,11 +119,6 @@ def _period_start(micros: int) -> str:
     return f"unix_micros(last_modified_ts) - pmod(unix_micros(last_modified_ts), {micros})"
 
 
-def _stored_rows(draft: Draft, table: str, new: DataFrame, key: list[str]) -> DataFrame:
-    """The rows of a table that share a key with the materialized ``new`` rows."""
-    return draft.read(table).join(broadcast_if_small(new.select(*key), new.count()), key, "semi")
-
-
 def _accumulate(
     draft: Draft, table: str, rows: DataFrame, key: list[str], combine: Callable[[str], Column]
 ) -> None:
@@ -129,5 +126,6 @@ def _accumulate(
     if table in draft:
         rows = materialize(rows)
         figures = [combine(name).alias(name) for name in rows.columns if name not in key]
-        rows = stack(rows, _stored_rows(draft, table, rows, key)).groupBy(*key).agg(*figures)
+        keys = broadcast_if_small(rows.select(*key), rows.count())
+        rows = stack(rows, draft.read(table).join(keys, key, "semi")).groupBy(*key).agg(*figures)
     draft.merge(table, rows, key)

@@ -68,6 +68,6 @@ def tiny_limits(spark):
         patch.setattr(components, "LAST_PASS_EDGES", 10)
         patch.setattr(by_cluster, "MAX_CLUSTER_ROWS", 12)
         patch.setattr(walls, "SMALL_CLIQUE", 2)
-        patch.setattr(store, "MAX_PATCHES", 1)
+        patch.setattr(store, "COMBINE_EVERY", 2)
         yield
     spark.conf.unset(coalescing)

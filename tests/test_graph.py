@@ -138,6 +138,15 @@ def test_a_partition_is_labelled_by_its_smallest_code_points(batches):
     assert dict(zip(*labels.to_pydict().values())) == expected
 
 
+@given(st.lists(st.tuples(NODE, NODE), min_size=1), st.integers(0, 2), st.randoms())
+def test_a_task_that_is_run_again_gives_the_same_labels_in_any_order_of_edges(edges, seed, rng):
+    def labels(ordered):
+        batches = (pa.record_batch([[one], [other]], ["a", "b"]) for one, other in ordered)
+        return next(label_partition(batches, seed))
+
+    assert labels(edges) == labels(rng.sample(edges, len(edges)))
+
+
 class TestQueries:
     @pytest.fixture(params=["messy", "shared"])
     def folder(self, request, messy):

@@ -1,4 +1,4 @@
-"""A small resolution whose every pair, case and entity was worked out by hand."""
+"""A small resolution whose every pair, case and entity is known."""
 
 from __future__ import annotations
 

@@ -46,7 +46,7 @@ def test_the_second_of_two_writers_fails(table_store, table):
 def test_merges_behave_like_a_dictionary_while_patches_are_combined(
     table_store, table, monkeypatch, size
 ):
-    monkeypatch.setattr(store, "MAX_PATCHES", 2)
+    monkeypatch.setattr(store, "COMBINE_EVERY", 3)
     expected = dict.fromkeys(range(size), "start")
     table_store.replace("one", table(expected.items()))
     steps = [({1: "a", 99: "b"}, [2]), ({2: None}, [1, 2]), ({}, [99]), ({1: "c"}, []), ({}, [77])]
@@ -58,12 +58,30 @@ def test_merges_behave_like_a_dictionary_while_patches_are_combined(
         assert len(table_store.current().folders("one")) <= 3
 
 
+def test_appended_parts_are_combined_without_losing_rows(table_store, table, monkeypatch):
+    monkeypatch.setattr(store, "COMBINE_EVERY", 2)
+    for number in range(6):
+        with table_store.update() as draft:
+            draft.append("one", table([(number, None)]))
+    assert_same_rows(table_store.read("one"), [(number, None) for number in range(6)])
+    assert len(table_store.current().folders("one")) == 3
+
+
 def test_rows_of_another_shape_are_refused(table_store, table):
     table_store.replace("one", table([]))
     with pytest.raises(ValueError, match="holds"), table_store.update() as draft:
         draft.append("one", table([]).drop("value"))
 
 
+def test_an_input_can_be_a_catalog_table_with_more_and_narrower_columns(spark, make_inputs):
+    ranks = make_inputs()["source_priority"]
+    wider = ranks.selectExpr("0 AS extra", "* EXCEPT (priority)", "smallint(priority) AS priority")
+    wider.createOrReplaceTempView("ranks")
+    found = Inputs(spark, {"source_priority": "ranks"})["source_priority"]
+    assert found.dtypes == ranks.dtypes
+    assert_same_rows(found, ranks)
+
+
 def test_an_input_with_a_missing_or_mistyped_column_is_refused(spark, make_inputs):
     addresses = make_inputs()["merchant_addresses"]
     faults = {

@@ -37,8 +37,9 @@ def shortest_paths(pairs: DataFrame, graph: MatchGraph, clusters: DataFrame) ->
 def _paths_by_joins(rows: DataFrame) -> DataFrame:
     """Search from both ends of all pairs at once, until one edge joins a pair's two frontiers.
 
-    Each pair widens whichever frontier has fewer neighbours, so the two searches tend to meet at
-    a giant clique instead of fanning out through it.
+    A ``forward`` path runs from ``record_a`` to its record, a backward one from its record on to
+    ``record_b``. Only the frontier with fewer neighbours ever takes a step, so the two searches
+    tend to meet at a hub or a giant clique instead of fanning out through it.
     """
     arcs = from_both_ends(rows.where("kind = 'edge'"))
     cliques = rows.where("kind = 'clique'").selectExpr(*PAIR).toDF("leader", "record_id")
@@ -47,12 +48,12 @@ def _paths_by_joins(rows: DataFrame) -> DataFrame:
     seen = rows.where("kind = 'wanted'").selectExpr(*PAIR, ends)
     seen = seen.selectExpr("*", "array(record_id) AS path", "true AS newest")
     found = []
-    while True:
+    while not seen.isEmpty():
+        seen = materialize_as_table(_with_cheaper_side(seen, degrees))
         found.append(materialize_as_table(_meetings(seen.where("newest"), arcs, cliques)))
-        seen = materialize_as_table(seen.join(found[-1], list(PAIR), "left_anti"))
-        if seen.isEmpty():
-            return stack(*found)
-        seen = materialize_as_table(_widened(seen, arcs, cliques, degrees))
+        unmet = seen.join(found[-1], list(PAIR), "left_anti")
+        seen = materialize_as_table(_widened(unmet, arcs, cliques))
+    return stack(*found)
 
 
 def _degrees(arcs: DataFrame, cliques: DataFrame) -> DataFrame:
@@ -62,18 +63,33 @@ def _degrees(arcs: DataFrame, cliques: DataFrame) -> DataFrame:
     return both.groupBy("record_id").agg(F.expr("sum(degree) AS degree"))
 
 
+def _with_cheaper_side(seen: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Add ``steps``: whether a row belongs to the one of its pair's searches that moves next."""
+    cheaper = (
+        seen.where("newest")
+        .join(degrees, "record_id")
+        .groupBy(*PAIR)
+        .agg(F.expr("sum(if(forward, degree, -degree)) < 0 AS chosen"))
+    )
+    with_choice = join_summary(seen, cheaper, list(PAIR))
+    return with_choice.selectExpr(*seen.columns, "forward = chosen AS steps")
+
+
 def _clique_entries(frontier: DataFrame, cliques: DataFrame) -> DataFrame:
     """The best path by which each search has reached each clique."""
     entries = frontier.join(cliques, "record_id").groupBy(*_SEARCH, "leader")
     return entries.agg(F.expr("min(path) AS path"))
 
 
+def _along_edges(frontier: DataFrame, arcs: DataFrame) -> DataFrame:
+    """The records next to a frontier, each with a path that does not include it yet."""
+    return frontier.join(arcs, "record_id").selectExpr(*_SEARCH, "path", "partner AS record_id")
+
+
 def _meetings(frontier: DataFrame, arcs: DataFrame, cliques: DataFrame) -> DataFrame:
-    """A forward path runs from ``record_a`` to its record, a backward one on to ``record_b``."""
-    stepped = frontier.where("forward").join(arcs, "record_id")
     places = stack(
-        stepped.selectExpr(*_SEARCH, "path", "partner AS record_id"),
-        frontier.where("NOT forward").selectExpr(*_SEARCH, "path", "record_id"),
+        _along_edges(frontier.where("steps"), arcs),
+        frontier.where("NOT steps"),
         _clique_entries(frontier, cliques),
     )
     whole = "concat(min(path) FILTER (WHERE forward), min(path) FILTER (WHERE NOT forward))"
@@ -81,23 +97,15 @@ def _meetings(frontier: DataFrame, arcs: DataFrame, cliques: DataFrame) -> DataF
     return met.where("path IS NOT NULL").groupBy(*PAIR).agg(F.expr("min(path) AS path"))
 
 
-def _widened(seen: DataFrame, arcs: DataFrame, cliques: DataFrame, degrees: DataFrame) -> DataFrame:
-    cheaper = (
-        seen.where("newest")
-        .join(degrees, "record_id")
-        .groupBy(*_SEARCH)
-        .agg(F.expr("sum(degree) AS cost"))
-        .groupBy(*PAIR)
-        .agg(F.expr("min_by(forward, struct(cost, forward)) AS chosen"))
-    )
-    seen = materialize(join_summary(seen, cheaper, list(PAIR)))
-    frontier = seen.where("newest AND forward = chosen")
-    steps = stack(
-        frontier.join(arcs, "record_id").selectExpr(*_SEARCH, "path", "partner AS record_id"),
-        join_summary(cliques, _clique_entries(frontier, cliques), "leader"),
-    )
+def _widened(seen: DataFrame, arcs: DataFrame, cliques: DataFrame) -> DataFrame:
+    frontier = seen.where("newest AND steps")
+    mates = join_summary(cliques, _clique_entries(frontier, cliques), "leader")
     longer = "if(forward, array_append(min(path), record_id), array_prepend(min(path), record_id))"
-    reached = steps.groupBy(*_SEARCH, "record_id").agg(F.expr(f"{longer} AS path"))
-    new = reached.join(seen, [*_SEARCH, "record_id"], "left_anti")
-    older = seen.selectExpr(*new.columns, "newest AND forward != chosen AS newest")
+    new = (
+        stack(_along_edges(frontier, arcs), mates)
+        .groupBy(*_SEARCH, "record_id")
+        .agg(F.expr(f"{longer} AS path"))
+        .join(seen, [*_SEARCH, "record_id"], "left_anti")
+    )
+    older = seen.selectExpr(*new.columns, "newest AND NOT steps AS newest")
     return older.union(new.selectExpr("*", "true"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import sys
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -14,11 +15,11 @@ from onefold.plans import history, loading, publishing, refresh
 from onefold.plans.data_tests import run_data_tests
 from onefold.plans.resolution import Resolution
 from onefold.queries import all_queries
-from onefold.rules import DEFAULT_VERSION
+from onefold.rules import DEFAULT_VERSION, RuleError
 from onefold.session import build_session
 from onefold.sources.inputs import Inputs
-from onefold.sources.schemas import TABLES
-from onefold.sources.store import TableStore
+from onefold.sources.schemas import TABLES, SchemaError
+from onefold.sources.store import MissingTable, TableStore
 from onefold.streaming.feed import read_feed
 from onefold.streaming.jobs import STREAM_JOBS
 
@@ -126,11 +127,15 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, and return its exit code."""
+    """Run one command, and return its exit code: 2 if its inputs or rules are unusable."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("onefold").setLevel(logging.INFO)
-    return args.job(SparkSession.getActiveSession() or build_session(), args) or 0
+    try:
+        return args.job(SparkSession.getActiveSession() or build_session(), args) or 0
+    except (MissingTable, RuleError, SchemaError) as error:
+        print(f"onefold: {error}", file=sys.stderr)
+        return 2
 
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:

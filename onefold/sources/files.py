@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import uuid
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location in full, which means the same to a catalog or to another application."""
+    path = _path_class(spark)(location)
+    return _file_system(spark, path).makeQualified(path).toString()
+
+
 class NumberedFiles:
     """A folder of files that are numbered from 1 without gaps, and never change."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = _path_class(spark)
         self._folder = self._new_path(location)
-        self._fs = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = _file_system(spark, self._folder)
         self._last_seen = 0
 
     def last(self) -> int:
@@ -49,3 +55,11 @@ class NumberedFiles:
 
     def _path(self, number: int) -> JavaObject:
         return self._new_path(self._folder, f"{number:010d}.json")
+
+
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
+def _file_system(spark: SparkSession, path: JavaObject) -> JavaObject:
+    return path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from onefold.session import apply_defaults, concurrently
+from onefold.sources.files import absolute
 from onefold.sources.schemas import TABLES, conform
-from onefold.sources.store import Release
+from onefold.sources.store import MissingTable, Release
 
 
 @dataclass(frozen=True)
@@ -59,10 +60,10 @@ class Inputs:
         """How a view can refer to a table."""
         match self._sources.get(name):
             case ParquetPath(path):
-                return "parquet.`" + path.replace("`", "``") + "`"
+                return "parquet.`" + absolute(self.spark, path).replace("`", "``") + "`"
             case str(table):
                 return table
-        raise LookupError(f"a view needs {name!r} as a path or a catalog table")
+        raise MissingTable(f"a view needs {name!r} as a path or a catalog table")
 
     def replacing(self, **sources: Source) -> Inputs:
         """The same inputs with some tables swapped."""
@@ -71,7 +72,7 @@ class Inputs:
     def _read(self, name: str) -> DataFrame:
         match self._sources.get(name):
             case None:
-                raise LookupError(f"the inputs have no table {name!r}")
+                raise MissingTable(f"the inputs have no table {name!r}")
             case ParquetPath(path):
                 return self.spark.read.parquet(path)
             case str(table):

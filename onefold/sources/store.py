@@ -22,7 +22,7 @@ from onefold.operators.frames import stack
 from onefold.operators.ordering import latest_rows
 from onefold.scratch import scratch_folder
 from onefold.session import concurrently
-from onefold.sources.files import NumberedFiles
+from onefold.sources.files import NumberedFiles, absolute
 
 # This many appended parts, or patches, are combined into one, so that reading stays cheap.
 COMBINE_EVERY = 32
@@ -30,6 +30,10 @@ COMBINE_EVERY = 32
 MAX_PATCHED_SHARE = 0.25
 
 
+class MissingTable(LookupError):
+    """A table was asked for that has not been published or given."""
+
+
 @dataclass
 class StoredTable:
     """Where a table lies: its ``parts``, and ``patches`` that replace rows by their ``key``."""
@@ -61,7 +65,7 @@ class Release:
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
         if name not in self:
-            raise LookupError(f"no table {name!r} in {self.root}")
+            raise MissingTable(f"no table {name!r} in {self.root}")
         table = self.tables[name]
         rows = self._scan(table.parts, table.schema)
         if not table.patches:
@@ -175,7 +179,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or scratch_folder(spark, "tables")).rstrip("/")
+        self.root = absolute(spark, root or scratch_folder(spark, "tables"))
         self._manifests = NumberedFiles(spark, f"{self.root}/_manifests")
 
     def current(self) -> Release:

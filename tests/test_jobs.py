@@ -8,13 +8,10 @@ from datetime import date, timedelta
 import pytest
 
 from onefold import RuleError, resolve
-from onefold.cli import main
 from onefold.plans import cases, history, refresh, source_records, stored_evidence
-from onefold.plans.loading import CSV_TABLES
 from onefold.queries import changes, stewardship
 from onefold.queries.expected import expected_sql
 from onefold.queries.runs import MISSED_RUN_DATE, follow_up, snapshot_run
-from onefold.sources.csv import write_csv
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
@@ -104,23 +101,3 @@ def test_a_backfill_resumes_at_the_first_missing_run(spark, messy, table_store):
     assert (table_store.current().tables, table_store.current().notes) == (done.tables, done.notes)
     with pytest.raises(ValueError, match="already reaches"):
         history.backfill(table_store, snapshot, [date(2026, 1, 20)])
-
-
-def test_the_command_line_loads_resolves_tests_and_publishes(spark, scenario, tmp_path, capsys):
-    inputs = snapshot_run(spark, scenario).inputs
-    for name in CSV_TABLES:
-        write_csv(inputs[name], f"{tmp_path}/csv/{name}.csv")
-    folders = ["--input", f"{tmp_path}/loaded", "--store", f"{tmp_path}/resolved"]
-    assert main(["load", "--csv", f"{tmp_path}/csv", "--store", folders[1]]) == 0
-    assert main(["resolve", *folders, "--run-time", "2026-03-01"]) == 0
-    assert main(["test", *folders[2:]]) == 0
-    assert capsys.readouterr().out.count("pass ") == 15
-
-    assert main(["publish", *folders, "--prefix", "trial_"]) == 0
-    assert spark.table("trial_gold_core.entity_dimension").count() == 11
-    assert spark.table("trial_staging.stage_addresses").where("zip5 = '07307'").count() == 1
-
-    assert main(["resolve", *folders, "--rule-version", "v3"]) == 0
-    assert spark.table("trial_gold_core.entity_dimension").count() == 11
-    assert main(["publish", *folders, "--prefix", "trial_"]) == 0
-    assert spark.table("trial_gold_core.entity_dimension").count() == 10

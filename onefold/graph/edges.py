@@ -20,16 +20,19 @@ from onefold.operators.joins import Blocks, attach_records, join_summary
 from onefold.operators.matching import (
     BLOCK,
     COMPARED_VALUES,
+    FOUND_BY_BLOCK,
     NO_TAX_ID,
     PAIR,
     candidates_across_cliques,
     cross_reference_pairs,
+    references_across_cliques,
     score_pairs,
     with_clique,
     with_first_word,
 )
 from onefold.operators.ordering import latest_rows
 from onefold.operators.review import named_candidates
+from onefold.operators.screening import screen, with_letter_sets
 from onefold.rules import MatchRules, Weights
 from onefold.scratch import materialize
 from onefold.session import concurrently
@@ -145,11 +148,11 @@ class MatchGraph:
         """The graph of current records; without ``decisions``, of their automatic matches."""
 
         def edges() -> DataFrame:
-            scored = candidates_across_cliques(records, rules.weights, NO_TAX_ID)
-            banded = assign_bands(scored, rules.thresholds)
-            if decisions is None:
-                return materialize(automatic_edges(banded))
-            return materialize(match_edges(banded, decisions, records, rules))
+            referenced = assign_bands(references_across_cliques(records), rules.thresholds)
+            kinds = [_block_edges(records, rules, skip_copies=False), automatic_edges(referenced)]
+            if decisions is not None:
+                kinds.append(steward_edges(decisions, records, rules))
+            return materialize(stack(*kinds))
 
         return cls(*concurrently(edges, lambda: materialize(_matched_cliques(records, rules))))
 
@@ -170,7 +173,7 @@ def spanning_links(records: DataFrame, decisions: DataFrame, rules: MatchRules)
     if rules.thresholds.exact_band != AUTO_MATCH:
         return MatchGraph.build(records, decisions, rules).edges.selectExpr(*PAIR)
     kinds = concurrently(
-        lambda: _block_links(records, rules),
+        lambda: _block_edges(records, rules, skip_copies=True),
         lambda: steward_edges(decisions, records, rules),
         lambda: clique_stars(clique_members(records)),
         lambda: cross_reference_pairs(records),
@@ -178,18 +181,22 @@ def spanning_links(records: DataFrame, decisions: DataFrame, rules: MatchRules)
     return stack(*[links.selectExpr(*PAIR) for links in kinds])
 
 
-def _block_links(records: DataFrame, rules: MatchRules) -> DataFrame:
-    """Automatic matches within blocks.
+def _block_edges(records: DataFrame, rules: MatchRules, skip_copies: bool) -> DataFrame:
+    """The automatic matches that blocks find between different cliques.
 
-    Records that agree in every compared value match the same partners. So once blocks are
-    crowded, one of them is compared for all.
+    Once blocks are crowded, it pays to screen pairs before scoring them. Records that agree in
+    every compared value match the same partners, so with ``skip_copies`` one stands for all.
     """
-    comparable = with_first_word(records.where("street_norm IS NOT NULL"))
+    comparable = with_clique(with_first_word(records.where("street_norm IS NOT NULL")))
     blocks = Blocks(comparable, BLOCK, NO_TAX_ID)
     if blocks.crowded:
-        distinct = materialize(latest_rows(comparable, COMPARED_VALUES, ["record_id"]))
-        blocks = Blocks(distinct, BLOCK, NO_TAX_ID)
-    scored = score_pairs(blocks.pairs(), rules.weights)
+        if skip_copies:
+            comparable = latest_rows(comparable, COMPARED_VALUES, ["record_id"])
+        blocks = Blocks(materialize(with_letter_sets(comparable)), BLOCK, NO_TAX_ID)
+        pairs = screen(blocks.pairs_across("clique"), rules.weights, rules.thresholds.auto_min)
+    else:
+        pairs = blocks.pairs_across("clique")
+    scored = score_pairs(pairs.where(FOUND_BY_BLOCK), rules.weights)
     return automatic_edges(assign_bands(scored, rules.thresholds))
 
 

@@ -123,6 +123,35 @@ class Blocks:
         pairs = left.join(right.hint("merge"), F.expr(f"{same_block} AND {once}"))
         return with_pair_ids(pairs.drop(*[name for name in pairs.columns if name[0] == "_"]))
 
+    def pairs_across(self, group: str) -> DataFrame:
+        """The :meth:`pairs` whose records differ in the column ``group``, or have it null.
+
+        When one group fills a crowded block, nearly all of the block's pairs would be thrown away.
+        Its largest group then stays off the left side, so that its members never meet each other.
+        """
+        if self.crowded:
+            sides = "may_be_left_l AND may_be_right_r OR may_be_left_r AND may_be_right_l"
+            pairs = self._beside_largest(group).pairs().where(sides)
+        else:
+            pairs = self.pairs()
+        return pairs.where(f"({group}_l = {group}_r) IS NOT TRUE")
+
+    def _beside_largest(self, group: str) -> Blocks:
+        largest = materialize(
+            self.records.dropna(subset=group)
+            .groupBy(*self.key, group)
+            .agg(F.expr("count(*) AS members"), F.expr("count_if(_left) AS lefts"))
+            .where(f"lefts > {TILE_ROWS}")
+            .groupBy(*self.key)
+            .agg(F.expr(f"max(struct(members, {group})).{group} AS _bulk"))
+        )
+        marked = self.records.join(broadcast_if_small(largest, largest.count()), self.key, "left")
+        return Blocks(
+            marked.withColumnsRenamed({"_left": "may_be_left", "_right": "may_be_right"}),
+            self.key,
+            left=f"if(_bulk IS NULL, may_be_left, NOT {group} <=> _bulk)",
+        )
+
     def _task_count(self) -> int:
         cores = self.records.sparkSession.sparkContext.defaultParallelism
         busy_cores = min(cores, math.ceil(self._work / MIN_ROWS_PER_TASK))
@@ -144,32 +173,3 @@ class Blocks:
             )
 
         return spread(left, "_row", "_column"), spread(right, "_column", "_row")
-
-
-def pairs_across_groups(
-    records: DataFrame, key: Sequence[str], group: str, left: str = "true"
-) -> DataFrame:
-    """Pairs within blocks whose records differ in the column ``group``, or have it null.
-
-    When one group fills a crowded block, nearly all of the block's pairs would be thrown away.
-    Its largest group then stays off the left side, so that its members never meet each other.
-    """
-    blocks = Blocks(records, key, left)
-    if blocks.crowded:
-        largest = (
-            records.dropna(subset=[*key, group])
-            .groupBy(*key, group)
-            .agg(F.expr("count(*) AS members"), F.expr(f"count_if({left}) AS lefts"))
-            .where(f"lefts > {TILE_ROWS}")
-            .groupBy(*key)
-            .agg(F.expr(f"max(struct(members, {group})).{group} AS _bulk"))
-        )
-        largest = materialize(largest)
-        marked = records.join(broadcast_if_small(largest, largest.count()), list(key), "left")
-        marked = marked.selectExpr("*", f"({left}) IS TRUE AS wanted")
-        beside_bulk = f"if(_bulk IS NULL, wanted, NOT {group} <=> _bulk)"
-        pairs = Blocks(marked, key, beside_bulk).pairs()
-        pairs = pairs.where("wanted_l OR wanted_r").drop("wanted_l", "wanted_r")
-    else:
-        pairs = blocks.pairs()
-    return pairs.where(f"({group}_l = {group}_r) IS NOT TRUE")

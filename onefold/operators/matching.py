@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from onefold.functions.similarity import jaro_winkler_pct
 from onefold.operators.frames import stack
-from onefold.operators.joins import Blocks, as_side, pairs_across_groups, with_pair_ids
+from onefold.operators.joins import Blocks, as_side, with_pair_ids
 from onefold.operators.ordering import grouped_by
 from onefold.rules import Weights, hundredths
 from onefold.scratch import materialize
@@ -66,7 +66,7 @@ FIRST_RULE = f"""CASE
     WHEN {SAME_BLOCK} THEN '{FUZZY_RULE}'
 END"""
 # Equal names and addresses share a block, so the join on blocks finds those matches as well.
-_FOUND_BY_BLOCK = f"{FIRST_RULE} IN ('{NAME_ADDRESS_RULE}', '{FUZZY_RULE}')"
+FOUND_BY_BLOCK = f"{FIRST_RULE} IN ('{NAME_ADDRESS_RULE}', '{FUZZY_RULE}')"
 
 
 def with_first_word(records: DataFrame) -> DataFrame:
@@ -143,6 +143,12 @@ def cross_reference_pairs(records: DataFrame, involving: str = "true") -> DataFr
     return _as_exact(pairs.where(f"NOT {SAME_TAX_ID}"), CROSS_REFERENCE_RULE)
 
 
+def references_across_cliques(records: DataFrame, involving: str = "true") -> DataFrame:
+    """:func:`cross_reference_pairs` without the pairs inside a clique."""
+    pairs = cross_reference_pairs(with_clique(records), involving)
+    return pairs.where("(clique_l = clique_r) IS NOT TRUE")
+
+
 def name_address_pairs(records: DataFrame) -> DataFrame:
     """The exact matches by name and address alone. One record of such a pair has no tax id."""
     pairs = match_composite_key(records, involving=NO_TAX_ID)
@@ -161,7 +167,7 @@ def vetoed_pairs(records: DataFrame) -> DataFrame:
     """Exact matches that conflicting tax ids block, and whether tier 2 brings them to review."""
     identified = records.where("ein_hash IS NOT NULL")
     referenced = match_cross_reference(identified).where(CONFLICTING_TAX_IDS)
-    alike = pairs_across_groups(identified, NAME_AND_ADDRESS, "ein_hash")
+    alike = Blocks(identified, NAME_AND_ADDRESS).pairs_across("ein_hash")
     return stack(
         _as_exact(referenced, CROSS_REFERENCE_RULE),
         _as_exact(alike.where(f"NOT {CROSS_REFERENCED}"), NAME_ADDRESS_RULE),
@@ -177,7 +183,7 @@ def block_pairs(
 
 def block_pairs_across_cliques(records: DataFrame, involving: str = "true") -> DataFrame:
     """:func:`block_pairs` without the pairs inside a clique."""
-    return pairs_across_groups(with_clique(with_first_word(records)), BLOCK, "clique", involving)
+    return Blocks(with_clique(with_first_word(records)), BLOCK, involving).pairs_across("clique")
 
 
 def counted_block_pairs(records: DataFrame) -> DataFrame:
@@ -264,11 +270,8 @@ def candidates_across_cliques(
     records: DataFrame, weights: Weights, involving: str = "true"
 ) -> DataFrame:
     """:func:`candidate_pairs` without the pairs inside a clique, which all score 1."""
-    referenced = cross_reference_pairs(with_clique(records), involving)
-    blocked = block_pairs_across_cliques(records, involving).where(_FOUND_BY_BLOCK)
-    return stack(
-        referenced.where("(clique_l = clique_r) IS NOT TRUE"), score_pairs(blocked, weights)
-    )
+    blocked = block_pairs_across_cliques(records, involving).where(FOUND_BY_BLOCK)
+    return stack(references_across_cliques(records, involving), score_pairs(blocked, weights))
 
 
 def _by_key_and_by_block(records: DataFrame, involving: str) -> tuple[DataFrame, DataFrame]:
@@ -276,7 +279,7 @@ def _by_key_and_by_block(records: DataFrame, involving: str) -> tuple[DataFrame,
         lambda: tax_id_pairs(records, involving), lambda: block_pairs(records, involving=involving)
     )
     by_key = stack(by_tax_id, cross_reference_pairs(records, involving))
-    return by_key, blocked.where(_FOUND_BY_BLOCK)
+    return by_key, blocked.where(FOUND_BY_BLOCK)
 
 
 def _as_exact(pairs: DataFrame, rule: str) -> DataFrame:

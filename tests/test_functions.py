@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from hashlib import md5, sha256
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from onefold import CleaningRules, SchemaError
 from onefold.functions import similarity
+from onefold.functions.letters import jaro_winkler_ceiling, letter_set
 from onefold.operators import normalize
 from onefold.operators.staging import stage_addresses, stage_records
 from onefold.session import small_table
@@ -43,6 +45,25 @@ def test_comparators_count_code_points_and_handle_missing_text(spark):
     assert_same_rows(texts.select("*", *[c(F.col("a"), F.col("b")) for c in comparators]), cases)
 
 
+def test_the_letter_ceiling_is_never_below_the_similarity_and_often_far_below_one(spark):
+    rng = random.Random(0)
+    alphabets = ["AB", "ABCDE 0", "".join(map(chr, range(32, 300))) + "🚚"]
+
+    def text(letters: str) -> str:
+        return "".join(rng.choices(letters, k=rng.choice([0, 1, 3, 8, 20, 400])))
+
+    rows = [(text(letters), text(letters)) for letters in alphabets * 3_000]
+    rows += [(one, one[:5] + other[:2] + one[6:]) for one, other in rows]
+    measured = small_table(spark, rows, "a string, b string").select(
+        letter_set("a").alias("left"),
+        letter_set("b").alias("right"),
+        similarity.jaro_winkler_pct("a", "b").alias("pct"),
+    )
+    found = measured.selectExpr("pct", f"100 * {jaro_winkler_ceiling('left', 'right')}").collect()
+    assert all(pct <= ceiling + 1e-8 for pct, ceiling in found)
+    assert sum(ceiling < 80 for _, ceiling in found) > len(found) / 3
+
+
 def check_cases(spark, column: str, cases: list[tuple], operator, *outputs: str) -> None:
     """Each case is an input value followed by the outputs expected for it."""
     values = small_table(spark, [case[:1] for case in cases], f"{column} string")

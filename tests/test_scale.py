@@ -87,7 +87,7 @@ class TestTiles:
         assert_same_rows(found.select(*matching.PAIR), wanted)
 
     def test_skipping_the_largest_group_loses_no_pair(self, records):
-        found = joins.pairs_across_groups(records, ["key"], "team", "record_id % 2 = 0")
+        found = joins.Blocks(records, ["key"], "record_id % 2 = 0").pairs_across("team")
         wanted = self.expected(
             records, lambda a, b: 0 in (a[0] % 2, b[0] % 2) and (a.team is None or a.team != b.team)
         )

@@ -29,6 +29,7 @@ from onefold.operators.matching import (
     score_pairs,
     with_clique,
     with_first_word,
+    with_rule,
 )
 from onefold.operators.ordering import latest_rows
 from onefold.operators.review import named_candidates
@@ -70,11 +71,15 @@ def steward_edges(decisions: DataFrame, records: DataFrame, rules: MatchRules) -
     )
 
 
-def match_edges(
-    evidence: DataFrame, decisions: DataFrame, records: DataFrame, rules: MatchRules
-) -> DataFrame:
+def match_edges(records: DataFrame, decisions: DataFrame, rules: MatchRules) -> DataFrame:
     """Every edge once. Decisions bear only on pairs under review, so the kinds never overlap."""
-    return automatic_edges(evidence).union(steward_edges(decisions, records, rules))
+
+    def inside_cliques() -> DataFrame:
+        pairs = with_rule(Blocks(with_clique(records), ["clique"]).pairs())
+        exact = pairs.selectExpr("*", "1D AS raw_score")
+        return automatic_edges(assign_bands(exact, rules.thresholds))
+
+    return stack(*concurrently(inside_cliques, lambda: _across_cliques(records, decisions, rules)))
 
 
 def clique_members(records: DataFrame) -> DataFrame:
@@ -146,15 +151,11 @@ class MatchGraph:
         cls, records: DataFrame, decisions: DataFrame | None, rules: MatchRules
     ) -> MatchGraph:
         """The graph of current records; without ``decisions``, of their automatic matches."""
-
-        def edges() -> DataFrame:
-            referenced = assign_bands(references_across_cliques(records), rules.thresholds)
-            kinds = [_block_edges(records, rules, skip_copies=False), automatic_edges(referenced)]
-            if decisions is not None:
-                kinds.append(steward_edges(decisions, records, rules))
-            return materialize(stack(*kinds))
-
-        return cls(*concurrently(edges, lambda: materialize(_matched_cliques(records, rules))))
+        edges, cliques = concurrently(
+            lambda: materialize(_across_cliques(records, decisions, rules)),
+            lambda: materialize(_matched_cliques(records, rules)),
+        )
+        return cls(edges, cliques)
 
     def links(self) -> DataFrame:
         """Edges enough to connect each cluster."""
@@ -171,7 +172,7 @@ def spanning_links(records: DataFrame, decisions: DataFrame, rules: MatchRules)
     A clique is linked through its leader alone.
     """
     if rules.thresholds.exact_band != AUTO_MATCH:
-        return MatchGraph.build(records, decisions, rules).edges.selectExpr(*PAIR)
+        return _across_cliques(records, decisions, rules).selectExpr(*PAIR)
     kinds = concurrently(
         lambda: _block_edges(records, rules, skip_copies=True),
         lambda: steward_edges(decisions, records, rules),
@@ -181,22 +182,33 @@ def spanning_links(records: DataFrame, decisions: DataFrame, rules: MatchRules)
     return stack(*[links.selectExpr(*PAIR) for links in kinds])
 
 
+def _across_cliques(
+    records: DataFrame, decisions: DataFrame | None, rules: MatchRules
+) -> DataFrame:
+    referenced = assign_bands(references_across_cliques(records), rules.thresholds)
+    edges = stack(_block_edges(records, rules, skip_copies=False), automatic_edges(referenced))
+    return edges if decisions is None else stack(edges, steward_edges(decisions, records, rules))
+
+
 def _block_edges(records: DataFrame, rules: MatchRules, skip_copies: bool) -> DataFrame:
     """The automatic matches that blocks find between different cliques.
 
-    Once blocks are crowded, it pays to screen pairs before scoring them. Records that agree in
-    every compared value match the same partners, so with ``skip_copies`` one stands for all.
+    With ``skip_copies``, just enough matches to connect the same clusters: records that agree in
+    every compared value match the same partners, so one can stand for all. That, and screening
+    pairs before scoring them, each take a pass that pays only once blocks are crowded.
     """
     comparable = with_clique(with_first_word(records.where("street_norm IS NOT NULL")))
     blocks = Blocks(comparable, BLOCK, NO_TAX_ID)
-    if blocks.crowded:
+    crowded = blocks.crowded
+    if crowded:
         if skip_copies:
             comparable = latest_rows(comparable, COMPARED_VALUES, ["record_id"])
         blocks = Blocks(materialize(with_letter_sets(comparable)), BLOCK, NO_TAX_ID)
-        pairs = screen(blocks.pairs_across("clique"), rules.weights, rules.thresholds.auto_min)
-    else:
-        pairs = blocks.pairs_across("clique")
-    scored = score_pairs(pairs.where(FOUND_BY_BLOCK), rules.weights)
+
+    pairs = blocks.pairs() if skip_copies else blocks.pairs_across("clique")
+    if crowded:
+        pairs = screen(pairs, rules.weights, rules.thresholds.auto_min)
+    scored = score_pairs(pairs, rules.weights).where(FOUND_BY_BLOCK)
     return automatic_edges(assign_bands(scored, rules.thresholds))
 
 

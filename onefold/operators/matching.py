@@ -58,15 +58,18 @@ SAME_BLOCK = (
     f"(zip5_l = zip5_r AND {first_word('name_norm_l')} = {first_word('name_norm_r')}) IS TRUE"
 )
 
-# The first rule that pairs two records; null when they are never compared.
-FIRST_RULE = f"""CASE
+# The first exact rule that holds for a pair; null if none does.
+EXACT_RULE = f"""CASE
     WHEN {SAME_TAX_ID} THEN '{TAX_ID_RULE}'
-    WHEN {CROSS_REFERENCED} AND NOT {CONFLICTING_TAX_IDS} THEN '{CROSS_REFERENCE_RULE}'
-    WHEN {SAME_NAME_AND_ADDRESS} AND NOT {CONFLICTING_TAX_IDS} THEN '{NAME_ADDRESS_RULE}'
-    WHEN {SAME_BLOCK} THEN '{FUZZY_RULE}'
+    WHEN {CONFLICTING_TAX_IDS} THEN NULL
+    WHEN {CROSS_REFERENCED} THEN '{CROSS_REFERENCE_RULE}'
+    WHEN {SAME_NAME_AND_ADDRESS} THEN '{NAME_ADDRESS_RULE}'
 END"""
-# Equal names and addresses share a block, so the join on blocks finds those matches as well.
-FOUND_BY_BLOCK = f"{FIRST_RULE} IN ('{NAME_ADDRESS_RULE}', '{FUZZY_RULE}')"
+# The first rule of either tier; null when the two records are never compared.
+FIRST_RULE = f"coalesce({EXACT_RULE}, if({SAME_BLOCK}, '{FUZZY_RULE}', NULL))"
+# The blocked pairs that no other join finds. Equal names and addresses share a block, so that rule
+# needs no join of its own.
+FOUND_BY_BLOCK = f"({EXACT_RULE} != '{NAME_ADDRESS_RULE}') IS NOT TRUE"
 
 
 def with_first_word(records: DataFrame) -> DataFrame:
@@ -206,7 +209,7 @@ def counted_block_pairs(records: DataFrame) -> DataFrame:
 
 def exclude_resolved(pairs: DataFrame) -> DataFrame:
     """Keep the blocked pairs that no exact rule has settled."""
-    return pairs.where(f"{FIRST_RULE} = '{FUZZY_RULE}'")
+    return pairs.where(f"{EXACT_RULE} IS NULL")
 
 
 def compare_fields(pairs: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def learn_field_weights(records: DataFrame, labels: DataFrame) -> DataFrame:
     """The log-odds weight of each field on the judged pairs; no rows unless both verdicts occur."""
     training = TrainingSet(label_consensus(labels, records).where("NOT held_out"), FIELD_FEATURES)
     # Here the weights themselves are the result, so even the small ones must have settled.
-    model = training.fit(tolerance=1e-9)
+    model = training.fit(tolerance=1e-8)
     rows = [(*weight, training.pairs) for weight in (model.weights if model else {}).items()]
     schema = "feature string, weight double, training_pairs bigint"
     return small_table(records.sparkSession, rows, schema)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from functools import partial, wraps
 from threading import Lock
@@ -15,10 +15,11 @@ from onefold import rules as rule_tables
 from onefold.graph.components import connected_components
 from onefold.graph.edges import MatchGraph, candidates_with_clique_stars, spanning_links
 from onefold.operators import matching, outputs, review
-from onefold.operators.changes import apply_changes
+from onefold.operators.changes import apply_changes, upserted_rows, winning_changes
 from onefold.operators.current import MATCH_COLUMNS, current_records, current_rows
 from onefold.operators.evidence import assign_bands, match_evidence
 from onefold.operators.golden_keys import mint_keys
+from onefold.operators.joins import key_set
 from onefold.operators.normalize import MERCHANT_CLEANING, CleaningRules, normalize
 from onefold.operators.staging import stage_addresses, stage_records
 from onefold.rules import DEFAULT_VERSION, MatchRules, SourceRanks, Thresholds, Weights
@@ -46,9 +47,8 @@ def stage(compute: Callable[[Resolution], Any]) -> property:
 class Resolution:
     """One run over the inputs, under one version of the rules, at the time ``run_ts``.
 
-    With ``changes``, that part of the change feed is applied to the snapshot first. Stages that
-    several others read are materialized, and each stage does only the work it needs: clusters,
-    for one, never list the pairs inside a clique.
+    Stages that several others read are materialized, and each stage does only the work it needs:
+    clusters, for one, never list the pairs inside a clique.
 
     The evidence does list them, so its size is quadratic in a clique's. With
     ``every_exact_pair=False`` it shows only each member's match with the clique's smallest record,
@@ -58,7 +58,6 @@ class Resolution:
     inputs: Inputs
     run_ts: datetime
     version: str = DEFAULT_VERSION
-    changes: DataFrame | None = None
     cleaning: CleaningRules = MERCHANT_CLEANING
     every_exact_pair: bool = True
     _results: dict = field(default_factory=dict, init=False, repr=False)
@@ -69,8 +68,9 @@ class Resolution:
             raise ValueError("the run time needs a time zone")
 
     def after(self, changes: DataFrame, run_ts: datetime) -> Resolution:
-        """A later run, over the snapshot with these changes."""
-        return replace(self, changes=changes, run_ts=run_ts)
+        """A later run, over this one's records with these changes applied."""
+        settings = (self.version, self.cleaning, self.every_exact_pair)
+        return LaterResolution(self.inputs, run_ts, *settings, earlier=self, changes=changes)
 
     def need(self, *stages: str) -> list[Any]:
         """Several stages by name, computed side by side."""
@@ -120,8 +120,7 @@ class Resolution:
     @stage
     def rows(self) -> DataFrame:
         """The raw values of each record."""
-        snapshot = current_rows(*self.inputs.open("merchants", "merchant_addresses"))
-        return snapshot if self.changes is None else apply_changes(snapshot, self.changes)
+        return current_rows(*self.inputs.open("merchants", "merchant_addresses"))
 
     @stage
     def current(self) -> DataFrame:
@@ -209,3 +208,25 @@ class Resolution:
     def dimension(self) -> DataFrame:
         """The golden records as consumers see them."""
         return outputs.entity_dimension(self.golden, self.run_ts)
+
+
+@dataclass(frozen=True, eq=False, kw_only=True)
+class LaterResolution(Resolution):
+    """A run over the records of an ``earlier`` one, with a part of the change feed applied."""
+
+    earlier: Resolution
+    changes: DataFrame
+
+    @stage
+    def rows(self) -> DataFrame:
+        """The raw values of each record after the changes."""
+        return apply_changes(self.earlier.rows, self.changes)
+
+    @stage
+    def records(self) -> DataFrame:
+        """The earlier run's records, with only the changed ones normalized again."""
+        winners = materialize(winning_changes(self.changes))
+        changed = key_set(winners.select("record_id"))
+        untouched = self.earlier.records.join(changed, "record_id", "left_anti")
+        upserts = current_records(upserted_rows(winners), self.cleaning)
+        return materialize(untouched.union(upserts.select(untouched.columns)))

@@ -8,6 +8,7 @@ run's tables until the last stage is done, and then all the new ones together.
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import replace
@@ -59,19 +60,22 @@ def _write_evidence(run: Resolution, draft: Draft) -> None:
     draft.replace("match_evidence", run.evidence_for(records).selectExpr(*EVIDENCE_COLUMNS))
 
 
-def _write_review(run: Resolution, draft: Draft) -> None:
+def _write_cases(run: Resolution, draft: Draft) -> None:
     evidence = draft.read("match_evidence")
     candidates = evidence.withColumnRenamed("weighted_score", "raw_score")
-    cases = review.review_cases(evidence)
     draft.replace_all(
         {
             "candidate_pairs": candidates.selectExpr(*matching.CANDIDATE_COLUMNS),
-            "review_cases": cases,
-            "decision_ledger": review.decision_ledger(run.decisions, cases),
+            "review_cases": review.review_cases(evidence),
         }
     )
 
 
+def _write_ledger(run: Resolution, draft: Draft) -> None:
+    cases = draft.read("review_cases")
+    draft.replace("decision_ledger", review.decision_ledger(run.decisions, cases))
+
+
 def _write_clusters(run: Resolution, draft: Draft) -> None:
     merges = merges_not_kept_separate(draft.read("decision_ledger"), by=matching.PAIR)
     edges = automatic_edges(draft.read("match_evidence")).select(*matching.PAIR).union(merges)
@@ -99,7 +103,8 @@ def _write_consumer_tables(run: Resolution, draft: Draft) -> None:
 STAGES: dict[str, Callable[[Resolution, Draft], None]] = {
     "records": _write_normalized,
     "evidence": _write_evidence,
-    "review": _write_review,
+    "cases": _write_cases,
+    "ledger": _write_ledger,
     "clusters": _write_clusters,
     "golden": _write_golden,
     "consumers": _write_consumer_tables,
@@ -108,6 +113,8 @@ STAGES: dict[str, Callable[[Resolution, Draft], None]] = {
 
 def run_store(store: TableStore, run_id: str) -> TableStore:
     """The store in which one run keeps its finished stages."""
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", run_id):
+        raise ValueError(f"run id {run_id!r} cannot name a folder; use letters, digits and hyphens")
     return TableStore(store.spark, f"{store.root}/runs/{run_id}")
 
 
@@ -118,7 +125,7 @@ def resolve(
 
     Under the ``run_id`` of a stopped run, finished stages are kept, as are that run's time and
     rule version. Under that of a published run, nothing happens. ``stop_after`` names a stage
-    after which to pause without publishing, for example to look at the cases first.
+    after which to pause without publishing; decisions taken in a pause after ``cases`` still count.
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"no stage {stop_after!r}; the stages are {', '.join(STAGES)}")

@@ -222,6 +222,11 @@ class LaterResolution(Resolution):
         """The raw values of each record after the changes."""
         return apply_changes(self.earlier.rows, self.changes)
 
+    @stage
+    def staged(self) -> tuple[DataFrame, DataFrame]:
+        """The records and addresses after the changes, one row of each per record."""
+        return stage_records(self.rows), stage_addresses(self.rows)
+
     @stage
     def records(self) -> DataFrame:
         """The earlier run's records, with only the changed ones normalized again."""

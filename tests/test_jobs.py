@@ -41,6 +41,29 @@ def test_a_stopped_run_resumes_where_it_was_and_with_its_own_time(
     assert resolve(run, table_store, "nightly").tables == renewed.tables
 
 
+def test_decisions_taken_while_a_run_is_paused_count(spark, scenario, table_store):
+    decided = snapshot_run(spark, scenario)
+    no_decisions = decided.inputs.replacing(steward_decisions=decided.decisions.limit(0))
+    paused = resolve(replace(decided, inputs=no_decisions), table_store, "1", stop_after="cases")
+    assert paused.read("review_cases").count() == 7 and not table_store.current().tables
+    golden = resolve(decided, table_store, "1").read("golden_records")
+    assert_same_rows(golden, run_sql(scenario, expected_sql("golden_records")))
+
+
+def test_a_full_refresh_after_changes_publishes_the_changed_rows(spark, messy, table_store):
+    tables = resolve(follow_up(snapshot_run(spark, messy)), table_store)
+    golden = run_sql(messy, expected_sql("final__golden_records"))
+    assert_same_rows(tables.read("golden_records"), golden)
+    values = ["source_system", "source_key", "merchant_name", "address_1"]
+    changed = run_sql(messy, expected_sql("apply_changes"))
+    assert_same_rows(tables.read("enrich_records").select(values), changed.select(values))
+
+
+def test_a_run_id_cannot_leave_the_store(table_store):
+    with pytest.raises(ValueError, match="cannot name a folder"):
+        refresh.run_store(table_store, "../elsewhere")
+
+
 def test_incomplete_rules_stop_a_run_before_it_writes(spark, scenario, table_store):
     with pytest.raises(RuleError):
         resolve(replace(snapshot_run(spark, scenario), version="v4"), table_store, "nightly")

@@ -69,7 +69,8 @@ def _contract(edges: DataFrame, depth: int, max_passes: int) -> DataFrame:
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
-    return edges.mapInArrow(partial(label_partition, seed=seed), "node string, root string")
+    kind = edges.dtypes[0][1]
+    return edges.mapInArrow(partial(label_partition, seed=seed), f"node {kind}, root {kind}")
 
 
 def _rooted_at_smallest(labels: DataFrame) -> DataFrame:

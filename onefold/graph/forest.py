@@ -41,17 +41,22 @@ def _forest(edges: list[pa.RecordBatch], seed: int) -> pa.RecordBatch:
     encoded = ends.dictionary_encode()
     order = pc.sort_indices(encoded.dictionary).to_numpy()
     if seed:
-        names = encoded.dictionary.take(order).to_numpy(zero_copy_only=False)
+        names = encoded.dictionary.take(order).cast(pa.string()).to_numpy(zero_copy_only=False)
         hashes = pd.util.hash_array(names, hash_key=f"{seed:016d}", categorize=False)
         order = order[np.argsort(hashes, kind="stable")]
     nodes = encoded.dictionary.take(order)
     one, other = np.argsort(order)[encoded.indices.to_numpy()].reshape(2, -1)
+    roots = smallest_connected(len(nodes), one, other)
+    return pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
-    parent = np.arange(len(nodes))
+
+def smallest_connected(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the smallest that the edges ``one``-``other`` lead to."""
+    parent = np.arange(nodes)
     while len(one):
         np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
         while not np.array_equal(grandparent := parent[parent], parent):
             parent = grandparent
         apart = parent[one] != parent[other]
         one, other = parent[one[apart]], parent[other[apart]]
-    return pa.record_batch({"node": nodes, "root": nodes.take(parent)})
+    return parent

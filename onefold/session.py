@@ -22,8 +22,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Compressed ids are few bytes for much work, so keep small shuffles spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # The JVM upper-cases by Unicode as well, without ICU's seconds of start-up per executor.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # Unlike the legacy INT96 encoding, this one lets Parquet skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -60,8 +58,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.graph.by_cluster import ClusterSplit, in_clusters
+from onefold.graph.components import component_labels, renamed
 from onefold.graph.edges import MatchGraph, clique_double_stars
 from onefold.graph.small_clusters import find_bridges
 from onefold.operators.frames import stack
-from onefold.operators.joins import attach_records, from_both_ends
+from onefold.operators.joins import from_both_ends, join_summary
 from onefold.operators.matching import PAIR
-from onefold.scratch import materialize, materialize_as_table
+from onefold.operators.ordering import number_rows
+from onefold.scratch import materialize_as_table
 
 _BRIDGES = """record_a string, record_b string, cluster_id string, origin string,
               weighted_score double, side_a bigint, side_b bigint"""
@@ -31,49 +33,85 @@ def bridge_edges(graph: MatchGraph, clusters: DataFrame) -> DataFrame:
 
 
 def _bridges_by_joins(edges: DataFrame) -> DataFrame:
-    """An edge of a spanning tree is a bridge when it is the only edge leaving the subtree below.
+    """Bridges in a number of passes that is logarithmic in a cluster's size, whatever its shape.
 
-    Each edge counts once at both ends and minus twice where their paths to the root meet, so the
-    sum over a subtree is the number of edges that leave it.
+    Each edge outside a spanning tree puts a 64-bit hash on both its ends. Over a subtree these
+    cancel unless such an edge leaves it, so the edge above is a bridge just when they do. A tour
+    around the tree passes a whole subtree between the two arcs of that edge.
     """
-    tree = _spanning_tree(edges)
-    meeting = "element_at(array_intersect(path_l, path_r), -1)"
-    marks = attach_records(edges, tree).selectExpr(
-        f"stack(3, record_a, 1, record_b, 1, {meeting}, -2) AS (record_id, mark)"
+    tree = _spanning_forest(edges)
+    marks = (
+        from_both_ends(edges.join(tree, list(PAIR), "left_anti"), "xxhash64(record_a, record_b) hash")
+        .groupBy("record_id")
+        .agg(F.expr("bit_xor(hash) AS mark"))
     )
-    subtrees = materialize(
-        tree.join(marks.groupBy("record_id").agg(F.expr("sum(mark) AS mark")), "record_id")
-        .selectExpr("path", "mark", "posexplode(path) AS (depth, top)")
-        .groupBy("top", F.expr("get(path, depth - 1) AS parent"))
-        .agg(F.expr("sum(mark) AS leaving"), F.expr("count(*) AS below"))
+    arcs = _sums_to_the_end(_tours(tree, marks))
+    cut_off = (
+        arcs.groupBy(*PAIR)
+        .agg(
+            F.expr("bit_xor(mark) AS leaving"),
+            F.expr("(max(steps) - min(steps) + 1) DIV 2 AS below"),
+            F.expr("max_by(target, steps) AS top"),
+        )
+        .where("leaving = 0")
     )
-    sizes = subtrees.where("parent IS NULL").selectExpr("top AS cluster_id", "below AS size")
-    cut_off = subtrees.where("leaving = 1").selectExpr(
-        "least(top, parent) AS record_a", "greatest(top, parent) AS record_b", "top", "below"
+    sizes = tree.groupBy("cluster_id").agg(F.expr("count(*) + 1 AS size"))
+    return join_summary(edges.join(cut_off, list(PAIR)), sizes, "cluster_id").selectExpr(
+        *edges.columns,
+        "if(top = record_a, below, size - below) AS side_a",
+        "if(top = record_b, below, size - below) AS side_b",
     )
+
+
+def _spanning_forest(edges: DataFrame) -> DataFrame:
+    """Borůvka's method: every part takes its first edge in one order, which halves the parts."""
+    edge = "struct(xxhash64(record_a, record_b) AS lot, record_a, record_b, cluster_id) AS edge"
+    between, taken = edges.selectExpr(*PAIR, edge), []
+    while not between.isEmpty():
+        firsts = materialize_as_table(
+            from_both_ends(between, "edge")
+            .groupBy("record_id")
+            .agg(F.expr("min(struct(edge, partner)) AS first"))
+            .selectExpr("record_id AS record_a", "first.partner AS record_b", "first.edge")
+        )
+        taken.append(firsts.select("edge.*").drop("lot"))
+        roots = materialize_as_table(component_labels(firsts))
+        between = materialize_as_table(renamed(between, PAIR, roots).where("record_a != record_b"))
+    return materialize_as_table(stack(*taken).distinct())
+
+
+def _tours(tree: DataFrame, marks: DataFrame) -> DataFrame:
+    """Both arcs of every edge, each with the ``next`` arc of a walk around its tree.
+
+    The walk leaves a record by the arc after the one by which it came, and ends back at the root.
+    One arc into each record carries its mark.
+    """
+    ends = from_both_ends(tree, *PAIR, "cluster_id")
+    outgoing, _ = number_rows(ends, [F.xxhash64("record_id"), "record_id", "partner"], "out")
+    fans = outgoing.groupBy("record_id").agg(F.expr("min(out) first"), F.expr("max(out) last"))
+    incoming = outgoing.selectExpr("partner AS record_id", "record_id AS partner", "out AS arc")
     return (
-        edges.join(cut_off, list(PAIR))
-        .join(sizes, "cluster_id")
+        join_summary(outgoing, fans.join(marks, "record_id", "left"), "record_id")
+        .join(incoming, ["record_id", "partner"])
         .selectExpr(
-            *edges.columns,
-            "if(top = record_a, below, size - below) AS side_a",
-            "if(top = record_b, below, size - below) AS side_b",
+            *PAIR,
+            "record_id AS target",
+            "arc",
+            "CASE WHEN out < last THEN out + 1 WHEN record_id != cluster_id THEN first END AS next",
+            "1L AS steps",
+            "if(out = last, ifnull(mark, 0), 0) AS mark",
         )
     )
 
 
-def _spanning_tree(edges: DataFrame) -> DataFrame:
-    """Each record's ``path`` from its cluster's root, breadth first."""
-    arcs = from_both_ends(edges)
-    roots = edges.selectExpr("cluster_id AS record_id", "array(cluster_id) AS path").distinct()
-    levels = [materialize_as_table(roots)]
-    while not levels[-1].isEmpty():
-        reached = (
-            arcs.join(levels[-1], "record_id")
-            .groupBy("partner")
-            .agg(F.expr("min(path) AS path"))
-            .selectExpr("partner AS record_id", "array_append(path, partner) AS path")
+def _sums_to_the_end(arcs: DataFrame) -> DataFrame:
+    """``steps`` and ``mark`` combined from each arc to its tour's end, by doubling the pointers."""
+    arcs = materialize_as_table(arcs)
+    sums = arcs.select("arc", "next", "steps", "mark")
+    while not sums.where("next IS NOT NULL").isEmpty():
+        further = sums.toDF("next", "after", "more_steps", "more_marks")
+        doubled = sums.join(further, "next").selectExpr(
+            "arc", "after", "steps + more_steps", "mark ^ more_marks"
         )
-        new = reached.join(stack(*levels[-2:]), "record_id", "left_anti")
-        levels.append(materialize_as_table(new))
-    return materialize_as_table(stack(*levels))
+        sums = materialize_as_table(sums.where("next IS NULL").union(doubled))
+    return arcs.select(*PAIR, "target", "arc").join(sums, "arc")

@@ -11,6 +11,7 @@ spreads like any other data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -43,6 +44,15 @@ def component_labels(edges: DataFrame, max_passes: int = MAX_PASSES) -> DataFram
     return _contract(edges.selectExpr("record_a", "record_b"), 0, max_passes)
 
 
+def renamed(rows: DataFrame, columns: Sequence[str], roots: DataFrame) -> DataFrame:
+    """Rows in whose ``columns`` each node that has a root is replaced by it."""
+    names = rows.columns
+    for column in columns:
+        rows = rows.join(roots.toDF(column, "_root"), column, "left")
+        rows = rows.withColumn(column, F.coalesce("_root", column)).select(names)
+    return rows
+
+
 def _contract(edges: DataFrame, depth: int, max_passes: int) -> DataFrame:
     if depth == max_passes:
         raise UnfinishedClusters(f"clusters were still merging after {max_passes} passes")

@@ -1,18 +1,36 @@
-"""Shortest chains of matches between given records."""
+"""Shortest chains of matches between given records.
+
+The graph is kept as *arcs* from ``record_a`` to ``record_b``, each with a ``length`` in half hops
+and the ``path`` of the records that it reaches. A clique is a junction half a hop from each member,
+and a whole run of records can be one arc.
+"""
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onefold.graph.by_cluster import ClusterSplit, in_clusters
+from onefold.graph.by_cluster import ClusterSplit, in_bundles, in_clusters
+from onefold.graph.components import connected_components
 from onefold.graph.edges import MatchGraph
-from onefold.graph.small_clusters import find_paths
+from onefold.graph.small_clusters import find_paths, join_runs
 from onefold.operators.frames import stack
-from onefold.operators.joins import from_both_ends, join_summary, key_set
+from onefold.operators.joins import attach_records, from_both_ends, join_summary, key_set
 from onefold.operators.matching import PAIR
 from onefold.scratch import materialize, materialize_as_table
 
+# One task searches a cluster for at most this many pairs, or for more if the cluster is smaller.
+SEARCHES_PER_TASK = 1_000
+# A pass keeps one record in this many of every run, which bounds the stretch that one task joins.
+RUN_RECORDS = 1_000
+# Large clusters are simplified for as long as a pass leaves at most this share of their rows.
+_WORTHWHILE_SHARE = 0.8
+
+_ARC = "record_a string, record_b string, length long, path array<string>, cluster_id string"
+_PATH = "record_a string, record_b string, path array<string>"
+_IS_WANTED = "length IS NULL"
 _SEARCH = [*PAIR, "forward"]
 
 
@@ -21,91 +39,129 @@ def shortest_paths(pairs: DataFrame, graph: MatchGraph, clusters: DataFrame) ->
 
     Of equally short paths, the one with the smaller id at the first difference is taken.
     """
-    wanted = pairs.selectExpr(*PAIR, "'wanted' AS kind").distinct()
-    wanted = materialize(in_clusters(wanted, clusters))
+    wanted = materialize(in_clusters(pairs.select(*PAIR).distinct(), clusters))
     relevant = clusters.join(key_set(wanted.select("cluster_id")), "cluster_id", "left_semi")
-    structure = graph.edges.selectExpr(*PAIR, "'edge' AS kind").union(
-        graph.cliques.selectExpr("leader", "record_id", "'clique'")
+    rows, found, before = stack(wanted, _arcs(graph, relevant)), [], float("inf")
+    load = f"count(*) * greatest(1, count_if({_IS_WANTED}) DIV {SEARCHES_PER_TASK})"
+    for number in count():
+        split = ClusterSplit(rows, load)
+        found.append(split.solve_small(find_paths, _PATH))
+        if split.large is None:
+            break
+        rows = materialize_as_table(split.large)
+        if (left := rows.count()) > _WORTHWHILE_SHARE * before:
+            found.append(_paths_by_joins(rows))
+            break
+        rows, before = _without_runs(rows, seed=number), left
+    return stack(*found).selectExpr(
+        *PAIR, "size(path) AS hops", "array_join(array_prepend(path, record_a), ' > ') AS path"
+    )
+
+
+def _arcs(graph: MatchGraph, clusters: DataFrame) -> DataFrame:
+    """A junction is named after its leader without the colon that every record id has."""
+    edges = from_both_ends(in_clusters(graph.edges, clusters), "cluster_id")
+    members = graph.cliques.join(clusters, "record_id")
+    return (
+        edges.selectExpr("record_id", "partner", "2L", "array(partner)", "cluster_id")
+        .union(members.selectExpr("record_id", "hex(leader)", "1L", "array()", "cluster_id"))
+        .union(members.selectExpr("hex(leader)", "record_id", "1L", "array(record_id)", "cluster_id"))
+        .toDF(*PAIR, "length", "path", "cluster_id")
     )
-    split = ClusterSplit(wanted.unionByName(in_clusters(structure, relevant)))
-    paths = split.solve_small(find_paths, "record_a string, record_b string, path array<string>")
-    if split.large is not None:
-        paths = paths.unionByName(_paths_by_joins(materialize_as_table(split.large)))
-    return paths.selectExpr(*PAIR, "size(path) - 1 AS hops", "array_join(path, ' > ') AS path")
+
+
+def _without_runs(rows: DataFrame, seed: int) -> DataFrame:
+    """Make one arc of each run of records with two neighbours, and drop those that lead nowhere."""
+    wanted, arcs = rows.where(_IS_WANTED), rows.where(f"NOT {_IS_WANTED}")
+    passed = materialize_as_table(
+        arcs.groupBy(F.expr("record_a AS record_id"))
+        .count()
+        .where(f"count <= 2 AND pmod(xxhash64({seed}, record_id), {RUN_RECORDS}) != 0")
+        .join(from_both_ends(wanted), "record_id", "left_anti")
+        .select("record_id")
+    )
+    runs = connected_components(passed, attach_records(arcs, passed)).toDF("record_id", "run")
+    marked = materialize_as_table(attach_records(arcs, materialize_as_table(runs), "left"))
+    marked = marked.selectExpr(*rows.columns, "ifnull(run_l, run_r) run", "run_l IS NULL AS enters")
+    joined = in_bundles(marked.where("run IS NOT NULL"), "run", marked.count(), join_runs, _ARC)
+    best = (
+        stack(marked.where("run IS NULL"), joined)
+        .groupBy(*PAIR, "cluster_id")
+        .agg(F.expr("min(struct(length, path)) AS best"))
+    )
+    return stack(wanted, best.select(*PAIR, "cluster_id", "best.*"))
 
 
 def _paths_by_joins(rows: DataFrame) -> DataFrame:
-    """Search from both ends of all pairs at once, until one edge joins a pair's two frontiers.
+    """Search from both ends of all pairs at once, nearest nodes first.
 
-    A ``forward`` path runs from ``record_a`` to its record, a backward one from its record on to
-    ``record_b``. Only the frontier with fewer neighbours ever takes a step, so the two searches
-    tend to meet at a hub or a giant clique instead of fanning out through it.
+    A ``forward`` path runs from ``record_a`` to its node, a backward one from its node on to
+    ``record_b``. A pair is done when no meeting can be shorter than its best. Only the side with
+    fewer arcs ahead takes a step, so searches tend to meet at a hub instead of fanning out.
     """
-    arcs = from_both_ends(rows.where("kind = 'edge'"))
-    cliques = rows.where("kind = 'clique'").selectExpr(*PAIR).toDF("leader", "record_id")
-    degrees = materialize_as_table(_degrees(arcs, cliques))
-    ends = "stack(2, true, record_a, false, record_b) AS (forward, record_id)"
-    seen = rows.where("kind = 'wanted'").selectExpr(*PAIR, ends)
-    seen = seen.selectExpr("*", "array(record_id) AS path", "true AS newest")
+    arcs = rows.where(f"NOT {_IS_WANTED}").selectExpr(
+        "stack(2, true, record_a, record_b, false, record_b, record_a) AS (forward, node, onto)",
+        "length AS step",
+        "path AS passed",
+    )
+    degrees = materialize_as_table(arcs.where("forward").groupBy("node").count())
+    seen = rows.where(_IS_WANTED).selectExpr(
+        *PAIR,
+        "stack(2, true, record_a, false, record_b) AS (forward, node)",
+        "0L AS length",
+        "CAST(array() AS array<string>) AS path",
+        "true AS open",
+    )
     found = []
     while not seen.isEmpty():
-        seen = materialize_as_table(_with_cheaper_side(seen, degrees))
-        found.append(materialize_as_table(_meetings(seen.where("newest"), arcs, cliques)))
-        unmet = seen.join(found[-1], list(PAIR), "left_anti")
-        seen = materialize_as_table(_widened(unmet, arcs, cliques))
+        status = materialize_as_table(_status(seen, degrees))
+        found.append(status.where("done").select(*PAIR, "best.path"))
+        unmet = seen.join(status.where("NOT done").select(*PAIR, "side", "nearest"), list(PAIR))
+        seen = materialize_as_table(_stepped(unmet, arcs))
     return stack(*found)
 
 
-def _degrees(arcs: DataFrame, cliques: DataFrame) -> DataFrame:
-    sizes = cliques.groupBy("leader").agg(F.expr("count(*) AS degree"))
-    mates = join_summary(cliques, sizes, "leader").select("record_id", "degree")
-    both = mates.union(arcs.selectExpr("record_id", "1"))
-    return both.groupBy("record_id").agg(F.expr("sum(degree) AS degree"))
-
-
-def _with_cheaper_side(seen: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Add ``steps``: whether a row belongs to the one of its pair's searches that moves next."""
-    cheaper = (
-        seen.where("newest")
-        .join(degrees, "record_id")
+def _status(seen: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Per pair: its ``best`` meeting, whether it is ``done``, and else which nodes step next."""
+    fronts = (
+        seen.where("open")
+        .join(degrees, "node")
+        .groupBy(*_SEARCH, "length")
+        .agg(F.expr("sum(count) AS ahead"))
+        .groupBy(*_SEARCH)
+        .agg(F.expr("min(length) AS nearest"), F.expr("min_by(ahead, length) AS ahead"))
         .groupBy(*PAIR)
-        .agg(F.expr("sum(if(forward, degree, -degree)) < 0 AS chosen"))
+        .agg(
+            F.expr("if(count(*) = 2, sum(nearest), NULL) AS bound"),
+            F.expr("min(struct(ahead, forward AS side, nearest)) AS next"),
+        )
+    )
+    whole = "concat(min(path) FILTER (WHERE forward), min(path) FILTER (WHERE NOT forward))"
+    meetings = (
+        seen.groupBy(*PAIR, "node")
+        .agg(F.expr("sum(length) AS length"), F.expr(f"{whole} AS path"))
+        .where("path IS NOT NULL")
+        .groupBy(*PAIR)
+        .agg(F.expr("min(struct(length, path)) AS best"))
+    )
+    return fronts.join(meetings, list(PAIR), "left").selectExpr(
+        *PAIR, "best", "next.*", "(bound IS NULL OR best.length <= bound) IS TRUE AS done"
     )
-    with_choice = join_summary(seen, cheaper, list(PAIR))
-    return with_choice.selectExpr(*seen.columns, "forward = chosen AS steps")
-
-
-def _clique_entries(frontier: DataFrame, cliques: DataFrame) -> DataFrame:
-    """The best path by which each search has reached each clique."""
-    entries = frontier.join(cliques, "record_id").groupBy(*_SEARCH, "leader")
-    return entries.agg(F.expr("min(path) AS path"))
-
-
-def _along_edges(frontier: DataFrame, arcs: DataFrame) -> DataFrame:
-    """The records next to a frontier, each with a path that does not include it yet."""
-    return frontier.join(arcs, "record_id").selectExpr(*_SEARCH, "path", "partner AS record_id")
 
 
-def _meetings(frontier: DataFrame, arcs: DataFrame, cliques: DataFrame) -> DataFrame:
-    places = stack(
-        _along_edges(frontier.where("steps"), arcs),
-        frontier.where("NOT steps"),
-        _clique_entries(frontier, cliques),
+def _stepped(seen: DataFrame, arcs: DataFrame) -> DataFrame:
+    steps = "open AND forward = side AND length = nearest"
+    reached = (
+        seen.where(steps)
+        .join(arcs, ["forward", "node"])
+        .selectExpr(
+            *_SEARCH, "onto", "length + step", "if(forward, path || passed, passed || path)", "true"
+        )
     )
-    whole = "concat(min(path) FILTER (WHERE forward), min(path) FILTER (WHERE NOT forward))"
-    met = places.groupBy(*PAIR, "record_id", "leader").agg(F.expr(f"{whole} AS path"))
-    return met.where("path IS NOT NULL").groupBy(*PAIR).agg(F.expr("min(path) AS path"))
-
-
-def _widened(seen: DataFrame, arcs: DataFrame, cliques: DataFrame) -> DataFrame:
-    frontier = seen.where("newest AND steps")
-    mates = join_summary(cliques, _clique_entries(frontier, cliques), "leader")
-    longer = "if(forward, array_append(min(path), record_id), array_prepend(min(path), record_id))"
-    new = (
-        stack(_along_edges(frontier, arcs), mates)
-        .groupBy(*_SEARCH, "record_id")
-        .agg(F.expr(f"{longer} AS path"))
-        .join(seen, [*_SEARCH, "record_id"], "left_anti")
+    return (
+        seen.selectExpr(*_SEARCH, "node", "length", "path", f"open AND NOT ({steps}) AS open")
+        .union(reached)
+        .groupBy(*_SEARCH, "node")
+        .agg(F.expr("min(struct(length, path, open)) AS best"))
+        .select(*_SEARCH, "node", "best.*")
     )
-    older = seen.selectExpr(*new.columns, "newest AND NOT steps AS newest")
-    return older.union(new.selectExpr("*", "true"))

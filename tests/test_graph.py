@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from onefold.graph import components
+from onefold import scratch
+from onefold.graph import by_cluster, components, walls
 from onefold.graph.bridges import bridge_edges
 from onefold.graph.edges import MatchGraph
 from onefold.graph.forest import label_partition
@@ -73,14 +74,14 @@ class AgainstBruteForce:
 
     def test_walls(self, spark, seed):
         made = RandomGraph(spark, seed)
-        *walls, merge = made.pairs_within_clusters(14)
-        merges = sorted({merge, tuple(sorted(made.nodes[-2:]))} - set(walls))
-        standing = [(*pair, "SPLIT") for pair in walls] + [(*pair, "MERGE") for pair in merges]
+        *apart, merge = made.pairs_within_clusters(14)
+        merges = sorted({merge, tuple(sorted(made.nodes[-2:]))} - set(apart))
+        standing = [(*pair, "SPLIT") for pair in apart] + [(*pair, "MERGE") for pair in merges]
         found = cluster_with_walls(
             made.clusters, made.graph, small_table(spark, standing, f"{PAIRS}, decision string")
         )
         links = merges + sorted(made.scores, key=lambda pair: (-made.scores[pair], pair))
-        assert_same_rows(found, brute_force.clusters_with_walls(made.nodes, links, walls).items())
+        assert_same_rows(found, brute_force.clusters_with_walls(made.nodes, links, apart).items())
 
     def test_labels_within_two_hops(self, spark, seed):
         made = RandomGraph(spark, seed)
@@ -101,6 +102,58 @@ class TestClustersTooLargeForATask(AgainstBruteForce):
     pass
 
 
+class TestDeepAndGiantClusters:
+    """Each job writes a few tables per pass, and must need far fewer than a cluster has records."""
+
+    NODES = [f"N:{number:04}" for number in range(3000)]
+    CHAIN = list(zip(NODES, NODES[1:]))
+
+    @pytest.fixture(autouse=True)
+    def few_passes(self, monkeypatch):
+        new_folder, written = scratch.scratch_folder, []
+
+        def counted(*args) -> str:
+            written.append(args)
+            assert len(written) < 60
+            return new_folder(*args)
+
+        monkeypatch.setattr(scratch, "scratch_folder", counted)
+        monkeypatch.setattr(by_cluster, "MAX_CLUSTER_ROWS", 100)
+        monkeypatch.setattr(walls, "OPENING_LINKS", 1000)
+
+    def build(self, spark, edges=(), clique=()):
+        edges = [(*edge, "T1", "rule", 1.0) for edge in edges]
+        members = [(node, clique[0], len(clique), "rule") for node in clique]
+        graph = MatchGraph(small_table(spark, edges, EDGES), small_table(spark, members, CLIQUES))
+        return graph, small_table(spark, [(node, self.NODES[0]) for node in self.NODES], CLUSTERS)
+
+    def with_walls(self, spark, apart, **shape):
+        graph, records = self.build(spark, **shape)
+        standing = small_table(spark, apart, PAIRS).selectExpr("*", "'SPLIT' AS decision")
+        return cluster_with_walls(records, graph, standing)
+
+    def test_bridges_of_a_chain_with_a_loop(self, spark):
+        found = bridge_edges(*self.build(spark, [*self.CHAIN, (self.NODES[500], self.NODES[900])]))
+        expected = [(*edge, n + 1, 2999 - n) for n, edge in enumerate(self.CHAIN)]
+        sides = found.select("record_a", "record_b", "side_a", "side_b")
+        assert_same_rows(sides, expected[:500] + expected[900:])
+
+    def test_paths_around_a_ring(self, spark):
+        ring = [*self.CHAIN, (self.NODES[0], self.NODES[-1])]
+        wanted = [(self.NODES[a], self.NODES[b]) for a, b in ((7, 1507), (100, 2500), (5, 900))]
+        found = shortest_paths(small_table(spark, wanted, PAIRS), *self.build(spark, ring))
+        paths = [brute_force.smallest_shortest_path(*pair, ring) for pair in wanted]
+        assert_same_rows(found, [(p[0], p[-1], len(p) - 1, " > ".join(p)) for p in paths])
+
+    def test_a_chain_with_a_wall_at_every_record(self, spark):
+        found = self.with_walls(spark, zip(self.NODES, self.NODES[3:]), edges=self.CHAIN)
+        assert_same_rows(found, [(node, self.NODES[n - n % 3]) for n, node in enumerate(self.NODES)])
+
+    def test_a_giant_clique_with_a_wall_at_every_record(self, spark):
+        found = self.with_walls(spark, self.CHAIN, clique=self.NODES)
+        assert_same_rows(found, [(node, self.NODES[n % 2]) for n, node in enumerate(self.NODES)])
+
+
 @pytest.mark.usefixtures("tiny_limits")
 class TestComponents:
     NODES = [f"N:{number:04}" for number in range(1500)]
@@ -174,11 +227,11 @@ class TestQueries:
     def test_cluster_with_walls(self, spark, folder, edges):
         standing = expected_rows(folder, "standing_decisions")
         merges = sorted(_pair(row) for row in standing if row["decision"] == "MERGE")
-        walls = [_pair(row) for row in standing if row["decision"] != "MERGE"]
+        apart = [_pair(row) for row in standing if row["decision"] != "MERGE"]
         automatic = [pair for pair, row in edges.items() if row["origin"] != "STEWARD"]
         automatic.sort(key=lambda pair: (-edges[pair]["weighted_score"], pair))
         nodes = [row["record_id"] for row in expected_rows(folder, "current_records")]
-        expected = brute_force.clusters_with_walls(nodes, merges + automatic, walls)
+        expected = brute_force.clusters_with_walls(nodes, merges + automatic, apart)
         assert_same_rows(clusters.cluster_with_walls(spark, folder), expected.items())
 
 

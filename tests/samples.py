@@ -71,46 +71,44 @@ RULES = {
 
 SCENARIO = RULES | {
     "merchants": [
-        ("ASSET", "88413", "Acme Bakery Inc", "12-3456780"),
-        ("CRM", "001A", "Acme Bakery", None, "215102"),
-        ("LEDGER", "215102", "Acme Bakery LLC", "12-3456789"),
-        ("LEDGER", "2205511", "Braeswood Trill Inc"),
-        ("LEDGER", "2818591", "1 Way Transportation LLC"),
-        ("LEDGER", "3110921", "One Way Transport LLC"),
-        ("LEDGER", "3537561", "DPR Consult LLC", "00-0000000"),
-        ("LEDGER", "4016251", "1 Tree Expert LLC", "68-9990001"),
-        ("LEDGER", "4027371", "1 Tree Expert LLC", "68-9990002"),
-        ("LEDGER", "4410077", "1 Way Trucking LLC"),
-        ("LEDGER", "493202", "Wade Group LLC", "45-1112223"),
-        ("LEDGER", "512880", "Wade Group LLC", "45-1112223"),
-        ("LEDGER", "777001", "Acme Baking LLC"),
-        ("LEDGER", "834172", "Braeswood Trillion LLC"),
-        ("LEDGER", "990412", "Acme Equipment Rental LLC"),
+        ("LEDGER", "31", "Kestrel Marine Supply Ltd", "41-7003001"),
+        ("CRM", "K-7", "Kestrel Marine", None, "31"),
+        ("PORTAL", "905", "Kestrel Marine Supplies", "41-7003010"),
+        ("LEDGER", "64", "Kestrel Marina Cafe"),
+        ("ASSET", "12", "Kestrel Upholstery and Window Blinds Co"),
+        ("LEDGER", "270", "Oddny's Pottery", "83-2040608"),
+        ("ASSET", "55", "Studio Oddny", "832040608"),
+        ("CRM", "V-2", "Vantreese Orthodont"),
+        ("LEDGER", "1180", "Vantreese Orthodontics Corp"),
+        ("LEDGER", "402", "Pike Noodle Bar", "27-5550101"),
+        ("LEDGER", "403", "Pike Noodle Bar", "27-5550177"),
+        ("CRM", "N-9", "Nine Hills Cidery"),
+        ("LEDGER", "88", "9 Hills Cidery Inc", "00-0000000"),
+        ("PORTAL", "13", "Umber Print Shop", "00-0000000"),
     ],
     "merchant_addresses": [
-        ("ASSET", "88413", "14 Main Street", "Columbus", "OH", 43215),
-        ("LEDGER", "215102", "12 Main Street", "Columbus", "OH", 43215),
-        ("LEDGER", "2205511", "5 Elm Street", "Houston", "TX", 77002),
-        ("LEDGER", "2818591", "88 Dock Road", "Newark", "NJ", 7105),
-        ("LEDGER", "3110921", "88 Dock Road", "Newark", "NJ", 7105),
-        ("LEDGER", "3537561", "5 Harborview Dr", "Jersey City", "NJ", 7307),
-        ("LEDGER", "4016251", "10 Orchard Lane", "Springfield", "OH", 45501),
-        ("LEDGER", "4027371", "10 Orchard Lane", "Springfield", "OH", 45501),
-        ("LEDGER", "4410077", "12 Port Street", "Newark", "NJ", 7105),
-        ("LEDGER", "493202", "200 Commerce Blvd", "Dayton", "OH", 45402),
-        ("LEDGER", "512880", "200 Commerce Blvd", "Dayton", "OH", 45402),
-        ("LEDGER", "777001", "58 High Street", "Columbus", "OH", 43215),
-        ("LEDGER", "834172", "5 Elm Street", "Houston", "TX", 77002),
-        ("LEDGER", "990412", "900 Industrial Pkwy", "Columbus", "OH", 43215),
+        ("LEDGER", "31", "740 Slipway Ave", "Tarn Bay", "ME", 4611),
+        ("PORTAL", "905", "742 Slipway Ave", "Tarn Bay", "ME", 4611),
+        ("LEDGER", "64", "3 Lighthouse Walk", "Tarn Bay", "ME", 4611),
+        ("ASSET", "12", "6150 Foundry Ct", "North Tarn", "ME", 4611),
+        ("LEDGER", "270", "19 Kiln Row", "Esker", "MN", 55604),
+        ("ASSET", "55", "PO Box 311", "Esker", "MN", 55605),
+        ("CRM", "V-2", "2201 Larkspur Way", "Mesa Alta", "NM", 87507),
+        ("LEDGER", "1180", "2201 Larkspur Way", "Mesa Alta", "NM", 87507),
+        ("LEDGER", "402", "77 Arcade Pl", "Fennick", "WA", 98104),
+        ("LEDGER", "403", "77 Arcade Pl", "Fennick", "WA", 98104),
+        ("CRM", "N-9", "4 Press House Rd", "Aldous", "VT", 5443),
+        ("LEDGER", "88", "4 Press House Rd", "Aldous", "VT", 5443),
+        ("PORTAL", "13", "260 Canal Ter", "Quill", "RI", 2860),
     ],
     "steward_decisions": [
-        ("ASSET:88413__LEDGER:215102", "MERGE", "kim", date(2025, 9, 18)),
-        ("LEDGER:4016251__LEDGER:4027371", "KEEP_SEPARATE", "kim", date(2025, 9, 18)),
+        ("LEDGER:31__PORTAL:905", "MERGE", "kim", date(2025, 8, 4)),
+        ("LEDGER:402__LEDGER:403", "KEEP_SEPARATE", "lee", date(2025, 11, 20)),
     ],
 }
 
 _SYSTEMS = ("LEDGER", "LEDGER", "CRM", "ASSET", "PORTAL")
-_FIRST_WORDS = ("Alder", "Birch", "Cedar", "The Alder", "1 Way")
+_FIRST_WORDS = ("Alder", "Birch", "Cedar", "The Alder", "9 Hill")
 _TRADES = ("Bakery", "Baking", "Dental Care", "Motors", "Café", "Equipment Rental")
 _ENDINGS = ("", "", " LLC", ", Inc.", " co", "  Ltd", "s", " Co LLC")
 _OAK_STREETS = ("Oak ST", "Oak St", "Oak Street")
@@ -213,8 +211,8 @@ def _judgements(rng: random.Random, records: dict, known: list[tuple]) -> dict[s
     for a, b in rng.choices(alike, k=170) + rng.choices(pairs, k=70):
         case_id = rng.choice([f"{a}__{b}"] * 12 + [f"{b}__{a}", f" {a}__{b}", f"{a}__{a}", a, None])
         for _ in range(rng.choice([1, 1, 1, 2, 3])):
-            who = rng.choice(["kim", "lee", None])
-            when = rng.choice([date(2025, 7, 1), date(2025, 8, 1), None])
+            who = rng.choice(["kim", "reviewer_01", None])
+            when = rng.choice([date(2025, 7, 1), date(2025, 11, 1), None])
             decisions.append((case_id, rng.choice(_RULINGS), who, when))
             verdict = rng.choice([ids[a] == ids[b]] * 12 + [True, False, None])
             labels.append((*rng.sample([a, b], 2), verdict, who, when))

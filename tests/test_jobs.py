@@ -37,7 +37,7 @@ def test_a_stopped_run_resumes_where_it_was_and_with_its_own_time(
 
     renewed = resolve(later, table_store)
     assert all(renewed.folders(name) != published.folders(name) for name in published.tables)
-    assert_same_rows(renewed.read("crosswalk").select("effective_from"), [(date(2026, 1, 4),)] * 15)
+    assert_same_rows(renewed.read("crosswalk").select("effective_from"), [(date(2026, 1, 4),)] * 14)
     assert resolve(run, table_store, "nightly").tables == renewed.tables
 
 
@@ -45,7 +45,7 @@ def test_decisions_taken_while_a_run_is_paused_count(spark, scenario, table_stor
     decided = snapshot_run(spark, scenario)
     no_decisions = decided.inputs.replacing(steward_decisions=decided.decisions.limit(0))
     paused = resolve(replace(decided, inputs=no_decisions), table_store, "1", stop_after="cases")
-    assert paused.read("review_cases").count() == 7 and not table_store.current().tables
+    assert paused.read("review_cases").count() == 4 and not table_store.current().tables
     golden = resolve(decided, table_store, "1").read("golden_records")
     assert_same_rows(golden, run_sql(scenario, expected_sql("golden_records")))
 

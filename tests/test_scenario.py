@@ -22,40 +22,37 @@ def test_pairs_scores_and_bands(store):
     fuzzy, review = "fuzzy_blocked", "STEWARD_REVIEW"
     columns = ["record_a", "record_b", "rule", "weighted_score", "ein_status", "band"]
     expected = [
-        ("CRM:001A", "LEDGER:215102", "shared_source_id", 1.0, "ABSTAIN", "AUTO_MATCH"),
-        ("LEDGER:493202", "LEDGER:512880", "hashed_ein", 1.0, "AGREE", "AUTO_MATCH"),
-        ("LEDGER:2205511", "LEDGER:834172", fuzzy, 0.982, "ABSTAIN", "AUTO_MATCH"),
-        ("LEDGER:4016251", "LEDGER:4027371", fuzzy, 1.0, "CONFLICT", review),
-        ("ASSET:88413", "LEDGER:215102", fuzzy, 0.985, "CONFLICT", review),
-        ("ASSET:88413", "LEDGER:777001", fuzzy, 0.8785, "ABSTAIN", review),
-        ("LEDGER:215102", "LEDGER:777001", fuzzy, 0.8785, "ABSTAIN", review),
-        ("LEDGER:2818591", "LEDGER:4410077", fuzzy, 0.754, "ABSTAIN", review),
-        ("ASSET:88413", "LEDGER:990412", fuzzy, 0.7015, "ABSTAIN", review),
-        ("LEDGER:215102", "LEDGER:990412", fuzzy, 0.7015, "ABSTAIN", review),
-        ("LEDGER:777001", "LEDGER:990412", fuzzy, 0.6835, "ABSTAIN", "NO_MATCH"),
+        ("CRM:K-7", "LEDGER:31", "shared_source_id", 1.0, "ABSTAIN", "AUTO_MATCH"),
+        ("ASSET:55", "LEDGER:270", "hashed_ein", 1.0, "AGREE", "AUTO_MATCH"),
+        ("CRM:V-2", "LEDGER:1180", fuzzy, 0.9865, "ABSTAIN", "AUTO_MATCH"),
+        ("LEDGER:402", "LEDGER:403", fuzzy, 1.0, "CONFLICT", review),
+        ("LEDGER:31", "PORTAL:905", fuzzy, 0.97, "CONFLICT", review),
+        ("LEDGER:31", "LEDGER:64", fuzzy, 0.808, "ABSTAIN", review),
+        ("LEDGER:64", "PORTAL:905", fuzzy, 0.8035, "ABSTAIN", review),
+        ("ASSET:12", "LEDGER:31", fuzzy, 0.6765, "ABSTAIN", "NO_MATCH"),
+        ("ASSET:12", "PORTAL:905", fuzzy, 0.666, "ABSTAIN", "NO_MATCH"),
+        ("ASSET:12", "LEDGER:64", fuzzy, 0.597, "ABSTAIN", "NO_MATCH"),
     ]
     assert_same_rows(store.read("match_evidence").select(columns), expected)
 
 
 def test_cases_state_their_reason(store):
-    reasons = ["EIN conflict at 1.0000", "EIN conflict at 0.9850", "score 0.7540"]
-    reasons += ["score 0.8785", "score 0.7015"] * 2
+    reasons = ["EIN conflict at 1.0000", "EIN conflict at 0.9700", "score 0.8080", "score 0.8035"]
     assert_same_rows(store.read("review_cases").select("reason"), zip(reasons))
 
 
 def test_golden_records(store):
     entities = [
-        ("ASSET:88413", "ACME BAKERY", "43215", b"123456789"),
-        ("LEDGER:2205511", "BRAESWOOD TRILL", "77002", None),
-        ("LEDGER:2818591", "1 WAY TRANSPORTATION", "07105", None),
-        ("LEDGER:3110921", "ONE WAY TRANSPORT", "07105", None),
-        ("LEDGER:3537561", "DPR CONSULT", "07307", None),
-        ("LEDGER:4016251", "1 TREE EXPERT", "45501", b"689990001"),
-        ("LEDGER:4027371", "1 TREE EXPERT", "45501", b"689990002"),
-        ("LEDGER:4410077", "1 WAY TRUCKING", "07105", None),
-        ("LEDGER:493202", "WADE GROUP", "45402", b"451112223"),
-        ("LEDGER:777001", "ACME BAKING", "43215", None),
-        ("LEDGER:990412", "ACME EQUIPMENT RENTAL", "43215", None),
+        ("ASSET:12", "KESTREL UPHOLSTERY AND WINDOW BLINDS", "04611", None),
+        ("ASSET:55", "ODDNYS POTTERY", "55604", b"832040608"),
+        ("CRM:K-7", "KESTREL MARINE SUPPLY", "04611", b"417003001"),
+        ("CRM:N-9", "NINE HILLS CIDERY", "05443", None),
+        ("CRM:V-2", "VANTREESE ORTHODONTICS", "87507", None),
+        ("LEDGER:402", "PIKE NOODLE BAR", "98104", b"275550101"),
+        ("LEDGER:403", "PIKE NOODLE BAR", "98104", b"275550177"),
+        ("LEDGER:64", "KESTREL MARINA CAFE", "04611", None),
+        ("LEDGER:88", "9 HILLS CIDERY", "05443", None),
+        ("PORTAL:13", "UMBER PRINT SHOP", "02860", None),
     ]
     expected = [
         (f"ENT-{number:09}", *values, digits and sha256(digits).hexdigest())
@@ -65,7 +62,7 @@ def test_golden_records(store):
 
 
 def test_table_sizes(store):
-    sizes = {"decision_ledger": 2, "crosswalk": 15, "enrich_records": 15, "entity_dimension": 11}
+    sizes = {"decision_ledger": 2, "crosswalk": 14, "enrich_records": 14, "entity_dimension": 10}
     assert {name: store.read(name).count() for name in sizes} == sizes
 
 
@@ -94,4 +91,4 @@ def test_each_data_test_catches_its_fault(spark, store):
             damaged.replace(name, rows)
     results = run_data_tests(damaged)
     assert all(results.failures.values()) and not results.passed
-    assert_same_rows(results.offending_rows["candidate_pairs.tier.accepted"], [("T9", 11)])
+    assert_same_rows(results.offending_rows["candidate_pairs.tier.accepted"], [("T9", 10)])

@@ -1,7 +1,9 @@
 """Entity resolution and master data for merchant records, on PySpark."""
 
 from onefold.operators.normalize import CleaningRules
+from onefold.plans.configured import resolve_configured
 from onefold.plans.data_tests import run_data_tests
+from onefold.plans.governed import resolve_governed
 from onefold.plans.refresh import resolve
 from onefold.plans.resolution import Resolution
 from onefold.rules import MatchRules, RuleError, Thresholds, Weights
@@ -22,5 +24,7 @@ __all__ = [
     "Weights",
     "build_session",
     "resolve",
+    "resolve_configured",
+    "resolve_governed",
     "run_data_tests",
 ]

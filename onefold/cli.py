@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
+import re
 import sys
-from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from onefold.plans import history, loading, publishing, refresh
+from onefold.plans import configured, governed, history, loading, publishing, refresh
 from onefold.plans.data_tests import run_data_tests
 from onefold.plans.resolution import Resolution
 from onefold.queries import all_queries
@@ -26,13 +27,24 @@ from onefold.streaming.jobs import STREAM_JOBS
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files of records, decisions and rules into typed tables."""
-    loading.load_csv_tables(TableStore(spark, args.store), args.csv, args.tables)
+    loading.load_csv_tables(TableStore(spark, args.store), args.csv, args.tables, args.multiline)
 
 
 def resolve(spark: SparkSession, args: Namespace) -> None:
     """Run the whole resolution, or resume a stopped one, and publish its tables together."""
     run = replace(_resolution(spark, args, args.run_time), every_exact_pair=args.every_exact_pair)
-    refresh.resolve(run, TableStore(spark, args.store), args.run_id, args.stop_after)
+    run, store = replace(run, rank_version=args.rank_version), TableStore(spark, args.store)
+    if args.configured is None:
+        refresh.resolve(run, store, args.run_id, args.stop_after)
+    else:
+        keys = args.configured or None
+        configured.resolve_configured(run, store, keys, args.run_id, args.stop_after)
+
+
+def govern(spark: SparkSession, args: Namespace) -> None:
+    """Add a run with stewards' walls, survivorship by policy and stable keys to a store."""
+    run = _resolution(spark, args, args.run_time)
+    governed.resolve_governed(run, TableStore(spark, args.store), args.run_id)
 
 
 def test(spark: SparkSession, args: Namespace) -> int:
@@ -45,7 +57,7 @@ def test(spark: SparkSession, args: Namespace) -> int:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Expose a finished resolution in the catalog, one namespace per layer."""
-    inputs = _inputs(spark, args.input)
+    inputs = _inputs(spark, args)
     publishing.publish_layers(TableStore(spark, args.store), inputs, args.prefix)
 
 
@@ -63,6 +75,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job.start(feed, TableStore(spark, args.store), snapshot, args.every).awaitTermination()
 
 
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a store that only earlier releases read, so that they can be expired."""
+    for folder in TableStore(spark, args.store).unused_folders():
+        print(folder)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its first rows or save all of them."""
     result = all_queries()[args.name](spark, args.input)
@@ -80,6 +98,12 @@ def build_parser() -> ArgumentParser:
         "--input": {"required": True, "help": "folder of <table>.parquet, or a loaded store"},
         "--store": {"required": True, "help": "folder of the output tables"},
         "--rule-version": {"default": DEFAULT_VERSION},
+        "--column": {
+            "action": "append",
+            "type": _column_mapping,
+            "metavar": "TABLE.COLUMN=NAME",
+            "help": "a source's own name for a column",
+        },
     }
 
     def command(job: Callable, *options: str) -> Callable:
@@ -92,11 +116,24 @@ def build_parser() -> ArgumentParser:
     option = command(load, "--store")
     option("--csv", required=True, help="folder of <table>.csv")
     option("--tables", nargs="+", choices=TABLES, default=loading.CSV_TABLES, metavar="TABLE")
+    option(
+        "--multiline",
+        action=BooleanOptionalAction,
+        default=True,
+        help="allow line breaks in cells, or let many tasks share one large file",
+    )
 
-    option = command(resolve, "--input", "--store", "--rule-version")
+    option = command(resolve, *shared)
     option("--run-time", type=_instant, default=datetime.now(UTC), help="ISO time; default: now")
     option("--run-id", help="give the same id again to resume")
     option("--stop-after", choices=refresh.STAGES)
+    option("--rank-version", help="take the source ranks from another rule version")
+    option(
+        "--configured",
+        nargs="*",
+        metavar="KEY",
+        help="use the version's comparators, and these blocking keys or those of the rule table",
+    )
     option(
         "--every-exact-pair",
         action=BooleanOptionalAction,
@@ -104,16 +141,21 @@ def build_parser() -> ArgumentParser:
         help="list all pairs of a shared tax id or of copies in the evidence, or one per member",
     )
 
+    option = command(govern, *shared)
+    option("--run-time", type=_instant, default=datetime.now(UTC), help="ISO time; default: now")
+    option("--run-id", type=int, required=True, help="a run that is already stored is skipped")
+
     command(test, "--store")
+    command(unused, "--store")
 
-    option = command(publish, "--input", "--store")
+    option = command(publish, "--input", "--store", "--column")
     option("--prefix", default="", help="put in front of each namespace")
 
-    option = command(backfill, "--input", "--store", "--rule-version")
+    option = command(backfill, *shared)
     option("--snapshot-time", type=_instant, required=True, help="ISO time of the snapshot")
     option("--dates", nargs="*", type=date.fromisoformat, default=[], metavar="DATE")
 
-    option = command(stream, "--input", "--store", "--rule-version")
+    option = command(stream, *shared)
     option("name", choices=STREAM_JOBS)
     option("--feed", required=True, help="folder in which the files land")
     option("--files-per-batch", type=int)
@@ -138,13 +180,24 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 2
 
 
-def _inputs(spark: SparkSession, folder: str) -> Inputs:
-    loaded = TableStore(spark, folder).current()
-    return Inputs.from_store(loaded) if loaded.tables else Inputs.from_parquet(spark, folder)
+def _inputs(spark: SparkSession, args: Namespace) -> Inputs:
+    loaded = TableStore(spark, args.input).current()
+    inputs = Inputs.from_store(loaded) if loaded.tables else Inputs.from_parquet(spark, args.input)
+    columns: dict[str, dict[str, str]] = {}
+    for table, column, own_name in args.column or ():
+        columns.setdefault(table, {})[column] = own_name
+    return inputs.replacing(columns)
 
 
 def _resolution(spark: SparkSession, args: Namespace, run_ts: datetime) -> Resolution:
-    return Resolution(_inputs(spark, args.input), run_ts, args.rule_version)
+    return Resolution(_inputs(spark, args), run_ts, args.rule_version)
+
+
+def _column_mapping(text: str) -> tuple[str, ...]:
+    parts = re.fullmatch(r"(\w+)\.(\w+)=(.+)", text)
+    if not parts or parts[1] not in TABLES:
+        raise ArgumentTypeError(f"{text!r} is not TABLE.COLUMN=NAME for an input table")
+    return parts.groups()
 
 
 def _instant(text: str) -> datetime:

@@ -21,6 +21,7 @@ from onefold.operators.matching import (
     BLOCK,
     COMPARED_VALUES,
     FOUND_BY_BLOCK,
+    NAME_AND_ADDRESS,
     NO_TAX_ID,
     PAIR,
     candidates_across_cliques,
@@ -82,6 +83,15 @@ def match_edges(records: DataFrame, decisions: DataFrame, rules: MatchRules) ->
     return stack(*concurrently(inside_cliques, lambda: _across_cliques(records, decisions, rules)))
 
 
+def matches_to_tax_ids(records: DataFrame, rules: MatchRules) -> DataFrame:
+    """The banded pair table of the automatic matches in which just one record has a tax id."""
+    comparable = materialize(with_letter_sets(with_first_word(records.dropna(subset="street_norm"))))
+    blocked = Blocks(comparable, BLOCK, NO_TAX_ID, f"NOT {NO_TAX_ID}").pairs().where(FOUND_BY_BLOCK)
+    scored = score_pairs(screen(blocked, rules.weights, rules.thresholds.auto_min), rules.weights)
+    referenced = cross_reference_pairs(records).where("isnull(ein_hash_l) != isnull(ein_hash_r)")
+    return assign_bands(stack(scored, referenced), rules.thresholds).where(f"band = '{AUTO_MATCH}'")
+
+
 def clique_members(records: DataFrame) -> DataFrame:
     """The records that share a clique, with its ``size`` and its smallest id as ``leader``.
 
@@ -182,6 +192,25 @@ def spanning_links(records: DataFrame, decisions: DataFrame, rules: MatchRules)
     return stack(*[links.selectExpr(*PAIR) for links in kinds])
 
 
+def links_of_evidence(evidence: DataFrame, records: DataFrame, rules: MatchRules) -> DataFrame:
+    """Links that make the same clusters as the automatic matches of stored evidence.
+
+    Its pairs by tax id, and by name and address, are quadratic in a group. They are not read: each
+    such group is linked through its smallest record instead.
+    """
+    linear = evidence.where(f"rule NOT IN {TAX_ID_RULE, NAME_ADDRESS_RULE}")
+    links = [automatic_edges(linear).select(*PAIR)]
+    if rules.thresholds.exact_band == AUTO_MATCH:
+        # At one name and address, a record without a tax id matches all the others.
+        for key, binds in ((["ein_hash"], "true"), (list(NAME_AND_ADDRESS), NO_TAX_ID)):
+            keyed = records.dropna(subset=key)
+            leader = f"if(count(*) > 1 AND any({binds}), min(record_id), NULL) AS record_a"
+            leaders = keyed.groupBy(*key).agg(F.expr(leader)).where("record_a IS NOT NULL")
+            stars = join_summary(keyed, leaders, key).where("record_id != record_a")
+            links.append(stars.selectExpr("record_a", "record_id AS record_b"))
+    return stack(*links)
+
+
 def _across_cliques(
     records: DataFrame, decisions: DataFrame | None, rules: MatchRules
 ) -> DataFrame:
@@ -208,7 +237,7 @@ def _block_edges(records: DataFrame, rules: MatchRules, skip_copies: bool) -> Da
     pairs = blocks.pairs() if skip_copies else blocks.pairs_across("clique")
     if crowded:
         pairs = screen(pairs, rules.weights, rules.thresholds.auto_min)
-    scored = score_pairs(pairs, rules.weights).where(FOUND_BY_BLOCK)
+    scored = score_pairs(pairs.where(FOUND_BY_BLOCK), rules.weights)
     return automatic_edges(assign_bands(scored, rules.thresholds))
 
 

@@ -103,6 +103,20 @@ def moved_records(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def cluster_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each record's cluster in two clusterings, and whether it gained or lost fellow members."""
+    both = materialize(
+        after.select("record_id", "cluster_id").join(
+            before.selectExpr("record_id", "cluster_id AS previous_cluster_id"), "record_id"
+        )
+    )
+    flows = both.select("cluster_id", "previous_cluster_id").distinct()
+    for side, name in (("cluster_id", "gained"), ("previous_cluster_id", "lost")):
+        both = join_summary(both, flows.groupBy(side).agg(F.expr(f"count(*) > 1 AS {name}")), side)
+    outcome = "if(gained, if(lost, 'BOTH', 'JOINED'), if(lost, 'SPLIT', 'UNCHANGED')) AS outcome"
+    return both.selectExpr("record_id", "cluster_id", "previous_cluster_id", outcome)
+
+
 def _system_pairs(groups: GroupedData) -> DataFrame:
     counts = "map_from_entries(collect_list(struct(source_system, count))) AS counts"
     return (

@@ -1,4 +1,4 @@
-"""Two small ways of reshaping any DataFrame."""
+"""Small ways of reshaping any DataFrame."""
 
 from __future__ import annotations
 
@@ -13,6 +13,16 @@ def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
+def difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that only one of two tables holds; ``is_new`` marks those of ``after``."""
+    return (
+        stack(before.selectExpr("*", "false AS is_new"), after.selectExpr("*", "true AS is_new"))
+        .groupBy(*after.columns)
+        .agg(F.expr("if(min(is_new) = max(is_new), min(is_new), NULL) AS is_new"))
+        .where("is_new IS NOT NULL")
+    )
+
+
 def with_costly_columns(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row, however often later steps read them.
 

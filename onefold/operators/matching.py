@@ -258,6 +258,12 @@ def fuzzy_pairs(records: DataFrame, weights: Weights) -> DataFrame:
     return score_pairs(exclude_resolved(block_pairs_across_cliques(records)), weights)
 
 
+def conflicting_pairs(records: DataFrame, weights: Weights) -> DataFrame:
+    """The :func:`fuzzy_pairs` with two different tax ids. No other pair is formed or scored."""
+    identified = with_first_word(records.where(f"NOT {NO_TAX_ID}"))
+    return score_pairs(Blocks(identified, BLOCK).pairs_across("ein_hash"), weights)
+
+
 def candidate_pairs(records: DataFrame, weights: Weights, involving: str = "true") -> DataFrame:
     """The scored pairs of both tiers, each once."""
     by_key, blocked = _by_key_and_by_block(records, involving)

@@ -56,13 +56,16 @@ def named_candidates(named: DataFrame, records: DataFrame, rules: MatchRules) ->
     Only the named pairs are scored, so the cost follows the decisions and not the blocks. A
     record id may itself hold underscores, so every way to cut the case id is tried.
     """
-    cuts = "filter(sequence(1, length(case_id)), place -> substr(case_id, place, 2) = '__')"
-    halves = _halves(named.selectExpr("*", f"explode({cuts}) AS cut")).where("record_a < record_b")
-    mentioned = records.join(from_both_ends(halves), "record_id", "left_semi")
-    pairs = attach_records(halves, mentioned).where(f"{FIRST_RULE} IS NOT NULL")
+    mentioned = records.join(named_records(named), "record_id", "left_semi")
+    pairs = attach_records(_every_cut(named), mentioned).where(f"{FIRST_RULE} IS NOT NULL")
     return assign_bands(score_pairs(pairs, rules.weights), rules.thresholds)
 
 
+def named_records(named: DataFrame) -> DataFrame:
+    """Every ``record_id`` that a row's ``case_id`` can stand for."""
+    return from_both_ends(_every_cut(named)).select("record_id")
+
+
 def decided_cases(decisions: DataFrame, records: DataFrame, rules: MatchRules) -> DataFrame:
     """The review cases that some decision names."""
     return review_cases(named_candidates(decisions.select("case_id").distinct(), records, rules))
@@ -158,6 +161,11 @@ def _first_cut(named: DataFrame) -> DataFrame:
     return _halves(named.selectExpr("*", "instr(case_id, '__') AS cut"))
 
 
+def _every_cut(named: DataFrame) -> DataFrame:
+    cuts = "filter(sequence(1, length(case_id)), place -> substr(case_id, place, 2) = '__')"
+    return _halves(named.selectExpr("*", f"explode({cuts}) AS cut")).where("record_a < record_b")
+
+
 def _halves(cut: DataFrame) -> DataFrame:
     return cut.selectExpr(
         "*", "left(case_id, cut - 1) AS record_a", "substr(case_id, cut + 2) AS record_b"

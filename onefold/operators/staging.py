@@ -9,7 +9,13 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from onefold.sources.schemas import ADDRESS_VALUES, MERCHANT_VALUES, RECORD_KEY, require_columns
+from onefold.sources.schemas import (
+    ADDRESS_VALUES,
+    MERCHANT_VALUES,
+    RECORD_KEY,
+    quoted,
+    require_columns,
+)
 
 ZIP_WIDTH = 5
 
@@ -59,4 +65,4 @@ def _own_names(staged: Iterable[str], columns: Renames) -> dict[str, str]:
 
 
 def _text(column: str) -> str:
-    return "string(`" + column.replace("`", "``") + "`)"
+    return f"string({quoted(column)})"

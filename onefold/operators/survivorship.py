@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onefold.rules import SourceRanks, collect_rules
+from onefold.rules import RuleError, SourceRanks, collect_rules
 
 # The rank of a source system that the priorities do not list.
 UNRANKED = 999
@@ -93,6 +93,32 @@ def survivorship_policies(policy_table: DataFrame) -> list[Policy]:
     return [Policy(*row) for row in collect_rules(distinct)]
 
 
+def policies_in_force(policy_table: DataFrame, version: str) -> list[Policy]:
+    """One policy per field: the first by name, preferring SKIP_NULLS. Fails if a field has none."""
+    listed = [policy for policy in survivorship_policies(policy_table) if policy.version == version]
+    listed.sort(key=lambda entry: (entry.policy, entry.null_handling != "SKIP_NULLS"), reverse=True)
+    chosen = {policy.field: policy for policy in listed}
+    if missing := [field for field in _POLICY_FIELDS if field not in chosen]:
+        raise RuleError(f"rule version {version!r} has no policy for {', '.join(missing)}")
+    return list(chosen.values())
+
+
+def values_by_policy(
+    members: DataFrame, policies: Sequence[Policy], ranks: Mapping[tuple[str, str], SourceRanks]
+) -> DataFrame:
+    """One row per cluster with the :data:`GOLDEN_VALUES` that :func:`policies_in_force` choose."""
+    winners = [_winner(policy, ranks.get(policy[:2], {})).alias(policy.field) for policy in policies]
+    chosen = members.groupBy("cluster_id").agg(*winners)
+    return chosen.selectExpr(
+        "cluster_id",
+        "legal_name.value AS legal_name",
+        "address.street_norm AS street",
+        "address.city_norm AS city",
+        "address.zip5",
+        "ein_hash.value AS ein_hash",
+    )
+
+
 def policy_survivorship(
     members: DataFrame, policies: Sequence[Policy], ranks: Mapping[tuple[str, str], SourceRanks]
 ) -> DataFrame:
@@ -108,6 +134,13 @@ _WINNER = ("golden_value", "source_record")
 
 
 def _outcome(policy: Policy, ranks: SourceRanks) -> Column:
+    winner = _winner(policy, ranks)
+    settings = [F.lit(setting).cast("string") for setting in policy]
+    return F.struct(*settings, winner["value"].alias("value"), winner["record_id"].alias("id"))
+
+
+def _winner(policy: Policy, ranks: SourceRanks) -> Column:
+    """The winning member's ``record_id`` and ``value``, and for an address also its parts."""
     value, changed_at = _POLICY_FIELDS[policy.field]
     if policy.policy == "RECENCY":
         order = [F.isnull(changed_at), -F.unix_micros(changed_at)]
@@ -115,9 +148,8 @@ def _outcome(policy: Policy, ranks: SourceRanks) -> Column:
         order = [F.expr(f"{value} IS NULL"), source_rank(ranks)]
     else:
         order = [source_rank(ranks)]
-    contender = F.struct(*order, "record_id", F.expr(f"{value} AS value"))
+    parts = ("street_norm", "city_norm", "zip5") if policy.field == "address" else ()
+    contender = F.struct(*order, "record_id", F.expr(f"{value} AS value"), *parts)
     if policy.null_handling == "SKIP_NULLS":
         contender = F.when(F.expr(f"{value} IS NOT NULL"), contender)
-    winner = F.min(contender)
-    settings = [F.lit(setting).cast("string") for setting in policy]
-    return F.struct(*settings, winner["value"].alias("value"), winner["record_id"].alias("id"))
+    return F.min(contender)

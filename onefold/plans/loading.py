@@ -31,10 +31,17 @@ CSV_TABLES = (
 QUARANTINED_LINES = "quarantined_lines"
 
 
-def load_csv_tables(store: TableStore, folder: str, tables: Iterable[str] = CSV_TABLES) -> None:
-    """Replace each table by ``<folder>/<table>.csv``. If one file is bad, none is replaced."""
-    spark = store.spark
-    files = {name: load_csv(spark, f"{folder}/{name}.csv", schema_of(name)) for name in tables}
+def load_csv_tables(
+    store: TableStore, folder: str, tables: Iterable[str] = CSV_TABLES, multiline: bool = True
+) -> None:
+    """Replace each table by ``<folder>/<table>.csv``. If one file is bad, none is replaced.
+
+    Without ``multiline``, no cell may hold a line break, and a large file is read by many tasks.
+    """
+    files = {
+        name: load_csv(store.spark, f"{folder}/{name}.csv", schema_of(name), multiline)
+        for name in tables
+    }
     with store.update() as draft:
         draft.replace_all(files)
 
@@ -70,21 +77,23 @@ def extract_table(feed: str) -> str:
     return f"extracted_{feed}"
 
 
-def load_extracts(store: TableStore, lines: DataFrame) -> None:
+def load_extracts(store: TableStore, lines: DataFrame, replace: bool = False) -> None:
     """Add landed lines to the table of their feed, or to the quarantine.
 
-    A line is known by its file and number, so a file that is sent again adds nothing.
+    A line is known by its file and number, so a file that is sent again adds nothing. With
+    ``replace``, the lines take the place of all earlier ones.
     """
     with store.update() as draft:
         checked = extracts.read_extract_lines(lines)
-        if QUARANTINED_LINES in draft:
+        if QUARANTINED_LINES in draft and not replace:
             names = [QUARANTINED_LINES, *map(extract_table, extracts.FEEDS)]
             known = stack(*[draft.read(name).select(*extracts.LINE_KEY) for name in names])
             known = known.join(key_set(lines.select("file_name")), "file_name", "left_semi")
             checked = checked.join(known, list(extracts.LINE_KEY), "left_anti")
         checked = materialize(checked)
         tables = {extract_table(f): extracts.accepted_lines(checked, f) for f in extracts.FEEDS}
-        draft.append_all({**tables, QUARANTINED_LINES: extracts.rejected_lines(checked)})
+        write = draft.replace_all if replace else draft.append_all
+        write({**tables, QUARANTINED_LINES: extracts.rejected_lines(checked)})
 
 
 def _as_text(name: str, kind: str) -> str:

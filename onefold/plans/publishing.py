@@ -10,13 +10,12 @@ from onefold.operators.staging import address_projection, record_projection
 from onefold.session import concurrently, small_table
 from onefold.sources.inputs import Inputs
 from onefold.sources.store import Release, TableStore
-from onefold.vocabulary import EXACT_TIER, FUZZY_TIER
 
 VIEW_LAYER = "staging"
-# Each staging view, with the input table it reads and its select list.
+# Each staging view, with the input table it reads and what makes its select list.
 VIEWS = {
-    "stage_merchants": ("merchants", record_projection()),
-    "stage_addresses": ("merchant_addresses", address_projection()),
+    "stage_merchants": ("merchants", record_projection),
+    "stage_addresses": ("merchant_addresses", address_projection),
 }
 TABLE_LAYERS = {
     "mdm": (
@@ -42,15 +41,11 @@ def publish_layers(store: TableStore, inputs: Inputs, prefix: str = "") -> None:
     ``prefix`` in front.
     """
     spark = store.spark
-    with store.update() as draft:
-        pairs = draft.read("candidate_pairs")
-        tiers = {"exact_pairs": EXACT_TIER, "fuzzy_pairs": FUZZY_TIER}
-        draft.replace_all({name: pairs.where(f"tier = '{tier}'") for name, tier in tiers.items()})
-
     for layer in (VIEW_LAYER, *TABLE_LAYERS):
         folder = _quoted(f"{store.root}/namespaces/{layer}")
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix}{layer} LOCATION {folder}")
-    for name, (source, columns) in VIEWS.items():
+    for name, (source, projection) in VIEWS.items():
+        columns = projection(inputs.columns.get(source))
         query = f"SELECT {', '.join(columns)} FROM {inputs.sql_name(source)}"
         spark.sql(f"CREATE OR REPLACE VIEW {prefix}{VIEW_LAYER}.{name} AS {query}")
     release = store.current()
@@ -65,8 +60,8 @@ def publish_table(release: Release, name: str, catalog_name: str) -> None:
     if spark.catalog.tableExists(catalog_name):
         spark.sql(f"ALTER TABLE {catalog_name} SET LOCATION {folder}")
     else:
-        columns = release.tables[name].schema
-        spark.sql(f"CREATE TABLE {catalog_name} ({columns}) USING parquet LOCATION {folder}")
+        columns, source = release.tables[name].schema, "parquet OPTIONS (recursiveFileLookup true)"
+        spark.sql(f"CREATE TABLE {catalog_name} ({columns}) USING {source} LOCATION {folder}")
 
 
 def published_relations(spark: SparkSession, prefix: str = "") -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import datetime
 
 from onefold.graph.components import connected_components
-from onefold.graph.edges import automatic_edges, merges_not_kept_separate
+from onefold.graph.edges import links_of_evidence, merges_not_kept_separate
 from onefold.operators import matching, outputs, review
 from onefold.operators.current import MATCH_COLUMNS, set_aside_rows
 from onefold.operators.evidence import EVIDENCE_COLUMNS
@@ -23,6 +23,7 @@ from onefold.plans.resolution import Resolution
 from onefold.session import concurrently
 from onefold.sources.schemas import ADDRESS_VALUES, MERCHANT_VALUES
 from onefold.sources.store import Draft, Release, TableStore
+from onefold.vocabulary import EXACT_TIER, FUZZY_TIER
 
 log = logging.getLogger(__name__)
 
@@ -63,11 +64,12 @@ def _write_evidence(run: Resolution, draft: Draft) -> None:
 def _write_cases(run: Resolution, draft: Draft) -> None:
     evidence = draft.read("match_evidence")
     candidates = evidence.withColumnRenamed("weighted_score", "raw_score")
-    draft.replace_all(
-        {
-            "candidate_pairs": candidates.selectExpr(*matching.CANDIDATE_COLUMNS),
-            "review_cases": review.review_cases(evidence),
-        }
+    candidates = candidates.selectExpr(*matching.CANDIDATE_COLUMNS)
+    tiers = {"exact_pairs": EXACT_TIER, "fuzzy_pairs": FUZZY_TIER}
+    sections = {name: candidates.where(f"tier = '{tier}'") for name, tier in tiers.items()}
+    concurrently(
+        lambda: draft.replace_in_sections("candidate_pairs", sections),
+        lambda: draft.replace("review_cases", review.review_cases(evidence)),
     )
 
 
@@ -78,9 +80,9 @@ def _write_ledger(run: Resolution, draft: Draft) -> None:
 
 def _write_clusters(run: Resolution, draft: Draft) -> None:
     merges = merges_not_kept_separate(draft.read("decision_ledger"), by=matching.PAIR)
-    edges = automatic_edges(draft.read("match_evidence")).select(*matching.PAIR).union(merges)
-    ids = draft.read("current_records").select("record_id")
-    draft.replace("cluster_records", connected_components(ids, edges))
+    records = draft.read("current_records")
+    links = links_of_evidence(draft.read("match_evidence"), records, run.rules).union(merges)
+    draft.replace("cluster_records", connected_components(records.select("record_id"), links))
 
 
 def _write_golden(run: Resolution, draft: Draft) -> None:
@@ -100,7 +102,8 @@ def _write_consumer_tables(run: Resolution, draft: Draft) -> None:
     )
 
 
-STAGES: dict[str, Callable[[Resolution, Draft], None]] = {
+Stage = Callable[[Resolution, Draft], None]
+STAGES: dict[str, Stage] = {
     "records": _write_normalized,
     "evidence": _write_evidence,
     "cases": _write_cases,
@@ -119,7 +122,11 @@ def run_store(store: TableStore, run_id: str) -> TableStore:
 
 
 def resolve(
-    run: Resolution, store: TableStore, run_id: str | None = None, stop_after: str | None = None
+    run: Resolution,
+    store: TableStore,
+    run_id: str | None = None,
+    stop_after: str | None = None,
+    stages: Mapping[str, Stage] = STAGES,
 ) -> Release:
     """Write all tables of ``run`` and publish them in place of the store's earlier ones.
 
@@ -127,15 +134,15 @@ def resolve(
     rule version. Under that of a published run, nothing happens. ``stop_after`` names a stage
     after which to pause without publishing; decisions taken in a pause after ``cases`` still count.
     """
-    if stop_after not in (None, *STAGES):
-        raise ValueError(f"no stage {stop_after!r}; the stages are {', '.join(STAGES)}")
+    if stop_after not in (None, *stages):
+        raise ValueError(f"no stage {stop_after!r}; the stages are {', '.join(stages)}")
     run_id = run_id or uuid.uuid4().hex
     if run_id in store.current().notes.get("published_runs", []):
         return store.current()
 
     work = run_store(store, run_id)
     run = _start(run, work, run_id)
-    for name, write in STAGES.items():
+    for name, write in stages.items():
         if name not in work.current().notes["finished_stages"]:
             log.info("run %s: writing stage %s", run_id, name)
             with work.update() as draft:

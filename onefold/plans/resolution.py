@@ -53,6 +53,8 @@ class Resolution:
     The evidence does list them, so its size is quadratic in a clique's. With
     ``every_exact_pair=False`` it shows only each member's match with the clique's smallest record,
     from which the others follow. Cases, clusters and golden records stay the same.
+
+    A trial of weights and thresholds can keep the source ranks of another, ``rank_version``.
     """
 
     inputs: Inputs
@@ -60,6 +62,7 @@ class Resolution:
     version: str = DEFAULT_VERSION
     cleaning: CleaningRules = MERCHANT_CLEANING
     every_exact_pair: bool = True
+    rank_version: str | None = None
     _results: dict = field(default_factory=dict, init=False, repr=False)
     _locks: dict = field(default_factory=dict, init=False, repr=False)
 
@@ -69,7 +72,7 @@ class Resolution:
 
     def after(self, changes: DataFrame, run_ts: datetime) -> Resolution:
         """A later run, over this one's records with these changes applied."""
-        settings = (self.version, self.cleaning, self.every_exact_pair)
+        settings = (self.version, self.cleaning, self.every_exact_pair, self.rank_version)
         return LaterResolution(self.inputs, run_ts, *settings, earlier=self, changes=changes)
 
     def need(self, *stages: str) -> list[Any]:
@@ -86,6 +89,12 @@ class Resolution:
         """Stewards' decisions, as entered."""
         return self.inputs["steward_decisions"]
 
+    @stage
+    def decisions_digest(self) -> str:
+        """A fingerprint of :attr:`decisions` that does not depend on their order."""
+        each = "CAST(xxhash64(to_json(struct(*))) AS decimal(20, 0))"
+        return str(self.decisions.selectExpr(f"ifnull(sum({each}), 0)").first()[0])
+
     @stage
     def weights(self) -> Weights:
         """The field weights. Fails when one is missing."""
@@ -104,7 +113,8 @@ class Resolution:
     @stage
     def source_ranks(self) -> SourceRanks:
         """Which source system wins a golden name."""
-        return rule_tables.source_priorities(self.inputs["source_priority"], self.version)
+        version = self.rank_version or self.version
+        return rule_tables.source_priorities(self.inputs["source_priority"], version)
 
     @stage
     def staged(self) -> tuple[DataFrame, DataFrame]:

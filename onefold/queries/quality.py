@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onefold.operators.evidence import assign_bands
-from onefold.operators.matching import NO_TAX_ID, candidates_across_cliques
+from onefold.graph.edges import matches_to_tax_ids
 from onefold.plans import data_tests
 from onefold.plans.refresh import resolve
 from onefold.quality import checks, profiles
@@ -53,8 +52,7 @@ def check_kept_separate(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_tax_id_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records without a tax id through which businesses with different ones get merged."""
     records, rules = snapshot_run(spark, data_dir).need("records", "rules")
-    scored = candidates_across_cliques(records, rules.weights, NO_TAX_ID)
-    return checks.check_tax_id_bridges(assign_bands(scored, rules.thresholds))
+    return checks.check_tax_id_bridges(matches_to_tax_ids(records, rules))
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:

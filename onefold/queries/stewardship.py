@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from onefold.graph.paths import shortest_paths
+from onefold.graph.reports import cluster_outcomes
 from onefold.operators import review, worklists
 from onefold.operators.matching import PAIR
 from onefold.plans import cases, stored_clusters
@@ -55,6 +60,25 @@ def steward_review_cycle(
     return stored_clusters.close_review(store, run.decisions)
 
 
+def incremental_decisions(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    since: date = date(2025, 10, 1),
+    withdrawn_steward: str = "reviewer_01",
+) -> DataFrame:
+    """Store the entities, then add the decisions taken ``since`` and withdraw one steward's."""
+    run, store = snapshot_run(spark, data_dir), TableStore(spark, output)
+    is_new = F.coalesce(F.col("decided_at") >= since, F.lit(False))
+    earlier = replace(run, inputs=run.inputs.replacing(steward_decisions=run.decisions.where(~is_new)))
+    with store.update() as draft:
+        before = stored_clusters.store_clusters(draft, earlier)
+    withdrawn = run.decisions.where(F.col("decided_by") == withdrawn_steward)
+    with store.update() as draft:
+        stored_clusters.revise_decisions(draft, earlier.rules, run.decisions.where(is_new), withdrawn)
+    return cluster_outcomes(before, store.read(stored_clusters.MEMBERS))
+
+
 def entity_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open cases as one ranked task per two entities."""
     run = snapshot_run(spark, data_dir)

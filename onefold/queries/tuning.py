@@ -90,8 +90,8 @@ def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def steward_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each steward's rulings agree with hand-judged pairs."""
-    inputs = Inputs.from_parquet(spark, data_dir)
-    return labels.steward_accuracy(*inputs.open("steward_decisions", "pair_labels"))
+    run = snapshot_run(spark, data_dir)
+    return labels.steward_accuracy(run.decisions, run.inputs["pair_labels"], run.rows)
 
 
 def zip_only_band_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,19 @@ def absolute(spark: SparkSession, location: str) -> str:
     return _file_system(spark, path).makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    path = _path_class(spark)(location)
+    return _file_system(spark, path).exists(path)
+
+
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The locations of the folders directly inside one, if it exists."""
+    path = _path_class(spark)(location)
+    entries = _file_system(spark, path).listStatus(path) if exists(spark, location) else []
+    return [f"{location}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory()]
+
+
 class NumberedFiles:
     """A folder of files that are numbered from 1 without gaps, and never change."""
 

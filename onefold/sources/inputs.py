@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from onefold.session import apply_defaults, concurrently
 from onefold.sources.files import absolute
-from onefold.sources.schemas import TABLES, conform
+from onefold.sources.schemas import TABLES, conform, quoted
 from onefold.sources.store import MissingTable, Release
 
 
@@ -22,17 +22,25 @@ class ParquetPath:
 
 
 Source = ParquetPath | DataFrame | str
+ColumnMappings = Mapping[str, Mapping[str, str]]
 
 
 class Inputs:
     """Input tables by name. Each is opened on first use and checked against its schema.
 
-    A source given as text is a catalog table, such as ``silver.merchants``. Since every job starts
-    here, this also fills in the tuning settings that the session leaves unset.
+    A source given as text is a catalog table, such as ``silver.merchants``. ``columns`` gives, per
+    table, a source's own names for the declared columns. Since every job starts here, this also
+    fills in the tuning settings that the session leaves unset.
     """
 
-    def __init__(self, spark: SparkSession, sources: Mapping[str, Source]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        sources: Mapping[str, Source],
+        columns: ColumnMappings | None = None,
+    ):
         self.spark = apply_defaults(spark)
+        self.columns = dict(columns or {})
         self._sources = dict(sources)
         self._opened: dict[str, DataFrame] = {}
 
@@ -49,7 +57,7 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = conform(self._read(name), name)
+            self._opened[name] = conform(self._read(name), name, self.columns.get(name))
         return self._opened[name]
 
     def open(self, *names: str) -> list[DataFrame]:
@@ -60,14 +68,15 @@ class Inputs:
         """How a view can refer to a table."""
         match self._sources.get(name):
             case ParquetPath(path):
-                return "parquet.`" + absolute(self.spark, path).replace("`", "``") + "`"
+                return f"parquet.{quoted(absolute(self.spark, path))}"
             case str(table):
                 return table
         raise MissingTable(f"a view needs {name!r} as a path or a catalog table")
 
-    def replacing(self, **sources: Source) -> Inputs:
-        """The same inputs with some tables swapped."""
-        return Inputs(self.spark, self._sources | sources)
+    def replacing(self, columns: ColumnMappings | None = None, **sources: Source) -> Inputs:
+        """The same inputs with some tables, or the mappings of their columns, swapped."""
+        kept = {name: mapping for name, mapping in self.columns.items() if name not in sources}
+        return Inputs(self.spark, self._sources | sources, kept | dict(columns or {}))
 
     def _read(self, name: str) -> DataFrame:
         match self._sources.get(name):

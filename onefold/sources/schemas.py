@@ -5,7 +5,7 @@ Nothing is inferred: many source keys look like numbers, and would lose their le
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -38,6 +38,14 @@ TABLES = {
         "labeled_by": "string",
         "labeled_at": "date",
     },
+    "merchant_listings": {"listing_id": "bigint", "merchant_name": "string", **ADDRESS_VALUES},
+    "listing_labels": {
+        "listing_a": "bigint",
+        "listing_b": "bigint",
+        "is_match": "boolean",
+        "labeled_by": "string",
+        "labeled_at": "date",
+    },
     "extract_lines": {
         "file_name": "string",
         "line_no": "int",
@@ -81,6 +89,8 @@ TABLES = {
     },
 }
 
+# Columns that a source may lack. They are then null.
+_OPTIONAL = {"merchants": {"last_modified_ts"}, "merchant_addresses": {"last_modified_ts"}}
 # Stored types that convert to a declared type without loss.
 _WIDENS_TO = {
     "bigint": ("tinyint", "smallint", "int"),
@@ -105,13 +115,26 @@ def require_columns(df: DataFrame, names: Iterable[str], label: str) -> None:
         raise SchemaError(f"{label} has no column {', '.join(missing)}")
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
-    """Check ``df`` against the schema of an input table, and keep just those columns."""
-    declared, found = TABLES[table], dict(df.dtypes)
-    if list(found.items()) == list(declared.items()):
+def conform(df: DataFrame, table: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Check ``df`` against the schema of an input table, and keep just those columns.
+
+    ``columns`` maps a declared column to the source's name for it, where the two differ.
+    """
+    declared, found, columns = TABLES[table], dict(df.dtypes), columns or {}
+    if list(found.items()) == list(declared.items()) and not columns:
         return df
-    require_columns(df, declared, table)
-    for name, kind in declared.items():
-        if found[name] not in (kind, *_WIDENS_TO.get(kind, ())):
-            raise SchemaError(f"{table}.{name} is {found[name]}, but must be {kind}")
-    return df.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in declared.items()])
+    if unknown := sorted(columns.keys() - declared.keys()):
+        raise SchemaError(f"{table} declares no column {', '.join(unknown)} to map")
+    absent = _OPTIONAL.get(table, set()) - found.keys() - columns.keys()
+    own = {name: columns.get(name, name) for name in declared if name not in absent}
+    require_columns(df, own.values(), table)
+    for name, source in own.items():
+        if found[source] not in (declared[name], *_WIDENS_TO.get(declared[name], ())):
+            raise SchemaError(f"{table}.{source} is {found[source]}, but must be {declared[name]}")
+    values = {name: quoted(own[name]) if name in own else "NULL" for name in declared}
+    return df.selectExpr(*[f"CAST({values[name]} AS {declared[name]}) {name}" for name in declared])
+
+
+def quoted(column: str) -> str:
+    """Any column name as SQL."""
+    return "`" + column.replace("`", "``") + "`"

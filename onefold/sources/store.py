@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from onefold.operators.frames import stack
 from onefold.operators.ordering import latest_rows
+from onefold.operators.slots import SLOT, write_by_slot
 from onefold.scratch import scratch_folder
 from onefold.session import concurrently
-from onefold.sources.files import NumberedFiles, absolute
+from onefold.sources.files import NumberedFiles, absolute, subfolders
 
 # This many appended parts, or patches, are combined into one, so that reading stays cheap.
 COMBINE_EVERY = 32
@@ -80,7 +81,7 @@ class Release:
 
     def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _patches(self, table: StoredTable) -> DataFrame:
         return self._scan(table.patches, f"{table.schema}, _patch int, _live boolean")
@@ -101,6 +102,16 @@ class Draft(Release):
         """Replace several tables side by side."""
         return concurrently(*[partial(self.replace, *table) for table in tables.items()])
 
+    def replace_in_sections(self, name: str, sections: Mapping[str, DataFrame]) -> None:
+        """Replace some tables with the same columns, and ``name`` by their union, in one copy."""
+        whole = f"{name}/{uuid.uuid4().hex}"
+
+        def write(section: str, rows: DataFrame) -> None:
+            self.tables[section] = StoredTable(dict(rows.dtypes), [self._write(whole, rows)])
+            self.tables[name] = StoredTable(dict(rows.dtypes), [whole])
+
+        concurrently(*[partial(write, *section) for section in sections.items()])
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that is never merged into.
 
@@ -167,7 +178,10 @@ class Draft(Release):
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        if SLOT in rows.columns:
+            write_by_slot(rows, f"{self.root}/{folder}")
+        else:
+            rows.write.parquet(f"{self.root}/{folder}")
         return folder
 
 
@@ -195,6 +209,16 @@ class TableStore:
         with self.update() as draft:
             return draft.replace(name, rows)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of this store's tables that the latest release no longer lists.
+
+        They can be expired once no job is writing and no reader holds an earlier release.
+        """
+        release = self.current()
+        used = {folder for name in release.tables for folder in release.folders(name)}
+        written = (subfolders(self.spark, f"{self.root}/{name}") for name in release.tables)
+        return sorted(set().union(*written) - used)
+
     @contextmanager
     def update(self) -> Iterator[Draft]:
         """Publish everything written inside the block at its end, or nothing if it fails."""

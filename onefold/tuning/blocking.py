@@ -42,12 +42,12 @@ SAMPLED_PAIRS = 100_000
 def blocking_keys(rule_table: DataFrame, min_terms: int = 1) -> list[str]:
     """The distinct key expressions, of any version, that consist of known terms; sorted."""
     expressions = {row[0] for row in collect_rules(rule_table.select("key_expression").dropna())}
-    split = {expression: expression.split(TERM_SEPARATOR) for expression in expressions}
-    return sorted(
-        expression
-        for expression, terms in split.items()
-        if len(terms) >= min_terms and set(terms) <= set(KEY_TERMS)
-    )
+    return sorted(key for key in expressions if is_usable(key) and len(_columns(key)) >= min_terms)
+
+
+def is_usable(key: str) -> bool:
+    """Whether a key expression consists of known terms."""
+    return all(term in KEY_TERMS for term in key.split(TERM_SEPARATOR))
 
 
 def blocking_rule_costs(records: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,22 +66,24 @@ def blocking_rule_costs(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def multi_rule_blocking(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pairs that share a block under any of the keys, and whether today's rules miss them.
+def pairs_under_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The pair table of records that share a block under any key, with the keys ``shared``.
 
     All keys go through one join. A pair is kept only under the first key that makes it.
     """
     pairs = Blocks(_under_each_key(records, keys), ["block", "key_expression"]).pairs()
     shared = ", ".join(f"if({_shares_block(key)}, '{key}', NULL)" for key in keys)
-    return (
-        pairs.selectExpr("*", f"array_compact(CAST(array({shared}) AS array<string>)) AS shared")
-        .where("key_expression_l = array_min(shared)")
-        .selectExpr(
-            *PAIR,
-            "size(shared) AS key_count",
-            "key_expression_l AS first_key",
-            f"{FIRST_RULE} IS NULL AS is_new",
-        )
+    pairs = pairs.selectExpr("*", f"array_compact(CAST(array({shared}) AS array<string>)) AS shared")
+    return pairs.where("key_expression_l = array_min(shared)")
+
+
+def multi_rule_blocking(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The :func:`pairs_under_keys`, and whether today's rules miss them."""
+    return pairs_under_keys(records, keys).selectExpr(
+        *PAIR,
+        "size(shared) AS key_count",
+        "key_expression_l AS first_key",
+        f"{FIRST_RULE} IS NULL AS is_new",
     )
 
 

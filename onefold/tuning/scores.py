@@ -50,14 +50,19 @@ def field_rules(weight_table: DataFrame, version: str) -> dict[str, FieldRule]:
 
 
 def configured_scores(pairs: DataFrame, rules: Mapping[str, FieldRule]) -> DataFrame:
-    """Score a pair table with the comparator and weight that the rules give each field."""
+    """The pairs of a pair table with just the columns of :func:`with_configured_score`."""
+    return with_configured_score(pairs, rules).select(*PAIR, *PERCENT_COLUMNS.values(), "score")
+
+
+def with_configured_score(pairs: DataFrame, rules: Mapping[str, FieldRule]) -> DataFrame:
+    """Add each field's percentage under its comparator, and their weighted ``score``."""
     percents, points = {}, []
     for field, rule in rules.items():
         compare, column = COMPARATORS[rule.comparator], PERCENT_COLUMNS[field]
         percents[column] = compare(F.col(f"{field}_l"), F.col(f"{field}_r"))
         points.append(f"{hundredths(rule.weight)} * {column}")
     score = f"({' + '.join(points)}) / 1e4 AS score"
-    return pairs.withColumns(percents).selectExpr(*PAIR, *percents, score)
+    return pairs.withColumns(percents).selectExpr("*", score)
 
 
 def score_quantiles(scored: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS) -> DataFrame:

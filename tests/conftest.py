@@ -2,8 +2,8 @@ from __future__ import annotations
 
 import pytest
 
-from onefold.graph import by_cluster, components, forest, walls
-from onefold.operators import joins
+from onefold.graph import by_cluster, components, forest, paths, walls
+from onefold.operators import joins, slots
 from onefold.session import build_session
 from onefold.sources import store
 from onefold.sources.inputs import Inputs
@@ -68,6 +68,9 @@ def tiny_limits(spark):
         patch.setattr(components, "LAST_PASS_EDGES", 10)
         patch.setattr(by_cluster, "MAX_CLUSTER_ROWS", 12)
         patch.setattr(walls, "SMALL_CLIQUE", 2)
+        patch.setattr(walls, "OPENING_LINKS", 20)
+        patch.setattr(paths, "RUN_RECORDS", 30)
+        patch.setattr(slots, "MAX_LISTED_SLOTS", 30)
         patch.setattr(store, "COMBINE_EVERY", 2)
         yield
     spark.conf.unset(coalescing)

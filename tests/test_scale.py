@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from onefold import MatchRules, Thresholds, Weights, scratch
 from onefold.graph.components import connected_components
-from onefold.graph.edges import MatchGraph, spanning_links
+from onefold.graph.edges import MatchGraph, links_of_evidence, matches_to_tax_ids, spanning_links
 from onefold.operators import joins, matching
-from onefold.operators.lookup import best_matches
+from onefold.operators.lookup import best_matches, contenders
 from onefold.operators.ordering import number_rows
 from onefold.queries import ingest, pairs, stewardship
 from tests.support import assert_same_rows
@@ -49,13 +49,34 @@ def test_crowds_are_clustered_through_a_linear_number_of_links(crowded, make_inp
     assert_same_rows(sizes, [("A:0", CROWD), ("A:1", CROWD), ("A:100001", CROWD)])
 
 
+def test_a_full_refresh_links_groups_without_reading_their_pairs(spark, crowded):
+    listed = spark.range(5 * CROWD).selectExpr(
+        "'A:0' AS record_a",
+        "'A:3' AS record_b",
+        "'T1' AS tier",
+        "if(id % 2 = 0, 'hashed_ein', 'name_street_zip') AS rule",
+        "1D AS weighted_score",
+        "'AUTO_MATCH' AS band",
+    )
+    assert links_of_evidence(listed, crowded, RULES).count() == (CROWD - 1) + (CROWD - 2)
+
+
+def test_tax_id_checks_score_no_pair_that_a_tax_id_test_would_discard(crowded, capsys):
+    conflicts = matching.conflicting_pairs(crowded, RULES.weights)
+    for scored in (conflicts, matches_to_tax_ids(crowded, RULES)):
+        scored.explain()
+        _, _, below = capsys.readouterr().out.partition("ArrowEvalPython")
+        assert re.search(r"(Filter|Join).*ein_hash", below)
+        assert scored.count() == 0
+
+
 def test_copies_are_not_compared_with_each_other(crowded):
     assert matching.fuzzy_pairs(crowded, RULES.weights).count() == CROWD - 1
     assert MatchGraph.build(crowded, None, RULES).edges.count() == 2 * (CROWD - 1)
 
 
 def test_a_crowd_of_arrivals_meets_only_the_contenders(crowded):
-    answers = best_matches(crowded, crowded.withColumn("golden_key", F.lit("K")), RULES)
+    answers = best_matches(crowded, contenders(crowded.withColumn("golden_key", F.lit("K"))), RULES)
     partners = answers.groupBy("matched_record").count().where("count > 2")
     assert_same_rows(partners, [("A:0", CROWD - 1), ("A:10", CROWD - 1), ("A:2", CROWD - 1)])
 

@@ -1,7 +1,7 @@
 """Finding benchmark items in a corpus, even with their numbers, names and units changed.
 
 Items and documents become :mod:`templates`, whose windows are joined by hash. Windows that match
-at one distance form an alignment, which counts only if it fills the item's slots consistently.
+at one distance form an alignment, in which only those count that fill their slots consistently.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from onefold.llm.corpus import sized_for_join, texts_of, unique_rows
 from onefold.llm.templates import NAME, WINDOW_SCHEMA, WORD, item_windows, probed_windows
+from onefold.operators.frames import with_costly_columns
 from onefold.operators.joins import broadcast_if_small
 from onefold.scratch import materialize_as_table
 
@@ -27,10 +28,11 @@ MAX_SIEVE_BLOCKS = 1 << 21
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_tokens: int = 13) -> DataFrame:
     """One row for each document and each ``item_id`` of the benchmark whose ``text`` it holds.
 
-    Consistent alignments must cover ``min_tokens`` of the item's tokens, or all of a shorter item.
-    An alignment is consistent if what the item repeats is repeated, and different names stay
-    different. Case and punctuation do not matter. The row has the ``matched_tokens``, their
-    ``coverage`` of the item, and whether it is ``reparameterised``: found with other fillers.
+    Matching windows must cover ``min_tokens`` of the item's tokens, or all of a shorter item. A
+    window does not count if one of its slots is inconsistent: what the item repeats must be
+    repeated, and different names must stay different. Case and punctuation do not matter. The row
+    has the ``matched_tokens``, their ``coverage`` of the item, and whether it is
+    ``reparameterised``: found with other fillers.
 
     Null and empty texts match nothing. Rows without an id are ignored on either side, a repeated
     ``doc_id`` counts once, and items that share an id are all searched for under it.
@@ -94,7 +96,7 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, min_tokens: int) -> DataFrame
 
 
 def _alignments(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """The consistent alignments, with the ``places`` of the item's tokens that they cover."""
+    """Each alignment, with the ``places`` of the item that its consistent windows cover."""
     known = materialize_as_table(
         items.mapInArrow(
             partial(item_windows, width=WINDOW_TOKENS, min_width=MIN_ITEM_TOKENS), WINDOW_SCHEMA
@@ -108,18 +110,19 @@ def _alignments(texts: DataFrame, items: DataFrame) -> DataFrame:
     bindings = f"""filter(
         transform(types, (type, at) -> struct(type, fillers[at] AS old, doc_fillers[at] AS new)),
         slot -> slot.type != {WORD})"""
+    window = f"struct(sequence(place, place + size(types) - 1) AS places, {bindings} AS slots)"
+    clash = f"""slot.old = other.old AND slot.new != other.new
+        OR slot.type = {NAME} AND slot.new = other.new AND slot.old != other.old"""
+    clashing = F.expr(f"filter(slots, slot -> exists(slots, other -> {clash}))")
     return (
         probes.join(broadcast_if_small(known, count), ["view", "key"])
         .groupBy("doc_id", "id", "view", "n_tokens", F.expr("doc_place - place"))
-        .agg(
-            F.expr("flatten(collect_list(sequence(place, place + size(types) - 1))) AS places"),
-            F.expr(f"array_distinct(flatten(collect_list({bindings}))) AS slots"),
-        )
-        .withColumn("names", F.expr(f"filter(slots, slot -> slot.type = {NAME})"))
-        .where("size(array_distinct(slots.old)) = size(slots)")
-        .where("size(array_distinct(names.new)) = size(names)")
-        .withColumn("places", F.expr("sort_array(array_distinct(places))"))
-        .withColumn("verbatim", F.expr("forall(slots, slot -> slot.old = slot.new)"))
+        .agg(F.expr(f"collect_list({window}) AS windows"))
+        .transform(with_costly_columns, slots=F.expr("array_distinct(flatten(windows.slots))"))
+        .transform(with_costly_columns, clashing=clashing)
+        .withColumn("sound", F.expr("filter(windows, w -> NOT arrays_overlap(w.slots, clashing))"))
+        .withColumn("places", F.expr("sort_array(array_distinct(flatten(sound.places)))"))
+        .withColumn("verbatim", F.expr("forall(flatten(sound.slots), slot -> slot.old = slot.new)"))
     )
 
 

@@ -55,10 +55,9 @@ def test_changed_values_are_caught_only_if_the_slots_stay_consistent(spark):
     texts = {doc: f"{prose(doc, 30)} {text} {prose(-doc, 30)}" for doc, text in planted.items()}
     benchmark = benchmark_of(spark, enumerate([trip(), SUMS, SHORT, "Yes or no"]))
     found = find_leaks(documents(spark, texts), benchmark).drop("matched_tokens")
-    assert_same_rows(
-        found,
-        [(doc, 0, 1.0, doc > 1) for doc in range(4)] + [(8, 1, 1.0, False), (10, 2, 1.0, False)],
-    )
+    whole = [(doc, 0, 1.0, doc > 1) for doc in range(4)] + [(8, 1, 1.0, False), (10, 2, 1.0, False)]
+    between_the_units = (6, 0, 15 / 23, False)
+    assert_same_rows(found, [*whole, between_the_units])
 
 
 def test_the_shared_documents_are_flagged_as_by_shared_runs_of_words(spark):

@@ -105,8 +105,9 @@ def mix_sources(
     )
     totals = sized.groupBy("source").agg(F.expr("sum(size) source_size"), F.expr("count(*) n_docs"))
     sources, count = number_rows(totals, [F.asc_nulls_last("source")], "source_no")
-    sources = materialize_as_table(_with_targets(_with_weights(sources, weights), share, max_epochs))
-    sources = broadcast_if_small(sources.withColumnRenamed("source", "name"), count)
+    sources = _with_targets(_with_weights(sources, weights), share, max_epochs)
+    sources = materialize_as_table(sources.withColumnRenamed("source", "name"))
+    sources = broadcast_if_small(sources, count)
 
     sized = sized.join(sources, F.expr("source <=> name"))
     draws = _draw_blocks(split_quotas(_quotas(sources, layout), layout), sources, layout)

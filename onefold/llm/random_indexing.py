@@ -42,7 +42,12 @@ _BANDS = 1024
 _TOKEN_CLASSES = byte_classes(LETTERS + DIGITS, string.punctuation.encode(), b"\n")
 # A token's shape is its length, up to 15 bytes, and the classes of its first and last byte.
 _SHAPE_CLASSES = byte_classes(
-    string.ascii_lowercase.encode(), string.ascii_uppercase.encode(), NON_ASCII, DIGITS, b"\n", b".,"
+    string.ascii_lowercase.encode(),
+    string.ascii_uppercase.encode(),
+    NON_ASCII,
+    DIGITS,
+    b"\n",
+    b".,",
 )
 _SHAPES = 16 * 8 * 8
 
@@ -102,7 +107,7 @@ class WordVectors:
 
 
 def learn_word_vectors(texts: DataFrame) -> WordVectors:
-    """Vectors from all the texts. The sums are whole numbers, so partitioning cannot change them."""
+    """Vectors from all the texts. The sums are integers, so partitioning cannot change them."""
     schema = "band long, sums binary"
     bands = (
         texts.select("text")

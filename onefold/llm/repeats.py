@@ -138,8 +138,8 @@ def _fetch(strings: DataFrame, forms: DataFrame) -> DataFrame:
     )
     owners = strings.join(sized_for_join(wanted.select("owner")), "owner", "left_semi")
     return owners.join(wanted, "owner").selectExpr(
-        """inline(transform(parts, part ->
-               struct(part.anchor, part.form, substring(data, part.start + 1, part.size) AS data)))"""
+        """inline(transform(parts, part -> struct(
+               part.anchor, part.form, substring(data, part.start + 1, part.size) AS data)))"""
     )
 
 

@@ -75,7 +75,8 @@ def scan_secrets(
     A rule runs only on the texts that hold the trigrams it needs, or on all if it needs none.
     ``index`` may be a stored trigram index of the same documents.
 
-    A null or empty text has no spans. Rows without an id are ignored, and a repeated id counts once.
+    A null or empty text has no spans. Rows without an id are ignored, and a repeated id counts
+    once.
     """
     return _with_spans(texts_of(docs), rules, index).select("doc_id", "spans")
 

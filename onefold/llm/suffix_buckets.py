@@ -15,7 +15,7 @@ import pyarrow as pa
 from xxhash import xxh3_128_digest
 
 from onefold.functions.shipping import ship_with_tasks
-from onefold.llm.arrays import Batches, Ragged, groups, ranges, run_starts, slices
+from onefold.llm.arrays import Batches, Ragged, groups, run_starts, slices
 from onefold.llm.words import eight_bytes, hash_spans
 
 ship_with_tasks(__name__)

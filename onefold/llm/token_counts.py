@@ -184,7 +184,7 @@ def _cut_chunks(batches: Batches, stride: int, overlap: int) -> Batches:
 
 
 def _encode_chunks(batches: Batches, vocabulary: Vocabulary, stride: int, overlap: int) -> Batches:
-    """Each chunk's tokens in all, ``before`` each splice at its head and ``after`` each at its tail."""
+    """A chunk's tokens: all, ``before`` each splice at its head, ``after`` each at its tail."""
     splices = pa.map_(pa.string(), pa.int64())
     for chunks in slices(batches):
         counts, before, after = [], [], []

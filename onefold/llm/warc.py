@@ -72,7 +72,7 @@ class MalformedArchive(ValueError):
 
 
 def chunk_payloads(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The chunk table of each ``record_id``'s ``payload``. Text is taken as UTF-8, null as empty."""
+    """The chunk table of each ``record_id``'s ``payload``. Text is UTF-8, and null is empty."""
     payloads = records.selectExpr("record_id", "ifnull(binary(payload), X'') AS payload")
     return _map_rows(payloads, partial(_cut_payloads, chunk_bytes=chunk_bytes), _CHUNK)
 

@@ -44,7 +44,8 @@ def assert_meets_targets(rows: dict, texts: dict) -> None:
     targets = reshared_targets(sizes)
     for row in rows.values():
         source = row["source"]
-        assert (row["source_size"], row["target"]) == pytest.approx((sizes[source], targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
         assert abs(taken[source] - targets[source]) <= 0.5
         epochs = taken[source] / max(sizes[source], 1)
         assert math.floor(epochs) * row["size"] <= row["taken"] <= math.ceil(epochs) * row["size"]
@@ -81,7 +82,7 @@ def test_pieces_fill_even_shards_and_do_not_depend_on_partitioning(spark):
     assert most == {"hot": 1, "s0": 2, "s1": 2, "s2": 1}
 
     again = mix_sources(sourced(spark, rows[::-1]).repartition(5), weights, 0.5, 1.5, SMALL)
-    assert_same_rows(again.pieces, [[piece[name] for name in mix.pieces.columns] for piece in pieces])
+    assert_same_rows(again.pieces, mix.pieces)
 
 
 def test_a_deep_tree_hands_out_every_draw_once(spark):

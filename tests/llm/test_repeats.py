@@ -33,7 +33,7 @@ def by_counting_windows(texts: dict, length: int) -> dict[int, dict]:
         rows[doc] = {
             "doc_id": doc,
             "n_bytes": len(text),
-            "spans": [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", marks)],
+            "spans": [{"start": x.start(), "end": x.end()} for x in re.finditer(b"x+", marks)],
             "kept": b"".join(text[slice(*run.span())] for run in re.finditer(rb"\.+", marks)),
         }
     return rows
@@ -49,7 +49,8 @@ def test_refinement_ties_exactly_the_equal_windows(texts, length):
         for at in range(len(text) - length + 1)
     }
     counts = Counter(windows.values())
-    assert sorted(tied_suffixes(strings, length)) == [at for at in windows if counts[windows[at]] > 1]
+    repeated = [at for at, window in windows.items() if counts[window] > 1]
+    assert sorted(tied_suffixes(strings, length)) == repeated
 
 
 def test_periodic_text_makes_few_segments_that_hold_every_window():

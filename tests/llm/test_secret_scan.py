@@ -15,7 +15,9 @@ from onefold.llm.trigram_index import build_trigram_index, candidates, trigram_q
 from tests.llm.texts import ODD_TEXTS, by_id, documents, odd_documents, prose, shared_texts
 from tests.support import assert_same_rows
 
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 PLAIN_RULES = [
     ("assign", ASSIGNMENT, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
@@ -30,7 +32,7 @@ BORDERLINE = [
     f"{'a' * 23} {'0f' * 12} token={'5' * 40}",
 ]
 FORMATS = {
-    "private_key": f"-----BEGIN EC PRIVATE KEY-----\n{'Mx' * 32}\nZz==\n-----END EC PRIVATE KEY-----",
+    "private_key": f"-----BEGIN PRIVATE KEY-----\n{'Mx' * 32}\nZz==\n-----END PRIVATE KEY-----",
     "github": "ghp_" + "Z" * 36,
     "slack": "xoxb-" + "Z" * 12,
     "google": "AIza" + "Z" * 35,
@@ -59,7 +61,7 @@ def holds(query, text: bytes) -> bool:
     return {"&": all, "|": any}[query[0]](holds(part, text) for part in query[1])
 
 
-ATOMS = st.sampled_from(["a", "B", "ab", "Cab", "é", "[ab]", "[^a]", "[a-c]", ".", r"\d", "(?i:abc)"])
+ATOMS = st.sampled_from(r"a B ab Cab é [ab] [^a] [a-c] . \d (?i:abc)".split())
 PATTERNS = st.recursive(
     ATOMS,
     lambda parts: st.one_of(

@@ -73,7 +73,8 @@ def test_odd_pages_come_back_byte_for_byte(spark, tmp_path, monkeypatch):
         record, payload = records[f"{warc.PAGE_URN}{page}"], (html or "").encode()
         assert record["refers_to"] == {-1: f"{warc.PAGE_URN}2", 9: f"{warc.PAGE_URN}10"}.get(page)
         assert payloads[record["refers_to"] or record["record_id"]] == payload
-        assert (record["payload_bytes"], record["payload_digest"]) == (len(payload), digest(payload))
+        assert record["payload_bytes"] == len(payload)
+        assert record["payload_digest"] == digest(payload)
 
 
 def test_small_payloads_stay_responses_in_well_formed_records(spark, tmp_path):

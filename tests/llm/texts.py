@@ -54,7 +54,7 @@ ODD_TEXTS = {
 
 
 def odd_documents(spark: SparkSession) -> DataFrame:
-    """:data:`ODD_TEXTS` with null ids, repeated rows, rival rows and columns with clashing names."""
+    """:data:`ODD_TEXTS` with null ids, repeated and rival rows, and clashing columns."""
     rows = [*ODD_TEXTS.items(), (None, prose(4, 100)), (None, None), (8, ODD_TEXTS[8]), (8, "a")]
     table = small_table(spark, rows, "doc_id long, text string")
     return table.selectExpr(

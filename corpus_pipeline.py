@@ -1,9 +1,9 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that also holds the tables
-``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever
-their names. Every stage ignores rows without a ``doc_id`` and keeps one row of a repeated id, treats
-a null text as empty, and turns an empty table into an empty one.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that also holds the
+tables ``labels`` and ``benchmark``. All but the last return the columns that they were given,
+whatever their names. Every stage ignores rows without a ``doc_id``, keeps one row of a repeated id,
+treats a null text as empty, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations

@@ -40,11 +40,8 @@ def _bridges_by_joins(edges: DataFrame) -> DataFrame:
     around the tree passes a whole subtree between the two arcs of that edge.
     """
     tree = _spanning_forest(edges)
-    marks = (
-        from_both_ends(edges.join(tree, list(PAIR), "left_anti"), "xxhash64(record_a, record_b) hash")
-        .groupBy("record_id")
-        .agg(F.expr("bit_xor(hash) AS mark"))
-    )
+    others = from_both_ends(edges.join(tree, list(PAIR), "left_anti"), *PAIR)
+    marks = others.groupBy("record_id").agg(F.expr("bit_xor(xxhash64(record_a, record_b)) AS mark"))
     arcs = _sums_to_the_end(_tours(tree, marks))
     cut_off = (
         arcs.groupBy(*PAIR)

@@ -85,7 +85,8 @@ def match_edges(records: DataFrame, decisions: DataFrame, rules: MatchRules) ->
 
 def matches_to_tax_ids(records: DataFrame, rules: MatchRules) -> DataFrame:
     """The banded pair table of the automatic matches in which just one record has a tax id."""
-    comparable = materialize(with_letter_sets(with_first_word(records.dropna(subset="street_norm"))))
+    comparable = with_first_word(records.where("street_norm IS NOT NULL"))
+    comparable = materialize(with_letter_sets(comparable))
     blocked = Blocks(comparable, BLOCK, NO_TAX_ID, f"NOT {NO_TAX_ID}").pairs().where(FOUND_BY_BLOCK)
     scored = score_pairs(screen(blocked, rules.weights, rules.thresholds.auto_min), rules.weights)
     referenced = cross_reference_pairs(records).where("isnull(ein_hash_l) != isnull(ein_hash_r)")

@@ -17,7 +17,7 @@ from onefold.graph.components import connected_components
 from onefold.graph.edges import MatchGraph
 from onefold.graph.small_clusters import find_paths, join_runs
 from onefold.operators.frames import stack
-from onefold.operators.joins import attach_records, from_both_ends, join_summary, key_set
+from onefold.operators.joins import attach_records, from_both_ends, key_set
 from onefold.operators.matching import PAIR
 from onefold.scratch import materialize, materialize_as_table
 
@@ -61,11 +61,11 @@ def shortest_paths(pairs: DataFrame, graph: MatchGraph, clusters: DataFrame) ->
 def _arcs(graph: MatchGraph, clusters: DataFrame) -> DataFrame:
     """A junction is named after its leader without the colon that every record id has."""
     edges = from_both_ends(in_clusters(graph.edges, clusters), "cluster_id")
-    members = graph.cliques.join(clusters, "record_id")
+    members = graph.cliques.join(clusters, "record_id").withColumn("junction", F.hex("leader"))
     return (
         edges.selectExpr("record_id", "partner", "2L", "array(partner)", "cluster_id")
-        .union(members.selectExpr("record_id", "hex(leader)", "1L", "array()", "cluster_id"))
-        .union(members.selectExpr("hex(leader)", "record_id", "1L", "array(record_id)", "cluster_id"))
+        .union(members.selectExpr("record_id", "junction", "1L", "array()", "cluster_id"))
+        .union(members.selectExpr("junction", "record_id", "1L", "array(record_id)", "cluster_id"))
         .toDF(*PAIR, "length", "path", "cluster_id")
     )
 

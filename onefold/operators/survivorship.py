@@ -107,7 +107,7 @@ def values_by_policy(
     members: DataFrame, policies: Sequence[Policy], ranks: Mapping[tuple[str, str], SourceRanks]
 ) -> DataFrame:
     """One row per cluster with the :data:`GOLDEN_VALUES` that :func:`policies_in_force` choose."""
-    winners = [_winner(policy, ranks.get(policy[:2], {})).alias(policy.field) for policy in policies]
+    winners = [_winner(each, ranks.get(each[:2], {})).alias(each.field) for each in policies]
     chosen = members.groupBy("cluster_id").agg(*winners)
     return chosen.selectExpr(
         "cluster_id",

@@ -70,12 +70,13 @@ def incremental_decisions(
     """Store the entities, then add the decisions taken ``since`` and withdraw one steward's."""
     run, store = snapshot_run(spark, data_dir), TableStore(spark, output)
     is_new = F.coalesce(F.col("decided_at") >= since, F.lit(False))
-    earlier = replace(run, inputs=run.inputs.replacing(steward_decisions=run.decisions.where(~is_new)))
+    known, added = run.decisions.where(~is_new), run.decisions.where(is_new)
+    earlier = replace(run, inputs=run.inputs.replacing(steward_decisions=known))
     with store.update() as draft:
         before = stored_clusters.store_clusters(draft, earlier)
     withdrawn = run.decisions.where(F.col("decided_by") == withdrawn_steward)
     with store.update() as draft:
-        stored_clusters.revise_decisions(draft, earlier.rules, run.decisions.where(is_new), withdrawn)
+        stored_clusters.revise_decisions(draft, earlier.rules, added, withdrawn)
     return cluster_outcomes(before, store.read(stored_clusters.MEMBERS))
 
 

@@ -73,8 +73,8 @@ def pairs_under_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     pairs = Blocks(_under_each_key(records, keys), ["block", "key_expression"]).pairs()
     shared = ", ".join(f"if({_shares_block(key)}, '{key}', NULL)" for key in keys)
-    pairs = pairs.selectExpr("*", f"array_compact(CAST(array({shared}) AS array<string>)) AS shared")
-    return pairs.where("key_expression_l = array_min(shared)")
+    listed = f"array_compact(CAST(array({shared}) AS array<string>)) AS shared"
+    return pairs.selectExpr("*", listed).where("key_expression_l = array_min(shared)")
 
 
 def multi_rule_blocking(records: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -147,7 +147,8 @@ class TestDeepAndGiantClusters:
 
     def test_a_chain_with_a_wall_at_every_record(self, spark):
         found = self.with_walls(spark, zip(self.NODES, self.NODES[3:]), edges=self.CHAIN)
-        assert_same_rows(found, [(node, self.NODES[n - n % 3]) for n, node in enumerate(self.NODES)])
+        in_threes = [(node, self.NODES[n - n % 3]) for n, node in enumerate(self.NODES)]
+        assert_same_rows(found, in_threes)
 
     def test_a_giant_clique_with_a_wall_at_every_record(self, spark):
         found = self.with_walls(spark, self.CHAIN, clique=self.NODES)

@@ -32,7 +32,8 @@ def walled_clusters(folder: str, run: str) -> dict[str, list[dict]]:
         return row["record_a"], row["record_b"]
 
     standing = expected_rows(folder, f"{run}standing_decisions")
-    edges = [row for row in expected_rows(folder, f"{run}match_edges") if row["origin"] != "STEWARD"]
+    edges = expected_rows(folder, f"{run}match_edges")
+    edges = [row for row in edges if row["origin"] != "STEWARD"]
     links = sorted(pair(row) for row in standing if row["decision"] == "MERGE")
     links += map(pair, sorted(edges, key=lambda row: (-row["weighted_score"], pair(row))))
     apart = [pair(row) for row in standing if row["decision"] != "MERGE"]
@@ -82,7 +83,7 @@ def test_governed_runs_keep_walls_policies_and_keys(spark, tmp_path, table_store
 
     stored = table_store.current()
     active = stored.read(history.CROSSWALK).where("active = 'Y'")
-    mappings = [(system, key, golden_key) for run, system, key, _, golden_key, *_ in expected if run == 2]
+    mappings = [(*row[1:3], row[4]) for row in expected if row[0] == 2]
     assert_same_rows(active.select("source_system", "source_key", "golden_key"), mappings)
     assert stored.read(history.DIMENSION).where("is_current").count() == len(second)
     golden.resolve_governed(spark, folder, table_store.root)
@@ -109,7 +110,8 @@ def test_unknown_terms_and_comparators_stop_a_configured_run(spark, scenario, ta
     run = snapshot_run(spark, scenario)
     with pytest.raises(RuleError, match="unknown term"):
         resolve_configured(run, table_store, ["zip5 + phone"])
-    soundex = run.inputs.replacing(field_weights=run.inputs["field_weights"].replace("EXACT", "SOUND"))
+    weights = run.inputs["field_weights"].replace("EXACT", "SOUNDEX")
+    soundex = run.inputs.replacing(field_weights=weights)
     with pytest.raises(RuleError, match="unknown comparator"):
         resolve_configured(replace(run, inputs=soundex), table_store)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,13 @@ from onefold.llm.corpus import texts_of
 ship_with_tasks(__name__)
 
 
+class TextModel(Protocol):
+    """A fitted classifier that is small enough to send to every task."""
+
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """How likely each text is to be labelled 1."""
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Probabilities from log odds, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
@@ -37,11 +45,16 @@ def descend(
             values -= size * mean / (np.sqrt(square) + 1e-8)
 
 
-def score_texts(docs: DataFrame, score: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """``doc_id`` and the ``score`` that a function gives each whole text."""
+def score_documents(docs: DataFrame, model: TextModel) -> DataFrame:
+    """Per document: ``doc_id`` and a ``score`` from 0 to 1 that depends on its whole text alone.
+
+    A null text scores as an empty one. Rows without an id are ignored, and a repeated id counts
+    once.
+    """
 
     def scored(batches: Batches) -> Batches:
         for texts in slices(batches):
-            yield pa.record_batch({"doc_id": texts["doc_id"], "score": score(texts["text"])})
+            scores = model.probabilities(texts["text"])
+            yield pa.record_batch({"doc_id": texts["doc_id"], "score": scores})
 
     return texts_of(docs).mapInArrow(scored, "doc_id long, score double")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from onefold.functions.shipping import ship_with_tasks
 from onefold.llm.arrays import Batches, Ragged, slices
 from onefold.llm.corpus import labelled_sample, sized_for_join, texts_of, unique_rows
-from onefold.llm.fitting import descend, score_texts, sigmoid
+from onefold.llm.fitting import descend, score_documents, sigmoid
 from onefold.llm.random_indexing import POOLED_DIMENSIONS, WordVectors, learn_word_vectors
 
 ship_with_tasks(__name__)
@@ -59,19 +59,6 @@ class QualityModel:
         *_, logits = self.network.forward(self.vectors.pool(texts))
         return sigmoid(logits / self.temperature).round(9)
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Per document: ``doc_id`` and a ``score`` from 0 to 1 that depends on its text alone.
-
-        A null text scores as an empty one. Rows without an id are ignored, and a repeated id counts
-        once.
-        """
-        return score_texts(docs, self.probabilities)
-
-    def keep(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """The whole rows of the documents whose :meth:`score` is at least ``min_score``."""
-        rejected = self.score(docs).where(F.col("score") < min_score).select("doc_id")
-        return unique_rows(docs).join(sized_for_join(rejected), "doc_id", "left_anti")
-
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> QualityModel:
     """Learn word vectors from all documents, and the network from ``max_examples`` labelled ones.
@@ -96,6 +83,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000)
     return QualityModel(vectors, network, fit_temperature(logits, targets[held]))
 
 
+def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
+    """The whole rows of the documents that score at least ``min_score``, each id once."""
+    rejected = score_documents(docs, model).where(F.col("score") < min_score).select("doc_id")
+    return unique_rows(docs).join(sized_for_join(rejected), "doc_id", "left_anti")
+
+
 def train_network(features: np.ndarray, targets: np.ndarray) -> Network:
     """Minimize the cross entropy on mini-batches, from a fixed seed."""
     random = np.random.default_rng(0)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from onefold.llm import warc
 from onefold.llm.decontamination import flag_contamination
+from onefold.llm.fitting import score_documents
 from onefold.llm.jaccard_join import jaccard_join
 from onefold.llm.mixing import Mix, mix_sources
 from onefold.llm.quality import fit_quality
@@ -68,7 +69,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, and the verdict at 0.5."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_quality(docs, training_labels(spark, data_dir, "quality"))
-    return _with_verdict(model.score(docs), 0.5)
+    return _with_verdict(score_documents(docs, model), 0.5)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and the verdict at 0.7."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
-    return _with_verdict(model.score(docs), 0.7)
+    return _with_verdict(score_documents(docs, model), 0.7)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from onefold.functions.shipping import ship_with_tasks
 from onefold.llm.arrays import Batches, Ragged, look_up, scramble, slices
 from onefold.llm.corpus import labelled_sample, texts_of
-from onefold.llm.fitting import descend, score_texts, sigmoid
+from onefold.llm.fitting import descend, sigmoid
 from onefold.llm.words import eight_bytes, hash_strings, hash_words, lower_words
 from onefold.scratch import materialize_as_table
 
@@ -69,18 +69,10 @@ class ToxicityModel:
     bias: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """How likely each text is to be toxic."""
+        """How likely each text is to be toxic. Clean text around an insult does not dilute it."""
         held = _held_features(texts, self.features)
         return sigmoid(Ragged(self.weights[held.values], held.bounds).sums() + self.bias)
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Per document: ``doc_id`` and a ``score`` from 0 to 1 that depends on its text alone.
-
-        Clean text around an insult does not dilute it. A null or empty text scores the bias. Rows
-        without an id are ignored, and a repeated id counts once.
-        """
-        return score_texts(docs, self.probabilities)
-
 
 def fit_toxicity(
     docs: DataFrame,

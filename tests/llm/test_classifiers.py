@@ -10,7 +10,7 @@ import pytest
 
 from onefold.llm import queries
 from onefold.llm.corpus import labelled_sample
-from onefold.llm.fitting import sigmoid
+from onefold.llm.fitting import score_documents, sigmoid
 from onefold.llm.quality import fit_quality, fit_temperature
 from onefold.llm.random_indexing import Tokens, learn_word_vectors
 from onefold.llm.toxicity import counterfactuals, fit_toxicity
@@ -61,7 +61,7 @@ def test_the_sample_is_bounded_and_leaves_out_unusable_labels(spark):
 def test_odd_rows_are_scored_by_their_text_alone(spark, fit):
     docs = odd_documents(spark)
     model = fit(docs, labels_of(spark, [(0, 0), (2, 0), (5, 1), (9, 1), (10, 0)]))
-    scores = {doc: row["score"] for doc, row in by_id(model.score(docs)).items()}
+    scores = {doc: row["score"] for doc, row in by_id(score_documents(docs, model)).items()}
     assert scores.keys() == ODD_TEXTS.keys() and all(0 <= p <= 1 for p in scores.values())
     assert (scores[0], scores[5]) == (scores[1], scores[-7])
     assert scores[8] == pytest.approx(model.probabilities(pa.array([ODD_TEXTS[8]]))[0])
@@ -71,7 +71,7 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, fit):
 def test_empty_tables_give_an_undecided_model(spark, fit):
     model = fit(documents(spark, []), labels_of(spark, []))
     assert model.probabilities(pa.array(["", "some text"])).tolist() == [0.5, 0.5]
-    assert model.score(documents(spark, [])).count() == 0
+    assert score_documents(documents(spark, []), model).count() == 0
 
 
 def test_words_in_the_same_company_get_similar_vectors(spark):

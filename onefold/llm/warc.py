@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from base64 import b32encode
@@ -83,6 +84,7 @@ def write_archives(
     folder: str,
     captured_at: datetime,
     min_revisit_bytes: int = 0,
+    content_type: str = "text/html; charset=utf-8",
 ) -> DataFrame:
     """Write records into a new folder, and return the ``path`` and ``n_records`` of each archive.
 
@@ -98,6 +100,7 @@ def write_archives(
         chunks.where("is_last")
         .select("record_id", *payload)
         .join(records.select("record_id", "target_uri", "precedence"), "record_id")
+        .withColumn("content_type", F.lit(content_type))
     )
     originals = (
         described.where(F.col("bytes_so_far") >= min_revisit_bytes)
@@ -108,7 +111,7 @@ def write_archives(
         "record_id",
         "-1L AS chunk_no",
         "X'' AS data",
-        """struct(target_uri, bytes_so_far AS bytes, digest_so_far AS digest,
+        """struct(target_uri, content_type, bytes_so_far AS bytes, digest_so_far AS digest,
                   nullif(original, record_id) AS refers_to) AS header""",
     )
     parts = headers.unionByName(chunks.select("record_id", "chunk_no", "data"), True)
@@ -217,7 +220,9 @@ def _cut_payloads(batches: Batches, chunk_bytes: int) -> Iterator[dict]:
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(location if location.startswith("/") else quote(location, ":/@"))
+    """Hadoop's locations are not percent-encoded, and it calls S3 ``s3a``."""
+    uri = re.sub("^s3a:", "s3:", quote(location, ":/@"))
+    return FileSystem.from_uri(location if location.startswith("/") else uri)
 
 
 def _write_partition(batches: Batches, folder: str, date: str) -> Iterator[dict]:
@@ -244,7 +249,8 @@ def _write_partition(batches: Batches, folder: str, date: str) -> Iterator[dict]
 def _record_bytes(head: dict, chunks: Iterable[dict], date: str) -> Iterator[bytes]:
     header = head["header"]
     is_revisit = header["refers_to"] is not None
-    http = _header_block("HTTP/1.1 200 OK", {"Content-Length": header["bytes"]})
+    entity = {"Content-Type": header["content_type"], "Content-Length": header["bytes"]}
+    http = _header_block("HTTP/1.1 200 OK", entity)
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": f"<{head['record_id']}>",

@@ -8,20 +8,23 @@ treats a null text as empty, and turns an empty table into an empty one.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onefold.llm.decontamination import drop_contaminated
 from onefold.llm.jaccard_join import drop_near_duplicates
-from onefold.llm.quality import fit_quality
+from onefold.llm.quality import drop_low_quality, fit_quality
 from onefold.llm.queries import read_table, standard_mix, training_labels
 from onefold.llm.secret_scan import redact_secrets
 from onefold.scratch import materialize_as_table
+from onefold.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fit the quality classifier and drop what it scores below 0.5. Without labels, all stay."""
-    return fit_quality(docs, training_labels(spark, sf_dir, "quality")).keep(docs)
+    return drop_low_quality(docs, fit_quality(docs, training_labels(spark, sf_dir, "quality")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +58,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each to the Parquet table that the one before wrote."""
+    *earlier, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for stage in earlier:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("folder", help="holds documents, labels and benchmark as <table>.parquet")
+    parser.add_argument("output", help="new Parquet folder for the mix")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.folder).write.parquet(args.output)
 
 
 def _with_true_lengths(docs: DataFrame) -> DataFrame:
@@ -66,3 +79,7 @@ def _with_true_lengths(docs: DataFrame) -> DataFrame:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
+if __name__ == "__main__":
+    main()

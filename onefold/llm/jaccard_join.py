@@ -2,9 +2,11 @@
 
 Documents with equal sets are joined as one. The rest start in their :mod:`seed_regions`, and each
 region is cut into the :mod:`voronoi` cells of a few pivots, again and again: across the cluster
-while it is too large for one task, then inside the task. A region too tight for pivots to cut, such
-as a crowd of near copies, is spread over tasks as tiles. Comparing it takes time quadratic in its
-distinct sets, but no pair ever becomes a row.
+while it is too large for one task, then inside the task.
+
+A crowd of near copies is too tight for pivots to cut. Its core is linked by the triangle inequality
+alone, in linear time. Each member outside the core is compared with all others, in tiles that
+spread over the tasks. No pair ever becomes a row.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from onefold.llm.arrays import Batches, Ragged, scramble, slices
 from onefold.llm.corpus import sized_for_join, texts_of, unique_rows
 from onefold.llm.seed_regions import seed_regions
 from onefold.llm.words import shingle_sets
+from onefold.operators.frames import stack
 from onefold.operators.joins import broadcast_if_small, join_summary
 from onefold.scratch import materialize_as_table
 
@@ -53,14 +56,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80)
     texts = texts.join(sized_for_join(copies), "doc_id", "left_anti")
 
     regions = _starting_regions(texts, distinct, shingle_words, min_percent)
-    found = materialize_as_table(
-        _cut_to_task_size(regions, min_percent)
-        .repartition("region")
-        .sortWithinPartitions("region", "doc_id")
-        .mapInArrow(
-            partial(voronoi.join_regions, percent=min_percent), "doc_id long, root long, links long"
-        )
-    )
+    found = materialize_as_table(_join(regions, min_percent))
     components = component_labels(found.selectExpr("doc_id AS record_a", "root AS record_b"))
     links = found.groupBy(F.expr("doc_id AS node")).agg(F.expr("sum(links) AS links"))
     linked = components.join(links, "node").withColumnRenamed("node", "representative")
@@ -100,10 +96,12 @@ def _equal_sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _starting_regions(texts: DataFrame, distinct: DataFrame, width: int, percent: int) -> DataFrame:
+    entries = seed_regions(texts, distinct.select("doc_id", "n_shingles"), width, percent)
+    largest_first = "sort_array(collect_list(struct(-count, xxhash64(seed) AS id))).id AS regions"
     entrants = materialize_as_table(
-        seed_regions(texts, distinct.select("doc_id", "n_shingles"), width, percent)
+        join_summary(entries, entries.groupBy("seed").count(), "seed")
         .groupBy("doc_id")
-        .agg(F.expr("sort_array(collect_list(xxhash64(seed))) AS regions"))
+        .agg(F.expr(largest_first))
         .join(distinct, "doc_id")
     )
     sets = texts.join(sized_for_join(entrants.select("doc_id")), "doc_id").mapInArrow(
@@ -114,13 +112,12 @@ def _starting_regions(texts: DataFrame, distinct: DataFrame, width: int, percent
         materialize_as_table(sets.join(entrants, "doc_id"))
         .withColumn("load", F.col("n_shingles") + MEMBER_LOAD)
         .selectExpr("*", "posexplode(regions) AS (earlier, region)")
-        .selectExpr(
-            *_MEMBER, "region", "slice(regions, 1, earlier) AS marks", "bigint(NULL) AS parent_load"
-        )
+        .selectExpr(*_MEMBER, "region", "slice(regions, 1, earlier) AS marks")
     )
 
 
-def _cut_to_task_size(members: DataFrame, percent: int, depth: int = 0) -> DataFrame:
+def _join(members: DataFrame, percent: int, depth: int = 0) -> DataFrame:
+    """Rows of a ``doc_id``, a ``root`` that it is connected with, and a number of its ``links``."""
     large = materialize_as_table(
         members.groupBy("region")
         .agg(F.expr("sum(load) AS region_load"), F.expr("count(*) AS size"))
@@ -129,21 +126,50 @@ def _cut_to_task_size(members: DataFrame, percent: int, depth: int = 0) -> DataF
     )
     count = large.count()
     if count == 0:
-        return members.select(*_MEMBER, "region", "marks")
+        return _join_in_tasks(members, percent)
 
-    members = members.join(broadcast_if_small(large, count), "region", "left")
-    is_stuck = f"(region_load > {voronoi.STUCK_SHARE} * parent_load) IS TRUE"
-    cells = _cells(members.where(f"parts IS NOT NULL AND NOT {is_stuck}"), percent, 2 * depth)
-    return (
-        members.where("parts IS NULL")
-        .select(*_MEMBER, "region", "marks")
-        .unionByName(_tiles(members.where(is_stuck), 2 * depth))
-        .unionByName(_cut_to_task_size(materialize_as_table(cells), percent, depth + 1))
+    large = broadcast_if_small(large, count)
+    oversized = members.join(large, "region")
+    routes = materialize_as_table(_routes(oversized, percent))
+    worth_cutting = sized_for_join(
+        routes.groupBy("region", "cell")
+        .agg(F.expr("sum(load) AS load"), F.expr("sum(if(is_guest, 0, load)) AS at_home"))
+        .groupBy("region")
+        .agg(F.expr("sum(pow(load, 2)) / pow(sum(at_home), 2) AS share"))
+        .where(f"share <= {voronoi.CUT_SHARE}")
+        .select("region")
     )
+    cut = routes.join(worth_cutting, "region").select("region", "doc_id", "cell", "is_guest")
+    cells = oversized.join(cut, ["region", "doc_id"]).selectExpr(
+        *_MEMBER, "xxhash64(region, cell) AS region", _marked("is_guest", f"'guest', {depth}")
+    )
+    core = routes.join(worth_cutting, "region", "left_anti").where("is_core AND NOT is_guest")
+    tight = (
+        oversized.join(worth_cutting, "region", "left_anti")
+        .join(core.select("region", "doc_id", "is_core"), ["region", "doc_id"], "left")
+        .selectExpr(*_MEMBER, "region", _marked("is_core", "'core'"))
+    )
+    fitting = stack(members.join(large, "region", "left_anti"), _tiles(tight))
+    return stack(
+        _join_in_tasks(fitting, percent),
+        _links_of_cores(core),
+        _join(materialize_as_table(cells), percent, depth + 1),
+    )
+
+
+def _join_in_tasks(members: DataFrame, percent: int) -> DataFrame:
+    in_order = members.repartition("region").sortWithinPartitions("region", "doc_id")
+    join = partial(voronoi.join_regions, percent=percent)
+    return in_order.mapInArrow(join, "doc_id long, root long, links long")
+
+
+def _links_of_cores(core: DataFrame) -> DataFrame:
+    totals = core.groupBy("region").agg(F.expr("min(doc_id) root"), F.expr("sum(copies) total"))
+    return join_summary(core, totals, "region").selectExpr("doc_id", "root", "total - copies links")
 
 
-def _cells(members: DataFrame, percent: int, mark: int) -> DataFrame:
-    """Regions cut by their pivots. Each part of a region is routed by a task of its own."""
+def _routes(members: DataFrame, percent: int) -> DataFrame:
+    """Each member's cells. Each part of a region meets the pivots in a task of its own."""
     pivots = (
         members.withColumn("lot", F.xxhash64("region", "doc_id"))
         .groupBy("region", F.pmod("lot", F.lit(voronoi.PIVOTS)))
@@ -153,37 +179,52 @@ def _cells(members: DataFrame, percent: int, mark: int) -> DataFrame:
     pivots = members.join(sized_for_join(pivots), ["region", "doc_id"]).selectExpr(
         "*", "true AS is_pivot", "explode(sequence(0, parts - 1)) AS part"
     )
-    portions = (
+    return (
         members.selectExpr("*", "false AS is_pivot", "pmod(xxhash64(doc_id), parts) AS part")
         .unionByName(pivots)
-        .withColumn("portion", F.xxhash64("region", "part"))
+        .selectExpr("xxhash64(region, part) AS portion", "region", "is_pivot", "marks", *_MEMBER)
         .repartition("portion")
         .sortWithinPartitions("portion")
-    )
-    routed = portions.mapInArrow(
-        partial(voronoi.route_members, percent=percent),
-        f"{portions.schema.toDDL()}, cell long, is_guest boolean",
-    )
-    return routed.selectExpr(
-        *_MEMBER,
-        "xxhash64(region, cell) AS region",
-        f"if(is_guest, array_append(marks, {mark}L), marks) AS marks",
-        "region_load AS parent_load",
+        .mapInArrow(
+            partial(voronoi.route_members, percent=percent),
+            """region long, doc_id long, copies long, load long,
+               cell long, is_guest boolean, is_core boolean""",
+        )
     )
 
 
-def _tiles(members: DataFrame, mark: int) -> DataFrame:
-    """Regions cut into parts, with one tile for each part and one for each two of them."""
-    placed = members.selectExpr(
-        "*", "pmod(xxhash64(doc_id), parts) AS own", "explode(sequence(0, parts - 1)) AS other"
-    )
-    return placed.selectExpr(
-        *_MEMBER,
-        "xxhash64(region, least(own, other), greatest(own, other)) AS region",
-        f"if(own = other, marks, array_append(marks, {mark} + bigint(own < other))) AS marks",
+def _tiles(members: DataFrame) -> DataFrame:
+    """Regions cut into parts, with one tile for each part and one for each two of them.
+
+    The holders of a region's commonest mark need not meet, so their parts share no tile.
+    """
+    commonest = members.select("region", F.explode("marks").alias("mark")).groupBy("region")
+    commonest = sized_for_join(commonest.agg(F.mode("mark", deterministic=True).alias("mark")))
+    members = members.join(commonest, "region", "left").withColumn(
+        "is_passive", F.expr("array_contains(marks, mark) IS TRUE")
+    )
+    parts = [
+        F.expr(f"least(count_if({side}), ceil(2 * sum(if({side}, load, 0)) / {TASK_LOAD})) {name}")
+        for name, side in (("active", "NOT is_passive"), ("passive", "is_passive"))
+    ]
+    own = "if(is_passive, active + pmod(xxhash64(doc_id), passive), pmod(xxhash64(doc_id), active))"
+    others = "sequence(0, active + if(is_passive, 0, passive) - 1)"
+    return (
+        members.join(sized_for_join(members.groupBy("region").agg(*parts)), "region")
+        .where("active > 0")
+        .selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
+        .selectExpr(
+            *_MEMBER,
+            "xxhash64(region, least(own, other), greatest(own, other)) AS region",
+            _marked("own != other", "'part', own"),
+        )
     )
 
 
+def _marked(condition: str, name: str) -> str:
+    return f"if({condition}, array_append(marks, xxhash64({name})), marks) AS marks"
+
+
 def _fingerprints(batches: Batches, width: int) -> Batches:
     for texts in slices(batches):
         sets = shingle_sets(texts["text"], width)

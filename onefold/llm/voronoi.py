@@ -13,24 +13,27 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from onefold.functions.shipping import ship_with_tasks
 from onefold.graph.forest import smallest_connected
-from onefold.llm.arrays import Batches, Ragged, groups, scramble
+from onefold.llm.arrays import Batches, Ragged, groups, run_starts, scramble
 
 ship_with_tasks(__name__)
 
 PIVOTS = 8
 # A region with no more members than this is not worth cutting.
 LEAF_MEMBERS = 32
-# A cell that keeps more than this share of its region is too tight for pivots to cut.
-STUCK_SHARE = 0.9
+# A cut must leave its cells at most this share of the region's pairs. Otherwise the region is too
+# tight for its windows, and is compared as it is.
+CUT_SHARE = 0.75
 # A value is counted by matrix product once this share of all pairs has it in common.
 _DENSE_SHARE = 1 / 256
-_DENSE_COLUMNS = 4096
+# Counting takes steps of about this many entries, which bounds its memory.
+_STEP_ENTRIES = 1 << 22
 _ROUNDING = 1e-9
 
 
@@ -69,15 +72,30 @@ def assign_cells(sets: Ragged, pivots: Ragged, percent: int) -> tuple[np.ndarray
     return home, belongs
 
 
+def in_core(sets: Ragged, pivots: Ragged, percent: int) -> np.ndarray:
+    """Which sets lie within half the radius of the pivots' consensus, and so all link."""
+    values, holders = np.unique(pivots.values, return_counts=True)
+    consensus = values[2 * holders > len(pivots)]
+    shared = overlaps(sets, Ragged.from_sizes(consensus, [len(consensus)]))[:, 0]
+    return 200 * shared >= (100 + percent) * (sets.sizes + len(consensus) - shared)
+
+
 def route_members(batches: Batches, percent: int) -> Batches:
-    """Members with their ``cell`` and ``is_guest``, from portions that come with their pivots."""
+    """The cells of each member, from portions of regions that come with their pivots.
+
+    ``is_core`` is :func:`in_core` for members without marks, whose pairs belong to no other region.
+    """
     for portion in groups(batches, "portion"):
         is_pivot = portion["is_pivot"].to_numpy(zero_copy_only=False)
-        members, pivots = portion.filter(~is_pivot), portion.filter(is_pivot).sort_by("doc_id")
-        home, belongs = assign_cells(_sets(members), _sets(pivots), percent)
+        members = portion.filter(~is_pivot)
+        sets, pivots = _sets(members), _sets(portion.filter(is_pivot).sort_by("doc_id"))
+        home, belongs = assign_cells(sets, pivots, percent)
+        is_core = in_core(sets, pivots, percent) & (_marks(members).sizes == 0)
         row, cell = np.nonzero(belongs)
-        routed = members.take(row).append_column("cell", pa.array(cell))
-        yield routed.append_column("is_guest", pa.array(cell != home[row]))
+        kept = {name: members[name].take(row) for name in ("region", "doc_id", "copies", "load")}
+        yield pa.record_batch(
+            kept | {"cell": cell, "is_guest": cell != home[row], "is_core": is_core[row]}
+        )
 
 
 def join_regions(batches: Batches, percent: int) -> Batches:
@@ -88,9 +106,7 @@ def join_regions(batches: Batches, percent: int) -> Batches:
     found = []
     for region in groups(batches, "region"):
         ids, copies = region["doc_id"].to_numpy(), region["copies"].to_numpy()
-        marks = region["marks"]
-        marks = Ragged.from_sizes(marks.flatten().to_numpy(), marks.value_lengths().to_numpy())
-        members = Members(np.arange(len(ids)), _sets(region), marks)
+        members = Members(np.arange(len(ids)), _sets(region), _marks(region))
         one, other = np.concatenate([np.empty((2, 0), int), *_links(members, percent)], axis=1)
         links = np.bincount(np.append(one, other), copies[np.append(other, one)], len(ids))
         roots = ids[smallest_connected(len(ids), one, other)]
@@ -110,14 +126,18 @@ def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
     is_dense = meetings > pairs * _DENSE_SHARE
 
     sparse = left.where(~is_dense[left.values])
-    partners = holders.take(sparse.values)
-    cells = np.repeat(sparse.owners, partners.sizes) * len(right) + partners.values
-    shared = np.bincount(cells, minlength=pairs).reshape(len(left), len(right))
+    owners, shared = sparse.owners, np.zeros(pairs, np.int64)
+    steps = run_starts(np.cumsum(holders.sizes[sparse.values]) // _STEP_ENTRIES)
+    for start, end in pairwise([*steps, len(owners)]):
+        partners = holders.take(sparse.values[start:end])
+        cells = np.repeat(owners[start:end], partners.sizes) * len(right) + partners.values
+        shared += np.bincount(cells, minlength=pairs)
+    shared = shared.reshape(len(left), len(right))
 
     columns = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
-    dense = int(is_dense.sum())
-    for first in range(0, dense, _DENSE_COLUMNS):
-        width = min(_DENSE_COLUMNS, dense - first)
+    dense, step = int(is_dense.sum()), _STEP_ENTRIES // (len(left) + len(right)) + 1
+    for first in range(0, dense, step):
+        width = min(step, dense - first)
         one, other = (_incidence(side, columns - first, width) for side in (left, right))
         shared += (one @ other.T).astype(np.int64)
     return shared
@@ -125,28 +145,34 @@ def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
 
 def _links(members: Members, percent: int, depth: int = 1) -> Iterator[np.ndarray]:
     count = len(members.rows)
-    if count <= LEAF_MEMBERS:
-        yield _compare(members, percent)
-        return
-    pivots = np.argsort(scramble(members.rows + (depth << 32)))[:PIVOTS]
-    home, belongs = assign_cells(members.sets, members.sets.take(pivots), percent)
-    for number in np.unique(home):
-        places = np.flatnonzero(belongs[:, number])
-        cell = members.cell(places, home[places] != number, mark=-depth)
-        if len(places) > STUCK_SHARE * count:
-            yield _compare(cell, percent)
-        else:
-            yield from _links(cell, percent, depth + 1)
+    if count > LEAF_MEMBERS:
+        pivots = np.argsort(scramble(members.rows + (depth << 32)))[:PIVOTS]
+        home, belongs = assign_cells(members.sets, members.sets.take(pivots), percent)
+        if np.sum(belongs.sum(axis=0) ** 2) <= CUT_SHARE * count**2:
+            for number in np.unique(home):
+                places = np.flatnonzero(belongs[:, number])
+                cell = members.cell(places, home[places] != number, mark=-depth)
+                yield from _links(cell, percent, depth + 1)
+            return
+    yield _compare(members, percent)
 
 
 def _compare(members: Members, percent: int) -> np.ndarray:
-    linked = ~np.tri(len(members.rows), dtype=bool)
-    if len(members.marks.values):
-        linked &= overlaps(members.marks, members.marks) == 0
+    """The links of a leaf. Holders of its commonest mark never meet, so they stay on one side."""
+    marks, sizes = members.marks, members.sets.sizes
+    is_passive = np.zeros(len(sizes), bool)
+    if len(marks.values):
+        distinct, holders = np.unique(marks.values, return_counts=True)
+        is_passive[marks.owners[marks.values == distinct[holders.argmax()]]] = True
+    active = np.flatnonzero(~is_passive)
+    linked = is_passive | (active[:, None] < np.arange(len(sizes)))
+    if len(marks.values):
+        linked &= overlaps(marks.take(active), marks) == 0
     if linked.any():
-        shared, sizes = overlaps(members.sets, members.sets), members.sets.sizes
-        linked &= (100 + percent) * shared >= percent * (sizes[:, None] + sizes)
-    return members.rows[np.array(np.nonzero(linked))]
+        shared = overlaps(members.sets.take(active), members.sets)
+        linked &= (100 + percent) * shared >= percent * (sizes[active, None] + sizes)
+    one, other = np.nonzero(linked)
+    return members.rows[np.stack([active[one], other])]
 
 
 def _incidence(sets: Ragged, columns: np.ndarray, width: int) -> np.ndarray:
@@ -159,3 +185,8 @@ def _incidence(sets: Ragged, columns: np.ndarray, width: int) -> np.ndarray:
 
 def _sets(members: pa.RecordBatch) -> Ragged:
     return Ragged.unpack(members["shingles"], np.int64)
+
+
+def _marks(members: pa.RecordBatch) -> Ragged:
+    marks = members["marks"]
+    return Ragged.from_sizes(marks.flatten().to_numpy(), marks.value_lengths().to_numpy())

@@ -60,8 +60,18 @@ def test_regions_too_large_for_a_task_lose_and_double_no_link(spark, monkeypatch
     assert_same_rows(found, all_pairs_join(texts))
 
 
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark):
+    base, crowd = prose(6, 60), 100_000
+    docs = spark.range(crowd).selectExpr("id AS doc_id", f"'{base} ' || id AS text")
+    fringe = {-1: f"{prose(9, 12)} {base}", -2: f"{prose(9, 30)} {base}"}
+    found = join.jaccard_join(docs.union(documents(spark, fringe)))
+    classes = found.groupBy("component_id", "n_links").count()
+    assert_same_rows(classes, [(-1, crowd, crowd + 1), (-2, 0, 1)])
+
+
 @pytest.mark.parametrize("percent", [40, 70, 80, 90, 100])
-def test_one_region_is_joined_exactly_at_any_threshold(percent):
+def test_one_region_is_joined_exactly_at_any_threshold(percent, monkeypatch):
+    monkeypatch.setattr(voronoi, "_STEP_ENTRIES", 2_000)
     texts = dict(enumerate(dict.fromkeys(crowded_texts().values())))
     region = pa.record_batch(
         {

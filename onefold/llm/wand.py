@@ -26,8 +26,8 @@ ship_with_tasks(__name__)
 SCORE_UNIT = 2.0**-30
 BLOCK_DOCS = 64
 # A list is long if its term joins at least this share of all pairs of a query and a document.
-LONG_LIST_SHARE = 1 / 256
-MAX_LONG_LISTS = 1024
+LONG_LIST_SHARE = 1 / 128
+MAX_LONG_LISTS = 512
 _NO_DOC = np.iinfo(np.int64).max
 
 
@@ -108,6 +108,8 @@ class Searcher:
         askers = queries.askers.take(longest)
         self._asks = np.zeros((queries.size, len(longest)))
         self._asks[askers.values, askers.owners] = 1
+        self._askers = queries.askers.pack()
+        self._partial = np.empty((BLOCK_DOCS, queries.size))
 
     def search(self, shard: pa.RecordBatch) -> None:
         """Offer the documents of one row of the index."""
@@ -115,17 +117,19 @@ class Searcher:
         term, doc, weight = self._postings(shard)
         block, slot = np.divmod(doc, BLOCK_DOCS)
         n_blocks, long_list = -(-len(doc_ids) // BLOCK_DOCS), self._long_list[term]
-        long, short = (
-            Ragged.from_owners(postings, block[postings], n_blocks)
-            for postings in (np.flatnonzero(long_list >= 0), np.flatnonzero(long_list < 0))
-        )
+        long, short = np.flatnonzero(long_list >= 0), np.flatnonzero(long_list < 0)
+        long = Ragged.from_owners(long, block[long], n_blocks)
+        short = Ragged.from_owners(short, doc[short], len(doc_ids))
         maxima = np.zeros((n_blocks, self._asks.shape[1]))
         np.maximum.at(maxima, (block[long.values], long_list[long.values]), weight[long.values])
 
         for number, ceilings in enumerate(maxima @ self._asks.T):
-            docs = doc_ids[number * BLOCK_DOCS : (number + 1) * BLOCK_DOCS]
-            read, unread = short[number], long[number]
-            partial = self._accumulate(term[read], slot[read], weight[read], len(docs))
+            first, unread = number * BLOCK_DOCS, long[number]
+            docs = doc_ids[first : first + BLOCK_DOCS]
+            partial = self._partial[: len(docs)]
+            for row in range(len(docs)):
+                read = short[first + row]
+                partial[row] = self._accumulate(term[read], weight[read])
             live = np.flatnonzero(partial.max(axis=0) + ceilings >= self.best.thresholds)
             weights = np.zeros((self._asks.shape[1], len(docs)))
             weights[long_list[unread], slot[unread]] = weight[unread]
@@ -143,14 +147,10 @@ class Searcher:
         length = _field(shard, "lengths", np.int64)[doc]
         return term, doc, self.queries.contributions(term, count, length)
 
-    def _accumulate(
-        self, term: np.ndarray, slot: np.ndarray, weight: np.ndarray, docs: int
-    ) -> np.ndarray:
-        """The sum of some postings' contributions, per document of the block and query."""
-        askers, size = self.queries.askers.take(term), self.queries.size
-        cells = (slot.astype(np.int64) * size).repeat(askers.sizes)
-        cells += askers.values
-        return np.bincount(cells, weight.repeat(askers.sizes), docs * size).reshape(docs, size)
+    def _accumulate(self, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """What some postings of one document contribute to each query."""
+        askers = Ragged.unpack(self._askers.take(term), np.int32)
+        return np.bincount(askers.values, weight.repeat(askers.sizes), self.queries.size)
 
 
 def search_shards(

@@ -153,6 +153,20 @@ def slices(
             yield batch.slice(start, end - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Batches:
+    """Like :func:`slices`, but rows of several batches are put together, up to the limit."""
+    pending, size = [], 0
+    for part in slices(batches, min(limit, SLICE_BYTES)):
+        added = part["text"].nbytes + ROW_BYTES * len(part)
+        if pending and size + added > limit:
+            whole, pending, size = pa.concat_batches(pending), [], 0
+            yield whole
+        pending.append(part)
+        size += added
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
     """One batch per value of an integer column by which the rows are sorted."""
     pending, current = [], None

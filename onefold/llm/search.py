@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from onefold.functions.shipping import ship_with_tasks
-from onefold.llm.arrays import ROW_BYTES, Batches, Ragged, run_starts, slices
+from onefold.llm.arrays import Batches, Ragged, gathered, run_starts, scramble, slices
 from onefold.llm.corpus import texts_of
 from onefold.llm.wand import SCORE_UNIT, QueryBlock, TopK, search_shards
 from onefold.llm.words import hash_words
@@ -27,13 +28,14 @@ from onefold.scratch import materialize_as_table, scratch_folder
 ship_with_tasks(__name__)
 
 # The text of one shard. It is little enough for its documents to be numbered in 16 bits.
-SHARD_BYTES = ROW_BYTES << 16
+SHARD_BYTES = 12 << 20
 # A block of queries holds about this many terms, with a fixed number added for each query.
 BLOCK_TERMS = 8_000_000
 QUERY_OVERHEAD_TERMS = 500
-WAVE_GROWTH = 8
+# Each wave makes the part of the index that has been searched this many times as large.
+WAVE_GROWTH = 4
 
-_SHARD = """first_doc long, n_docs long, n_words long, doc_ids binary, lengths binary,
+_SHARD = """lot long, n_docs long, n_words long, doc_ids binary, lengths binary,
             terms array<long>, list_sizes array<int>, docs binary, counts binary"""
 _HITS = "query_id long, rank int, doc_id long, score double"
 
@@ -80,10 +82,11 @@ def search(
 
     folder, blocks = scratch_folder(spark, "hits"), math.ceil(load / BLOCK_TERMS)
     scoring = {"n_docs": docs, "mean_length": words / docs, "k1": k1, "b": b}
+    waves = _waves(index.shards, shards)
     for number in range(blocks):
         some = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == number)
         ids, block = _query_block(some, index.terms, scoring)
-        _best_documents(index.shards, shards, block, k).join(F.broadcast(ids), "query").select(
+        _best_documents(waves, block, k).join(F.broadcast(ids), "query").select(
             "query_id", "rank", "doc_id", (F.col("units") * SCORE_UNIT).alias("score")
         ).write.parquet(folder, mode="append")
     return spark.read.schema(_HITS).parquet(folder)
@@ -108,14 +111,22 @@ def _query_block(asked: DataFrame, terms: DataFrame, scoring: dict) -> tuple[Dat
     return asked.sparkSession.createDataFrame(ids), block
 
 
-def _best_documents(shards: DataFrame, count: int, queries: QueryBlock, k: int) -> DataFrame:
-    waves = max(1, math.ceil(math.log(count, WAVE_GROWTH)))
-    lot = F.pmod(F.xxhash64("first_doc"), F.lit(WAVE_GROWTH ** (waves - 1)))
+def _waves(shards: DataFrame, count: int) -> list[DataFrame]:
+    """The shards in the random order of their lots, starting with a few."""
+    shares = [WAVE_GROWTH**-power for power in range(int(math.log(count, WAVE_GROWTH)), 0, -1)]
+    if not shares:
+        return [shards]
+    cuts = shards.agg(F.percentile_approx("lot", shares)).first()[0]
+    lot = F.col("lot")
+    inner = [(lot > low) & (lot <= high) for low, high in pairwise(cuts)]
+    return [shards.where(due) for due in (lot <= cuts[0], *inner, lot > cuts[-1])]
+
+
+def _best_documents(waves: list[DataFrame], queries: QueryBlock, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("units"), "doc_id"))
     best = None
-    for wave in range(waves):
-        due = shards.where(lot.between(WAVE_GROWTH**wave // WAVE_GROWTH, WAVE_GROWTH**wave - 1))
-        found = due.mapInArrow(
+    for shards in waves:
+        found = shards.mapInArrow(
             partial(search_shards, queries=queries, k=k, floors=_floors(best, queries.size, k)),
             "query long, doc_id long, units long",
         )
@@ -141,7 +152,7 @@ def _query_terms(batches: Batches) -> Batches:
 
 
 def _index_shards(batches: Batches) -> Batches:
-    for texts in slices(batches, SHARD_BYTES):
+    for texts in gathered(batches, SHARD_BYTES):
         tallies = [hash_words(part["text"]).tally() for part in slices([texts])]
         sizes = np.concatenate([held.sizes for held, _ in tallies])
         counts = Ragged.from_sizes(np.concatenate([counts for _, counts in tallies]), sizes)
@@ -157,7 +168,7 @@ def _index_shards(batches: Batches) -> Batches:
         by_doc = np.argsort(firsts.repeat(list_sizes) << 16 | doc)
         yield pa.record_batch(
             {
-                "first_doc": [doc_ids.min()],
+                "lot": scramble(doc_ids.min(keepdims=True)),
                 "n_docs": [len(doc_ids)],
                 "n_words": [lengths.sum()],
                 "doc_ids": [doc_ids[order].tobytes()],

@@ -40,12 +40,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_as_table(df: DataFrame) -> DataFrame:
+def materialize_as_table(df: DataFrame, **parquet_options: str) -> DataFrame:
     """Like :func:`materialize`, but through Parquet, for the state of a loop.
 
     A checkpoint inherits its plan's size estimate, which every pass of a loop would multiply;
     a written table reports its true size.
     """
     path = scratch_folder(df.sparkSession, "state")
-    df.write.parquet(path)
+    df.write.options(**parquet_options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -22,6 +22,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Compressed ids are few bytes for much work, so keep small shuffles spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Ten thousand long texts in one batch would take much memory outside the executors' heaps.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Unlike the legacy INT96 encoding, this one lets Parquet skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

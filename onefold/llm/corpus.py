@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from onefold.operators.joins import broadcast_if_small
 from onefold.scratch import materialize_as_table
+from onefold.session import apply_defaults
 
 
 def unique_rows(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -22,7 +23,11 @@ def unique_rows(rows: DataFrame, key: str = "doc_id", content: str = "text") ->
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and a ``text`` that is never null, once per document."""
+    """``doc_id`` and a ``text`` that is never null, once per document.
+
+    Nearly every operator starts here, so this also fills in the session's unset tuning settings.
+    """
+    apply_defaults(docs.sparkSession)
     return unique_rows(
         docs.selectExpr("bigint(doc_id) AS doc_id", "ifnull(string(text), '') AS text")
     )

@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from onefold.functions.shipping import ship_with_tasks
-from onefold.llm.arrays import Batches, Ragged, groups, look_up, run_starts, scramble, slices
+from onefold.llm.arrays import (
+    Batches,
+    Ragged,
+    gathered,
+    groups,
+    look_up,
+    run_starts,
+    scramble,
+    slices,
+)
 from onefold.llm.words import shingle_sets
 from onefold.operators.joins import join_summary
 from onefold.scratch import materialize_as_table
@@ -96,7 +105,7 @@ def _occurrences(texts: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndar
 
 
 def _census(batches: Batches, width: int) -> Batches:
-    for texts in slices(batches, PARCEL_TEXT_BYTES):
+    for texts in gathered(batches, PARCEL_TEXT_BYTES):
         shingles, doc_ids = _occurrences(texts, width)
         distinct, holders = np.unique(shingles, return_counts=True)
         is_common = holders >= COMMON_HOLDERS
@@ -113,7 +122,7 @@ def _parcels(batches: Batches, width: int, buckets: int, common: np.ndarray) ->
 
     Common shingles go by their document to the negative buckets, as places in ``common``.
     """
-    for texts in slices(batches, PARCEL_TEXT_BYTES):
+    for texts in gathered(batches, PARCEL_TEXT_BYTES):
         shingles, doc_ids = _occurrences(texts, width)
         bucket, keys = (shingles >> 32) % buckets, shingles.astype(np.int32)
         is_common, places = look_up(common, shingles)

@@ -25,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from onefold.functions.shipping import ship_with_tasks
-from onefold.llm.arrays import Batches, Ragged, run_starts, slices
+from onefold.llm.arrays import Batches, Ragged, gathered, run_starts, slices
 from onefold.llm.corpus import sized_for_join, texts_of
 from onefold.scratch import materialize_as_table
 
@@ -217,7 +217,7 @@ def _boundaries(text: str, encoding: Encoding, first: int, width: int) -> Iterat
 
 
 def _count_whole(batches: Batches, vocabulary: Vocabulary, by_word: bool) -> Batches:
-    for texts in slices(batches, _GATHERED_BYTES) if by_word else slices(batches):
+    for texts in gathered(batches, _GATHERED_BYTES) if by_word else slices(batches):
         column = texts["text"]
         counts = _by_word(column, vocabulary) if by_word else vocabulary.count(column.to_pylist())
         yield texts.select(["doc_id", "n_bytes"]).append_column("n_tokens", pa.array(counts))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.functions.shipping import ship_with_tasks
-from onefold.llm.arrays import Batches, Ragged, look_up, scramble, slices
+from onefold.llm.arrays import Batches, Ragged, gathered, look_up, scramble, slices
 from onefold.llm.corpus import labelled_sample, texts_of
 from onefold.llm.fitting import descend, sigmoid
 from onefold.llm.words import eight_bytes, hash_strings, hash_words, lower_words
@@ -52,12 +52,13 @@ IDENTITY_TERMS = tuple(
 STEM_BYTES = (4, 5, 6, 7)
 # A feature is used if its link with the toxic label has a G statistic with p below 0.001.
 MIN_EVIDENCE = 10.83
+# The fit holds the features with the most evidence, and the commonest distinct effects of a swap.
 MAX_FEATURES = 4096
 MAX_SWAPS = 100_000
 WEIGHT_DECAY = 0.3
 STEPS = 400
 _SENTENCE = re.compile(r"[^.!?\n]+")
-_GATHERED_BYTES = 16 << 20
+_GATHERED_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -165,7 +166,7 @@ def _telling_features(sample: DataFrame) -> pa.Table:
 
 
 def _count_features(batches: Batches) -> Batches:
-    for rows in slices(batches, _GATHERED_BYTES):
+    for rows in gathered(batches, _GATHERED_BYTES):
         held = [_text_features(part["text"]) for part in slices([rows])]
         features = np.concatenate([part.values for part in held])
         is_toxic = rows["label"].to_numpy().repeat(np.concatenate([part.sizes for part in held]))

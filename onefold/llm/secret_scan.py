@@ -6,11 +6,12 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.functions.shipping import ship_with_tasks
+from onefold.llm.arrays import Batches, slices
 from onefold.llm.corpus import sized_for_join, texts_of, unique_rows
 from onefold.llm.trigram_index import build_trigram_index, candidates, trigram_query
 
@@ -65,6 +66,8 @@ FORMAT_RULES = (
 )
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+
 
 def scan_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, index: DataFrame | None = None
@@ -78,7 +81,16 @@ def scan_secrets(
     A null or empty text has no spans. Rows without an id are ignored, and a repeated id counts
     once.
     """
-    return _with_spans(texts_of(docs), rules, index).select("doc_id", "spans")
+    unindexed = _unindexed(rules)
+
+    def scan(batches: Batches) -> Batches:
+        for rows in slices(batches):
+            spans = pa.array([spans for _, spans in _verified(rows, rules, unindexed)], _SPANS)
+            yield pa.record_batch({"doc_id": rows["doc_id"], "spans": spans})
+
+    return _with_candidates(texts_of(docs), rules, index).mapInArrow(
+        scan, "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
+    )
 
 
 def redact_secrets(
@@ -88,40 +100,50 @@ def redact_secrets(
 
     Spans that overlap or touch become one placeholder. Clean and null texts stay as they are.
     """
-
-    @F.pandas_udf("string")
-    def redact(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([placeholder.join(_between(*found)) for found in zip(texts, spans)])
-
-    rows = unique_rows(docs).selectExpr(
-        "bigint(doc_id) AS doc_id", "ifnull(text, '') AS text", "struct(*) AS row"
+    unindexed = _unindexed(rules)
+
+    def redact(batches: Batches) -> Batches:
+        for rows in slices(batches):
+            found = _verified(rows, rules, unindexed)
+            texts = [placeholder.join(_between(text, spans)) for text, spans in found]
+            yield pa.record_batch({"row": rows["row"], "text": texts})
+
+    # The row travels beside its text, of which it keeps only whether it is null.
+    hollow = F.struct("*").withField("text", F.left("text", F.lit(0))).alias("row")
+    texts = unique_rows(docs).select(
+        F.expr("bigint(doc_id) AS doc_id"), F.expr("ifnull(text, '') AS text"), hollow
+    )
+    return (
+        _with_candidates(texts, rules, None)
+        .mapInArrow(redact, texts.select("row", "text").schema)
+        .select(F.col("row").withField("text", F.concat("row.text", "text")).alias("row"))
+        .select("row.*")
     )
-    text = F.when(F.col("row.text").isNotNull(), redact("text", "spans"))
-    redacted = F.col("row").withField("text", text).alias("row")
-    return _with_spans(rows, rules, None).select(redacted).select("row.*")
 
 
-def _with_spans(
+def _with_candidates(
     texts: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None
 ) -> DataFrame:
-    queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
-    if len(queries) < len(rules):
+    """Add the kinds of the rules whose trigram query a text ``satisfies``."""
+    if len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("each rule needs a kind of its own")
-    indexed = {kind: query for kind, query in queries.items() if query is not None}
+    if index is None:
+        index = build_trigram_index(texts.select("doc_id", "text"))
+    queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
+    return texts.join(sized_for_join(candidates(index, queries)), "doc_id", "left")
 
-    def spans_of(text: str, satisfied: Sequence[str] | None) -> list[dict]:
-        ruled_out = indexed.keys() - (() if satisfied is None else set(satisfied))
-        spans = [span for rule in rules if rule.kind not in ruled_out for span in rule.find(text)]
-        return sorted(spans, key=lambda span: span["start"])
 
-    @F.pandas_udf("array<struct<kind: string, start: long, end: long>>")
-    def verify(texts: pd.Series, satisfied: pd.Series) -> pd.Series:
-        return pd.Series(map(spans_of, texts, satisfied))
+def _unindexed(rules: Sequence[SecretRule]) -> set[str]:
+    return {rule.kind for rule in rules if trigram_query(rule.pattern) is None}
 
-    if index is None:
-        index = build_trigram_index(texts.select("doc_id", "text"))
-    hinted = texts.join(sized_for_join(candidates(index, indexed)), "doc_id", "left")
-    return hinted.withColumn("spans", verify("text", "satisfies"))
+
+def _verified(
+    rows: pa.RecordBatch, rules: Sequence[SecretRule], unindexed: set[str]
+) -> Iterator[tuple[str, list[dict]]]:
+    for text, satisfied in zip(rows["text"].to_pylist(), rows["satisfies"].to_pylist()):
+        possible = unindexed.union(satisfied or ())
+        spans = [span for rule in rules if rule.kind in possible for span in rule.find(text)]
+        yield text, sorted(spans, key=lambda span: span["start"])
 
 
 def _between(text: str, spans: Sequence[dict]) -> Iterator[str]:

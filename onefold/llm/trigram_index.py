@@ -8,7 +8,7 @@ through, but never too few (Cox, "Regular Expression Matching with a Trigram Ind
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from re import _constants as syntax
 from re import _parser as regex_parser
 
@@ -49,8 +49,12 @@ def candidates(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
         for name, query in queries.items()
     ]
     typed_hits = F.array(*hits).cast("array<struct<name: string, bits: long>>")
+    # A map is searched from its start, so it is first cut down to the trigrams that are asked for.
+    asked = sorted({trigram for query in queries.values() for trigram in _trigrams_of(query)})
+    postings = F.map_filter("postings", lambda trigram, _: trigram.isin(asked))
     return (
-        index.select("doc_ids", typed_hits.alias("hits"))
+        index.withColumn("postings", postings)
+        .select("doc_ids", typed_hits.alias("hits"))
         .selectExpr("posexplode(doc_ids) AS (slot, doc_id)", "hits")
         .selectExpr("doc_id", "filter(hits, hit -> getbit(hit.bits, slot) = 1).name AS satisfies")
         .where("size(satisfies) > 0")
@@ -139,6 +143,15 @@ def _combine(operator: str, queries: Iterable[Query]) -> Query:
     return operands[0] if len(operands) == 1 else (operator, operands)
 
 
+def _trigrams_of(query: Query) -> Iterator[int]:
+    match query:
+        case bytes():
+            yield int.from_bytes(query)
+        case (_, operands):
+            for operand in operands:
+                yield from _trigrams_of(operand)
+
+
 def _posting_sql(query: Query) -> str:
     match query:
         case None:

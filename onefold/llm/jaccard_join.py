@@ -56,7 +56,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80)
     texts = texts.join(sized_for_join(copies), "doc_id", "left_anti")
 
     regions = _starting_regions(texts, distinct, shingle_words, min_percent)
-    found = materialize_as_table(_join(regions, min_percent))
+    found = _join(regions, min_percent)
     components = component_labels(found.selectExpr("doc_id AS record_a", "root AS record_b"))
     links = found.groupBy(F.expr("doc_id AS node")).agg(F.expr("sum(links) AS links"))
     linked = components.join(links, "node").withColumnRenamed("node", "representative")
@@ -131,41 +131,46 @@ def _join(members: DataFrame, percent: int, depth: int = 0) -> DataFrame:
     large = broadcast_if_small(large, count)
     oversized = members.join(large, "region")
     routes = materialize_as_table(_routes(oversized, percent))
-    worth_cutting = sized_for_join(
+    verdicts = materialize_as_table(
         routes.groupBy("region", "cell")
         .agg(F.expr("sum(load) AS load"), F.expr("sum(if(is_guest, 0, load)) AS at_home"))
         .groupBy("region")
-        .agg(F.expr("sum(pow(load, 2)) / pow(sum(at_home), 2) AS share"))
-        .where(f"share <= {voronoi.CUT_SHARE}")
-        .select("region")
-    )
-    cut = routes.join(worth_cutting, "region").select("region", "doc_id", "cell", "is_guest")
-    cells = oversized.join(cut, ["region", "doc_id"]).selectExpr(
-        *_MEMBER, "xxhash64(region, cell) AS region", _marked("is_guest", f"'guest', {depth}")
-    )
-    core = routes.join(worth_cutting, "region", "left_anti").where("is_core AND NOT is_guest")
-    tight = (
-        oversized.join(worth_cutting, "region", "left_anti")
-        .join(core.select("region", "doc_id", "is_core"), ["region", "doc_id"], "left")
-        .selectExpr(*_MEMBER, "region", _marked("is_core", "'core'"))
-    )
-    fitting = stack(members.join(large, "region", "left_anti"), _tiles(tight))
-    return stack(
-        _join_in_tasks(fitting, percent),
-        _links_of_cores(core),
-        _join(materialize_as_table(cells), percent, depth + 1),
+        .agg(F.expr(f"sum(pow(load, 2)) <= {voronoi.CUT_SHARE} * pow(sum(at_home), 2) AS is_cut"))
     )
+    routes = routes.join(broadcast_if_small(verdicts, count), "region")
+    any_cut, all_cut = verdicts.selectExpr("any(is_cut)", "every(is_cut)").first()
+
+    fitting, found = members.join(large, "region", "left_anti"), []
+    if any_cut:
+        found.append(_join(_cells(members, routes.where("is_cut"), depth), percent, depth + 1))
+    if not all_cut:
+        tight = routes.where("NOT is_cut AND NOT is_guest")
+        found.append(_links_of_cores(tight.where("is_core")))
+        fitting = stack(fitting, _tiles(_with_core_marks(members, tight)))
+    return stack(_join_in_tasks(fitting, percent), *found)
+
+
+def _cells(members: DataFrame, routes: DataFrame, depth: int) -> DataFrame:
+    routed = members.join(routes.drop("copies", "load"), ["region", "doc_id"])
+    marks = _marked("is_guest", f"'guest', {depth}")
+    return materialize_as_table(routed.selectExpr(*_MEMBER, "xxhash64(region, cell) region", marks))
+
+
+def _with_core_marks(members: DataFrame, routes: DataFrame) -> DataFrame:
+    routed = members.join(routes.drop("copies", "load"), ["region", "doc_id"])
+    return materialize_as_table(routed.selectExpr(*_MEMBER, "region", _marked("is_core", "'core'")))
 
 
 def _join_in_tasks(members: DataFrame, percent: int) -> DataFrame:
     in_order = members.repartition("region").sortWithinPartitions("region", "doc_id")
     join = partial(voronoi.join_regions, percent=percent)
-    return in_order.mapInArrow(join, "doc_id long, root long, links long")
+    return materialize_as_table(in_order.mapInArrow(join, "doc_id long, root long, links long"))
 
 
 def _links_of_cores(core: DataFrame) -> DataFrame:
     totals = core.groupBy("region").agg(F.expr("min(doc_id) root"), F.expr("sum(copies) total"))
-    return join_summary(core, totals, "region").selectExpr("doc_id", "root", "total - copies links")
+    linked = join_summary(core, totals, "region")
+    return materialize_as_table(linked.selectExpr("doc_id", "root", "total - copies AS links"))
 
 
 def _routes(members: DataFrame, percent: int) -> DataFrame:

@@ -68,15 +68,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000)
     """
     texts = texts_of(docs)
     vectors = learn_word_vectors(texts)
-    examples = (
-        labelled_sample(texts, labels, max_examples)
-        .mapInArrow(partial(_examples, vectors=vectors), "doc_id long, label int, features binary")
-        .withColumn("lot", F.xxhash64("doc_id"))
-        .toArrow()
-        .sort_by([("label", "ascending"), ("lot", "ascending")])
-    )
-    features = Ragged.unpack(examples["features"].combine_chunks(), np.float32).values
-    features, targets = features.reshape(-1, POOLED_DIMENSIONS), examples["label"].to_numpy()
+    features, targets = _pooled_examples(labelled_sample(texts, labels, max_examples), vectors)
+    pa.default_memory_pool().release_unused()
     held = np.arange(1, len(targets) + 1) % CALIBRATION_EVERY == 0
     network = train_network(features[~held], targets[~held])
     *_, logits = network.forward(features[held])
@@ -137,8 +130,21 @@ def fit_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
     return float(min([1.0, *np.geomspace(0.1, 10, 201)], key=loss))
 
 
+def _pooled_examples(sample: DataFrame, vectors: WordVectors) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels, by label and then in an order that partitioning cannot change."""
+    pool = partial(_examples, vectors=vectors)
+    examples = sample.mapInArrow(pool, "doc_id long, label int, pool binary")
+    examples = examples.withColumn("lot", F.xxhash64("doc_id")).toArrow()
+    labels = examples["label"].to_numpy()
+    places = np.argsort(np.lexsort([examples["lot"].to_numpy(), labels]))
+    features = np.empty((len(labels), POOLED_DIMENSIONS), np.float32)
+    for place, pooled in zip(places, examples["pool"]):
+        features[place] = np.frombuffer(pooled.as_buffer(), np.float32)
+    return features, np.sort(labels)
+
+
 def _examples(batches: Batches, vectors: WordVectors) -> Batches:
     for rows in slices(batches):
         widths = np.full(len(rows), POOLED_DIMENSIONS)
         features = Ragged.from_sizes(vectors.pool(rows["text"]).ravel(), widths)
-        yield rows.select(["doc_id", "label"]).append_column("features", features.pack())
+        yield rows.select(["doc_id", "label"]).append_column("pool", features.pack())

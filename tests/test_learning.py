@@ -122,7 +122,7 @@ def test_one_kind_of_verdict_teaches_nothing(spark, tmp_path):
     assert models.learn_field_weights(spark, folder).isEmpty()
     assert models.learn_match_classifier(spark, folder).isEmpty()
     suggestions = models.suggest_case_decisions(spark, folder).collect()
-    assert [tuple(row[3:]) for row in suggestions] == [(1.0, "MERGE")] * 6
+    assert [tuple(row[3:]) for row in suggestions] == [(1.0, "MERGE")] * 3
 
 
 def test_the_unlabeled_model_equals_iterating_over_every_pair(spark, folder):

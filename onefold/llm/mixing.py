@@ -107,13 +107,14 @@ def mix_sources(
     sources, count = number_rows(totals, [F.asc_nulls_last("source")], "source_no")
     sources = _with_targets(_with_weights(sources, weights), share, max_epochs)
     sources = materialize_as_table(sources.withColumnRenamed("source", "name"))
-    sources = broadcast_if_small(sources, count)
+    shares = split_quotas(_quotas(sources, layout), layout)
 
+    sources = broadcast_if_small(sources, count)
     sized = sized.join(sources, F.expr("source <=> name"))
-    draws = _draw_blocks(split_quotas(_quotas(sources, layout), layout), sources, layout)
+    # Spark estimates the draws by the one row that they grow from, and would broadcast them.
     pieces = (
         _lay_out(sized, layout)
-        .join(draws, ["source_no", "block"])
+        .join(_draw_blocks(shares, sources, layout).hint("merge"), ["source_no", "block"])
         .withColumn("low", F.greatest("doc_start", "block_start"))
         .selectExpr(
             "shard",

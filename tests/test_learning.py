@@ -114,8 +114,8 @@ def test_one_kind_of_verdict_teaches_nothing(spark, tmp_path):
     tables = samples.SCENARIO | {
         "steward_decisions": samples.SCENARIO["steward_decisions"][:1],
         "pair_labels": [
-            ("LEDGER:493202", "LEDGER:512880", True),
-            ("CRM:001A", "ASSET:88413", True),
+            ("ASSET:55", "LEDGER:270", True),
+            ("PORTAL:905", "CRM:K-7", True),
         ],
     }
     folder = write_tables(tmp_path, tables)

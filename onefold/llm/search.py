@@ -28,7 +28,7 @@ from onefold.scratch import materialize_as_table, scratch_folder
 ship_with_tasks(__name__)
 
 # The text of one shard. It is little enough for its documents to be numbered in 16 bits.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 6 << 20
 # A block of queries holds about this many terms, with a fixed number added for each query.
 BLOCK_TERMS = 8_000_000
 QUERY_OVERHEAD_TERMS = 500
@@ -37,6 +37,8 @@ WAVE_GROWTH = 4
 
 _SHARD = """lot long, n_docs long, n_words long, doc_ids binary, lengths binary,
             terms array<long>, list_sizes array<int>, docs binary, counts binary"""
+# A row is megabytes wide, and by default Parquet would buffer at least a hundred of them.
+_ROW_BY_ROW = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(1 << 20)}
 _HITS = "query_id long, rank int, doc_id long, score double"
 
 
@@ -54,7 +56,7 @@ def build_index(docs: DataFrame) -> SearchIndex:
     A null or empty text counts as a document of length 0. Rows without an id are ignored, and a
     repeated id counts once.
     """
-    shards = materialize_as_table(texts_of(docs).mapInArrow(_index_shards, _SHARD))
+    shards = materialize_as_table(texts_of(docs).mapInArrow(_index_shards, _SHARD), **_ROW_BY_ROW)
     terms = (
         shards.selectExpr("inline(arrays_zip(terms, list_sizes)) AS (term, holders)")
         .groupBy("term")

@@ -189,24 +189,34 @@ def block_pairs_across_cliques(records: DataFrame, involving: str = "true") -> D
     return Blocks(with_clique(with_first_word(records)), BLOCK, involving).pairs_across("clique")
 
 
-def counted_block_pairs(records: DataFrame) -> DataFrame:
-    """:func:`block_pairs` for statistics: pairs with equal values are one row, with their number.
-
-    Only the :data:`COMPARED_VALUES` are kept, and ``pairs`` says how many pairs a row stands for.
-    """
-    distinct = materialize(
+def distinct_values(records: DataFrame) -> DataFrame:
+    """The :data:`COMPARED_VALUES` that occur in a block, each once with its ``copies``."""
+    return materialize(
         grouped_by(records.dropna(subset=["zip5", "name_norm"]), COMPARED_VALUES)
         .agg(F.expr("min(record_id) AS record_id"), F.expr("count(*) AS copies"))
         .drop("_hash")
     )
-    among_copies = distinct.where("copies > 1").selectExpr(
+
+
+def counted_pairs(between: DataFrame, among: DataFrame) -> DataFrame:
+    """Pairs ``between`` :func:`distinct_values`, and those ``among`` the copies of each of some.
+
+    Only the :data:`COMPARED_VALUES` are kept, and ``pairs`` says how many pairs a row stands for.
+    """
+    among_copies = among.where("copies > 1").selectExpr(
         *[f"{name} AS {name}_{side}" for name in COMPARED_VALUES for side in "lr"],
         "copies * (copies - 1) div 2 AS pairs",
     )
-    between = block_pairs(distinct).selectExpr("*", "copies_l * copies_r AS pairs")
+    between = between.selectExpr("*", "copies_l * copies_r AS pairs")
     return among_copies.union(between.select(among_copies.columns))
 
 
+def counted_block_pairs(records: DataFrame) -> DataFrame:
+    """:func:`block_pairs` for statistics, as :func:`counted_pairs`."""
+    distinct = distinct_values(records)
+    return counted_pairs(block_pairs(distinct), distinct)
+
+
 def exclude_resolved(pairs: DataFrame) -> DataFrame:
     """Keep the blocked pairs that no exact rule has settled."""
     return pairs.where(f"{EXACT_RULE} IS NULL")

@@ -11,6 +11,7 @@ from onefold.queries.runs import snapshot_run
 from onefold.session import concurrently
 from onefold.sources.inputs import Inputs
 from onefold.tuning import blocking, labels, scores, versions
+from onefold.tuning.histogram import candidate_histogram
 
 
 def rule_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def zip_only_band_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of fuzzy scores by tax id status, to see where the thresholds cut."""
     run = snapshot_run(spark, data_dir)
-    return scores.score_quantiles(matching.fuzzy_pairs(*run.need("records", "weights")))
+    return scores.score_quantiles(candidate_histogram(*run.need("records", "weights")))
 
 
 def _with_trials(run: Resolution) -> tuple[DataFrame, rules.MatchRules, list[rules.MatchRules]]:

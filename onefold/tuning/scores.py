@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.functions.similarity import edit_distance_pct, exact_pct, jaro_winkler_pct
-from onefold.operators.evidence import identifier_status
 from onefold.operators.matching import PAIR
 from onefold.rules import RuleError, collect_rules, hundredths
+from onefold.vocabulary import FUZZY_TIER
 
 COMPARATORS = {
     "EXACT": exact_pct,
@@ -65,17 +65,22 @@ def with_configured_score(pairs: DataFrame, rules: Mapping[str, FieldRule]) -> D
     return pairs.withColumns(percents).selectExpr("*", score)
 
 
-def score_quantiles(scored: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS) -> DataFrame:
-    """Quantiles of the scores by tax id status, from a sketch that is exact to 0.01% of rank."""
-    listed = ", ".join(map(str, percents))
-    shares = ", ".join(str(percent / 100) for percent in percents)
+def score_quantiles(histogram: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS) -> DataFrame:
+    """Exact quantiles of the tier 2 scores of a candidate histogram, by tax id status.
+
+    Scores have four decimals, so a status has only some thousands of them to put in order.
+    """
     return (
-        identifier_status(scored.where("raw_score IS NOT NULL"))
-        .groupBy("ein_status")
-        .agg(
-            F.expr("count(*) AS pairs"),
-            F.expr(f"percentile_approx(raw_score, array({shares}), 10000) AS scores"),
+        histogram.where(f"tier = '{FUZZY_TIER}' AND raw_score IS NOT NULL")
+        .groupBy("ein_status", "raw_score")
+        .agg(F.expr("sum(pairs) AS tied"))
+        .selectExpr(
+            "*",
+            "sum(tied) OVER (PARTITION BY ein_status) AS pairs",
+            "sum(tied) OVER (PARTITION BY ein_status ORDER BY raw_score) AS so_far",
         )
-        .selectExpr("*", f"explode(map_from_arrays(array({listed}), scores)) AS (percent, score)")
-        .select("ein_status", "percent", "pairs", "score")
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where("100 * so_far >= percent * pairs")
+        .groupBy("ein_status", "percent", "pairs")
+        .agg(F.expr("min(raw_score) AS score"))
     )

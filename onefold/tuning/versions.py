@@ -21,12 +21,12 @@ from onefold.operators.matching import (
     PAIR,
     candidate_pairs,
     candidates_across_cliques,
-    count_clique_pairs,
     score_points,
 )
 from onefold.operators.review import CASE_ID
 from onefold.rules import MatchRules
 from onefold.scratch import materialize
+from onefold.tuning.histogram import candidate_histogram
 from onefold.vocabulary import AUTO_MATCH, EXACT_TIER, KEEP_SEPARATE, MERGE, STEWARD_REVIEW
 
 # Digits of the version number that keeps the graphs of different versions apart.
@@ -36,12 +36,9 @@ _TAG_WIDTH = 5
 def band_moves(records: DataFrame, in_force: MatchRules, trials: Sequence[MatchRules]) -> DataFrame:
     """Per trial version, how many pairs go from each band to each band, and their mean shift."""
     versions = [in_force, *trials]
-    compared = identifier_status(candidates_across_cliques(records, in_force.weights))
-    in_cliques = count_clique_pairs(records).selectExpr("pairs", f"'{EXACT_TIER}' AS tier")
-    pairs = stack(compared.selectExpr("*", "1L AS pairs"), in_cliques.where("pairs > 0"))
     scored = "sum(pairs) FILTER (WHERE points IS NOT NULL)"
     moves = (
-        _under_each_version(pairs, versions)
+        _under_each_version(candidate_histogram(records, in_force.weights), versions)
         .where("number > 0")
         .groupBy("number", "band_before", F.expr("band AS band_after"))
         .agg(

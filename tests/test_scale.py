@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 from itertools import combinations
@@ -16,6 +17,7 @@ from onefold.operators import joins, matching
 from onefold.operators.lookup import best_matches, contenders
 from onefold.operators.ordering import number_rows
 from onefold.queries import ingest, pairs, stewardship
+from onefold.tuning.histogram import candidate_histogram
 from tests.support import assert_same_rows
 
 RULES = MatchRules("v1", Weights(0.45, 0.30, 0.15, 0.10), Thresholds(0.9, 0.7))
@@ -75,6 +77,15 @@ def test_copies_are_not_compared_with_each_other(crowded):
     assert MatchGraph.build(crowded, None, RULES).edges.count() == 2 * (CROWD - 1)
 
 
+def test_statistics_compare_two_crowds_of_copies_once(crowded):
+    two_names = "if(ein_hash IS NULL, 'HOUSE ACCOUNT', 'HOUSE ACCOUNTS')"
+    pointer = "if(source_key = '3', '2', platform_sid)"
+    records = crowded.withColumns({"name_norm": F.expr(two_names), "platform_sid": F.expr(pointer)})
+    tiers = candidate_histogram(records, RULES.weights).groupBy("tier").sum("pairs")
+    exact = math.comb(CROWD, 2) + math.comb(2 * CROWD, 2) + 1
+    assert_same_rows(tiers, [("T1", exact), ("T2", math.comb(3 * CROWD, 2) - exact)])
+
+
 def test_a_crowd_of_arrivals_meets_only_the_contenders(crowded):
     answers = best_matches(crowded, contenders(crowded.withColumn("golden_key", F.lit("K"))), RULES)
     partners = answers.groupBy("matched_record").count().where("count > 2")

@@ -21,6 +21,9 @@ from onefold.scratch import materialize_as_table
 WINDOW_TOKENS = 8
 # An item with fewer tokens than this could stand in any text by chance, and matches nothing.
 MIN_ITEM_TOKENS = 5
+# Slots alone fit any list of quantities, so a match with other fillers must cover this many of the
+# item's words, or all of them if it has fewer.
+MIN_MATCHED_WORDS = WINDOW_TOKENS // 2
 # The filter of the items' windows has at most this many 64-bit blocks.
 MAX_SIEVE_BLOCKS = 1 << 21
 
@@ -29,10 +32,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_tokens: int = 13) -> D
     """One row for each document and each ``item_id`` of the benchmark whose ``text`` it holds.
 
     Matching windows must cover ``min_tokens`` of the item's tokens, or all of a shorter item. A
-    window does not count if one of its slots is inconsistent: what the item repeats must be
-    repeated, and different names must stay different. Case and punctuation do not matter. The row
-    has the ``matched_tokens``, their ``coverage`` of the item, and whether it is
-    ``reparameterised``: found with other fillers.
+    verbatim window always counts. One with other fillers does not if a slot is inconsistent: what
+    the item repeats must be repeated, and different names must stay different. It must also be in
+    line with a matching word, and the document must match ``MIN_MATCHED_WORDS`` words, or all that
+    the item has. Case and punctuation do not matter. The row has the ``matched_tokens``, their
+    ``coverage`` of the item, and whether it is ``reparameterised``: found with other fillers.
 
     Null and empty texts match nothing. Rows without an id are ignored on either side, a repeated
     ``doc_id`` counts once, and items that share an id are all searched for under it.
@@ -74,12 +78,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_tokens: int = 1
 def _leaks(texts: DataFrame, benchmark: DataFrame, min_tokens: int) -> DataFrame:
     items = benchmark.select("item_id", "text").dropna().withColumn("id", F.xxhash64("text"))
     wording = items.select("id", "text").distinct()
+    covered = "size(array_distinct(flatten(collect_set({}))))".format
+    worded = f"{covered('words')} >= least(n_words, {MIN_MATCHED_WORDS})"
     best = (
         _alignments(texts.withColumnRenamed("doc_id", "id"), wording)
-        .groupBy("doc_id", "id", "view", "n_tokens")
+        .groupBy("doc_id", "id", "view", "n_tokens", "n_words")
         .agg(
-            F.expr("size(array_distinct(flatten(collect_set(places)))) AS matched_tokens"),
-            F.expr("every(verbatim) AS verbatim"),
+            F.expr(f"if({worded}, {covered('places')}, {covered('copied')}) AS matched_tokens"),
+            F.expr(f"every(verbatim) OR NOT ({worded}) AS verbatim"),
         )
         .where(f"matched_tokens >= least(n_tokens, {min_tokens})")
         .groupBy("doc_id", "id")
@@ -96,7 +102,11 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, min_tokens: int) -> DataFrame
 
 
 def _alignments(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """Each alignment, with the ``places`` of the item that its consistent windows cover."""
+    """Each alignment, with the ``places`` of the item that its consistent windows cover.
+
+    Of those places, ``words`` hold no slot and ``copied`` lie in a verbatim window. An alignment
+    without a word keeps only its verbatim windows.
+    """
     known = materialize_as_table(
         items.mapInArrow(
             partial(item_windows, width=WINDOW_TOKENS, min_width=MIN_ITEM_TOKENS), WINDOW_SCHEMA
@@ -110,19 +120,26 @@ def _alignments(texts: DataFrame, items: DataFrame) -> DataFrame:
     bindings = f"""filter(
         transform(types, (type, at) -> struct(type, fillers[at] AS old, doc_fillers[at] AS new)),
         slot -> slot.type != {WORD})"""
-    window = f"struct(sequence(place, place + size(types) - 1) AS places, {bindings} AS slots)"
+    places = "sequence(place, place + size(types) - 1)"
+    window = f"""struct(
+        {places} AS places, filter({places}, (spot, at) -> types[at] = {WORD}) AS words,
+        {bindings} AS slots, fillers = doc_fillers AS verbatim)"""
     clash = f"""slot.old = other.old AND slot.new != other.new
         OR slot.type = {NAME} AND slot.new = other.new AND slot.old != other.old"""
     clashing = F.expr(f"filter(slots, slot -> exists(slots, other -> {clash}))")
+    sound = F.expr("filter(windows, w -> w.verbatim OR NOT arrays_overlap(w.slots, clashing))")
+    union = "sort_array(array_distinct(flatten({})))".format
     return (
         probes.join(broadcast_if_small(known, count), ["view", "key"])
-        .groupBy("doc_id", "id", "view", "n_tokens", F.expr("doc_place - place"))
+        .groupBy("doc_id", "id", "view", "n_tokens", "n_words", F.expr("doc_place - place"))
         .agg(F.expr(f"collect_list({window}) AS windows"))
         .transform(with_costly_columns, slots=F.expr("array_distinct(flatten(windows.slots))"))
         .transform(with_costly_columns, clashing=clashing)
-        .withColumn("sound", F.expr("filter(windows, w -> NOT arrays_overlap(w.slots, clashing))"))
-        .withColumn("places", F.expr("sort_array(array_distinct(flatten(sound.places)))"))
-        .withColumn("verbatim", F.expr("forall(flatten(sound.slots), slot -> slot.old = slot.new)"))
+        .transform(with_costly_columns, sound=sound)
+        .withColumn("words", F.expr(union("sound.words")))
+        .withColumn("copied", F.expr(union("filter(sound, w -> w.verbatim).places")))
+        .withColumn("places", F.expr(f"if(size(words) = 0, copied, {union('sound.places')})"))
+        .withColumn("verbatim", F.expr("size(words) = 0 OR forall(sound, w -> w.verbatim)"))
     )
 
 

@@ -39,7 +39,7 @@ UNIT_WORDS = """
     percent degree mph kph watt volt joule calorie
 """.split()
 
-WINDOW_SCHEMA = """id long, view int, n_tokens long, place long, key long,
+WINDOW_SCHEMA = """id long, view int, n_tokens long, n_words long, place long, key long,
                    types array<byte>, fillers array<long>"""
 
 
@@ -50,19 +50,14 @@ class Templates:
     fillers: Ragged
     types: np.ndarray
 
+    @property
+    def word_counts(self) -> np.ndarray:
+        """How many of each text's tokens are words and not slots."""
+        return self.fillers.sizes - self.fillers.where(self.types != WORD).sizes
+
     def window_keys(self, width: int) -> np.ndarray:
-        """A hash of the window at each token.
-
-        A window with more slots than words says too little as a template, so there the fillers
-        count too.
-        """
-        is_word = self.types == WORD
-        keys = hash_windows(np.where(is_word, self.fillers.values, self.types), width)
-        slots = np.concatenate([[0], np.cumsum(~is_word)])
-        vague = np.flatnonzero(2 * (slots[width:] - slots[:-width]) > width)
-        fillers = self.fillers.values[vague[:, None] + np.arange(width)]
-        keys[vague] += scramble(fillers + np.arange(width)).sum(axis=1)
-        return keys
+        """A hash of the window at each token: of its words, and of the types of its slots."""
+        return hash_windows(np.where(self.types == WORD, self.fillers.values, self.types), width)
 
     def windows(
         self, ids: pa.Array, view: int, starts: np.ndarray, keys: np.ndarray, width: int
@@ -79,6 +74,7 @@ class Templates:
                 "id": ids.take(text),
                 "view": np.full(len(starts), view, np.int32),
                 "n_tokens": self.fillers.sizes[text],
+                "n_words": self.word_counts[text],
                 "place": starts - bounds[text],
                 "key": keys[starts],
                 "types": Ragged.from_sizes(self.types[tokens], widths).lists(),

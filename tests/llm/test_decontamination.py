@@ -57,7 +57,29 @@ def test_changed_values_are_caught_only_if_the_slots_stay_consistent(spark):
     found = find_leaks(documents(spark, texts), benchmark).drop("matched_tokens")
     whole = [(doc, 0, 1.0, doc > 1) for doc in range(4)] + [(8, 1, 1.0, False), (10, 2, 1.0, False)]
     between_the_units = (6, 0, 15 / 23, False)
-    assert_same_rows(found, [*whole, between_the_units])
+    other_quantities = (9, 1, 1.0, True)
+    assert_same_rows(found, [*whole, between_the_units, other_quantities])
+
+
+def test_questions_dense_with_quantities_are_caught_with_other_values(spark):
+    race = "{} ran {} in {} and {} ran {} in {}. Who was faster?".format
+    item = race("Tom", "5 km", "20 minutes", "Sara", "3 km", "15 minutes")
+    texts = {
+        0: race("Raj", "8 miles", "2 hours", "Ines", "6 miles", "4 hours"),
+        1: race("Raj", "8 miles", "2 hours", "then Ines", "6 miles", "4 hours"),
+        2: race("Raj", "8 miles", "2 hours", "Raj", "6 kg", "4 days"),
+    }
+    found = find_leaks(documents(spark, texts), benchmark_of(spark, [(0, item)]))
+    assert_same_rows(found, [(doc, 0, 18, 1.0, True) for doc in (0, 1)])
+
+
+def test_quantities_without_the_words_of_the_item_count_only_verbatim(spark):
+    legs = "4 km, 9 km, 2 km, 7 km, 5 km, 8 km, 3 km"
+    others = ", ".join(f"{n} km" for n in range(10, 20))
+    item = f"Find the mean length of {legs}, 6 km"
+    texts = {0: others, 1: f"stages of {others}", 2: legs, 3: f"{legs}, 1 mile"}
+    found = find_leaks(documents(spark, texts), benchmark_of(spark, [(0, item)]))
+    assert_same_rows(found, [(doc, 0, 14, 14 / 21, False) for doc in (2, 3)])
 
 
 def test_the_shared_documents_are_flagged_as_by_shared_runs_of_words(spark):

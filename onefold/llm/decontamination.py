@@ -13,13 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.llm.corpus import sized_for_join, texts_of, unique_rows
-from onefold.llm.templates import NAME, WINDOW_SCHEMA, WORD, item_windows, probed_windows
+from onefold.llm.templates import (
+    LITERAL_VIEW,
+    NAME,
+    WINDOW_SCHEMA,
+    WORD,
+    item_windows,
+    probed_windows,
+)
 from onefold.operators.frames import with_costly_columns
 from onefold.operators.joins import broadcast_if_small
 from onefold.scratch import materialize_as_table
 
 WINDOW_TOKENS = 8
 # An item with fewer tokens than this could stand in any text by chance, and matches nothing.
+# One that has fewer only once its neighbouring slots are merged is matched verbatim.
 MIN_ITEM_TOKENS = 5
 # Slots alone fit any list of quantities, so a match with other fillers must cover this many of the
 # item's words, or all of them if it has fewer.
@@ -112,7 +120,8 @@ def _alignments(texts: DataFrame, items: DataFrame) -> DataFrame:
             partial(item_windows, width=WINDOW_TOKENS, min_width=MIN_ITEM_TOKENS), WINDOW_SCHEMA
         )
     )
-    count, widths = known.selectExpr("count(*)", "collect_set(size(types))").first()
+    widths_in = "collect_set(size(types)) FILTER (WHERE view = {})".format
+    count, *widths = known.selectExpr("count(*)", *map(widths_in, range(LITERAL_VIEW + 1))).first()
     probes = texts.mapInArrow(
         partial(probed_windows, widths=widths, sieve=_sieve(known, count)), WINDOW_SCHEMA
     ).selectExpr("view", "key", "id AS doc_id", "place AS doc_place", "fillers AS doc_fillers")

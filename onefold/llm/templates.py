@@ -2,7 +2,8 @@
 
 A capital may mark a name or only the start of a sentence, so a text is read in two *views*: one
 takes every capitalised word for a name, and the other none. Neighbouring slots of one type are one
-slot, as in "Mary Ann" or "twenty one".
+slot, as in "Mary Ann" or "twenty one". A third, literal view has no slots and merges nothing. It is
+for items of which too little is left as a template, such as a long sum.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from onefold.llm.words import hash_strings, hash_windows, split_words
 ship_with_tasks(__name__)
 
 WORD, NUMBER, UNIT, NAME = range(4)
+LITERAL_VIEW = 2
 
 # English number words.
 NUMBER_WORDS = """
@@ -84,7 +86,7 @@ class Templates:
 
 
 def read_templates(texts: pa.Array) -> Iterator[Templates]:
-    """The texts in the view without names, and then in the view with them."""
+    """The texts in the view without names, in the view with them, and in the literal view."""
     words, bounds = split_words(texts)
     lowered = pc.utf8_lower(words)
     hashes = Ragged(hash_strings(lowered), bounds)
@@ -100,24 +102,34 @@ def read_templates(texts: pa.Array) -> Iterator[Templates]:
     cased = np.flatnonzero(pc.not_equal(words, lowered).to_numpy(False) & (types == WORD))
     types[cased[pc.utf8_is_title(words.take(cased)).to_numpy(False)]] = NAME
     yield _merge_slots(hashes, types)
+    yield Templates(hashes, np.full_like(types, WORD))
 
 
 def item_windows(batches: Batches, width: int, min_width: int) -> Batches:
-    """All windows of each item. A shorter item, down to ``min_width``, is one window."""
+    """All windows of each item. A shorter item, down to ``min_width``, is one window.
+
+    Only an item whose template is shorter still, or has no word, has windows in the literal view.
+    """
     for items in slices(batches):
-        for view, templates in enumerate(read_templates(items["text"])):
+        views = list(read_templates(items["text"]))
+        literal = (views[0].fillers.sizes < min_width) | (views[0].word_counts == 0)
+        for view, templates in enumerate(views):
             sizes = templates.fillers.sizes
-            own_width = np.minimum(sizes, width).repeat(sizes)
+            wanted = literal | (view != LITERAL_VIEW)
+            own_width = np.where(wanted, np.minimum(sizes, width), 0).repeat(sizes)
             for tokens in range(min_width, width + 1):
                 starts, keys = np.flatnonzero(own_width == tokens), templates.window_keys(tokens)
                 yield templates.windows(items["id"], view, starts, keys, tokens)
 
 
-def probed_windows(batches: Batches, widths: Sequence[int], sieve: np.ndarray) -> Batches:
-    """The windows of each text that pass a blocked Bloom filter of two bits per key."""
+def probed_windows(batches: Batches, widths: Sequence[Sequence[int]], sieve: np.ndarray) -> Batches:
+    """The windows of each text that pass a blocked Bloom filter of two bits per key.
+
+    ``widths`` lists the widths to try for each view.
+    """
     for texts in slices(batches):
         for view, templates in enumerate(read_templates(texts["text"])):
-            for width in widths:
+            for width in widths[view]:
                 keys = templates.window_keys(width)
                 block = sieve[keys >> 12 & len(sieve) - 1]
                 passed = block >> (keys & 63) & block >> (keys >> 6 & 63) & 1

@@ -82,6 +82,15 @@ def test_quantities_without_the_words_of_the_item_count_only_verbatim(spark):
     assert_same_rows(found, [(doc, 0, 14, 14 / 21, False) for doc in (2, 3)])
 
 
+def test_items_that_are_mostly_numbers_are_found_verbatim(spark):
+    series = "Sort " + ", ".join(str(n * n) for n in range(20))
+    items = ["What is 1234 * 5678 + 91011 - 1213?", series, "What is 2 + 2?"]
+    planted = [*items, "What is 5678 * 1234 + 1213 - 91011?", "What is 7?"]
+    texts = {doc: f"{prose(doc, 30)} {text} 42" for doc, text in enumerate(planted)}
+    found = find_leaks(documents(spark, texts), benchmark_of(spark, enumerate(items)))
+    assert_same_rows(found, [(0, 0, 6, 1.0, False), (1, 1, 21, 1.0, False)])
+
+
 def test_the_shared_documents_are_flagged_as_by_shared_runs_of_words(spark):
     def runs(text: str, width: int) -> set:
         words = re.findall(r"\w+", text.lower())

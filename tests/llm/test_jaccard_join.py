@@ -10,7 +10,9 @@ import pytest
 
 from onefold.llm import jaccard_join as join
 from onefold.llm import queries, voronoi
+from onefold.llm.seed_regions import seed_regions
 from onefold.llm.words import shingle_sets
+from onefold.session import small_table
 from tests.llm.texts import ODD_TEXTS, documents, edited, odd_documents, prose, shared_texts
 from tests.support import assert_same_rows, data_folder
 
@@ -101,3 +103,13 @@ def test_odd_rows_and_a_tie_with_the_threshold(spark):
     expected = all_pairs_join(ODD_TEXTS | four_of_five)
     assert {(21, 4, 20, 1), (22, 3, 22, 0), (1, 0, 1, 0), (4, 1, 3, 1)} <= set(expected)
     assert_same_rows(join.jaccard_join(docs), expected)
+
+
+def test_a_crowd_of_near_copies_starts_in_one_region(spark):
+    base = prose(6, 200)
+    texts = {seed: edited(base, 3, seed) for seed in range(300)}
+    docs = documents(spark, texts).select("doc_id", "text")
+    counts = [(doc, len(shingles(text))) for doc, text in texts.items()]
+    sizes = small_table(spark, counts, "doc_id long, n_shingles long")
+    regions = seed_regions(docs, sizes, width=5, percent=80).groupBy("seed").count()
+    assert_same_rows(regions.select("count"), [(len(texts),)])

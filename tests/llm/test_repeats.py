@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 from onefold.llm import queries, repeats
 from onefold.llm.arrays import Ragged
 from onefold.llm.suffix_buckets import cut_segments, tied_suffixes
+from onefold.operators import joins
 from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, odd_documents, prose, shared_texts
-from tests.support import assert_same_rows, data_folder
+from tests.support import assert_same_rows, data_folder, shuffled_rows
 
 
 def by_counting_windows(texts: dict, length: int) -> dict[int, dict]:
@@ -103,3 +104,11 @@ def test_odd_rows_and_repeats_at_the_limit(spark):
 
 def test_an_empty_table(spark):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_texts_without_repeats_are_not_shuffled_however_many_spans_there_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
+    texts = {n: prose(n, 60) + (prose(-1, 40) if n < 110 else "") for n in range(100, 400)}
+    found = repeats.remove_repeats(documents(spark, texts), min_bytes=100)
+    assert shuffled_rows(found, "data") < 30
+    assert by_id(found) == by_counting_windows(texts, 100)

@@ -87,6 +87,22 @@ def assert_matches_sql(found: pa.Table, folder: str, sql: str) -> None:
     assert_same_rows(found, expected)
 
 
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """Compute a DataFrame, and count the rows that its plan shuffles with the named column."""
+    rows.collect()
+    total, pending = 0, [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        step = pending.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        elif step.nodeName() == "Exchange" and column in step.schema().fieldNames():
+            total += step.metrics().apply("shuffleRecordsWritten").value()
+        pending += [step.children().apply(n) for n in range(step.children().size())]
+    return total
+
+
 def _typed_columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 

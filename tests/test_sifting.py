@@ -60,5 +60,12 @@ def test_an_overfull_filter_still_gives_exact_rows(records):
     assert_same_rows(keys.drop(records, "record_id").select("record_id"), [("A:7",)])
 
 
+def test_many_lookups_do_not_shuffle_the_stored_table(records):
+    found = slots.Slots(linked(records), "record_id").of(slots.with_slot(records, "record_id"))
+    for rows in (found, records_near(records, linked(records))):
+        assert 0 < shuffled_rows(rows, "name_norm") < FEW
+        assert rows.count() == LINKED
+
+
 def test_stored_tables_are_compact(records, table_store):
     assert all(".zstd." in path for path in table_store.replace("any", records).inputFiles())

@@ -69,3 +69,12 @@ def test_many_lookups_do_not_shuffle_the_stored_table(records):
 
 def test_stored_tables_are_compact(records, table_store):
     assert all(".zstd." in path for path in table_store.replace("any", records).inputFiles())
+
+
+def test_only_repeated_and_keyless_rows_are_searched_for_rows_to_set_aside(records):
+    rows = records.selectExpr("source_system", "source_key", "name_norm", "1 AS last_modified_ts")
+    extra = rows.where("source_key < 2").withColumn("source_key", F.expr("nullif(source_key, '0')"))
+    found = set_aside_rows(rows.union(extra), ["name_norm"])
+    assert 0 < shuffled_rows(found, "name_norm") < FEW
+    expected = [(None, "MISSING_KEY", 1), ("1", "REPEATED", 1)]
+    assert_same_rows(found.select("source_key", "reason", "copies"), expected)

@@ -71,6 +71,21 @@ def test_stored_tables_are_compact(records, table_store):
     assert all(".zstd." in path for path in table_store.replace("any", records).inputFiles())
 
 
+def test_records_alone_keep_their_values_without_a_shuffle(records):
+    members = cluster_members(records, matching.tax_id_pairs(records))
+    clusters = materialize(members.select("record_id", "cluster_id"))
+    fields = ("legal_name", "address", "ein_hash")
+    policies = [survivorship.Policy("v1", field, "PRIORITY", "SKIP_NULLS") for field in fields]
+    for given, choose in (
+        (members, lambda rows: survivorship.surviving_values(rows, {})),
+        (members, lambda rows: survivorship.policy_survivorship(rows, policies, {})),
+        (members_of(records, clusters), lambda r: survivorship.values_by_policy(r, policies, {})),
+    ):
+        chosen = choose(given)
+        assert 0 < shuffled_rows(chosen, "cluster_id") + shuffled_rows(chosen, "name_norm") < FEW
+        assert_same_rows(chosen, choose(records.join(clusters, "record_id")))
+
+
 def test_only_repeated_and_keyless_rows_are_searched_for_rows_to_set_aside(records):
     rows = records.selectExpr("source_system", "source_key", "name_norm", "1 AS last_modified_ts")
     extra = rows.where("source_key < 2").withColumn("source_key", F.expr("nullif(source_key, '0')"))

@@ -86,6 +86,12 @@ def test_records_alone_keep_their_values_without_a_shuffle(records):
         assert_same_rows(chosen, choose(records.join(clusters, "record_id")))
 
 
+def test_only_crowded_places_are_ranked(records):
+    found = contenders(records.withColumn("ein_hash", F.expr("if(source_key < 5, 'junk', NULL)")))
+    assert 0 < shuffled_rows(found, "name_norm") < FEW
+    assert found.count() == 2 * ROWS + LINKED // 2 + 2
+
+
 def test_only_repeated_and_keyless_rows_are_searched_for_rows_to_set_aside(records):
     rows = records.selectExpr("source_system", "source_key", "name_norm", "1 AS last_modified_ts")
     extra = rows.where("source_key < 2").withColumn("source_key", F.expr("nullif(source_key, '0')"))

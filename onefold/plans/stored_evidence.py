@@ -9,7 +9,7 @@ from onefold.operators.changes import CONTENT
 from onefold.operators.current import MATCH_COLUMNS
 from onefold.operators.evidence import assign_bands
 from onefold.operators.frames import stack
-from onefold.operators.joins import key_set
+from onefold.operators.joins import KeySet
 from onefold.operators.matching import COMPONENTS, PAIR, candidate_pairs
 from onefold.operators.normalize import with_comparable_values
 from onefold.plans.resolution import Resolution
@@ -58,15 +58,15 @@ def update_evidence(store: TableStore, run: Resolution) -> None:
             )
         )
         present = both.where("content IS NOT NULL")
+        changed_ids = both.where("changed").select("record_id")
         changed, rescored = concurrently(
-            lambda: key_set(both.where("changed").select("record_id")),
-            lambda: _evidence(present, run, "changed"),
+            lambda: KeySet(changed_ids), lambda: _evidence(present, run, "changed")
         )
-        stale = stack(*[draft.read(EVIDENCE).join(changed.toDF(end), end, "semi") for end in PAIR])
+        stale = stack(*[changed.keep(draft.read(EVIDENCE), end) for end in PAIR])
         new_state = present.where("changed").select(*state)
         concurrently(
             lambda: draft.merge(EVIDENCE, rescored, PAIR, stale),
-            lambda: draft.merge(SCORED_RECORDS, new_state, ["record_id"], changed),
+            lambda: draft.merge(SCORED_RECORDS, new_state, ["record_id"], changed_ids),
         )
 
 

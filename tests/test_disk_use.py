@@ -11,6 +11,7 @@ import pytest
 from onefold import scratch
 from onefold.operators import joins
 from onefold.operators.history import golden_key_as_of
+from onefold.queries import pairs
 from tests.support import assert_same_rows, shuffled_rows
 
 ROWS = 20_000
@@ -58,3 +59,22 @@ def test_only_the_periods_of_records_with_an_event_are_shuffled(ids):
     found = golden_key_as_of(events, history, "time").drop("time")
     assert shuffled_rows(found, "periods") < FEW
     assert_same_rows(found, [(f"A:{number}",) * 3 for number in range(TOUCHED)])
+
+
+def checkpointed_columns(spark, monkeypatch) -> set[str]:
+    """A set that gathers the columns of all checkpoints from now on."""
+    columns, frame = set(), type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def noted(df):
+        columns.update(df.columns)
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    return columns
+
+
+def test_the_search_keeps_no_uncompressed_texts_or_meetings(spark, scenario, monkeypatch):
+    columns = checkpointed_columns(spark, monkeypatch)
+    pairs.search_tier_evidence(spark, scenario).collect()
+    assert columns and not columns & {"text", "bits0"}

@@ -9,6 +9,7 @@ from functools import partial
 import pytest
 
 from onefold import scratch
+from onefold.graph import components
 from onefold.operators import joins
 from onefold.operators.history import golden_key_as_of
 from onefold.queries import pairs
@@ -78,3 +79,26 @@ def test_the_search_keeps_no_uncompressed_texts_or_meetings(spark, scenario, mon
     columns = checkpointed_columns(spark, monkeypatch)
     pairs.search_tier_evidence(spark, scenario).collect()
     assert columns and not columns & {"text", "bits0"}
+
+
+def clustered(ids, paired: int):
+    """The first few ids two by two, and all others alone."""
+    leader = f"if(id < {paired}, id - id % 2, id)"
+    return ids.selectExpr("record_id", f"concat('A:', {leader}) AS cluster_id")
+
+
+def test_reading_a_patched_table_does_not_shuffle_its_other_rows(ids, table_store):
+    changed = ids.where(f"id BETWEEN 1 AND {TOUCHED}").selectExpr("id", "'new' AS record_id")
+    with table_store.update() as draft:
+        draft.replace("any", ids)
+        draft.merge("any", changed, ["id"])
+        draft.merge("any", changed, ["id"], ids.where("id = 0"))
+    rows = table_store.read("any")
+    assert shuffled_rows(rows, "record_id") < FEW
+    assert_same_rows(rows, ids.where(f"id > {TOUCHED}").union(changed))
+
+
+def test_stored_members_that_are_alone_are_marked(ids):
+    alone = components.marked_alone(clustered(ids, TOUCHED)).where("is_alone")
+    count, first = alone.selectExpr("count(*)", "min(int(substr(record_id, 3)))").first()
+    assert count > ROWS - FEW and first >= TOUCHED

@@ -8,8 +8,9 @@ from functools import partial
 
 import pytest
 
-from onefold import scratch
+from onefold import MatchRules, Thresholds, Weights, scratch
 from onefold.graph import components
+from onefold.graph.edges import MatchGraph
 from onefold.operators import joins
 from onefold.operators.history import golden_key_as_of
 from onefold.queries import pairs
@@ -102,3 +103,27 @@ def test_stored_members_that_are_alone_are_marked(ids):
     alone = components.marked_alone(clustered(ids, TOUCHED)).where("is_alone")
     count, first = alone.selectExpr("count(*)", "min(int(substr(record_id, 3)))").first()
     assert count > ROWS - FEW and first >= TOUCHED
+
+
+def test_tax_id_digests_stay_out_of_the_join_of_blocks(ids, monkeypatch):
+    records = ids.where("id < 4").selectExpr(
+        "record_id",
+        "string(id) AS source_key",
+        "string(NULL) AS platform_sid",
+        "'SHOP' AS name_norm",
+        "if(id > 0, sha2(record_id, 256), NULL) AS ein_hash",
+        "'9 HUB' AS street_norm",
+        "'AYR' AS city_norm",
+        "'08462' AS zip5",
+    )
+    longest, pairs_of = [], joins.Blocks.pairs
+
+    def measured(blocks):
+        longest.append(blocks.records.selectExpr("max(length(ein_hash))").first()[0])
+        return pairs_of(blocks)
+
+    monkeypatch.setattr(joins.Blocks, "pairs", measured)
+    rules = MatchRules("v1", Weights(0.45, 0.30, 0.15, 0.10), Thresholds(0.9, 0.7))
+    found = MatchGraph.build(records, None, rules).edges.select("record_a", "record_b")
+    assert_same_rows(found, [("A:0", "A:1"), ("A:0", "A:2"), ("A:0", "A:3")])
+    assert longest == [0]

@@ -12,6 +12,7 @@ from onefold import MatchRules, Thresholds, Weights, scratch
 from onefold.graph import components
 from onefold.graph.edges import MatchGraph
 from onefold.operators import joins
+from onefold.operators.current import current_rows
 from onefold.operators.history import golden_key_as_of
 from onefold.queries import pairs
 from tests.support import assert_same_rows, shuffled_rows
@@ -127,3 +128,11 @@ def test_tax_id_digests_stay_out_of_the_join_of_blocks(ids, monkeypatch):
     found = MatchGraph.build(records, None, rules).edges.select("record_a", "record_b")
     assert_same_rows(found, [("A:0", "A:1"), ("A:0", "A:2"), ("A:0", "A:3")])
     assert longest == [0]
+
+
+def test_system_and_key_are_read_off_the_id_and_not_shuffled_beside_it(make_inputs):
+    merchants = [("A", "B:1", "Shop"), ("A:B", "1", "Shop"), ("Ä", "", "Inn"), ("", "2", "Bar")]
+    rows = current_rows(*make_inputs(merchants=merchants).open("merchants", "merchant_addresses"))
+    found = rows.select("source_system", "source_key", "merchant_name")
+    assert_same_rows(found, merchants[1:])
+    assert "source_key, source_key#" not in rows._jdf.queryExecution().optimizedPlan().toString()

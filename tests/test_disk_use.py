@@ -14,7 +14,7 @@ from onefold.graph.edges import MatchGraph
 from onefold.operators import joins
 from onefold.operators.current import current_rows
 from onefold.operators.history import golden_key_as_of
-from onefold.queries import pairs
+from onefold.queries import changes, pairs
 from tests.support import assert_same_rows, shuffled_rows
 
 ROWS = 20_000
@@ -136,3 +136,9 @@ def test_system_and_key_are_read_off_the_id_and_not_shuffled_beside_it(make_inpu
     found = rows.select("source_system", "source_key", "merchant_name")
     assert_same_rows(found, merchants[1:])
     assert "source_key, source_key#" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_onboarding_keeps_no_uncompressed_records_or_places(spark, scenario, monkeypatch):
+    columns = checkpointed_columns(spark, monkeypatch)
+    changes.onboard_new_source(spark, scenario).collect()
+    assert columns and not columns & {"merchant_name", "name_norm", "place"}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.functions.cleaning import record_id
-from onefold.operators.joins import attach_records, join_summary
+from onefold.operators.joins import attach_records, from_both_ends, join_summary, sift
 from onefold.operators.matching import PAIR
 from onefold.operators.outputs import ACTIVE
 from onefold.sources.schemas import RECORD_KEY
@@ -39,7 +39,9 @@ def check_no_conflict_auto_match(evidence: DataFrame) -> DataFrame:
 
 def check_kept_separate(ledger: DataFrame, clusters: DataFrame) -> DataFrame:
     """The KEEP_SEPARATE decisions whose records still share a cluster through other records."""
-    apart = attach_records(ledger.where(f"decision = '{KEEP_SEPARATE}'"), clusters)
+    ruled = ledger.where(f"decision = '{KEEP_SEPARATE}'")
+    named, _ = sift(clusters, "record_id", from_both_ends(ruled).select("record_id"))
+    apart = attach_records(ruled, named)
     return apart.where("cluster_id_l = cluster_id_r").selectExpr(
         *PAIR, "cluster_id_l AS cluster_a", "cluster_id_r AS cluster_b"
     )

@@ -14,6 +14,7 @@ from onefold.graph.edges import MatchGraph
 from onefold.operators import joins
 from onefold.operators.current import current_rows
 from onefold.operators.history import golden_key_as_of
+from onefold.quality.checks import check_kept_separate
 from onefold.queries import changes, pairs
 from tests.support import assert_same_rows, shuffled_rows
 
@@ -142,3 +143,12 @@ def test_onboarding_keeps_no_uncompressed_records_or_places(spark, scenario, mon
     columns = checkpointed_columns(spark, monkeypatch)
     changes.onboard_new_source(spark, scenario).collect()
     assert columns and not columns & {"merchant_name", "name_norm", "place"}
+
+
+def test_only_records_with_a_ruling_are_shuffled_to_check_it(ids):
+    ledger = ids.where(f"id < {TOUCHED}").selectExpr(
+        "record_id AS record_a", "concat('A:', id + 1) AS record_b", "'KEEP_SEPARATE' AS decision"
+    )
+    found = check_kept_separate(ledger, clustered(ids, TOUCHED))
+    assert shuffled_rows(found, "record_id_l") + shuffled_rows(found, "record_id_r") < FEW
+    assert found.count() == TOUCHED // 2

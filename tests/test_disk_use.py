@@ -11,7 +11,7 @@ import pytest
 from onefold import MatchRules, Thresholds, Weights, scratch
 from onefold.graph import components
 from onefold.graph.edges import MatchGraph
-from onefold.operators import joins
+from onefold.operators import golden_keys, joins
 from onefold.operators.current import current_rows
 from onefold.operators.history import golden_key_as_of
 from onefold.quality.checks import check_kept_separate
@@ -152,3 +152,11 @@ def test_only_records_with_a_ruling_are_shuffled_to_check_it(ids):
     found = check_kept_separate(ledger, clustered(ids, TOUCHED))
     assert shuffled_rows(found, "record_id_l") + shuffled_rows(found, "record_id_r") < FEW
     assert found.count() == TOUCHED // 2
+
+
+def test_keys_that_no_record_left_or_entered_are_not_searched_for_merges(ids):
+    keyed = (clustered(ids, paired).toDF("record_id", "golden_key") for paired in (0, TOUCHED))
+    found = golden_keys.merges_and_splits(*keyed)
+    assert shuffled_rows(found, "records") < FEW
+    counted = found.groupBy("event", "old_key_retired").count()
+    assert_same_rows(counted, [("MERGE", retired, TOUCHED // 2) for retired in (True, False)])

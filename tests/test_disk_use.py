@@ -160,3 +160,16 @@ def test_keys_that_no_record_left_or_entered_are_not_searched_for_merges(ids):
     assert shuffled_rows(found, "records") < FEW
     counted = found.groupBy("event", "old_key_retired").count()
     assert_same_rows(counted, [("MERGE", retired, TOUCHED // 2) for retired in (True, False)])
+
+
+def test_the_census_of_blocks_reads_the_records_once(spark, ids):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    records = clustered(ids, TOUCHED).coalesce(1)
+    joins.Blocks(records.mapInArrow(counted, records.schema), ["cluster_id"]).members()
+    assert read.value == ROWS

@@ -173,3 +173,10 @@ def test_the_census_of_blocks_reads_the_records_once(spark, ids):
     records = clustered(ids, TOUCHED).coalesce(1)
     joins.Blocks(records.mapInArrow(counted, records.schema), ["cluster_id"]).members()
     assert read.value == ROWS
+
+
+def test_a_record_on_both_sides_of_a_block_is_shuffled_once(ids):
+    blocks = joins.Blocks(clustered(ids, ROWS), ["cluster_id"], "record_id != cluster_id")
+    found = blocks.pairs().select("record_a", "record_b")
+    assert shuffled_rows(found, "record_id") == ROWS
+    assert found.count() == ROWS // 2

@@ -180,3 +180,17 @@ def test_a_record_on_both_sides_of_a_block_is_shuffled_once(ids):
     found = blocks.pairs().select("record_a", "record_b")
     assert shuffled_rows(found, "record_id") == ROWS
     assert found.count() == ROWS // 2
+
+
+def with_one_crowd(ids, monkeypatch):
+    """A crowded block of the first ten ids, and blocks of two of all others."""
+    monkeypatch.setattr(joins, "TILE_ROWS", 4)
+    return ids.selectExpr("*", "string(if(id < 10, 0, id div 2)) AS zip5")
+
+
+def test_one_crowded_block_does_not_double_the_shuffle_of_the_others(ids, monkeypatch):
+    blocks = joins.Blocks(with_one_crowd(ids, monkeypatch), ["zip5"])
+    for paired in (blocks.pairs(), blocks.pairs_across("id")):
+        found = paired.select("record_a", "record_b")
+        assert shuffled_rows(found, "record_id") < ROWS + 100
+        assert found.count() == found.distinct().count() == 45 + (ROWS - 10) // 2

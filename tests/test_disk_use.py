@@ -14,6 +14,7 @@ from onefold.graph.edges import MatchGraph
 from onefold.operators import golden_keys, joins
 from onefold.operators.current import current_rows
 from onefold.operators.history import golden_key_as_of
+from onefold.operators.screening import with_letter_sets
 from onefold.quality.checks import check_kept_separate
 from onefold.queries import changes, pairs
 from tests.support import assert_same_rows, shuffled_rows
@@ -194,3 +195,26 @@ def test_one_crowded_block_does_not_double_the_shuffle_of_the_others(ids, monkey
         found = paired.select("record_a", "record_b")
         assert shuffled_rows(found, "record_id") < ROWS + 100
         assert found.count() == found.distinct().count() == 45 + (ROWS - 10) // 2
+
+
+def test_only_crowded_blocks_are_copied_for_screening(ids, monkeypatch):
+    records = with_one_crowd(ids.where(f"id < {TOUCHED}"), monkeypatch).selectExpr(
+        "record_id",
+        "string(id) AS source_key",
+        "string(NULL) AS platform_sid",
+        "'SHOP' AS name_norm",
+        "concat('9 HARBOUR ROAD UNIT ', id) AS street_norm",
+        "string(NULL) AS ein_hash",
+        "'AYR' AS city_norm",
+        "zip5",
+    )
+    copied = []
+
+    def counted(rows):
+        copied.append(rows.count())
+        return with_letter_sets(rows)
+
+    monkeypatch.setattr("onefold.graph.edges.with_letter_sets", counted)
+    rules = MatchRules("v1", Weights(0.45, 0.30, 0.15, 0.10), Thresholds(0.9, 0.7))
+    assert MatchGraph.build(records, None, rules).edges.count() == 45 + (TOUCHED - 10) // 2
+    assert copied == [10]

@@ -14,6 +14,7 @@ from onefold.graph.edges import MatchGraph
 from onefold.operators import golden_keys, joins
 from onefold.operators.current import current_rows
 from onefold.operators.history import golden_key_as_of
+from onefold.operators.review import with_standing_ruling
 from onefold.operators.screening import with_letter_sets
 from onefold.quality.checks import check_kept_separate
 from onefold.queries import changes, pairs
@@ -218,3 +219,17 @@ def test_only_crowded_blocks_are_copied_for_screening(ids, monkeypatch):
     rules = MatchRules("v1", Weights(0.45, 0.30, 0.15, 0.10), Thresholds(0.9, 0.7))
     assert MatchGraph.build(records, None, rules).edges.count() == 45 + (TOUCHED - 10) // 2
     assert copied == [10]
+
+
+def test_pairs_without_a_ruling_are_not_shuffled_to_look_for_one(ids):
+    cases = ids.selectExpr("id", "record_id AS record_a", "'B:1' AS record_b")
+    decisions = ids.where(f"id < {TOUCHED}").selectExpr(
+        "record_id || '__B:1' AS case_id",
+        "'MERGE' AS decision",
+        "'steward' AS decided_by",
+        "DATE '2025-01-01' AS decided_at",
+    )
+    ruled = with_standing_ruling(cases, decisions)
+    assert shuffled_rows(ruled, "id") < FEW
+    expected = [("MERGE", TOUCHED), (None, ROWS - TOUCHED)]
+    assert_same_rows(ruled.groupBy("decision").count(), expected)

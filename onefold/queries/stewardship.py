@@ -15,7 +15,7 @@ from onefold.operators.matching import PAIR
 from onefold.plans import cases, stored_clusters
 from onefold.quality.checks import check_kept_separate
 from onefold.queries.runs import snapshot_run
-from onefold.scratch import materialize
+from onefold.scratch import materialize, materialize_compact
 from onefold.session import concurrently
 from onefold.sources.store import TableStore
 
@@ -85,9 +85,9 @@ def entity_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     run = snapshot_run(spark, data_dir)
 
     def open_pairs() -> DataFrame:
-        ruled = review.with_standing_ruling(run.pairs_under_review, run.decisions)
-        undecided = ruled.where("decision IS NULL")
-        return materialize(undecided.select(*PAIR, "weighted_score", "ein_status"))
+        scored = run.pairs_under_review.select(*PAIR, "weighted_score", "ein_status")
+        ruled = review.with_standing_ruling(materialize_compact(scored), run.decisions)
+        return ruled.where("decision IS NULL").select(scored.columns)
 
     return worklists.entity_review_queue(*concurrently(open_pairs, lambda: run.clusters))
 

@@ -11,7 +11,7 @@ import pytest
 from onefold import MatchRules, Thresholds, Weights, scratch
 from onefold.graph import components
 from onefold.graph.edges import MatchGraph
-from onefold.operators import golden_keys, joins
+from onefold.operators import golden_keys, joins, worklists
 from onefold.operators.current import current_rows
 from onefold.operators.history import golden_key_as_of
 from onefold.operators.review import with_standing_ruling
@@ -233,3 +233,19 @@ def test_pairs_without_a_ruling_are_not_shuffled_to_look_for_one(ids):
     assert shuffled_rows(ruled, "id") < FEW
     expected = [("MERGE", TOUCHED), (None, ROWS - TOUCHED)]
     assert_same_rows(ruled.groupBy("decision").count(), expected)
+
+
+def test_review_tasks_are_not_shuffled_again_for_their_sizes(ids, monkeypatch):
+    cases = ids.where("id IN (2, 3, 4)").selectExpr(
+        "'A:0' AS record_a", "record_id AS record_b", "0.8D AS weighted_score", "'' AS ein_status"
+    )
+    shuffled = []
+
+    def counted(tasks):
+        shuffled.append(shuffled_rows(tasks, "lead_case_id"))
+        return scratch.materialize(tasks)
+
+    monkeypatch.setattr(worklists, "materialize", counted)
+    queue = worklists.entity_review_queue(cases, clustered(ids, 4))
+    assert_same_rows(queue.select("cluster_b", "cases", "records"), [("A:2", 2, 4), ("A:4", 1, 3)])
+    assert shuffled == [0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from onefold.graph.by_cluster import in_clusters
 from onefold.graph.edges import MatchGraph
 from onefold.operators.frames import stack
-from onefold.operators.joins import from_both_ends, join_summary
+from onefold.operators.joins import from_both_ends, join_summary, sift_moves
 from onefold.operators.ordering import grouped_by
 from onefold.scratch import materialize
 from onefold.vocabulary import EXACT_TIER, FUZZY_TIER, STEWARD
@@ -95,6 +95,7 @@ def moved_records(before: DataFrame, after: DataFrame) -> DataFrame:
             after.selectExpr("record_id", "cluster_id AS cluster_after"), "record_id"
         )
     )
+    both, _ = sift_moves(both, "cluster_before", "cluster_after")
     old = both.groupBy("cluster_before", "cluster_after").agg(F.expr("count(*) AS size_before"))
     new = old.groupBy("cluster_after").agg(F.expr("sum(size_before) AS size_after"))
     grown = join_summary(old, new, "cluster_after").where("size_after > size_before")

@@ -9,8 +9,9 @@ from functools import partial
 import pytest
 
 from onefold import MatchRules, Thresholds, Weights, scratch
-from onefold.graph import components
+from onefold.graph import components, reports
 from onefold.graph.edges import MatchGraph
+from onefold.graph.incremental import join_clusters
 from onefold.operators import golden_keys, joins, worklists
 from onefold.operators.current import current_rows
 from onefold.operators.history import golden_key_as_of
@@ -249,3 +250,14 @@ def test_review_tasks_are_not_shuffled_again_for_their_sizes(ids, monkeypatch):
     queue = worklists.entity_review_queue(cases, clustered(ids, 4))
     assert_same_rows(queue.select("cluster_b", "cases", "records"), [("A:2", 2, 4), ("A:4", 1, 3)])
     assert shuffled == [0]
+
+
+def test_joining_clusters_does_not_shuffle_the_others(ids):
+    before, expected = clustered(ids, 0), clustered(ids, TOUCHED)
+    links = expected.where("record_id != cluster_id").toDF("record_a", "record_b")
+    after = join_clusters(before, links)
+    assert shuffled_rows(after, "record_id") < FEW
+    assert_same_rows(after, expected)
+    moved = reports.moved_records(before, expected)
+    assert shuffled_rows(moved, "record_id") < FEW
+    assert_same_rows(moved.groupBy("size_before", "size_after").count(), [(1, 2, TOUCHED)])

@@ -111,11 +111,13 @@ def cluster_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
             before.selectExpr("record_id", "cluster_id AS previous_cluster_id"), "record_id"
         )
     )
+    both, unchanged = sift_moves(both, "previous_cluster_id", "cluster_id")
     flows = both.select("cluster_id", "previous_cluster_id").distinct()
     for side, name in (("cluster_id", "gained"), ("previous_cluster_id", "lost")):
         both = join_summary(both, flows.groupBy(side).agg(F.expr(f"count(*) > 1 AS {name}")), side)
     outcome = "if(gained, if(lost, 'BOTH', 'JOINED'), if(lost, 'SPLIT', 'UNCHANGED')) AS outcome"
-    return both.selectExpr("record_id", "cluster_id", "previous_cluster_id", outcome)
+    ids = ("record_id", "cluster_id", "previous_cluster_id")
+    return both.selectExpr(*ids, outcome).union(unchanged.selectExpr(*ids, "'UNCHANGED'"))
 
 
 def _system_pairs(groups: GroupedData) -> DataFrame:

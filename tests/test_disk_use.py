@@ -261,3 +261,12 @@ def test_joining_clusters_does_not_shuffle_the_others(ids):
     moved = reports.moved_records(before, expected)
     assert shuffled_rows(moved, "record_id") < FEW
     assert_same_rows(moved.groupBy("size_before", "size_after").count(), [(1, 2, TOUCHED)])
+
+
+def test_unchanged_clusters_get_their_outcome_without_a_shuffle(ids):
+    apart, paired = clustered(ids, 0), clustered(ids, TOUCHED)
+    for before, after, outcome in ((apart, paired, "JOINED"), (paired, apart, "SPLIT")):
+        found = reports.cluster_outcomes(before, after)
+        assert shuffled_rows(found, "record_id") < FEW
+        expected = [(outcome, TOUCHED), ("UNCHANGED", ROWS - TOUCHED)]
+        assert_same_rows(found.groupBy("outcome").count(), expected)

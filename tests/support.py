@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -89,18 +89,30 @@ def assert_matches_sql(found: pa.Table, folder: str, sql: str) -> None:
 
 def shuffled_rows(rows: DataFrame, column: str) -> int:
     """Compute a DataFrame, and count the rows that its plan shuffles with the named column."""
+    return sum(
+        step.metrics().apply("shuffleRecordsWritten").value()
+        for step in _shuffles(rows)
+        if column in step.schema().fieldNames()
+    )
+
+
+def shuffled_columns(rows: DataFrame) -> str:
+    """Compute a DataFrame, and list all that its plan shuffles as ``name:type``."""
+    return " ".join(step.schema().catalogString() for step in _shuffles(rows))
+
+
+def _shuffles(rows: DataFrame) -> Iterator:
     rows.collect()
-    total, pending = 0, [rows._jdf.queryExecution().executedPlan()]
+    pending = [rows._jdf.queryExecution().executedPlan()]
     while pending:
         step = pending.pop()
         if step.nodeName() == "AdaptiveSparkPlan":
             pending.append(step.executedPlan())
         elif step.nodeName().endswith("QueryStage"):
             pending.append(step.plan())
-        elif step.nodeName() == "Exchange" and column in step.schema().fieldNames():
-            total += step.metrics().apply("shuffleRecordsWritten").value()
+        elif step.nodeName() == "Exchange":
+            yield step
         pending += [step.children().apply(n) for n in range(step.children().size())]
-    return total
 
 
 def _typed_columns(table: pa.Table) -> list[tuple[str, str]]:

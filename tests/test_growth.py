@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from onefold.operators import joins
+from onefold.operators import joins, survivorship
 from onefold.plans.resolution import Resolution
 from onefold.queries.runs import FOLLOW_UP_TIME, SNAPSHOT_TIME, follow_up
 from onefold.sources.schemas import TABLES
@@ -74,3 +74,20 @@ def test_a_crowded_block_of_twice_the_size_shuffles_twice_the_rows(spark, large,
         shuffled.append(shuffled_rows(counted, "record_id"))
         assert_same_rows(counted, [(math.comb(size, 2),)])
     assert shuffled[1] == 2 * shuffled[0] > 0
+
+
+def test_the_record_that_names_a_cluster_is_not_shuffled_for_that_name(run):
+    members = run.members
+    assert PAIRED // 2 <= shuffled_rows(members, "name_norm") < PAIRED * 3 // 4
+    sizes = members.where("NOT is_alone").groupBy("cluster_id").count()
+    assert sizes.where("count = 2").count() == PAIRED // 2
+    assert members.count() == ROWS
+
+
+def test_comparing_policies_shuffles_an_address_as_one_line_only(run):
+    members = run.records.selectExpr("*", "source_system AS cluster_id")
+    policy = survivorship.Policy("v1", "address", "RECENCY", "SKIP_NULLS")
+    chosen = survivorship.policy_survivorship(members, [policy], {})
+    shuffled = shuffled_columns(chosen)
+    assert "value:string" in shuffled and "street_norm" not in shuffled
+    assert_same_rows(chosen, [("A", *policy, "9 HUB|AYR|08462", "A:0")])

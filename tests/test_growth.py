@@ -7,6 +7,7 @@ import math
 import pytest
 
 from onefold.operators import joins, survivorship
+from onefold.operators.current import current_rows
 from onefold.plans.resolution import Resolution
 from onefold.queries.runs import FOLLOW_UP_TIME, SNAPSHOT_TIME, follow_up
 from onefold.sources.schemas import TABLES
@@ -91,3 +92,20 @@ def test_comparing_policies_shuffles_an_address_as_one_line_only(run):
     shuffled = shuffled_columns(chosen)
     assert "value:string" in shuffled and "street_norm" not in shuffled
     assert_same_rows(chosen, [("A", *policy, "9 HUB|AYR|08462", "A:0")])
+
+
+def test_source_rows_are_not_sorted_before_their_shuffle(run, capsys):
+    run.rows.explain()
+    above, shuffle, below = capsys.readouterr().out.partition("Exchange")
+    assert shuffle and above.count("Sort [") == 1 and "Sort" not in below
+    assert run.rows.where("merchant_name IS NOT NULL AND city = 'Ayr'").count() == ROWS
+
+
+def test_a_record_with_very_many_rows_is_still_reduced_before_the_shuffle(large, make_inputs):
+    others = [("A", str(number), "Shop") for number in range(ROWS)]
+    versions = [("B", "1", f"Inn {number:05}") for number in range(5 * ROWS)]
+    inputs = make_inputs(merchants=others + versions, merchant_addresses=[("B", "1", "9 Hub")])
+    rows = current_rows(*inputs.open("merchants", "merchant_addresses"))
+    assert shuffled_rows(rows, "record_id") < ROWS + 10
+    found = rows.select("source_system", "source_key", "merchant_name", "address_1")
+    assert_same_rows(found, [(*row, None) for row in others] + [(*versions[-1], "9 Hub")])

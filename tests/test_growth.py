@@ -6,10 +6,11 @@ import math
 
 import pytest
 
-from onefold.operators import joins, survivorship
+from onefold.operators import joins, ordering, survivorship
 from onefold.operators.current import current_rows
 from onefold.plans.resolution import Resolution
 from onefold.queries.runs import FOLLOW_UP_TIME, SNAPSHOT_TIME, follow_up
+from onefold.scratch import materialize
 from onefold.sources.schemas import TABLES
 from tests.support import assert_same_rows, shuffled_columns, shuffled_rows
 
@@ -109,3 +110,17 @@ def test_a_record_with_very_many_rows_is_still_reduced_before_the_shuffle(large,
     assert shuffled_rows(rows, "record_id") < ROWS + 10
     found = rows.select("source_system", "source_key", "merchant_name", "address_1")
     assert_same_rows(found, [(*row, None) for row in others] + [(*versions[-1], "9 Hub")])
+
+
+def test_golden_values_are_chosen_and_numbered_with_digests_as_bytes(run, monkeypatch):
+    shuffled = []
+
+    def noted(rows):
+        shuffled.append(shuffled_columns(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(ordering, "materialize", noted)
+    assert_same_rows(run.dimension.select("ein_hash"), run.records.select("ein_hash").distinct())
+    (columns,) = shuffled
+    assert "ein_hash:binary" in columns
+    assert "ein_hash:string" not in columns and "members:" not in columns

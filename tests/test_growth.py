@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from onefold.operators import joins, ordering, survivorship
+from onefold.operators import joins, ordering, outputs, survivorship
 from onefold.operators.current import current_rows
 from onefold.plans.resolution import Resolution
 from onefold.queries.runs import FOLLOW_UP_TIME, SNAPSHOT_TIME, follow_up
@@ -124,3 +124,9 @@ def test_golden_values_are_chosen_and_numbered_with_digests_as_bytes(run, monkey
     (columns,) = shuffled
     assert "ein_hash:binary" in columns
     assert "ein_hash:string" not in columns and "members:" not in columns
+
+
+def test_the_crosswalk_joins_only_records_that_follow_another(run):
+    mappings = run.crosswalk
+    assert shuffled_rows(mappings, "cluster_id") < PAIRED * 3 // 2
+    assert_same_rows(mappings, outputs.crosswalk(run.golden, run.assignments, run.run_date))
